@@ -17,6 +17,7 @@ _LINK = r"(?i)(?<!\S)\S*?https?://\S*"
 _LINK_HOST = r"(?i)https?://([a-z0-9.-]*)"
 _MENTION = r"@(?<!\S@)([A-Za-z0-9_]+)"
 _TAG_BODY = r"^#([\p{L}\p{M}\p{Nd}_]*)"
+_TRAILING_SIGNS = r"(?<![\p{P}\p{S}])[\p{P}\p{S}]++\z"
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
@@ -77,6 +78,11 @@ def is_blank(text: str) -> Column:
     return ~F.regexp_like(text, F.lit(r"\S"))
 
 
+def folded(token: str) -> Column:
+    """A token in lower case, without the punctuation and symbols at its end."""
+    return F.lower(F.regexp_replace(token, _TRAILING_SIGNS, ""))
+
+
 def link_host(link: str) -> Column:
     """The host after a link's first scheme: lower case, without a leading ``www.`` or trailing dots."""
     host = F.lower(F.regexp_extract(link, _LINK_HOST, 1))

@@ -1,4 +1,4 @@
-"""Small helpers for dirty values."""
+"""Small helpers for dirty values and for counts."""
 
 from __future__ import annotations
 
@@ -28,3 +28,8 @@ def whole_number(text: Column, sql_type: str) -> Column:
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part`` divided by ``whole``, or null if ``whole`` is 0."""
     return F.try_divide(part, whole)
+
+
+def surprise(count: str, expected: str) -> Column:
+    """The evidence that a Poisson count is above its expectation: a log-likelihood ratio, or 0 if it is not above."""
+    return F.expr(f"if({count} > {expected}, {count} * ln({count} / {expected}) - {count} + {expected}, 0D)")

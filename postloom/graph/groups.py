@@ -1,12 +1,14 @@
-"""Groups in the network of mutual follows: connected components and communities.
+"""Groups in a network, such as that of mutual follows: connected components and communities.
 
-Both shrink the network level by level. A level maps each ``node`` to a ``cluster``, and the
-clusters are the nodes of the next level. Choices are made by hashing, so the same input always
-gives the same groups.
+A network is given as links of ``node``, ``other`` and a whole ``weight``, in both directions. Both
+methods shrink it level by level. A level maps each ``node`` to a ``cluster``, and the clusters are
+the nodes of the next level. Choices are made by hashing, so the same input gives the same groups.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,54 +18,71 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
-# Communities are good enough once this share of all links runs inside them.
-_ENOUGH_INSIDE = 0.8
 
 
 def mutual_follow_components(accounts: DataFrame) -> DataFrame:
-    """Every user's ``component_id`` (its smallest user id) and ``component_size``.
+    """Every user's ``component_id`` (its smallest user id) and ``component_size``."""
+    users = accounts.selectExpr("user_id AS node").distinct()
+    return _name_clusters(connected_components(users, _mutual_network(accounts)), "component")
+
+
+def mutual_follow_communities(accounts: DataFrame) -> DataFrame:
+    """Every linked user's ``community_id`` (its smallest user id) and ``community_size``."""
+    return _name_clusters(communities(_mutual_network(accounts)), "community")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``cluster`` of each ``node``: all those that chains of links connect with it.
 
     Each level merges every node with its neighbour of the lowest hash. That removes a constant share
     of the nodes, so even a long chain takes only a logarithmic number of levels (Boegeholz et al.,
     "In-database connected component analysis", 2020).
     """
-    links, n_links = _weighted_links(accounts)
-    levels = []
-    while n_links:
-        own, others = (F.struct(F.xxhash64(end, F.lit(len(levels))).alias("hash"), F.col(end).alias("id")) for end in ("node", "other"))
-        lowest = materialize(links.groupBy("node").agg(F.min(F.least(own, others))["id"].alias("cluster")))
+    members = nodes.withColumn("cluster", F.col("node"))
+    links, remaining = _stored_links(links)
+    level_number = 0
+    while remaining:
+        own, others = (f"struct(xxhash64({end}, {level_number}) AS hash, {end} AS id)" for end in ("node", "other"))
+        lowest = materialize(links.groupBy("node").agg(F.expr(f"min(least({own}, {others})).id").alias("cluster")))
         # Following the choice one step further shrinks chains faster.
-        levels.append(materialize(_follow(lowest, lowest)))
-        links, n_links = _contract(links, levels[-1])
-    users = accounts.selectExpr("user_id AS node", "user_id AS cluster").distinct()
-    return _name_clusters(users, levels, "component")
+        level = materialize(_follow(lowest, lowest))
+        members = _follow(members, level)
+        links, remaining = _contract(links, level)
+        level_number += 1
+    return members
 
 
-def mutual_follow_communities(accounts: DataFrame, moves_per_level: int = 4, min_gain: float = 0.03) -> DataFrame:
-    """Every linked user's ``community_id`` (its smallest user id) and ``community_size``.
+def communities(
+    links: DataFrame, enough_inside: float = 0.8, min_gain: float = 0.03, moves_per_level: int = 4
+) -> DataFrame:
+    """The ``cluster`` of each linked ``node``, such that most links run inside clusters.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes join the
-    neighbouring cluster that raises modularity most. It ends when most links are inside communities,
-    or when a level brings less than ``min_gain`` of them in.
+    neighbouring cluster that raises modularity most. It ends when the share ``enough_inside`` of the
+    links' weight is inside clusters, or when a level brings in less than ``min_gain``.
     """
-    links, total = _weighted_links(accounts)
-    users = nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("cluster", F.col("node")))
-    levels, outside = [], total
-    while outside > (1 - _ENOUGH_INSIDE) * total:
-        for move in range(moves_per_level):
-            nodes = materialize(_best_moves(links, nodes, total, seed=len(levels) * moves_per_level + move))
-        levels.append(nodes.select("node", "cluster"))
-        links, still_outside = _contract(links, levels[-1])
+    links, total = _stored_links(links)
+    nodes = _each_alone(links.selectExpr("node", "weight AS degree"))
+    members, outside, seeds = nodes.select("node", "cluster"), total, itertools.count()
+    while outside > (1 - enough_inside) * total:
+        for _ in range(moves_per_level):
+            nodes = materialize(_best_moves(links, nodes, total, next(seeds)))
+        level = nodes.select("node", "cluster")
+        members = _follow(members, level)
+        links, still_outside = _contract(links, level)
         if outside - still_outside < min_gain * total:
             break
-        outside = still_outside
-        nodes = materialize(nodes.groupBy("cluster").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("cluster")))
-    return _name_clusters(users.select("node", "cluster"), levels, "community")
+        nodes, outside = _each_alone(nodes.selectExpr("cluster AS node", "degree")), still_outside
+    return members
+
+
+def _mutual_network(accounts: DataFrame) -> DataFrame:
+    return mutual_links(accounts).selectExpr("user_id AS node", "other", "1L AS weight")
 
 
-def _weighted_links(accounts: DataFrame) -> tuple[DataFrame, int]:
-    """``node``, ``other`` and ``weight`` of the mutual follows in both directions, and their total weight."""
-    return _stored_links(mutual_links(accounts).selectExpr("user_id AS node", "other", "1L AS weight"))
+def _each_alone(degrees: DataFrame) -> DataFrame:
+    """Each ``node`` with its summed ``degree``, in a cluster of its own."""
+    return materialize(degrees.groupBy("node").agg(F.sum("degree").alias("degree")).withColumn("cluster", F.col("node")))
 
 
 def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -98,6 +117,8 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int, seed: int) -> Da
     return (
         lookup(ties, volumes, "cluster")
         .join(nodes.select("node", "degree"), "node")
+        # Only the smaller joins the larger, or two large nodes could end up together by way of a small one.
+        .where("volume >= degree")
         .groupBy("node", "degree")
         .agg(F.expr(f"max(struct({gain} AS gain, cluster)).cluster").alias("cluster"))
     )
@@ -109,10 +130,7 @@ def _follow(level: DataFrame, above: DataFrame) -> DataFrame:
     return onward.selectExpr("node", "coalesce(next, cluster) AS cluster")
 
 
-def _name_clusters(users: DataFrame, levels: list[DataFrame], noun: str) -> DataFrame:
-    """Follow the users up through all levels, then name and size their final clusters."""
-    for level in levels:
-        users = _follow(users, level)
-    members = materialize(users)
+def _name_clusters(members: DataFrame, noun: str) -> DataFrame:
+    members = materialize(members)
     names = members.groupBy("cluster").agg(F.min("node").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size"))
     return lookup(members, names, "cluster").selectExpr("node AS user_id", f"{noun}_id", f"{noun}_size")

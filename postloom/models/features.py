@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import text
-from postloom.functions.values import evaluated_once
+from postloom.functions.values import evaluated_once, surprise
+from postloom.operators.terms import count_by
+from postloom.storage.scratch import materialize, materialize_and_measure
 
 
 def is_held_out() -> Column:
@@ -14,11 +16,6 @@ def is_held_out() -> Column:
     return F.expr("right(post_id, 1) IN ('0', '1')")
 
 
-def folded(token: str) -> Column:
-    """A token in lower case, without the punctuation and symbols at its end."""
-    return F.lower(F.regexp_replace(token, r"(?<![\p{P}\p{S}])[\p{P}\p{S}]++\z", ""))
-
-
 def plain_words(posts: DataFrame, *keep: str) -> DataFrame:
     """One row per ``word``: a folded token that is no hashtag, mention or URL."""
     return _as_words(posts.select(*keep, F.explode(text.tokens()).alias("token")), *keep)
@@ -40,6 +37,25 @@ def hashtag_contexts(posts: DataFrame, *keep: str, reach: int = 15) -> DataFrame
     return _as_words(pairs, *keep, "hashtag")
 
 
+def word_associations(posts: DataFrame) -> DataFrame:
+    """Each ``word`` and ``hashtag`` that stand near each other repeatedly, and more often than by chance.
+
+    ``n`` counts them together, against an ``expected`` count; ``surprise`` is the evidence for the
+    excess. ``n_word`` counts the word near any hashtag.
+    """
+    pairs, measured = materialize_and_measure(count_by(hashtag_contexts(posts), "word", "hashtag"), total=F.sum("n"))
+    word_totals = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")))
+    tag_totals = materialize(pairs.groupBy("hashtag").agg(F.sum("n").alias("n_tag")))
+    return (
+        pairs.where("n >= 2")
+        .join(word_totals, "word")
+        .join(tag_totals, "hashtag")
+        .withColumn("expected", F.expr(f"double(n_word) * n_tag / {measured['total'] or 1}D"))
+        .withColumn("surprise", surprise("n", "expected"))
+        .where("surprise > 0")
+    )
+
+
 def _as_words(tokens: DataFrame, *keep: str) -> DataFrame:
     plain = tokens.where(text.is_plain("token"))
-    return plain.select(*keep, evaluated_once(folded("token")).alias("word")).where("word != ''")
+    return plain.select(*keep, evaluated_once(text.folded("token")).alias("word")).where("word != ''")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions import text
 from postloom.functions.times import DAY_US, HOUR_US, period_number, period_start, within
-from postloom.models.features import hashtag_contexts, is_held_out, plain_words
+from postloom.models.features import is_held_out, plain_words, word_associations
 from postloom.operators.overlap import OverlapIndex
 from postloom.operators.ranking import top_counts, top_per_group
 from postloom.operators.terms import count_by, hashtag_uses, post_hashtags
@@ -20,20 +20,6 @@ _WORDS_PER_TAG = 24
 _CANDIDATES_PER_NEIGHBOUR = 3
 
 
-def _word_associations(posts: DataFrame) -> DataFrame:
-    """For a ``word`` and ``hashtag``: their count ``n`` together, that ``expected`` by chance, and ``n_word``."""
-    pairs, measured = materialize_and_measure(count_by(hashtag_contexts(posts), "word", "hashtag"), total=F.sum("n"))
-    word_totals = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")))
-    tag_totals = materialize(pairs.groupBy("hashtag").agg(F.sum("n").alias("n_tag")))
-    return (
-        pairs.where("n >= 2")
-        .join(word_totals, "word")
-        .join(tag_totals, "hashtag")
-        .withColumn("expected", F.expr(f"double(n_word) * n_tag / {measured['total'] or 1}D"))
-        .where("n > expected")
-    )
-
-
 def suggest_hashtags(training: DataFrame, posts: DataFrame, k: int = 3) -> DataFrame:
     """``k`` hashtags for each of ``posts``, from its plain words, as learned from ``training``.
 
@@ -41,7 +27,7 @@ def suggest_hashtags(training: DataFrame, posts: DataFrame, k: int = 3) -> DataF
     hashtags start with their share of all uses, and fill up where the words say nothing.
     """
     training = materialize(training.select("post_id", "text").distinct())
-    weights = _word_associations(training).selectExpr("word", "hashtag", f"(n - expected) / (n_word + {_PRIOR_USES}) AS vote")
+    weights = word_associations(training).selectExpr("word", "hashtag", f"(n - expected) / (n_word + {_PRIOR_USES}) AS vote")
     votes = materialize(top_per_group(weights, ["word"], [F.desc("vote"), "hashtag"], _TAGS_PER_WORD).drop("rank"))
     holders, measured = materialize_and_measure(count_by(post_hashtags(training), "hashtag"), total=F.sum("n"))
     common = [
@@ -71,8 +57,7 @@ def related_hashtags(posts: DataFrame, k: int = 10, min_uses: int = 5) -> DataFr
     """
     texts = materialize(posts.where("contains(text, '#')").select("text").distinct())
     steady = materialize(count_by(hashtag_uses(texts), "hashtag").where(f"n >= {min_uses:d}").select("hashtag"))
-    weights = _word_associations(texts).join(steady, "hashtag", "left_semi")
-    weights = weights.selectExpr("hashtag", "word", "sqrt(n * ln(n / expected) - n + expected) AS weight").where("weight > 0 AND NOT isnan(weight)")
+    weights = word_associations(texts).join(steady, "hashtag", "left_semi").withColumn("weight", F.sqrt("surprise"))
     traits = materialize(top_per_group(weights, ["hashtag"], [F.desc("weight"), "word"], _WORDS_PER_TAG))
     descriptions = materialize(
         traits.groupBy("hashtag").agg(

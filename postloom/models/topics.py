@@ -1,13 +1,81 @@
-"""The topics that the archive talks about."""
+"""The topics that the archive talks about.
+
+A post is too short for models that mix several topics in one text. Here a topic is a community in
+the network of hashtags and the words that go with them, so the number of topics need not be known.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.functions import text
+from postloom.functions.times import utc_day
+from postloom.graph.groups import communities
+from postloom.models.features import word_associations
+from postloom.operators.ranking import top_counts, top_per_group
+from postloom.operators.stores import merge_deliveries
+from postloom.operators.terms import token_uses
+from postloom.storage.scratch import materialize
+
+# Weaker associations are mostly chance.
+_MIN_SURPRISE = 3.0
+
+
+def topic_terms(posts: DataFrame, max_topics: int = 50, min_share: float = 0.005) -> DataFrame:
+    """Each ``term`` of a ``topic``, with its ``weight``: the strength of its links inside the topic.
+
+    Topics are numbered from the strongest, and have at least ``min_share`` of the weight of all.
+    """
+    texts = posts.where("contains(text, '#')").select(F.lower("text").alias("text")).distinct()
+    strong = word_associations(texts).where(f"surprise >= {_MIN_SURPRISE}")
+    both_ways = "stack(2, word, hashtag, hashtag, word) AS (node, other)"
+    links = materialize(strong.selectExpr(both_ways, "bigint(ceil(surprise)) AS weight"))
+    members = materialize(communities(links, enough_inside=0.9))
+    weights = materialize(
+        links.join(members, "node")
+        .join(members.toDF("other", "cluster"), ["other", "cluster"], "left_semi")
+        .groupBy("cluster", F.col("node").alias("term"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    strengths = weights.groupBy("cluster").agg(F.sum("weight").alias("strength"))
+    strongest = top_counts(strengths, "cluster", "strength", max_topics).collect()
+    total = sum(row.strength for row in strongest)
+    clusters = [row.cluster for row in strongest if row.strength >= min_share * total]
+    topic = F.array_position(F.lit(clusters).cast("array<string>"), F.col("cluster")).cast("int")
+    return weights.select(topic.alias("topic"), "term", "weight").where("topic > 0")
+
+
+def assign_topics(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``topic`` of each post that has terms of one: that with the highest sum of log weights."""
+    uses = token_uses(merge_deliveries(posts), "post_id", "created_at")
+    return (
+        uses.select("post_id", "created_at", text.folded("token").alias("term"))
+        .join(terms, "term")
+        .groupBy("post_id", "created_at", "topic")
+        .agg(F.round(F.sum(F.log1p("weight")), 9).alias("votes"))
+        .groupBy("post_id", "created_at")
+        .agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
+    )
+
+
+def post_topics(posts: DataFrame, n_words: int = 10, n_hashtags: int = 5) -> DataFrame:
+    """One row per ``topic`` and ``day``: its ``n_posts``, and its typical ``words`` and ``hashtags``."""
+    terms = materialize(topic_terms(posts))
+    typical = top_per_group(
+        terms.withColumn("is_tag", text.is_hashtag("term")), ["topic", "is_tag"], [F.desc("weight"), "term"], max(n_words, n_hashtags)
+    )
+
+    def listed(condition: str, n: int) -> str:
+        return f"array_join(sort_array(collect_list(struct(rank, term)) FILTER (WHERE {condition} AND rank <= {n:d})).term, ' ')"
 
-def post_topics(posts: DataFrame) -> DataFrame:
-    raise NotImplementedError
+    descriptions = typical.groupBy("topic").agg(
+        F.expr(listed("NOT is_tag", n_words)).alias("words"), F.expr(listed("is_tag", n_hashtags)).alias("hashtags")
+    )
+    volumes = (
+        assign_topics(posts, terms)
+        .where("created_at IS NOT NULL")
+        .groupBy("topic", utc_day("created_at").alias("day"))
+        .agg(F.count("*").alias("n_posts"))
+    )
+    return volumes.join(descriptions, "topic").select("topic", "day", "n_posts", "words", "hashtags")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,17 +10,18 @@ from pyspark.sql import functions as F
 from postloom.session import shuffle_partitions
 from postloom.storage.scratch import materialize
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key with fewer rows than this is not worth splitting.
 MIN_HOT_ROWS = 2_000
-_BYTES_PER_FIELD = 32
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side. Mark it for broadcast if it is small, or else store it for a shuffle join."""
-    text_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns)))
-    size = rows.agg(F.sum(text_bytes + _BYTES_PER_FIELD * len(rows.columns))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else materialize(rows)
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Read a join side once. Mark it for broadcast if it is small, or else store it for a shuffle join."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return materialize(rows)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,14 +56,15 @@ class SaltedRows:
         There are fewer than four such keys per task, which bounds what is collected and broadcast.
         """
         pieces = 4 * self.n_tasks
-        sizes = self.rows.groupBy(self.key).count()
-        largest = sizes.where(f"count > {min_hot_rows:d}").orderBy(F.desc("count")).take(pieces)
-        if not largest:
+        sizes = self.rows.groupBy(self.key).count().where(f"count > {min_hot_rows:d}")
+        largest = sizes.orderBy(F.desc("count")).limit(pieces).toArrow()
+        if not largest.num_rows:
             return None
         rows_per_salt = max(self.rows.count() / pieces, min_hot_rows)
-        salts = [(key, math.ceil(size / rows_per_salt)) for key, size in largest if size > rows_per_salt]
-        schema = self.rows.select(self.key, F.lit(1).alias("n_salts")).schema
-        return F.broadcast(self.rows.sparkSession.createDataFrame(salts, schema)) if salts else None
+        if largest["count"][0].as_py() <= rows_per_salt:
+            return None
+        hot = self.rows.sparkSession.createDataFrame(largest, sizes.schema).where(F.col("count") > rows_per_salt)
+        return F.broadcast(hot.select(self.key, F.ceil(F.col("count") / rows_per_salt).cast("int").alias("n_salts")))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the key; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""

@@ -4,3 +4,22 @@ Each is a function of a session and that folder, and wires tables to an operator
 job. A report that stores something takes ``out``, and uses scratch space without it. ``sql`` holds
 plain SQL statements of the same results.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from postloom.plans import ingestion, learning, live, negativity, network, trends
+
+
+def reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every report by its name."""
+    return {
+        name: function
+        for module in (trends, negativity, ingestion, network, live, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

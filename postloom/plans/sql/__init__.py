@@ -18,8 +18,12 @@ def stated_reports() -> list[str]:
 
 
 def statement(report: str) -> str:
-    """A report's statement, with the views that it needs in front."""
-    query = (_FOLDER / f"{report}.sql").read_text(encoding="utf-8")
+    """A report's statement, ready to run."""
+    return with_views((_FOLDER / f"{report}.sql").read_text(encoding="utf-8"))
+
+
+def with_views(query: str) -> str:
+    """A query with the shared views that it needs in front."""
     views = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _views_used_by(query).items())
     return f"WITH {views}\nSELECT * FROM (\n{query})" if views else query
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from postloom.storage.files import OwnedFolder
 
@@ -71,7 +71,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, and take some aggregates of the rows in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return table, observation.get
+    """``materialize``, and take some aggregates of the stored rows, such as a loop's stopping test."""
+    table = materialize(rows)
+    return table, table.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()

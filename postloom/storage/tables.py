@@ -119,6 +119,11 @@ class KeyedTable:
             changes = self.log.read(upserts).unionByName(rows.select(*self.log.schema.names))
             self.log.commit(number, self._apply(snapshot, changes), "snapshot")
 
+    def compact(self) -> None:
+        """Fold the upserts into a new snapshot, so that reading is a plain scan again."""
+        if self._current_loads(None)[1]:
+            self.log.commit(self.log.next_number(), self.read(), "snapshot")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the load with the given number."""
         snapshot, upserts = self._current_loads(before)

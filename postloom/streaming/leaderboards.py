@@ -8,12 +8,12 @@ every batch is stored, and ``on_update``, if given, is called with it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions import text
 from postloom.operators.ranking import top_counts, top_per_group
 from postloom.operators.sketches import merge_frequent_terms
 from postloom.operators.terms import count_by, hashtag_uses, term_uses, url_uses, word_hits
@@ -38,7 +38,7 @@ def negative_word_board(
     posts: DataFrame, lexicon: DataFrame, folder: str, k: int | None = None, on_update: Listener | None = None
 ) -> StreamJob:
     """The hits of every listed word, or of the first ``k``. The list is read once, when the job is made."""
-    return _single_board(count_by(word_hits(posts, materialize(lexicon)), "word"), folder, k, on_update)
+    return _single_board(count_by(word_hits(posts, lexicon), "word"), folder, k, on_update)
 
 
 def liked_post_board(posts: DataFrame, folder: str, k: int = 20, on_update: Listener | None = None) -> StreamJob:
@@ -52,7 +52,7 @@ def distinct_post_board(posts: DataFrame, folder: str, k: int = 20, on_update: L
 
     A redelivery may come at any distance, so every pair of post and hashtag stays in the state store.
     """
-    pairs = posts.where("post_id IS NOT NULL").select("post_id", F.explode(F.array_distinct(text.hashtags())).alias("hashtag"))
+    pairs = _without_nearby_repeats(hashtag_uses(posts.where("post_id IS NOT NULL"), "post_id"))
     counts = pairs.dropDuplicates().groupBy("hashtag").agg(F.count("*").alias("n_posts"))
     return _single_board(counts, folder, k, on_update)
 
@@ -61,7 +61,7 @@ def term_boards(
     posts: DataFrame, lexicon: DataFrame, folder: str, k: int = 20, on_update: Listener | None = None
 ) -> StreamJob:
     """The top ``k`` hashtags, URLs and listed words together, from one pass over the posts."""
-    counts = count_by(term_uses(posts, materialize(lexicon)), "kind", "term")
+    counts = count_by(term_uses(posts, lexicon), "kind", "term")
 
     def ranked(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["kind"], [F.desc("n"), "term"], k)
@@ -90,6 +90,19 @@ def heavy_term_board(
     return batch_job(posts.select("text"), table, step, lambda: heavy(table.read_latest()))
 
 
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats inside each Arrow batch.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _single_board(scores: DataFrame, folder: str, k: int | None, on_update: Listener | None) -> StreamJob:
     key, score = scores.columns
 

@@ -10,8 +10,8 @@ from postloom.streaming.ingest import land_lines
 from postloom.streaming.jobs import stopping, supervise
 from postloom.streaming.leaderboards import Listener, hashtag_board, negative_word_board, term_boards
 
-HASHTAG_RUN_SECONDS = 60
-NEGATIVITY_RUN_SECONDS = 3_600
+SHORT_RUN_SECONDS = 60
+LONG_RUN_SECONDS = 3_600
 
 
 def open_feed(spark: SparkSession, feed_folder: str, sample: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def watch_hashtags(
     spark: SparkSession,
     feed_folder: str,
     out: str,
-    seconds: float | None = HASHTAG_RUN_SECONDS,
+    seconds: float | None = SHORT_RUN_SECONDS,
     sample: str | None = None,
     on_update: Listener | None = None,
 ) -> DataFrame:
@@ -36,7 +36,7 @@ def watch_negative_words(
     feed_folder: str,
     word_list: str,
     out: str,
-    seconds: float | None = NEGATIVITY_RUN_SECONDS,
+    seconds: float | None = LONG_RUN_SECONDS,
     sample: str | None = None,
     on_update: Listener | None = None,
 ) -> DataFrame:

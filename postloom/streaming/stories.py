@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions import text
 from postloom.functions.times import HOUR_US, period_number, period_start
-from postloom.models.features import folded
+from postloom.functions.values import surprise
 from postloom.operators.ranking import top_per_group
 from postloom.operators.terms import count_by, token_uses
 from postloom.sources.feed import decode_posts
@@ -20,13 +20,16 @@ _STORY_SCHEMA = (
     "expected_posts double, hashtags string, urls string, words string"
 )
 _HISTORY_HOURS = 24
-_MIN_POSTS = 4
+# The latest hours are left out of the history, or a flare would soon count as the normal level.
+_FRESH_HOURS = 2
+_MIN_POSTS = 5
 # The log-likelihood ratio of a Poisson count from which it is taken for a flare.
-_MIN_SURPRISE = 7.0
+_MIN_SURPRISE = 9.0
 # A term joins a story if this share of its posts holds the story's lead term too.
 _MIN_TOGETHER = 0.3
 # An hour reports its strongest flares.
 _FLARES_PER_HOUR = 200
+_REPOST_MARK = r"^(RT @\w+: )+"
 # Every post holds this term, so its count is the hour's volume.
 _ANY_POST = ""
 
@@ -38,7 +41,7 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
     that share their posts form a story, which is named after its lead term: a hashtag if there is
     one. A story is ``new``, then ``growing`` or ``fading`` while its lead keeps flaring, and
     ``over`` in the hour after. The watermark releases whole hours only, so batch boundaries do not
-    matter, and a post that is delivered twice in an hour counts once.
+    matter. A text counts once in an hour, however often it is delivered or reposted.
     """
     spark = feed_lines.sparkSession
     stories = LoadTable(spark, folder, _STORY_SCHEMA)
@@ -46,9 +49,9 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
     finished_hours = (
         decode_posts(feed_lines.withWatermark("received_at", "0 seconds"))
         .where("text IS NOT NULL")
-        .groupBy(F.window("received_at", "1 hour"), "post_id", "text")
+        .groupBy(F.window("received_at", "1 hour"), F.regexp_replace("text", _REPOST_MARK, "").alias("text"))
         .count()
-        .select(period_number("window.start", HOUR_US).alias("hour"), F.expr("unhex(md5(concat_ws(' ', post_id, text))) AS post"), "text")
+        .select(period_number("window.start", HOUR_US).alias("hour"), text.text_key().alias("post"), "text")
     )
 
     def step(batch: DataFrame, number: int) -> None:
@@ -70,13 +73,13 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
 def _held_terms(posts: DataFrame) -> DataFrame:
     """The distinct terms of each ``post``: URLs as written, hashtags and words folded, and no mentions."""
     tokens = token_uses(posts.withColumn("text", F.concat(F.lit("@ "), "text")), "hour", "post")
-    term = F.when(F.col("token").startswith("@"), _ANY_POST).when(text.is_url("token"), F.col("token")).otherwise(folded("token"))
+    term = F.when(F.col("token").startswith("@"), _ANY_POST).when(text.is_url("token"), F.col("token")).otherwise(text.folded("token"))
     return tokens.select("hour", "post", term.alias("term")).distinct()
 
 
 def _with_expectation(counts: DataFrame) -> DataFrame:
     """Add the count that is ``expected`` from the term's share of the posts in the past day."""
-    past = Window.partitionBy("term").orderBy("hour").rangeBetween(-_HISTORY_HOURS, -1)
+    past = Window.partitionBy("term").orderBy("hour").rangeBetween(-_HISTORY_HOURS, -1 - _FRESH_HOURS)
     compared = materialize(counts.withColumn("past_n", F.coalesce(F.sum("n").over(past), F.lit(0))))
     volumes = compared.where(F.col("term") == _ANY_POST).selectExpr("hour", "n AS volume", "past_n AS past_volume")
     return compared.join(volumes, "hour").selectExpr("hour", "term", "n", "(past_n + 1) * volume / (past_volume + 1) AS expected")
@@ -86,7 +89,7 @@ def _group_flares(held: DataFrame, levels: DataFrame) -> DataFrame:
     """One row per ``hour`` and ``story``, with its terms from the most surprising on."""
     surprising = (
         levels.where(f"n >= {_MIN_POSTS} AND n > 2 * expected")
-        .withColumn("surprise", F.expr("n * ln(n / expected) - n + expected"))
+        .withColumn("surprise", surprise("n", "expected"))
         .where(f"surprise >= {_MIN_SURPRISE}")
     )
     kind = F.when(text.is_hashtag("term"), 0).when(text.is_url("term"), 1).otherwise(2)

@@ -6,13 +6,16 @@ import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from postloom.plans import sql
 from postloom.session import build_session
 from postloom.sources.catalog import SCHEMAS
 
@@ -50,12 +53,34 @@ def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     """A DataFrame with a DDL schema or that of an input table."""
-    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(SCHEMAS.get(schema, schema)))
 
 
 def accounts_of(spark: SparkSession, friends: dict[str, list[str]]) -> DataFrame:
     """Accounts that are named after their ids."""
-    return frame(spark, "accounts", [{"user_id": user, "screen_name": user, "friends": list(ids)} for user, ids in friends.items()])
+    rows = [{"user_id": user, "screen_name": user, "friends": list(ids)} for user, ids in friends.items()]
+    return frame(spark, "accounts", rows)
+
+
+def posts_of(spark: SparkSession, *texts: str | None) -> DataFrame:
+    """Posts with these texts, numbered from 0."""
+    return frame(spark, "posts", [{"post_id": str(number), "text": text} for number, text in enumerate(texts)])
+
+
+def lexicon_of(spark: SparkSession, *words: str | None) -> DataFrame:
+    return frame(spark, "lexicon", [{"word": word} for word in words])
+
+
+def lines_of(spark: SparkSession, *lines: str) -> DataFrame:
+    """Raw lines, numbered from 0."""
+    return frame(spark, "user_lines", [{"line_id": number, "line": line} for number, line in enumerate(lines)])
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Make a data folder. The tables that are not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def post_line(post_id: str | None, text: str | None = None, likes=None, **members) -> str:
@@ -71,11 +96,19 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(connection: duckdb.DuckDBPyConnection, select: str) -> list[tuple]:
+    """The rows of a query that may use the views of the reports' SQL statements."""
+    return rows_of(connection.sql(sql.with_views(select)).to_arrow_table())
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order of the result, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+    return list(zip(*(_in_utc(column).to_pylist() for column in table.columns), strict=True))
+
+
+def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 
 
 def sorted_rows(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
@@ -84,9 +117,9 @@ def sorted_rows(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row if not isinstance(value, float)])
 
 
-def assert_same_result(result: DataFrame, expected: pa.Table, ordered: bool = False) -> None:
+def assert_same_result(result: DataFrame | pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """The same columns, types and rows, but for floating-point error."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert [_kind(column.type) for column in actual.columns] == [_kind(column.type) for column in expected.columns]
     arrange = rows_of if ordered else sorted_rows
