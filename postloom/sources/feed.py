@@ -43,9 +43,11 @@ def decode_lines(lines: DataFrame, schema: StructType = POST_SCHEMA) -> DataFram
     object), ``blank`` or ``malformed``. A member that is absent or unreadable gives null. Members
     of ``schema`` beyond the declared ones become further columns.
     """
-    # The parser ignores whatever follows the first value. Inside an array it has to reach the marker.
-    framed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"end"]')))
-    whole = F.try_variant_get("framed", "$[1]", "string") == "end"
+    # The parser ignores whatever follows the first value. So the line is put into an array, and is whole
+    # if the next element is the one put after it: its own hash, which it cannot contain.
+    marker = F.xxhash64("line").cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), marker, F.lit('"]')))
+    whole = F.try_variant_get("framed", "$[1]", "string") == marker
     root = F.when(whole, F.try_variant_get("framed", "$[0]", StructType().add("data", schema).toDDL()))
     parsed = lines.select("*", evaluated_once(framed).alias("framed"))
     parsed = parsed.select(*lines.columns, evaluated_once(root).alias("root"))

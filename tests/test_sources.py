@@ -23,6 +23,7 @@ def test_feed_lines_are_classified_strictly(spark):
         '{"data":{"id":"1"}}] x': "malformed",
         '{"data":{"id":"1"}},{"data":{}}': "malformed",
         '{"data":{"id":"1"}},"end"': "malformed",
+        '{"data":{"id":"1"}},"end"] x': "malformed",
         '{"data":{"id":"1",}}': "malformed",
         '{"data":{"n":NaN}}': "malformed",
         '[{"data":{}}]': "malformed",
