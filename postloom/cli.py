@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     def live(name: str, run, summary: str, seconds: int) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run, seconds=seconds)
-        command.add_argument("--out", required=True, help="folder for the results and the checkpoint; reuse it to resume")
+        command.add_argument("--out", required=True, help="folder for the results and checkpoint; reuse it to resume")
         duration = command.add_mutually_exclusive_group()
         duration.add_argument("--seconds", type=float, default=seconds, help=f"how long to run (default {seconds})")
         duration.add_argument(

@@ -7,6 +7,8 @@ the text, so the other tokens are never copied. A text without a match gives nul
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def tokens(text: str = "text") -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
+def tokens_among(words: Iterable[str], text: str = "text") -> Column:
+    """The tokens that equal one of the words."""
+    # One SQL list is built far faster than a column per word, and in hex no word needs escaping.
+    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in words) or "NULL"
+    return F.expr(f"filter(regexp_extract_all(`{text}`, r'{_TOKEN}', 0), token -> token IN ({literals}))")
+
+
 def hashtags(text: str = "text") -> Column:
     """The tokens that start with ``#``."""
     return _matches(text, _HASHTAG, "#")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from postloom.storage.scratch import materialize
 
 # Keeps a bound that is a whole number from being pushed over it by floating-point error.
 _SLACK = 1e-9
+# So many of the largest friend sets are checked for being without a rival in size.
+_LARGEST_CHECKED = 64
 
 
 def follow_triangles(accounts: DataFrame) -> DataFrame:
@@ -27,7 +31,8 @@ def follow_triangles(accounts: DataFrame) -> DataFrame:
         .selectExpr("least(user_id, friend_id) AS a", "greatest(user_id, friend_id) AS b")
         .distinct()
     )
-    degrees = materialize(links.selectExpr("explode(array(a, b)) AS user_id").groupBy("user_id").agg(F.count("*").alias("degree")))
+    ends = links.selectExpr("explode(array(a, b)) AS user_id")
+    degrees = materialize(ends.groupBy("user_id").agg(F.count("*").alias("degree")))
     directed = materialize(
         links.join(degrees.toDF("a", "degree_a"), "a")
         .join(degrees.toDF("b", "degree_b"), "b")
@@ -55,12 +60,11 @@ def similar_accounts(accounts: DataFrame, min_similarity: float = 0.5, min_frien
     must share one of their first few friends, and sizes and places rule out most other candidates
     (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). No pair is missed.
     """
-    edges = materialize(follow_edges(accounts))
+    edges = _comparable_edges(materialize(follow_edges(accounts)), min_similarity, min_friends)
     users = materialize(
         lookup(edges, edges.groupBy("friend_id").count(), "friend_id")
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(count, friend_id))).friend_id").alias("friends"))
-        .where(f"size(friends) >= {min_friends:d}")
         .withColumn("set_id", F.unhex(F.md5(F.to_json("friends"))))
     )
     sets = materialize(users.select("set_id", "friends").dropDuplicates(["set_id"]))
@@ -68,7 +72,8 @@ def similar_accounts(accounts: DataFrame, min_similarity: float = 0.5, min_frien
         _candidate_sets(sets, min_similarity)
         .join(sets.toDF("set_a", "friends_a"), "set_a")
         .join(sets.toDF("set_b", "friends_b"), "set_b")
-        .selectExpr("set_a", "set_b", "size(array_intersect(friends_a, friends_b)) AS shared", "size(friends_a) + size(friends_b) AS both")
+        .withColumn("shared", F.size(F.array_intersect("friends_a", "friends_b")))
+        .withColumn("both", F.size("friends_a") + F.size("friends_b"))
         .selectExpr("set_a", "set_b", "bigint(shared) AS shared_friends", "shared / (both - shared) AS similarity")
         .where(F.col("similarity") >= min_similarity)
         .union(sets.selectExpr("set_id", "set_id", "size(friends)", "1D"))
@@ -83,13 +88,28 @@ def similar_accounts(accounts: DataFrame, min_similarity: float = 0.5, min_frien
     )
 
 
+def _comparable_edges(edges: DataFrame, similarity: float, min_friends: int) -> DataFrame:
+    """The follows of the users whose number of friends allows a match.
+
+    A set can only be similar to one of a similar size. So a giant that towers over all other sets
+    is ruled out by its count, and is never collected.
+    """
+    sizes = materialize(edges.groupBy("user_id").count().where(f"count >= {min_friends:d}"))
+    largest = [row["count"] for row in sizes.orderBy(F.desc("count")).limit(_LARGEST_CHECKED).collect()]
+    rivalled = (size for size, smaller in pairwise(largest) if smaller >= similarity * size - _SLACK)
+    max_friends = next(rivalled, min(largest, default=0))
+    return edges.join(sizes.where(f"count <= {max_friends:d}"), "user_id", "left_semi")
+
+
 def _candidate_sets(sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs of a ``set_a`` and a no larger ``set_b`` that may be similar enough."""
 
     def rarest_friends(side: str, shared_part: float) -> DataFrame:
         length = f"size(friends) - int(ceil({shared_part!r}D * size(friends) - {_SLACK})) + 1"
         return sets.selectExpr("set_id", "size(friends) AS size", "friends").selectExpr(
-            f"set_id AS set_{side}", f"size AS size_{side}", f"posexplode(slice(friends, 1, {length})) AS (place_{side}, friend_id)"
+            f"set_id AS set_{side}",
+            f"size AS size_{side}",
+            f"posexplode(slice(friends, 1, {length})) AS (place_{side}, friend_id)",
         )
 
     needed = f"{similarity / (1 + similarity)!r}D * (size_a + size_b) - {_SLACK}"

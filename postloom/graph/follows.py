@@ -65,7 +65,8 @@ def most_followed_accounts(accounts: DataFrame, k: int = 20) -> DataFrame:
     )
     leaders = top_counts(counts, "user_id", "n_followers", k)
     profiles = current_profiles(accounts.join(leaders, "user_id", "left_semi"))
-    ranked = leaders.join(profiles, "user_id", "left").select("user_id", "screen_name", "n_followers", "followers_count")
+    columns = ["user_id", "screen_name", "n_followers", "followers_count"]
+    ranked = leaders.join(profiles, "user_id", "left").select(*columns)
     return top_counts(ranked, "user_id", "n_followers", k)
 
 

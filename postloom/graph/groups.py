@@ -82,7 +82,8 @@ def _mutual_network(accounts: DataFrame) -> DataFrame:
 
 def _each_alone(degrees: DataFrame) -> DataFrame:
     """Each ``node`` with its summed ``degree``, in a cluster of its own."""
-    return materialize(degrees.groupBy("node").agg(F.sum("degree").alias("degree")).withColumn("cluster", F.col("node")))
+    nodes = degrees.groupBy("node").agg(F.sum("degree").alias("degree"))
+    return materialize(nodes.withColumn("cluster", F.col("node")))
 
 
 def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:

@@ -16,11 +16,11 @@ DAMPING = 0.85
 _STEPS_PER_QUERY = 6
 
 
-def _walk_edges(accounts: DataFrame, damping: float) -> SaltedRows:
+def _walk_edges(accounts: DataFrame, damping: float) -> DataFrame:
     """The follows between different accounts, each with the ``share`` of its user's mass that it carries."""
     edges = materialize(follow_edges(accounts, self_follows=False))
     shares = edges.groupBy("user_id").agg((damping / F.count("*")).alias("share"))
-    return SaltedRows(materialize(lookup(edges, shares, "user_id")), "user_id", "friend_id")
+    return materialize(lookup(edges, shares, "user_id"))
 
 
 def pagerank(accounts: DataFrame, damping: float = DAMPING, tolerance: float = 0.009) -> DataFrame:
@@ -28,20 +28,31 @@ def pagerank(accounts: DataFrame, damping: float = DAMPING, tolerance: float = 0
 
     Jumps, and steps from accounts without friends, go to everybody alike, so they only scale the
     result. It is enough to solve ``x = 1 + A x``, with ``A`` the damped walk along the follows, and
-    to normalise once. Iterating from 1, ``x`` only grows, and when no account gained more than
-    ``tolerance`` in a step, none lacks more than that share of its final value.
+    to normalise once. Every account starts with a mass of 1, and passes on what it has gained as
+    soon as that is more than ``tolerance``, so ever fewer follows carry anything. When no account
+    holds back more, none lacks more than that share of its final value.
     """
-    edges = _walk_edges(accounts, damping)
-    everyone = accounts.select("user_id").unionByName(edges.rows.selectExpr("friend_id AS user_id"))
+    follows = _walk_edges(accounts, damping)
+    everyone = accounts.select("user_id").unionByName(follows.selectExpr("friend_id AS user_id"))
     nodes = materialize(everyone.distinct())
-    base = nodes.selectExpr("user_id", "1D AS mass", "0D AS gain")
-    state = nodes.selectExpr("user_id", "1D AS mass", "1D AS gain")
+    # An account's own state reaches the next step over an edge to itself, which has no share.
+    edges = SaltedRows(follows.union(nodes.selectExpr("user_id", "user_id", "NULL")), "user_id", "friend_id")
+    passes_on = F.col("pending") > tolerance
+    carried = F.col("pending") * F.col("share")
+    state = nodes.selectExpr("user_id", "1D AS mass", "1D AS pending")
     while True:
         for _ in range(_STEPS_PER_QUERY):
-            passed = edges.join(state.hint("shuffle_hash")).selectExpr("friend_id", "mass * share", "gain * share")
-            state = base.union(passed).groupBy("user_id").agg(F.sum("mass").alias("mass"), F.sum("gain").alias("gain"))
-        state, measured = materialize_and_measure(state, gain=F.max("gain"), total=F.sum("mass"))
-        if (measured["gain"] or 0) <= tolerance:
+            state = (
+                edges.join(state.hint("shuffle_hash"))
+                .where(F.isnull("share") | passes_on)
+                .groupBy(F.col("friend_id").alias("user_id"))
+                .agg(
+                    F.sum(F.coalesce(carried, "mass")).alias("mass"),
+                    F.sum(F.coalesce(carried, F.when(passes_on, 0).otherwise(F.col("pending")))).alias("pending"),
+                )
+            )
+        state, measured = materialize_and_measure(state, pending=F.max("pending"), total=F.sum("mass"))
+        if (measured["pending"] or 0) <= tolerance:
             return state.select("user_id", (F.col("mass") / (measured["total"] or 1)).alias("score"))
 
 
@@ -54,10 +65,10 @@ def recommend_by_closeness(
     """
     targets, measured = materialize_and_measure(users_named(accounts, screen_name), n=F.count("*"))
     n_targets = measured["n"] or 1
-    edges = _walk_edges(accounts, damping)
+    edges = SaltedRows(_walk_edges(accounts, damping), "user_id", "friend_id")
     mass = targets.withColumn("score", F.lit(1 / n_targets))
     for _ in range(steps):
-        moved = edges.join(mass).groupBy(F.col("friend_id").alias("user_id")).agg(F.expr("sum(score * share) AS score"))
+        moved = edges.join(mass).groupBy("friend_id").agg(F.expr("sum(score * share)")).toDF("user_id", "score")
         moved, measured = materialize_and_measure(moved, total=F.sum("score"))
         mass = moved.unionByName(targets.withColumn("score", F.lit((1 - (measured["total"] or 0)) / n_targets)))
     friends = edges.rows.join(targets, "user_id", "left_semi").selectExpr("friend_id AS user_id")

@@ -52,13 +52,18 @@ def recommend_by_rare_friends(accounts: DataFrame, screen_name: str, k: int = 20
     )
 
 
+def _named_users_by(rows: DataFrame, key: str, accounts: DataFrame, short_list: int) -> OverlapIndex:
+    """For each ``key`` of some distinct rows with a ``user_id``, the list of its users who can be recommended."""
+    named = lookup(rows, named_users(accounts), "user_id", "left_semi")
+    return OverlapIndex(named.select(key, "user_id"), short_list)
+
+
 class SharedFriendSearch:
     """The follower lists of a crawl, prepared once to recommend for many users or names."""
 
     def __init__(self, accounts: DataFrame, short_list: int = SHORT_LIST):
         self.accounts = accounts
-        named_edges = lookup(follow_edges(accounts), named_users(accounts), "user_id", "left_semi")
-        self.index = OverlapIndex(named_edges.select("friend_id", "user_id"), short_list)
+        self.index = _named_users_by(follow_edges(accounts), "friend_id", accounts, short_list)
         self.edges = self.index.entries.selectExpr("item AS user_id", "key AS friend_id")
 
     def for_every_user(self, k: int = 20, exact: bool = True) -> DataFrame:
@@ -105,7 +110,7 @@ def recommend_by_shared_tags(
     edges = materialize(follow_edges(accounts))
     established = materialize(edges.groupBy("user_id").count().where(f"count >= {newcomer_friends:d}"))
     tags = materialize(list_entries(accounts, "tags", "tag").distinct())
-    index = OverlapIndex(lookup(tags, named_users(accounts), "user_id", "left_semi").select("tag", "user_id"), short_list)
+    index = _named_users_by(tags, "tag", accounts, short_list)
     excluded = edges.unionByName(accounts.selectExpr("user_id", "user_id AS friend_id"))
     newcomer_tags, excluded = (rows.join(established, "user_id", "left_anti") for rows in (tags, excluded))
     return index.top(newcomer_tags, k, excluded).toDF("user_id", "candidate_id", "shared_tags", "rank")
@@ -124,7 +129,7 @@ def backtest_shared_friends(
     edges = materialize(follow_edges(accounts))
     made = materialize(new_follows(edges, accounts, later))
     tested = edges.join(made.select("user_id"), "user_id", "left_semi")
-    index = OverlapIndex(lookup(edges, named_users(accounts), "user_id", "left_semi").select("friend_id", "user_id"), short_list)
+    index = _named_users_by(edges, "friend_id", accounts, short_list)
     suggested = index.top(tested, max(cutoffs), _self_and_friends(tested)).toDF("user_id", "friend_id", "score", "rank")
     per_user = (
         made.join(suggested, ["user_id", "friend_id"], "left")

@@ -15,6 +15,8 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 
 # A word's counts are blended with this many uses that say nothing, so that a rare word says little.
 _PRIOR_USES = 5
+# An association with less evidence than this is mostly chance, and gets no vote.
+_MIN_SURPRISE = 3.0
 _TAGS_PER_WORD = 8
 _WORDS_PER_TAG = 24
 _CANDIDATES_PER_NEIGHBOUR = 3
@@ -27,7 +29,8 @@ def suggest_hashtags(training: DataFrame, posts: DataFrame, k: int = 3) -> DataF
     hashtags start with their share of all uses, and fill up where the words say nothing.
     """
     training = materialize(training.select("post_id", "text").distinct())
-    weights = word_associations(training).selectExpr("word", "hashtag", f"(n - expected) / (n_word + {_PRIOR_USES}) AS vote")
+    vote = f"(n - expected) / (n_word + {_PRIOR_USES}) AS vote"
+    weights = word_associations(training).where(f"surprise >= {_MIN_SURPRISE}").selectExpr("word", "hashtag", vote)
     votes = materialize(top_per_group(weights, ["word"], [F.desc("vote"), "hashtag"], _TAGS_PER_WORD).drop("rank"))
     holders, measured = materialize_and_measure(count_by(post_hashtags(training), "hashtag"), total=F.sum("n"))
     common = [
@@ -66,7 +69,7 @@ def related_hashtags(posts: DataFrame, k: int = 10, min_uses: int = 5) -> DataFr
         )
     )
     candidates = OverlapIndex(traits.select("word", "hashtag")).top(
-        traits.select("hashtag", "word"), _CANDIDATES_PER_NEIGHBOUR * k, steady.select("hashtag", "hashtag"), exact=False
+        traits.select("hashtag", "word"), _CANDIDATES_PER_NEIGHBOUR * k, excluded=steady.select("hashtag", "hashtag")
     )
     product = "aggregate(map_entries(weights), 0D, (sum, own) -> sum + own.value * coalesce(others[own.key], 0D))"
     similarities = (

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import text
-from postloom.functions.values import evaluated_once
 from postloom.operators.joins import lookup
 from postloom.operators.lexicon_upkeep import judged_posts
-from postloom.operators.terms import listed_words
+from postloom.operators.terms import with_hits
 from postloom.storage.scratch import materialize_and_measure
 
 _N_FEATURES = 1 << 17
@@ -48,20 +47,14 @@ def score_negativity(posts: DataFrame, lexicon: DataFrame, path: str) -> DataFra
 
 def _with_signals(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``signals``: the text's words, and markers in angle brackets for what the word list finds."""
-    keyed = posts.fillna({"text": ""}).withColumn("text_key", text.text_key())
-    markers = (
-        keyed.select("text_key", evaluated_once(text.tokens()).alias("tokens"))
-        .select("text_key", "tokens", F.posexplode("tokens").alias("place", "word"))
-        .selectExpr("text_key", "place", "word", "get(tokens, place - 1) AS previous")
-        .join(listed_words(lexicon), "word", "left_semi")
-        .groupBy("text_key")
-        .agg(
-            F.expr(
-                """concat(array('<hit>'),
-                          if(min(place) < max(place), array('<several hits>'), array()),
-                          collect_set('<hit after ' || lower(previous) || '>'))"""
-            ).alias("markers")
-        )
+    markers = """CASE WHEN size(hits) = 0 THEN array() ELSE array_compact(concat(
+                     array('<hit>', if(size(hits) > 1, '<several hits>', NULL)),
+                     transform(tokens, (token, place) -> if(
+                         array_contains(hit_words, token), '<hit after ' || lower(get(tokens, place - 1)) || '>', NULL))
+                 )) END"""
+    return (
+        with_hits(posts.fillna({"text": ""}), lexicon)
+        .withColumns({"tokens": F.when(F.size("hits") > 0, text.tokens()), "hit_words": F.array_distinct("hits")})
+        .withColumn("text", F.lower("text"))
+        .withColumn("signals", F.concat(text.words(), F.expr(markers)))
     )
-    flagged = lookup(keyed, markers, "text_key", "left").withColumn("text", F.lower("text"))
-    return flagged.withColumn("signals", F.concat(text.words(), F.coalesce("markers", F.array())))

@@ -63,11 +63,15 @@ def post_topics(posts: DataFrame, n_words: int = 10, n_hashtags: int = 5) -> Dat
     """One row per ``topic`` and ``day``: its ``n_posts``, and its typical ``words`` and ``hashtags``."""
     terms = materialize(topic_terms(posts))
     typical = top_per_group(
-        terms.withColumn("is_tag", text.is_hashtag("term")), ["topic", "is_tag"], [F.desc("weight"), "term"], max(n_words, n_hashtags)
+        terms.withColumn("is_tag", text.is_hashtag("term")),
+        ["topic", "is_tag"],
+        [F.desc("weight"), "term"],
+        max(n_words, n_hashtags),
     )
 
     def listed(condition: str, n: int) -> str:
-        return f"array_join(sort_array(collect_list(struct(rank, term)) FILTER (WHERE {condition} AND rank <= {n:d})).term, ' ')"
+        chosen = f"collect_list(struct(rank, term)) FILTER (WHERE {condition} AND rank <= {n:d})"
+        return f"array_join(sort_array({chosen}).term, ' ')"
 
     descriptions = typical.groupBy("topic").agg(
         F.expr(listed("NOT is_tag", n_words)).alias("words"), F.expr(listed("is_tag", n_hashtags)).alias("hashtags")

@@ -56,7 +56,8 @@ def hashtag_reach(posts: DataFrame, accounts: DataFrame, hub_followers: int = SH
         .distinct()
     )
     if measured["n"]:
-        reached = _reach_with_hubs(direct, uses.join(hubs, "author_id", "left_semi"), edges.join(hubs, "author_id", "left_semi"))
+        hub_uses, hub_edges = (rows.join(hubs, "author_id", "left_semi") for rows in (uses, edges))
+        reached = _reach_with_hubs(direct, hub_uses, hub_edges)
     else:
         reached = direct.selectExpr("hashtag", "1L AS n_users")
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +17,18 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MIN_HOT_ROWS = 2_000
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All the rows, if they are few and small enough to be sent to every task; otherwise None."""
+    head = rows.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Read a join side once. Mark it for broadcast if it is small, or else store it for a shuffle join."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-        return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-    return materialize(rows)
+    fetched = fetch_if_small(rows, max_rows)
+    if fetched is None:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -38,12 +38,17 @@ def link_host_counts(posts: DataFrame) -> DataFrame:
 def url_spread(posts: DataFrame) -> DataFrame:
     """For each URL with five or more authors: who posted it first, when, and when the fifth did."""
     dated = posts.where("author_id IS NOT NULL AND created_at IS NOT NULL")
-    adoptions = url_uses(dated, "author_id", "created_at").groupBy("url", "author_id").agg(F.min("created_at").alias("at"))
+    uses = url_uses(dated, "author_id", "created_at")
+    adoptions = uses.groupBy("url", "author_id").agg(F.min("created_at").alias("at"))
     # Counting the times, not the rows, lets both branches share one pass over the posts.
     audiences = adoptions.groupBy("url").agg(F.count("at").alias("n_authors")).where("n_authors >= 5")
     earliest = (
         top_per_group(adoptions, ["url"], ["at", "author_id"], 5)
         .groupBy("url")
-        .agg(F.min_by("author_id", "rank").alias("first_author_id"), F.min("at").alias("first_at"), F.max("at").alias("fifth_at"))
+        .agg(
+            F.min_by("author_id", "rank").alias("first_author_id"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("fifth_at"),
+        )
     )
     return audiences.join(earliest, "url")

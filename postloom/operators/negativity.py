@@ -10,7 +10,7 @@ from postloom.functions.values import evaluated_once, share
 from postloom.operators.joins import broadcast_if_small, lookup
 from postloom.operators.profiles import current_profiles
 from postloom.operators.ranking import top_counts
-from postloom.operators.terms import count_by, post_hashtags, word_hits
+from postloom.operators.terms import count_by, post_hashtags, with_hits, word_hits
 
 
 def negative_word_counts(posts: DataFrame, lexicon: DataFrame, k: int | None = None) -> DataFrame:
@@ -20,22 +20,17 @@ def negative_word_counts(posts: DataFrame, lexicon: DataFrame, k: int | None = N
 
 def negative_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The posts with a hit. ``n_hits`` is that of the worst version, so a redelivery changes nothing."""
-    versions = posts.where("post_id IS NOT NULL").withColumn("version", text.text_key())
     return (
-        word_hits(versions, lexicon, "post_id", "version")
-        .groupBy("post_id", "version")
-        .agg(F.count_distinct("position").alias("n_hits"))
+        with_hits(posts.where("post_id IS NOT NULL"), lexicon)
+        .where("size(hits) > 0")
         .groupBy("post_id")
-        .agg(F.max("n_hits").alias("n_hits"))
+        .agg(F.max(F.size("hits")).cast("bigint").alias("n_hits"))
     )
 
 
 def with_negative_flag(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``is_negative``: whether the row's own text has a hit."""
-    keyed = posts.withColumn("text_key", text.text_key())
-    negative_texts = word_hits(keyed, lexicon, "text_key").groupBy("text_key").agg(F.lit(True).alias("has_hit"))
-    flagged = lookup(keyed, negative_texts, "text_key", "left")
-    return flagged.select(*posts.columns, F.isnotnull("has_hit").alias("is_negative"))
+    return with_hits(posts, lexicon).select(*posts.columns, (F.size("hits") > 0).alias("is_negative"))
 
 
 def negative_phrase_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -72,12 +67,10 @@ def negative_phrase_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def hashtag_negativity(posts: DataFrame, lexicon: DataFrame, min_posts: int = 10) -> DataFrame:
     """For each hashtag with at least ``min_posts`` posts, how many of them have a hit."""
-    hits = word_hits(posts.where("post_id IS NOT NULL"), lexicon, "post_id")
-    negative = hits.groupBy("post_id").agg(F.lit(True).alias("has_hit"))
     return (
-        lookup(post_hashtags(posts), negative, "post_id", "left")
+        lookup(post_hashtags(posts), negative_posts(posts, lexicon), "post_id", "left")
         .groupBy("hashtag")
-        .agg(F.count("*").alias("n_posts"), F.count("has_hit").alias("n_negative"))
+        .agg(F.count("*").alias("n_posts"), F.count("n_hits").alias("n_negative"))
         .where(f"n_posts >= {min_posts:d}")
         .withColumn("negative_share", share("n_negative", "n_posts"))
     )
@@ -85,15 +78,12 @@ def hashtag_negativity(posts: DataFrame, lexicon: DataFrame, min_posts: int = 10
 
 def author_post_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each author's distinct posts ``n_posts``, and the ``n_negative`` among them that have a hit."""
-    authored = posts.where("author_id IS NOT NULL AND post_id IS NOT NULL")
-    hits = word_hits(authored, lexicon, "author_id", "post_id")
     return (
-        authored.selectExpr("author_id", "post_id", "false AS has_hit")
-        .unionByName(hits.selectExpr("author_id", "post_id", "true AS has_hit"))
+        with_negative_flag(posts.where("author_id IS NOT NULL AND post_id IS NOT NULL"), lexicon)
         .groupBy("author_id", "post_id")
-        .agg(F.max("has_hit").alias("has_hit"))
+        .agg(F.max("is_negative").alias("is_negative"))
         .groupBy("author_id")
-        .agg(F.count("*").alias("n_posts"), F.count_if("has_hit").alias("n_negative"))
+        .agg(F.count("*").alias("n_posts"), F.count_if("is_negative").alias("n_negative"))
     )
 
 

@@ -18,6 +18,8 @@ The result equals that of the plain join, but a celebrity's list is rarely read
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ SHORT_LIST = 256
 _SLICE_GROWTH = 8
 # A probe that reads more entries than this is counted in several tasks.
 _ENTRIES_PER_SHARD = 500_000
+_IN_SLICE = "(done IS NULL OR item > done) AND (until IS NULL OR item <= until)"
+
+
+def _best_items(scores: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scores, ["probe"], [F.desc("score"), "item"], k)
 
 
 class OverlapIndex:
@@ -44,8 +51,8 @@ class OverlapIndex:
         self.longest = measured["longest"] or 0
         self.long_entries = None
         if self.longest > short_list:
-            long_keys = self.lengths.where(f"length > {short_list:d}")
-            self.long_entries = materialize(with_position(self.entries.join(long_keys, "key", "left_semi"), "key", "item"))
+            in_long_lists = self.entries.join(self.lengths.where(f"length > {short_list:d}"), "key", "left_semi")
+            self.long_entries = materialize(with_position(in_long_lists, "key", "item"))
 
     def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """``probe``, ``item``, ``score`` and ``rank`` of each probe's ``k`` best items.
@@ -58,34 +65,39 @@ class OverlapIndex:
         lists = probes.toDF("probe", "key").join(self.lengths, "key")
         lists = materialize(lists.withColumn("open", F.col("length") <= self.short_list))
         short_pass = lists.selectExpr("*", "0L AS bar", "length AS to_read")
-        found = self._score(short_pass, self.entries, None, excluded, k)
-        best = top_per_group(found, ["probe"], [F.desc("score"), "item"], k)
+        best = _best_items(self._score(short_pass, self.entries, "true", excluded, k), k)
         if self.long_entries is None:
             return best
+        return self._read_long_lists(lists.where("NOT open"), best, excluded, k, exact)
 
+    def _read_long_lists(
+        self, lists: DataFrame, best: DataFrame, excluded: DataFrame | None, k: int, exact: bool
+    ) -> DataFrame:
+        """Improve on ``best`` slice by slice. A probe is set aside as soon as all its lists are closed."""
         longest_first = Window.partitionBy("probe").orderBy(F.desc("length"), "key")
-        pending = lists.where("NOT open").select(
+        pending = lists.select(
             "probe",
             "key",
             "length",
             F.row_number().over(longest_first).alias("ceiling"),
             F.lit(None).cast(self.entries.schema["item"].dataType).alias("done"),
         )
-        depth = self.short_list
+        settled, depth = [], self.short_list
         while True:
             best = materialize(best)
             slices, measured = materialize_and_measure(self._next_slices(pending, best, k, depth), n=F.count("*"))
             if not measured["n"]:
-                return best
-            in_slice = "(done IS NULL OR item > done) AND (until IS NULL OR item <= until)"
-            found = self._score(slices, self.long_entries.where(f"position <= {depth:d}"), in_slice, excluded, k)
+                break
+            settled.append(best.join(slices, "probe", "left_anti"))
+            found = self._score(slices, self.long_entries.where(f"position <= {depth:d}"), _IN_SLICE, excluded, k)
             # An item that a short list holds too has its full score in ``best``, or has lost already.
-            scores = best.drop("rank").unionByName(found).groupBy("probe", "item").agg(F.max("score").alias("score"))
-            best = top_per_group(scores, ["probe"], [F.desc("score"), "item"], k)
+            rivals = best.join(slices, "probe", "left_semi").drop("rank").unionByName(found)
+            best = _best_items(rivals.groupBy("probe", "item").agg(F.max("score").alias("score")), k)
             if depth >= self.longest or not exact:
-                return best
+                break
             pending = slices.where("until IS NOT NULL").selectExpr("probe", "key", "length", "ceiling", "until AS done")
             depth *= _SLICE_GROWTH
+        return reduce(DataFrame.unionByName, settled, best)
 
     def _next_slices(self, pending: DataFrame, best: DataFrame, k: int, depth: int) -> DataFrame:
         """The long lists of the probes that still have an ``open`` one, and how far to read.
@@ -108,7 +120,7 @@ class OverlapIndex:
         )
 
     def _score(
-        self, lists: DataFrame, entries: DataFrame, in_slice: str | None, excluded: DataFrame | None, k: int
+        self, lists: DataFrame, entries: DataFrame, in_slice: str, excluded: DataFrame | None, k: int
     ) -> DataFrame:
         """The ``score`` of the items in the open lists that may still be among a probe's best."""
         limits = materialize(
@@ -119,7 +131,7 @@ class OverlapIndex:
             )
         )
         reading = lists.where("open").drop("bar").join(limits, "probe")
-        marks = SaltedRows(reading, "key", "probe").expand(entries).where(in_slice or "true").withColumn("vetoed", F.lit(False))
+        marks = SaltedRows(reading, "key", "probe").expand(entries).where(in_slice).withColumn("vetoed", F.lit(False))
         if excluded is not None:
             # Exclusions ride in the same shuffle, which an anti join would repeat.
             vetoes = excluded.join(limits, "probe").withColumn("vetoed", F.lit(True))
@@ -143,9 +155,10 @@ class OverlapIndex:
             .orderBy(F.desc("count"), "item")
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
-        hopeful = counts.withColumns(
-            {"kth_count": F.nth_value("count", k).over(shard), "kth_item": F.nth_value("item", k).over(shard)}
-        ).where("kth_count IS NULL OR count + n_closed > kth_count OR (count + n_closed = kth_count AND item <= kth_item)")
+        kth = {"kth_count": F.nth_value("count", k).over(shard), "kth_item": F.nth_value("item", k).over(shard)}
+        hopeful = counts.withColumns(kth).where(
+            "kth_count IS NULL OR count + n_closed > kth_count OR (count + n_closed = kth_count AND item <= kth_item)"
+        )
         return (
             hopeful.join(closed.select("probe", "key"), "probe", "left")
             .join(self.long_entries, ["key", "item"], "left")

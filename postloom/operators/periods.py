@@ -72,7 +72,7 @@ def hashtag_daily_movers(posts: DataFrame, k: int = 20) -> DataFrame:
     counts = materialize(count_by(hashtag_uses(_in_days(posts), "day"), "day", "hashtag"))
     day_before = counts.selectExpr("date_add(day, 1) AS day", "hashtag AS rival", "n AS rival_n")
     leaders = materialize(top_per_group(counts, ["day"], [F.desc("n"), "hashtag"], k))
-    standings = day_before.toDF("day", "hashtag", "previous_n").join(leaders.select("day", "hashtag"), ["day", "hashtag"])
+    standings = day_before.toDF("day", "hashtag", "previous_n").join(leaders, ["day", "hashtag"], "left_semi")
     per_day = standings.groupBy("day").agg(F.collect_list(F.struct("hashtag", "previous_n")).alias("standings"))
     previous = (
         lookup(day_before, per_day, "day")

@@ -37,7 +37,7 @@ def merge_visits(visits: DataFrame) -> DataFrame:
     Of two visits at one instant, that from a ``dump`` beats the ``stored`` one.
     """
     cleaned = visits.withColumn("friends", F.expr("sort_array(array_distinct(filter(friends, id -> id != '')))"))
-    comparable = cleaned.withColumns({"is_dump": F.expr("source = 'dump'"), "friend_text": F.array_join("friends", ",")})
+    comparable = cleaned.selectExpr("*", "source = 'dump' AS is_dump", "array_join(friends, ',') AS friend_text")
     precedence = ["last_seen", "is_dump", "screen_name", "followers_count", "friend_text"]
     others = [name for name in visits.columns if name not in ("user_id", *precedence)]
     return greatest_row(comparable, ["user_id"], precedence + others).select(*visits.columns)

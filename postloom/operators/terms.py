@@ -1,7 +1,7 @@
 """From posts to one row per use of a token, hashtag, URL or listed word.
 
 Every count in the library starts here. ``keep`` names the columns that each use takes along. The
-functions are stateless, so they work on tables and on streams alike.
+functions that list uses are stateless, so they work on tables and on streams alike.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import text
-from postloom.operators.joins import broadcast_if_small
+from postloom.operators.joins import broadcast_if_small, fetch_if_small, lookup
+
+# A word list up to this length is matched inside an expression, and a longer one by a join.
+MAX_INLINED_WORDS = 5_000
 
 
 def token_uses(posts: DataFrame, *keep: str) -> DataFrame:
@@ -33,9 +36,13 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
     return hashtag_uses(posts.where("post_id IS NOT NULL"), "post_id").distinct()
 
 
+def _distinct_words(lexicon: DataFrame) -> DataFrame:
+    return lexicon.select("word").where("word != ''").distinct()
+
+
 def listed_words(lexicon: DataFrame) -> DataFrame:
     """The distinct non-empty values of ``word``, ready to be joined with tokens."""
-    return broadcast_if_small(lexicon.select("word").where("word != ''").distinct())
+    return broadcast_if_small(_distinct_words(lexicon))
 
 
 def word_hits(posts: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
@@ -44,6 +51,22 @@ def word_hits(posts: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
     return uses.join(listed_words(lexicon), "word", "left_semi")
 
 
+def with_hits(posts: DataFrame, lexicon: DataFrame, max_inlined_words: int = MAX_INLINED_WORDS) -> DataFrame:
+    """Add ``hits`` to a table: the tokens of the row's own text that equal a listed word, repeats included.
+
+    A list of the usual length is a hash set inside the expression, so nothing is shuffled. A longer
+    one is joined with the tokens, and the hits of each different text are joined back to its rows.
+    """
+    words = fetch_if_small(_distinct_words(lexicon), max_inlined_words)
+    if words is None:
+        keyed = posts.withColumn("text_key", text.text_key())
+        found = word_hits(keyed, lexicon, "text_key").distinct()
+        rows = lookup(keyed, found.groupBy("text_key").agg(F.collect_list("word").alias("hits")), "text_key", "left")
+    else:
+        rows = posts.withColumn("hits", text.tokens_among(words["word"].to_pylist()))
+    return rows.select(*posts.columns, F.coalesce("hits", F.array()).alias("hits"))
+
+
 def term_uses(posts: DataFrame, lexicon: DataFrame | None, *keep: str) -> DataFrame:
     """One row per use of a ``term`` and its ``kind``, from a single pass over the texts.
 

@@ -32,7 +32,8 @@ def _split_off_rejects(parsed: DataFrame, accepted: str, columns: list[str], out
 def posts_json_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the captured feed as typed posts, and set aside the lines that are neither posts nor blank."""
     lines = feed.decode_lines(read_table(spark, data_dir, "feed_lines")).where("line_class != 'blank'")
-    return _split_off_rejects(lines, "line_class = 'post'", list(feed.POST_COLUMNS), out or scratch_path(spark, "posts"))
+    path = out or scratch_path(spark, "posts")
+    return _split_off_rejects(lines, "line_class = 'post'", list(feed.POST_COLUMNS), path)
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

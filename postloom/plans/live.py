@@ -1,7 +1,7 @@
 """The streaming jobs, replayed over the stored tables.
 
 A table arrives in several deliveries, and the job resumes from its checkpoint for each. Every report
-returns what the job has stored by the end.
+returns what the job has stored by the end. With ``out``, a new folder, a replay is a backfill.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postloom.sources.catalog import read_table
 from postloom.sources.feed import stream_posts
 from postloom.sources.replay import Inbox, as_text_files, replay
+from postloom.storage import files
 from postloom.storage.scratch import scratch_path
 from postloom.streaming import follows, ingest, leaderboards, likes, service, stories, windows
 
@@ -24,118 +25,122 @@ def _feed_folder(spark: SparkSession, data_dir: str) -> Inbox:
     return Inbox(read_table(spark, data_dir, "feed_lines"), "received_at", as_text=True)
 
 
-def _output(spark: SparkSession) -> str:
-    return scratch_path(spark, "stream")
+def _output(spark: SparkSession, out: str | None) -> str:
+    """A job would resume from an old folder, and take the replayed rows in a second time."""
+    if out and files.exists(spark, out):
+        raise FileExistsError(f"a replay needs a new folder: {out}")
+    return out or scratch_path(spark, "stream")
 
 
-def land_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_posts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the raw feed as complete text files of at most 1,000 lines."""
     lines = _inbox(spark, data_dir, "feed_lines")
-    return replay(ingest.land_lines(lines.stream(), _output(spark)).run, lines)
+    return replay(ingest.land_lines(lines.stream(), _output(spark, out)).run, lines)
 
 
-def posts_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_json_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the feed into a post table laid out by day."""
     lines = _inbox(spark, data_dir, "feed_lines")
-    posts = replay(ingest.ingest_posts(lines.stream(), _output(spark)).run, lines)
+    posts = replay(ingest.ingest_posts(lines.stream(), _output(spark, out)).run, lines)
     return posts.select("line_id", "received_day", "post_id", "text")
 
 
-def negative_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_posts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Flag the posts with negative language as they arrive."""
     lines = _inbox(spark, data_dir, "feed_lines")
-    job = ingest.flag_negative_posts(lines.stream(), read_table(spark, data_dir, "lexicon"), _output(spark))
+    job = ingest.flag_negative_posts(lines.stream(), read_table(spark, data_dir, "lexicon"), _output(spark, out))
     return replay(job.run, lines)
 
 
-def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The live top 20 hashtags of a growing folder of JSON lines."""
-    feed, out = _feed_folder(spark, data_dir), _output(spark)
+    feed, out = _feed_folder(spark, data_dir), _output(spark, out)
     return replay(lambda: service.watch_hashtags(spark, feed.folder, out, seconds=None), feed)
 
 
-def negative_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_word_counts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Live counts of a CSV list's words in a growing folder of JSON lines."""
-    feed, out = _feed_folder(spark, data_dir), _output(spark)
+    feed, out = _feed_folder(spark, data_dir), _output(spark, out)
     word_list = as_text_files(read_table(spark, data_dir, "lexicon_lines"))
     return replay(lambda: service.watch_negative_words(spark, feed.folder, word_list, out, seconds=None), feed)
 
 
-def top_url_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_url_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The most mentioned URL of the live feed."""
     feed = _feed_folder(spark, data_dir)
-    return replay(leaderboards.url_board(stream_posts(spark, feed.folder), _output(spark)).run, feed)
+    return replay(leaderboards.url_board(stream_posts(spark, feed.folder), _output(spark, out)).run, feed)
 
 
-def top_liked_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_liked_posts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The live top 20 posts by likes."""
     feed = _feed_folder(spark, data_dir)
-    return replay(leaderboards.liked_post_board(stream_posts(spark, feed.folder), _output(spark)).run, feed)
+    return replay(leaderboards.liked_post_board(stream_posts(spark, feed.folder), _output(spark, out)).run, feed)
 
 
-def distinct_post_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_post_trends_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A live top 20 of hashtags that redelivered posts and repeated tags cannot inflate."""
     feed = _feed_folder(spark, data_dir)
-    return replay(leaderboards.distinct_post_board(stream_posts(spark, feed.folder), _output(spark)).run, feed)
+    return replay(leaderboards.distinct_post_board(stream_posts(spark, feed.folder), _output(spark, out)).run, feed)
 
 
-def heavy_terms_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_terms_approx_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The dominant hashtags and URLs of the live feed, tracked in a state of fixed size."""
     feed = _feed_folder(spark, data_dir)
-    return replay(leaderboards.heavy_term_board(stream_posts(spark, feed.folder), _output(spark)).run, feed)
+    return replay(leaderboards.heavy_term_board(stream_posts(spark, feed.folder), _output(spark, out)).run, feed)
 
 
-def live_leaderboards_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_leaderboards_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole live service: land the feed, and keep the three leaderboards from the landed files."""
-    lines, lexicon, out = _inbox(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "lexicon"), _output(spark)
+    lines, out = _inbox(spark, data_dir, "feed_lines"), _output(spark, out)
+    lexicon = read_table(spark, data_dir, "lexicon")
     return replay(lambda: service.run_live_service(lines.stream(), lexicon, out), lines)
 
 
-def emerging_stories_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def emerging_stories_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Hour by hour, the hashtags, URLs and words that flare up together in the live feed."""
     lines = _inbox(spark, data_dir, "feed_lines")
-    return replay(stories.emerging_stories(lines.stream(), _output(spark)).run, lines)
+    return replay(stories.emerging_stories(lines.stream(), _output(spark, out)).run, lines)
 
 
-def hashtags_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtags_hourly_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Final hourly hashtag counts, each published after a ten-minute wait for late posts."""
     posts = _inbox(spark, data_dir, "posts")
-    return replay(windows.hourly_hashtag_counts(posts.stream(), _output(spark)).run, posts)
+    return replay(windows.hourly_hashtag_counts(posts.stream(), _output(spark, out)).run, posts)
 
 
-def hashtags_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtags_sliding_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The top 20 hashtags of the past hour, every 15 minutes."""
     posts = _inbox(spark, data_dir, "posts")
-    return replay(windows.sliding_hashtag_boards(posts.stream(), _output(spark)).run, posts)
+    return replay(windows.sliding_hashtag_boards(posts.stream(), _output(spark, out)).run, posts)
 
 
-def negativity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def negativity_alerts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """An alert for each hashtag and hour in which the conversation turns negative."""
     posts = _inbox(spark, data_dir, "posts")
-    job = windows.negativity_alerts(posts.stream(), read_table(spark, data_dir, "lexicon"), _output(spark))
+    job = windows.negativity_alerts(posts.stream(), read_table(spark, data_dir, "lexicon"), _output(spark, out))
     return replay(job.run, posts)
 
 
-def hashtag_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_episodes_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each hashtag's episodes of activity, which end after half an hour of silence."""
     posts = _inbox(spark, data_dir, "posts")
-    return replay(windows.hashtag_episodes(posts.stream(), _output(spark)).run, posts)
+    return replay(windows.hashtag_episodes(posts.stream(), _output(spark, out)).run, posts)
 
 
-def first_hour_likes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_hour_likes_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each post's likes in its first hour, from the streams of posts and of like readings."""
     posts, readings = _inbox(spark, data_dir, "posts"), _inbox(spark, data_dir, "like_readings", "read_at")
-    return replay(likes.first_hour_likes(posts.stream(), readings.stream(), _output(spark)).run, posts, readings)
+    return replay(likes.first_hour_likes(posts.stream(), readings.stream(), _output(spark, out)).run, posts, readings)
 
 
-def recommendation_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_requests_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Twenty recommendations by shared friends for each request that names a user."""
     requests = _inbox(spark, data_dir, "name_requests", "requested_at")
-    job = follows.answer_requests(requests.stream(), read_table(spark, data_dir, "accounts"), _output(spark))
+    job = follows.answer_requests(requests.stream(), read_table(spark, data_dir, "accounts"), _output(spark, out))
     return replay(job.run, requests)
 
 
-def follower_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def follower_counts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Follower counts that stay current while the lines of a crawl arrive."""
     lines = _inbox(spark, data_dir, "user_lines", "line_id")
-    return replay(follows.follower_counts(lines.stream(), _output(spark)).run, lines)
+    return replay(follows.follower_counts(lines.stream(), _output(spark, out)).run, lines)

@@ -61,9 +61,11 @@ def lexicon_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the word list against people's judgements, from one, two and three hits on."""
-    return lexicon_upkeep.lexicon_accuracy(*_posts_and_lexicon(spark, data_dir), read_table(spark, data_dir, "post_labels"))
+    labels = read_table(spark, data_dir, "post_labels")
+    return lexicon_upkeep.lexicon_accuracy(*_posts_and_lexicon(spark, data_dir), labels)
 
 
 def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty unlisted words that mark the posts which people judged negative."""
-    return lexicon_upkeep.lexicon_expansion(*_posts_and_lexicon(spark, data_dir), read_table(spark, data_dir, "post_labels"))
+    labels = read_table(spark, data_dir, "post_labels")
+    return lexicon_upkeep.lexicon_expansion(*_posts_and_lexicon(spark, data_dir), labels)

@@ -2,7 +2,8 @@ SELECT *
 FROM (
     SELECT user_id, screen_name, followers_count, last_seen,
            CASE WHEN ids IS NOT NULL
-                THEN coalesce(array_to_string(list_sort(list_distinct([id FOR id IN ids IF id <> ''])), ','), '') END AS friends,
+                THEN coalesce(array_to_string(list_sort(list_distinct([id FOR id IN ids IF id <> ''])), ','), '')
+           END AS friends,
            source
     FROM (
         SELECT user_id, screen_name, followers_count, last_seen, friends AS ids, 'stored' AS source FROM accounts

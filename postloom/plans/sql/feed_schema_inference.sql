@@ -1,8 +1,10 @@
 WITH RECURSIVE members AS (
-    SELECT line_id, received_at, NULL::VARCHAR AS path, document::JSON AS value FROM feed_documents WHERE document IS NOT NULL
+    SELECT line_id, received_at, NULL::VARCHAR AS path, document::JSON AS value
+    FROM feed_documents WHERE document IS NOT NULL
     UNION ALL
     SELECT line_id, received_at,
-           CASE WHEN json_type(members.value) = 'ARRAY' THEN members.path || '[]' ELSE concat_ws('.', members.path, child.key) END,
+           CASE WHEN json_type(members.value) = 'ARRAY' THEN members.path || '[]'
+                ELSE concat_ws('.', members.path, child.key) END,
            child.value
     FROM members, json_each(members.value) child
     WHERE json_type(members.value) IN ('OBJECT', 'ARRAY')

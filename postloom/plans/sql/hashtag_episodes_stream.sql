@@ -3,7 +3,8 @@ FROM (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY hashtag ORDER BY received_at) AS episode
     FROM (
         SELECT hashtag, received_at,
-               received_at > lag(received_at) OVER (PARTITION BY hashtag ORDER BY received_at) + INTERVAL 30 MINUTE AS starts
+               received_at > lag(received_at) OVER (PARTITION BY hashtag ORDER BY received_at)
+                             + INTERVAL 30 MINUTE AS starts
         FROM tag_uses
     )
 )

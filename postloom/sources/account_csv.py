@@ -37,4 +37,5 @@ def read_account_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _list_text(name: str) -> Column:
     entries = F.array_compact(name)
-    return F.when(F.size(entries) == 0, "[]").otherwise(F.concat(F.lit('[ "'), F.array_join(entries, '", "'), F.lit('" ]')))
+    quoted = F.concat(F.lit('[ "'), F.array_join(entries, '", "'), F.lit('" ]'))
+    return F.when(F.size(entries) == 0, "[]").otherwise(quoted)

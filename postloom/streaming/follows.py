@@ -59,10 +59,12 @@ def answer_requests(requests: DataFrame, accounts: DataFrame, folder: str, k: in
     times is answered once.
     """
     search = SharedFriendSearch(accounts)
-    table = LoadTable(requests.sparkSession, folder, "request_id bigint, candidate_id string, shared_friends bigint, rank bigint")
+    schema = "request_id bigint, candidate_id string, shared_friends bigint, rank bigint"
+    table = LoadTable(requests.sparkSession, folder, schema)
 
     def step(batch: DataFrame, number: int) -> None:
         answers = search.for_names(batch.select("screen_name").distinct(), k)
         table.commit(number, SaltedRows(batch, "screen_name", "request_id").join(answers))
 
-    return batch_job(requests.where("screen_name IS NOT NULL").select("request_id", "screen_name"), table, step, table.read)
+    named = requests.where("screen_name IS NOT NULL").select("request_id", "screen_name")
+    return batch_job(named, table, step, table.read)

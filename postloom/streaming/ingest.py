@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.functions.times import utc_day
-from postloom.operators.terms import word_hits
+from postloom.operators.terms import with_hits
 from postloom.sources.feed import POST_SCHEMA, decode_posts
 from postloom.storage.tables import LoadTable
 from postloom.streaming.jobs import StreamJob, batch_job
@@ -37,14 +37,13 @@ def ingest_posts(feed_lines: DataFrame, folder: str, schema: StructType = POST_S
 
 def flag_negative_posts(feed_lines: DataFrame, lexicon: DataFrame, folder: str) -> StreamJob:
     """Append each post line with a listed word to a table for moderators, with its ``n_hits`` and ``words``."""
-    table = LoadTable(
-        feed_lines.sparkSession, folder, "line_id bigint, received_at timestamp, post_id string, n_hits bigint, words string"
-    )
-    line = ("line_id", "received_at", "post_id")
+    schema = "line_id bigint, received_at timestamp, post_id string, n_hits bigint, words string"
+    table = LoadTable(feed_lines.sparkSession, folder, schema)
 
     def step(posts: DataFrame, number: int) -> None:
-        words = F.array_join(F.sort_array(F.collect_set("word")), " ")
-        flagged = word_hits(posts, lexicon, *line).groupBy(*line).agg(F.count("*").alias("n_hits"), words.alias("words"))
-        table.commit(number, flagged)
+        words = F.array_join(F.sort_array(F.array_distinct("hits")), " ")
+        flagged = with_hits(posts, lexicon).where("size(hits) > 0")
+        table.commit(number, flagged.withColumns({"n_hits": F.size("hits").cast("bigint"), "words": words}))
 
-    return batch_job(decode_posts(feed_lines).select(*line, "text"), table, step, table.read)
+    posts = decode_posts(feed_lines).select("line_id", "received_at", "post_id", "text")
+    return batch_job(posts, table, step, table.read)

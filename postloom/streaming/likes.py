@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.times import HOUR_US, period_number, utc_day
 from postloom.storage import files
-from postloom.storage.scratch import materialize, materialize_and_measure
+from postloom.storage.scratch import materialize_and_measure
 from postloom.storage.tables import KeyedTable, LoadTable
 from postloom.streaming.jobs import StreamJob, batch_job
 
@@ -43,29 +43,42 @@ def first_hour_likes(posts: DataFrame, readings: DataFrame, folder: str) -> Stre
         return spark.read.schema(like.schema).option("basePath", history_path).parquet(*folders) if folders else like
 
     def step(batch: DataFrame, number: int) -> None:
-        arrived, measured = materialize_and_measure(batch.distinct().withColumn("day", utc_day("at")), days=F.collect_set("day"))
+        dated = batch.distinct().withColumn("day", utc_day("at"))
+        arrived, measured = materialize_and_measure(dated, days=F.collect_set("day"))
         arrived.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(history_path)
         # A reading may belong to a post of the day before, and a post may be read on the day after.
         post_days = {day - shift for day in measured["days"] for shift in (0 * _DAY, _DAY)}
         known = history_of(post_days | {day + _DAY for day in post_days}, arrived).join(arrived, "post_id", "left_semi")
-        results.upsert(_match(materialize(known.distinct()), post_days), number)
+        results.upsert(_match(known, post_days), number)
 
     return batch_job(events, results.log, step, results.read)
 
 
 def _match(events: DataFrame, post_days: set[date]) -> DataFrame:
-    """The first-hour figures of the posts among ``events`` that were created on ``post_days``."""
-    hourly = events.withColumn("hour", period_number("at", HOUR_US))
-    posts = hourly.where(F.isnull("like_count") & F.col("day").isin(sorted(post_days))).selectExpr(
-        "post_id", "at AS created_at", "explode(array(hour, hour + 1)) AS hour"
+    """The first-hour figures of the posts among ``events`` that were created on ``post_days``.
+
+    A first hour is the rest of one clock hour and the start of the next. Both parts are running
+    aggregates inside a clock hour, backwards and forwards, so posts are never paired with readings.
+    """
+    is_post = F.isnull("like_count")
+    instants = (
+        events.where(~is_post | F.col("day").isin(sorted(post_days)))
+        .groupBy("post_id", "at", is_post.alias("is_post"))
+        .agg(F.max("like_count").alias("like_count"))
+    )
+    hour, micros, shift = period_number("at", HOUR_US), F.unix_micros("at"), F.col("is_post").cast("bigint")
+    backwards = F.struct(F.lit(False).alias("forwards"), hour.alias("hour"), (-micros).alias("place"))
+    forwards = F.struct(
+        F.lit(True).alias("forwards"), (hour + shift).alias("hour"), (micros + shift * HOUR_US).alias("place")
     )
-    readings = hourly.where("like_count IS NOT NULL").select("post_id", "hour", "at", "like_count")
-    # The hour in the join key keeps a post from meeting all the readings that it ever had.
-    matches = readings.join(posts, ["post_id", "hour"]).where(f"unix_micros(at) - unix_micros(created_at) BETWEEN 0 AND {HOUR_US}")
+    # The default frame includes ties, so a reading at either end of the first hour counts.
+    so_far = Window.partitionBy("post_id", "hour", "forwards").orderBy("place")
     return (
-        matches.unionByName(posts, allowMissingColumns=True)
-        .groupBy("post_id", "created_at")
-        .agg(F.count_distinct("at").alias("n_readings"), F.max("like_count").alias("like_count"))
+        instants.select("*", F.inline(F.array(backwards, forwards)))
+        .withColumns({"n": F.count("like_count").over(so_far), "highest": F.max("like_count").over(so_far)})
+        .where("is_post")
+        .groupBy("post_id", F.col("at").alias("created_at"))
+        .agg(F.sum("n").alias("n_readings"), F.max("highest").alias("like_count"))
     )
 
 

@@ -56,7 +56,8 @@ def run_live_service(
     landing = land_lines(lines, f"{out}/landed")
     with stopping(landing.start()) as landing_query:
         # The sink's log exists by now, so the reader follows it and sees only published files.
-        boards = term_boards(stream_posts(lines.sparkSession, landing.folder), lexicon, f"{out}/boards", on_update=on_update)
+        posts = stream_posts(lines.sparkSession, landing.folder)
+        boards = term_boards(posts, lexicon, f"{out}/boards", on_update=on_update)
         with stopping(boards.start()) as board_query:
             if seconds is None:
                 landing_query.processAllAvailable()

@@ -65,7 +65,8 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
         history.commit(number, counts.where(f"hour > {measured['last'] - _HISTORY_HOURS}"))
         levels = materialize(_with_expectation(counts).where(f"hour >= {measured['first']}"))
         told = _follow_stories(_group_flares(held, levels), stories.read(earlier), levels)
-        stories.commit(number, told.where(period_number("window_start", HOUR_US).between(measured["first"], measured["last"])))
+        in_batch = period_number("window_start", HOUR_US).between(measured["first"], measured["last"])
+        stories.commit(number, told.where(in_batch))
 
     return batch_job(finished_hours, stories, step, stories.read)
 
@@ -73,7 +74,11 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
 def _held_terms(posts: DataFrame) -> DataFrame:
     """The distinct terms of each ``post``: URLs as written, hashtags and words folded, and no mentions."""
     tokens = token_uses(posts.withColumn("text", F.concat(F.lit("@ "), "text")), "hour", "post")
-    term = F.when(F.col("token").startswith("@"), _ANY_POST).when(text.is_url("token"), F.col("token")).otherwise(text.folded("token"))
+    term = (
+        F.when(F.col("token").startswith("@"), _ANY_POST)
+        .when(text.is_url("token"), F.col("token"))
+        .otherwise(text.folded("token"))
+    )
     return tokens.select("hour", "post", term.alias("term")).distinct()
 
 
@@ -82,7 +87,8 @@ def _with_expectation(counts: DataFrame) -> DataFrame:
     past = Window.partitionBy("term").orderBy("hour").rangeBetween(-_HISTORY_HOURS, -1 - _FRESH_HOURS)
     compared = materialize(counts.withColumn("past_n", F.coalesce(F.sum("n").over(past), F.lit(0))))
     volumes = compared.where(F.col("term") == _ANY_POST).selectExpr("hour", "n AS volume", "past_n AS past_volume")
-    return compared.join(volumes, "hour").selectExpr("hour", "term", "n", "(past_n + 1) * volume / (past_volume + 1) AS expected")
+    expected = "(past_n + 1) * volume / (past_volume + 1) AS expected"
+    return compared.join(volumes, "hour").selectExpr("hour", "term", "n", expected)
 
 
 def _group_flares(held: DataFrame, levels: DataFrame) -> DataFrame:
@@ -111,7 +117,10 @@ def _group_flares(held: DataFrame, levels: DataFrame) -> DataFrame:
         .groupBy("hour", "flare")
         .agg(F.min("lead").alias("lead"))
     )
-    listed = (f"array_join(filter(terms, one -> one.kind = {place}).term, ' ') AS {name}" for place, name in enumerate(("hashtags", "urls", "words")))
+    listed = (
+        f"array_join(filter(terms, one -> one.kind = {place}).term, ' ') AS {name}"
+        for place, name in enumerate(("hashtags", "urls", "words"))
+    )
     return (
         members.groupBy("hour", "lead")
         .agg(F.sort_array(F.collect_list("flare")).alias("terms"))
@@ -124,7 +133,10 @@ def _group_flares(held: DataFrame, levels: DataFrame) -> DataFrame:
 def _follow_stories(grouped: DataFrame, told_before: DataFrame, levels: DataFrame) -> DataFrame:
     """Link each story's consecutive hours, going on from what was told before, and add the hour after."""
     ongoing = told_before.where("status != 'over'").select(
-        period_number("window_start", HOUR_US).alias("hour"), "story", "started_at", F.col("n_posts").alias("told_posts")
+        period_number("window_start", HOUR_US).alias("hour"),
+        "story",
+        "started_at",
+        F.col("n_posts").alias("told_posts"),
     )
     active = materialize(grouped).unionByName(ongoing, allowMissingColumns=True).withColumn("active", F.lit(True))
     after = active.selectExpr("hour + 1 AS hour", "story").join(active, ["hour", "story"], "left_anti")

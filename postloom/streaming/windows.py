@@ -120,7 +120,8 @@ def hashtag_episodes(posts: DataFrame, folder: str, gap_minutes: int = 30, min_u
 
     def merge(spans: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("hashtag").orderBy("first_at", "last_at").rowsBetween(Window.unboundedPreceding, 0)
-        silence = F.unix_micros("first_at") - F.unix_micros(F.max("last_at").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+        silence = F.unix_micros("first_at") - F.unix_micros(F.max("last_at").over(before))
         return (
             spans.withColumn("starts", silence > gap_us)
             .withColumn("episode", F.count_if("starts").over(so_far))

@@ -123,15 +123,20 @@ def build() -> dict[str, list[dict]]:
             for number, line in enumerate(feed + BROKEN_FEED_LINES + feed[:15])
         ],
         "like_readings": [
-            {"post_id": post_id(), "read_at": at(instant()), "like_count": maybe(chance.randrange(9))} for _ in range(400)
+            {"post_id": post_id(), "read_at": at(instant()), "like_count": maybe(chance.randrange(9))}
+            for _ in range(400)
         ],
         "post_labels": [{"post_id": post_id(), "is_negative": maybe(chance.random() < 0.4)} for _ in range(200)],
         "accounts": accounts + accounts[:4],
-        "user_lines": [{"line_id": number, "line": line} for number, line in enumerate(dump + BROKEN_USER_LINES + dump[:3])],
+        "user_lines": [
+            {"line_id": number, "line": line} for number, line in enumerate(dump + BROKEN_USER_LINES + dump[:3])
+        ],
         "name_requests": [
             {"request_id": number, "requested_at": at(number), "screen_name": name}
             for number, name in enumerate([*NAMES, "unknown", "ann ", *NAMES])
         ],
-        "lexicon": [{"word_id": 1, "word": word} for word in ["bad", "bad", "awful", "very bad", " fine", "#http", "", None]],
+        "lexicon": [
+            {"word_id": 1, "word": word} for word in ["bad", "bad", "awful", "very bad", " fine", "#http", "", None]
+        ],
         "lexicon_lines": [{"line_id": number, "line": line} for number, line in enumerate(WORD_LINES)],
     }

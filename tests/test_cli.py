@@ -19,7 +19,8 @@ def run(spark, capsys):
 def feed(tmp_path):
     folder = tmp_path / "feed"
     folder.mkdir()
-    (folder / "capture").write_text("\n".join([post_line("1", "#a bad http://b http://a", 3), post_line("2", "http://b", 8)]))
+    lines = [post_line("1", "#a bad http://b http://a", 3), post_line("2", "http://b", 8)]
+    (folder / "capture").write_text("\n".join(lines))
     return folder
 
 
@@ -46,6 +47,14 @@ def test_landed_files_feed_the_live_commands(run, feed, tmp_path):
     assert run("top-liked", landed, "--out", tmp_path / "liked", "--drain") == ["post_id\tlike_count", "2\t8", "1\t3"]
 
 
+def test_a_replay_backfills_a_new_folder_only(spark, run, tmp_path):
+    backfill = ("report", "negative_posts_stream", data_folder("sf0.001"), "--out", tmp_path / "flagged")
+    _header, *flagged = run(*backfill)
+    assert spark.read.parquet(str(tmp_path / "flagged")).count() == len(flagged) > 0
+    with pytest.raises(FileExistsError):
+        run(*backfill)
+
+
 def test_reports_are_listed_and_run_by_name(run):
     assert any(line.startswith("trending_hashtags ") for line in run("list"))
     assert len(run("report", "trending_hashtags", data_folder("sf0.001"))) == 21

@@ -41,7 +41,8 @@ def test_like_quantiles_are_within_one_percent_of_rank(spark, data_dir, db):
         query(
             db,
             """SELECT hashtag, list(likes) FROM post_tags
-               JOIN (SELECT post_id, max(like_count) AS likes FROM posts GROUP BY 1 HAVING likes IS NOT NULL) USING (post_id)
+               JOIN (SELECT post_id, max(like_count) AS likes FROM posts GROUP BY 1 HAVING likes IS NOT NULL)
+               USING (post_id)
                GROUP BY hashtag HAVING count(*) >= 20""",
         )
     )
@@ -62,7 +63,8 @@ def test_heavy_terms_are_all_found_and_nearly_exact(spark, data_dir, db):
         total = exact.total()
         reported = {term: n for row_kind, term, n, row_total in found if (row_kind, row_total) == (kind, total)}
         assert {term for term, n in exact.items() if n >= 0.005 * total} <= reported.keys()
-        assert all(exact[term] >= 0.003 * total and abs(exact[term] - n) <= 0.001 * total for term, n in reported.items())
+        assert all(exact[term] >= 0.003 * total for term in reported)
+        assert all(abs(exact[term] - n) <= 0.001 * total for term, n in reported.items())
 
 
 def test_a_frequent_term_summary_keeps_its_size_and_its_bound(spark):
@@ -70,7 +72,8 @@ def test_a_frequent_term_summary_keeps_its_size_and_its_bound(spark):
     for batch in range(4):
         counts = {"steady": 30, f"flare{batch}": 45} | {f"rare{batch}.{number}": 1 + number % 3 for number in range(50)}
         exact.update(counts)
-        rows = frame(spark, "kind string, term string, n bigint", [{"kind": "k", "term": term, "n": n} for term, n in counts.items()])
+        batch_rows = [{"kind": "k", "term": term, "n": n} for term, n in counts.items()]
+        rows = frame(spark, "kind string, term string, n bigint", batch_rows)
         table = sketches.merge_frequent_terms(summary, rows, capacity=9).toArrow()
         summary, kept = spark.createDataFrame(table), {term: n for _, term, n, _ in rows_of(table)}
         assert len(kept) <= 10 and set(table["total"].to_pylist()) == {exact.total()}

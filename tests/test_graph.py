@@ -64,7 +64,9 @@ def test_distances_run_down_long_chains_with_forks_and_shortcuts(spark):
 def test_components_span_long_chains_and_ignore_one_way_follows(spark):
     ids = [str(number) for number in random.Random(2).sample(range(100, 1_000), 500)]
     chains = [ids[:400], ids[400:498], ids[498:499], ids[499:]]
-    friends = {user: [*chain[max(place - 1, 0) : place + 2], ids[0]] for chain in chains for place, user in enumerate(chain)}
+    friends = {
+        user: [*chain[max(place - 1, 0) : place + 2], ids[0]] for chain in chains for place, user in enumerate(chain)
+    }
     expected = sorted((user, min(chain), len(chain)) for chain in chains for user in chain)
     assert sorted_rows(groups.mutual_follow_components(accounts_of(spark, friends))) == expected
 
@@ -88,9 +90,11 @@ def test_similar_accounts_misses_no_pair_among_copies_and_near_copies(spark):
     chance = random.Random(3)
     farms = [[str(chance.randrange(40)) for _ in range(size)] for size in (6, 9, 15, 30)]
     friends = {
-        f"u{user}": {friend for friend in chance.choice(farms) if chance.random() < chance.choice([0.6, 1, 1])} | {"star"}
+        f"u{user}": {"star", *(one for one in chance.choice(farms) if chance.random() < chance.choice([0.6, 1, 1]))}
         for user in range(120)
     }
+    # Only the giant is too large for any match; "whole" has exactly twice the friends of "half".
+    friends |= {user: set(map(str, range(size))) for user, size in {"giant": 5_000, "whole": 800, "half": 400}.items()}
     expected = [
         (one, two, len(friends[one] & friends[two]))
         for one, two in itertools.combinations(sorted(user for user in friends if len(friends[user]) >= 5), 2)

@@ -9,11 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.operators import audience, hashtags, overlap
+from postloom.operators import audience, hashtags, overlap, terms
 from postloom.operators.joins import SaltedRows, broadcast_if_small
 from postloom.operators.overlap import OverlapIndex
 from postloom.operators.ranking import with_position
-from tests.support import accounts_of, frame, posts_of, rows_of, sorted_rows
+from tests.support import accounts_of, frame, lexicon_of, posts_of, rows_of, sorted_rows
 
 
 def pairs_frame(spark, pairs):
@@ -40,6 +40,16 @@ def test_only_a_small_side_is_marked_for_broadcast(spark):
     assert small.count() == large.count() == 10
 
 
+@pytest.mark.parametrize("max_inlined_words", [0, 100])
+def test_hits_are_the_same_for_a_short_and_a_long_word_list(spark, max_inlined_words):
+    words = ["bad", "it's", "back\\slash", "${spark.master}", "\U0001f620", "two words"]
+    texts = ["bad Bad bad, bad", "bad Bad bad, bad", " ".join(words), "fine", "", None]
+    lexicon = lexicon_of(spark, *words, "bad", "", None)
+    found = terms.with_hits(posts_of(spark, *texts), lexicon, max_inlined_words)
+    hits = [hits for _, hits in sorted_rows(found.select("post_id", F.sort_array("hits")))]
+    assert hits == [sorted(token for token in (text or "").split() if token in words) for text in texts]
+
+
 def test_positions_run_through_a_group_that_spans_many_tasks(spark):
     rows = spark.range(3_000).selectExpr("if(id % 10 = 0, 'rare', 'hot') AS group", "string(id) AS item")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -94,7 +104,7 @@ def test_reach_through_hubs_is_exact(spark, hub_followers):
     posts = frame(spark, "posts", [{"author_id": user, "text": " ".join(used)} for user, used in tags.items()])
 
     authors = {tag: {user for user in users if tag in tags[user]} for tag in set().union(*tags.values())}
-    expected = [(tag, len(by), sum(bool(by & followed) for followed in friends.values())) for tag, by in authors.items()]
+    expected = [(tag, len(by), sum(bool(by & own) for own in friends.values())) for tag, by in authors.items()]
     assert sorted_rows(audience.hashtag_reach(posts, accounts_of(spark, friends), hub_followers)) == sorted(expected)
 
 

@@ -37,23 +37,27 @@ def themed_posts(spark):
     rows = []
     for number in range(900):
         theme = "abc"[number % 3]
-        words = [f"{theme}word{chance.randrange(12)}" for _ in range(4)] + [f"any{chance.randrange(9)}" for _ in range(3)]
+        words = [f"{theme}word{chance.randrange(12)}" for _ in range(4)]
+        words += [f"any{chance.randrange(9)}" for _ in range(3)]
         text = " ".join([*words, f"#{theme}{chance.randrange(4)}"])
-        rows.append({"post_id": str(number), "text": text, "created_at": at(number % 2 * 1_440), "received_at": at(3_000)})
+        times = {"created_at": at(number % 2 * 1_440), "received_at": at(3_000)}
+        rows.append({"post_id": str(number), "text": text, **times})
     return frame(spark, "posts", [*rows, {"post_id": "empty"}, {"text": "#a0"}])
 
 
 def test_the_saved_classifier_beats_the_word_list_and_scores_new_posts(spark, data_dir, db, tmp_path):
     path = str(tmp_path / "model")
     scores = {post: score for post, _, score in rows_of(learning.negativity_classifier(spark, data_dir, path))}
-    judged = query(db, f"SELECT post_id, negative, coalesce(n_hits, 0) FROM judged LEFT JOIN post_hits USING (post_id) WHERE {HELD_OUT}")
+    with_hits = "SELECT post_id, negative, coalesce(n_hits, 0) FROM judged LEFT JOIN post_hits USING (post_id)"
+    judged = query(db, f"{with_hits} WHERE {HELD_OUT}")
     ids, truths, hits = zip(*judged, strict=True)
     assert [(len(scores),)] == query(db, "SELECT count(DISTINCT post_id) FROM posts")
     assert all(0 <= score <= 1 for score in scores.values())
     assert area_under_curve([scores[post] for post in ids], truths) > max(0.85, area_under_curve(hits, truths))
 
     ((word,),) = query(db, "SELECT mode(word) FROM hits")
-    later = negativity.score_negativity(posts_of(spark, f"{word} {word}", None), read_table(spark, data_dir, "lexicon"), path)
+    lexicon = read_table(spark, data_dir, "lexicon")
+    later = negativity.score_negativity(posts_of(spark, f"{word} {word}", None), lexicon, path)
     (_, harsh), (_, empty) = sorted_rows(later)
     assert harsh > 0.5 > empty
 
@@ -61,7 +65,8 @@ def test_the_saved_classifier_beats_the_word_list_and_scores_new_posts(spark, da
 def test_like_predictions_beat_the_mean_without_seeing_held_out_counts(spark, data_dir, db, posts):
     accounts = read_table(spark, data_dir, "accounts")
     found = sorted_rows(likes.predict_held_out_likes(posts, accounts))
-    targets = "SELECT post_id, ln(1 + greatest(max(like_count), 0)) AS y FROM posts WHERE like_count IS NOT NULL GROUP BY 1"
+    targets = """SELECT post_id, ln(1 + greatest(max(like_count), 0)) AS y
+                 FROM posts WHERE like_count IS NOT NULL GROUP BY 1"""
     truth = dict(query(db, f"SELECT * FROM ({targets}) WHERE {HELD_OUT}"))
     ((mean,),) = query(db, f"SELECT avg(y) FROM ({targets}) WHERE NOT {HELD_OUT}")
     assert [post for post, *_ in found] == sorted(truth)
@@ -102,10 +107,13 @@ def test_forecasts_beat_yesterday_and_zero_without_seeing_the_day(db, posts):
 
 
 def test_learned_recommendations_find_more_new_follows_than_popularity(spark, data_dir, db):
-    friends = {user: set(ids) for user, ids in query(db, "SELECT user_id, list(friend_id) FROM follows_of_others GROUP BY 1")}
-    popular = [one for (one,) in query(db, "SELECT friend_id FROM follows_of_others GROUP BY 1 ORDER BY count(*) DESC, 1")]
+    lists = query(db, "SELECT user_id, list(friend_id) FROM follows_of_others GROUP BY 1")
+    friends = {user: set(ids) for user, ids in lists}
+    chart = query(db, "SELECT friend_id FROM follows_of_others GROUP BY 1 ORDER BY count(*) DESC, 1")
+    popular = [one for (one,) in chart]
     made = set(query(db, "SELECT * FROM dump_follows EXCEPT SELECT * FROM follows"))
-    suggested = {(user, candidate) for user, _, candidate in rows_of(learning.follow_recommendations_learned(spark, data_dir))}
+    recommendations = rows_of(learning.follow_recommendations_learned(spark, data_dir))
+    suggested = {(user, candidate) for user, _, candidate in recommendations}
     baseline = {
         (user, candidate)
         for user, followed in friends.items()
@@ -119,10 +127,12 @@ def test_learned_recommendations_find_more_new_follows_than_popularity(spark, da
 def test_topics_recover_the_planted_themes(themed_posts):
     found = rows_of(topics.post_topics(themed_posts))
     assert [n_posts for _, _, n_posts, *_ in found] == [150] * 6
-    assert {frozenset(tags.split()) for *_, tags in found} == {frozenset(f"#{theme}{n}" for n in range(4)) for theme in "abc"}
+    planted = {frozenset(f"#{theme}{n}" for n in range(4)) for theme in "abc"}
+    assert {frozenset(tags.split()) for *_, tags in found} == planted
     assert all(word.startswith(tags[1] + "word") for *_, words, tags in found for word in words.split())
 
 
 def test_related_hashtags_share_a_theme_though_never_a_post(themed_posts):
     neighbours = {(hashtag, other) for hashtag, other, *_ in rows_of(hashtags.related_hashtags(themed_posts, k=3))}
-    assert neighbours == {(f"#{theme}{one}", f"#{theme}{two}") for theme in "abc" for one in range(4) for two in range(4) if one != two}
+    others = [(one, two) for one in range(4) for two in range(4) if one != two]
+    assert neighbours == {(f"#{theme}{one}", f"#{theme}{two}") for theme in "abc" for one, two in others}

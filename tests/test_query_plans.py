@@ -29,9 +29,15 @@ def test_tokens_meet_the_word_list_without_a_shuffle(spark, data_dir):
     assert "PushedFilters: [IsNotNull(created_at)" in plan
 
 
+def test_negative_posts_are_found_without_a_join_and_shuffled_once(spark, data_dir):
+    plan = plan_of(negativity.negative_posts(spark, data_dir))
+    assert "INSET" in plan and "Join" not in plan and plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("report", [trends.hourly_leaderboards, trends.fastest_rising_posts, trends.url_spread])
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark, data_dir, report):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(report(spark, data_dir)).splitlines())
+    plan = plan_of(report(spark, data_dir))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
 def test_url_spread_reads_the_posts_once(spark, data_dir):
@@ -40,7 +46,8 @@ def test_url_spread_reads_the_posts_once(spark, data_dir):
 
 def test_raw_lines_are_parsed_once(spark, data_dir):
     assert plan_of(decode_posts(read_table(spark, data_dir, "feed_lines")).where("text != ''")).count("parseJson") == 1
-    assert plan_of(parse_records(read_table(spark, data_dir, "user_lines")).select("user_id")).count("regexp_replace") == 1
+    ids = parse_records(read_table(spark, data_dir, "user_lines")).select("user_id")
+    assert plan_of(ids).count("regexp_replace") == 1
 
 
 @pytest.mark.parametrize("report", [ingestion.feed_capture_audit, trends.hashtag_bursts, trends.link_host_counts])

@@ -83,14 +83,16 @@ def test_lines_that_are_set_aside_keep_their_ids(spark, tmp_path):
     feed_lines = [{"line_id": number, "line": line} for number, line in enumerate([post_line("1"), " ", "{", "{}"])]
     user_lines = [{"line_id": number, "line": line} for number, line in enumerate(["1,a,[],1,1,en,1,1", "junk"])]
     data_dir = write_tables(tmp_path, {"feed_lines": feed_lines, "user_lines": user_lines})
-    for scan, expected in [(ingestion.posts_json_scan, [(2, "{"), (3, "{}")]), (ingestion.users_csv_scan, [(1, "junk")])]:
+    rejects = {ingestion.posts_json_scan: [(2, "{"), (3, "{}")], ingestion.users_csv_scan: [(1, "junk")]}
+    for scan, expected in rejects.items():
         out = str(tmp_path / scan.__name__)
         assert scan(spark, data_dir, out).count() == 1
         assert sorted_rows(spark.read.parquet(f"{out}/outcome=rejected").select("line_id", "line")) == expected
 
 
 def test_the_usable_words_survive_a_round_trip(spark, tmp_path):
-    lines = lines_of(spark, "1,bad", "2,bad", 'x,"a,b"', '4,"say""so"', "5,back\\slash,extra", "6, padded", "7", "#8,#tag")
+    raw = ["1,bad", "2,bad", 'x,"a,b"', '4,"say""so"', "5,back\\slash,extra", "6, padded", "7", "#8,#tag"]
+    lines = lines_of(spark, *raw)
     entries = word_list.classify_entries(word_list.parse_word_lines(lines))
     assert [status for *_, status in sorted_rows(entries)] == [
         *["usable", "repeat", "usable", "usable", "usable", "unmatchable", "empty", "usable"]
@@ -102,10 +104,12 @@ def test_the_usable_words_survive_a_round_trip(spark, tmp_path):
 
 
 def test_account_csv_is_standard_and_loses_nothing(spark, tmp_path):
-    names = ["user_id", "#x", ' a,"b" ', "\\", 'end\\"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\r", " ", "null", "ж\U0001f600", "x" * 50_000]
+    names = ["user_id", "#x", ' a,"b" ', "\\", 'end\\"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\r", " ", "null"]
+    names += ["ж\U0001f600", "x" * 50_000]
     rows = [{"user_id": name, "screen_name": name, "tags": [None], "friends": [name, None, ""]} for name in names]
     account_csv.write_account_csv(frame(spark, "accounts", rows), str(tmp_path / "csv"), rows_per_file=1)
-    read = account_csv.read_account_csv(spark, str(tmp_path / "csv")).select("user_id", "screen_name", "tags", "lang", "friends")
+    columns = ["user_id", "screen_name", "tags", "lang", "friends"]
+    read = account_csv.read_account_csv(spark, str(tmp_path / "csv")).select(*columns)
     assert sorted_rows(read) == sorted((name, name, "[]", None, f'[ "{name}", "" ]') for name in names)
 
     files = []

@@ -58,8 +58,9 @@ def test_a_keyed_table_merges_across_snapshots_and_shows_its_past(spark, tmp_pat
 
 
 def test_the_archive_is_the_same_for_any_order_and_repeat_of_loads(spark, tmp_path):
-    early = frame(spark, "posts", [{"post_id": "1", "author_id": "a", "text": "old", "like_count": 9, "received_at": at(0)}])
-    late = frame(spark, "posts", [{"post_id": "1", "text": "new", "like_count": 2, "received_at": at(1)}, {"received_at": at(2)}])
+    first = {"post_id": "1", "author_id": "a", "text": "old", "like_count": 9, "received_at": at(0)}
+    second = {"post_id": "1", "text": "new", "like_count": 2, "received_at": at(1)}
+    early, late = frame(spark, "posts", [first]), frame(spark, "posts", [second, {"received_at": at(2)}])
     for name, loads in {"forward": [early, late, late], "backward": [late, early]}.items():
         archive = stores.post_archive(spark, str(tmp_path / name))
         for load in loads:
@@ -70,9 +71,11 @@ def test_the_archive_is_the_same_for_any_order_and_repeat_of_loads(spark, tmp_pa
 def test_late_posts_correct_their_own_day_and_leave_the_others_alone(spark, tmp_path):
     day = 24 * 60
     deliveries = [(0, 0), (day, day), (day, 2 * day), (2 * day, 2 * day)]
-    posts = frame(spark, "posts", [{"text": "#a", "created_at": at(made), "received_at": at(got)} for made, got in deliveries])
+    rows = [{"text": "#a", "created_at": at(made), "received_at": at(got)} for made, got in deliveries]
+    posts = frame(spark, "posts", rows)
     table = stores.DailyTermCounts(spark, str(tmp_path))
     loaded = [table.load(posts, lexicon_of(spark), date(2024, 3, number)) for number in (6, 4, 5, 6)]
     assert loaded == [True, True, True, False]
-    assert sorted_rows(table.read()) == [(date(2024, 3, number), "hashtag", "#a", n) for number, n in [(4, 1), (5, 2), (6, 1)]]
+    expected = [(date(2024, 3, number), "hashtag", "#a", n) for number, n in [(4, 1), (5, 2), (6, 1)]]
+    assert sorted_rows(table.read()) == expected
     assert [path.name for path in tmp_path.glob("load=2/*/day=*")] == ["day=2024-03-05"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import time
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postloom.operators import hashtags, negativity
 from postloom.sources.catalog import SCHEMAS
 from postloom.sources.feed import stream_lines, stream_posts
 from postloom.streaming import follows, ingest, leaderboards, likes, service, stories, windows
@@ -82,6 +84,20 @@ def test_a_board_is_emitted_after_every_batch_and_lets_outsiders_in(source, out)
     assert boards == [[("#a", 3), ("#b", 2)], [("#a", 3), ("#b", 2)], [("#c", 4), ("#a", 3)]]
 
 
+def test_the_batch_rankings_run_on_a_stream_in_complete_mode(spark, source, out):
+    feed = source()
+    feed.add(post_line("1", "#a #b bad"))
+    feed.add(post_line("2", "#b #c bad awful"))
+    rankings = {
+        "tags": (hashtags.trending_hashtags(feed.stream(), k=2), [("#b", 2), ("#a", 1)]),
+        "words": (negativity.negative_word_counts(feed.stream(), lexicon_of(spark, "bad")), [("bad", 2)]),
+    }
+    for name, (ranking, expected) in rankings.items():
+        writer = ranking.writeStream.outputMode("complete").format("memory").queryName(name)
+        writer.option("checkpointLocation", f"{out}/{name}").trigger(availableNow=True).start().awaitTermination()
+        assert rows_of(spark.table(name)) == expected
+
+
 def test_a_batch_that_was_written_but_not_recorded_counts_once(source, out):
     feed = source()
     feed.add(post_line("1", "#a #a"))
@@ -165,7 +181,8 @@ def test_readings_meet_their_post_whichever_comes_first(source, out):
     posts, readings = source("posts"), source("like_readings")
     job = likes.first_hour_likes(posts.stream(), readings.stream(), out)
     before_midnight = 1_430
-    readings.add(*({"post_id": "1", "read_at": at(before_midnight + delay), "like_count": delay} for delay in (-1, 60, 61)))
+    delays = (-1, 60, 61)
+    readings.add(*({"post_id": "1", "read_at": at(before_midnight + delay), "like_count": delay} for delay in delays))
     assert rows_of(job.run()) == []
     posts.add(*({"post_id": post_id, "created_at": at(before_midnight)} for post_id in "112"))
     assert sorted_rows(job.run()) == [("1", at(before_midnight), 1, 60), ("2", at(before_midnight), 0, None)]
@@ -173,6 +190,22 @@ def test_readings_meet_their_post_whichever_comes_first(source, out):
     assert sorted_rows(job.run()) == [("1", at(before_midnight), 2, 60), ("2", at(before_midnight), 1, 7)]
 
 
+def test_each_version_of_a_much_read_post_gets_the_readings_of_its_own_hour(source, out):
+    chance = random.Random(4)
+    created = {chance.randrange(1_300, 1_600) for _ in range(60)}
+    read = [(chance.randrange(1_250, 1_620), chance.randrange(1_000)) for _ in range(150)]
+    posts, readings = source("posts"), source("like_readings")
+    posts.add(*({"post_id": "1", "created_at": at(minute)} for minute in created))
+    readings.add(*({"post_id": "1", "read_at": at(minute), "like_count": count} for minute, count in read))
+
+    def first_hour(start: int) -> tuple:
+        inside = [(minute, count) for minute, count in read if start <= minute <= start + 60]
+        return "1", at(start), len({minute for minute, _ in inside}), max((count for _, count in inside), default=None)
+
+    found = likes.first_hour_likes(posts.stream(), readings.stream(), out).run()
+    assert sorted_rows(found) == [first_hour(start) for start in sorted(created)]
+
+
 def test_follows_are_taken_back_once_even_if_the_job_dies_between_its_writes(source, out):
     def record(line_id: int, user: str, seen: int, friends: str) -> dict:
         return {"line_id": line_id, "line": f"{user},name,[],1,1,en,{seen},9,{friends}"}

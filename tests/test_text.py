@@ -27,7 +27,8 @@ def test_selectors_agree_with_splitting_on_ascii_white_space(spark, texts):
 
 def test_hashtags_keep_case_and_punctuation_and_break_ties_by_code_point(spark):
     posts = posts_of(spark, "#spark #spark #Spark", "  #spark,\t# a#b", "#\U0001f600 #～", "", None)
-    assert rows_of(hashtags.trending_hashtags(posts, k=5)) == [("#spark", 2), ("#", 1), ("#Spark", 1), ("#spark,", 1), ("#～", 1)]
+    expected = [("#spark", 2), ("#", 1), ("#Spark", 1), ("#spark,", 1), ("#～", 1)]
+    assert rows_of(hashtags.trending_hashtags(posts, k=5)) == expected
 
 
 def test_the_end_of_a_very_long_text_counts(spark):
@@ -41,13 +42,15 @@ def test_spellings_of_a_tag_are_folded_but_accents_are_kept(spark):
 
 
 def test_spellings_of_a_link_share_their_host(spark):
-    posts = posts_of(spark, "(HTTPS://www.X.example.:8080/a) http://x.example/http://y.example httpd http://www. https://")
+    spellings = "(HTTPS://www.X.example.:8080/a) http://x.example/http://y.example httpd http://www. https://"
+    posts = posts_of(spark, spellings)
     assert rows_of(links.link_host_counts(posts)) == [("x.example", 2, 2, 0)]
 
 
 def test_phrases_overlap_and_ignore_case_and_punctuation(spark):
     posts = posts_of(spark, "No, no... NO way", "No, no... NO way", "way")
-    counts = negativity.negative_phrase_counts(posts, lexicon_of(spark, "no no", "NO-NO", "no way", "way out", "?", None))
+    lexicon = lexicon_of(spark, "no no", "NO-NO", "no way", "way out", "?", None)
+    counts = negativity.negative_phrase_counts(posts, lexicon)
     assert sorted_rows(counts) == [("no no", 4, 2), ("no way", 2, 2)]
 
 
