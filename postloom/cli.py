@@ -8,12 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.graph.recommend import recommend_by_shared_friends
+from postloom.graph.recommend import recommend_from_dump
 from postloom.operators.links import url_counts
 from postloom.plans import reports
 from postloom.session import build_session
 from postloom.sources.feed import read_posts
-from postloom.sources.user_dump import read_user_dump
 from postloom.sources.word_list import read_word_list
 from postloom.streaming import ingest, leaderboards, service
 
@@ -83,7 +82,7 @@ def _urls(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(recommend_by_shared_friends(read_user_dump(spark, args.dump), args.screen_name), args.save)
+    _deliver(recommend_from_dump(spark, args.dump, args.screen_name), args.save)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.joins import lookup
 from postloom.operators.profiles import current_profiles, list_entries
-from postloom.operators.ranking import greatest_row, top_counts
+from postloom.operators.ranking import top_counts
 
 
 def _friend_entries(accounts: DataFrame, self_follows: bool = True) -> DataFrame:
@@ -72,12 +72,14 @@ def most_followed_accounts(accounts: DataFrame, k: int = 20) -> DataFrame:
 
 def friend_lists(records: DataFrame) -> DataFrame:
     """One row per user of a dump: the name on their last line, and all their friends as sorted text."""
-    names = greatest_row(records, ["user_id"], ["line_id", "screen_name"])
-    lists = records.select("user_id", F.explode_outer("friends").alias("friend_id")).groupBy("user_id").agg(
-        F.sort_array(F.collect_set("friend_id")).alias("ids")
-    )
-    return names.join(lists, "user_id").selectExpr(
-        "user_id", "screen_name", "array_join(ids, ',') AS friends", "bigint(size(ids)) AS n_friends"
+    return (
+        records.select("user_id", "line_id", "screen_name", F.explode_outer("friends").alias("friend_id"))
+        .groupBy("user_id")
+        .agg(
+            F.max_by("screen_name", "line_id").alias("screen_name"),
+            F.sort_array(F.collect_set("friend_id")).alias("ids"),
+        )
+        .selectExpr("user_id", "screen_name", "array_join(ids, ',') AS friends", "bigint(size(ids)) AS n_friends")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.graph.follows import follow_edges
@@ -12,6 +12,7 @@ from postloom.operators.joins import lookup
 from postloom.operators.overlap import SHORT_LIST, OverlapIndex
 from postloom.operators.profiles import list_entries, named_users, users_named
 from postloom.operators.ranking import top_counts
+from postloom.sources.user_dump import read_user_dump
 from postloom.storage.scratch import materialize
 
 # The approximate search reads this many followers of a widely followed account.
@@ -36,6 +37,12 @@ def recommend_by_shared_friends(accounts: DataFrame, screen_name: str, k: int =
     return top_counts(scores.join(candidates, "user_id", "left_semi"), "user_id", "shared_friends", k)
 
 
+def recommend_from_dump(spark: SparkSession, path: str, screen_name: str, k: int = 20) -> DataFrame:
+    """``recommend_by_shared_friends`` on a raw user dump, which is parsed only once."""
+    accounts = materialize(read_user_dump(spark, path).select("user_id", "screen_name", "friends"))
+    return recommend_by_shared_friends(accounts, screen_name, k)
+
+
 def recommend_by_rare_friends(accounts: DataFrame, screen_name: str, k: int = 20) -> DataFrame:
     """Like ``recommend_by_shared_friends``, but a friend with d followers counts 1 / ln(d) (Adamic-Adar)."""
     matches, candidates = _pool_followers(accounts, screen_name)

@@ -6,11 +6,11 @@ followers of a celebrity with each other. This is the MaxScore method of search
 Flood, 1995) as a series of joins:
 
 1. Short lists are read in full. What they yield is looked up in the probe's long lists, which gives
-   exact scores and a bar: the score and item in place ``k``.
+   exact scores and a ``bar``: the score and item in place ``k``.
 2. Any other item is in long lists only. Taking those from the shortest, an item that first appears
-   in the ``i``-th of ``m`` scores at most ``m - i + 1``. A list whose ceiling cannot pass the bar is
-   closed: it is never read, only looked up.
-3. The open lists are read in item order, in slices that grow geometrically, and the bar rises after
+   in the ``i``-th of ``m`` scores at most ``m - i + 1``, the list's ``ceiling``. A list whose ceiling
+   cannot pass the bar is closed: it is never read, only looked up.
+3. The ``open`` lists are read in item order, in slices that grow geometrically, and the bar rises after
    each. Ties go to the smaller item, so a list also closes once its best case is a lost tie.
 
 The result equals that of the plain join, but a celebrity's list is rarely read beyond its start.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.operators.joins import SaltedRows
@@ -32,11 +32,8 @@ SHORT_LIST = 256
 _SLICE_GROWTH = 8
 # A probe that reads more entries than this is counted in several tasks.
 _ENTRIES_PER_SHARD = 500_000
-_IN_SLICE = "(done IS NULL OR item > done) AND (until IS NULL OR item <= until)"
-
-
-def _best_items(scores: DataFrame, k: int) -> DataFrame:
-    return top_per_group(scores, ["probe"], [F.desc("score"), "item"], k)
+# What a pass knows of each probe: the score to reach, its lists that are only looked up, and its tasks.
+_PROBE_COLUMNS = ("probe", "bar", "n_closed", "n_shards")
 
 
 class OverlapIndex:
@@ -62,36 +59,46 @@ class OverlapIndex:
         the work per row of ``probes``; the scores are still true, but a better item may be missed.
         """
         excluded = None if excluded is None else excluded.toDF("probe", "item")
-        lists = probes.toDF("probe", "key").join(self.lengths, "key")
-        lists = materialize(lists.withColumn("open", F.col("length") <= self.short_list))
-        short_pass = lists.selectExpr("*", "0L AS bar", "length AS to_read")
-        best = _best_items(self._score(short_pass, self.entries, "true", excluded, k), k)
+        lists = materialize(probes.toDF("probe", "key").join(self.lengths, "key"))
+        is_short = F.col("length") <= self.short_list
+        per_probe = materialize(
+            lists.groupBy("probe").agg(
+                F.lit(0).alias("bar"),
+                F.count_if(~is_short).alias("n_closed"),
+                _n_shards(F.sum(F.when(is_short, F.col("length")))).alias("n_shards"),
+            )
+        )
+        sightings = SaltedRows(lists.where(is_short).join(per_probe, "probe"), "key", "probe").expand(self.entries)
+        counts = _count_sightings(sightings, per_probe, excluded)
         if self.long_entries is None:
-            return best
-        return self._read_long_lists(lists.where("NOT open"), best, excluded, k, exact)
+            return _best_items(counts.selectExpr("probe", "item", "count AS score"), k)
+        best = _best_items(self._add_closed_lists(counts, lists.where(~is_short), k), k)
+        return self._read_long_lists(lists.where(~is_short), best, excluded, k, exact)
 
     def _read_long_lists(
         self, lists: DataFrame, best: DataFrame, excluded: DataFrame | None, k: int, exact: bool
     ) -> DataFrame:
         """Improve on ``best`` slice by slice. A probe is set aside as soon as all its lists are closed."""
         longest_first = Window.partitionBy("probe").orderBy(F.desc("length"), "key")
-        pending = lists.select(
-            "probe",
-            "key",
-            "length",
-            F.row_number().over(longest_first).alias("ceiling"),
-            F.lit(None).cast(self.entries.schema["item"].dataType).alias("done"),
-        )
+        nothing_yet = F.lit(None).cast(self.entries.schema["item"].dataType)
+        pending = lists.withColumns({"ceiling": F.row_number().over(longest_first), "done": nothing_yet})
         settled, depth = [], self.short_list
         while True:
             best = materialize(best)
-            slices, measured = materialize_and_measure(self._next_slices(pending, best, k, depth), n=F.count("*"))
-            if not measured["n"]:
+            slices = materialize(self._next_slices(pending, best, k, depth))
+            if slices.isEmpty():
                 break
-            settled.append(best.join(slices, "probe", "left_anti"))
-            found = self._score(slices, self.long_entries.where(f"position <= {depth:d}"), _IN_SLICE, excluded, k)
+            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS)
+            settled.append(best.join(per_probe, "probe", "left_anti"))
+            sightings = (
+                SaltedRows(slices.where("open"), "key", "probe")
+                .expand(self.long_entries.where(f"position <= {depth:d}"))
+                .where("(done IS NULL OR item > done) AND (until IS NULL OR item <= until)")
+            )
+            counts = _count_sightings(sightings, per_probe, excluded)
+            found = self._add_closed_lists(counts, slices.where("NOT open"), k)
             # An item that a short list holds too has its full score in ``best``, or has lost already.
-            rivals = best.join(slices, "probe", "left_semi").drop("rank").unionByName(found)
+            rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found)
             best = _best_items(rivals.groupBy("probe", "item").agg(F.max("score").alias("score")), k)
             if depth >= self.longest or not exact:
                 break
@@ -102,7 +109,8 @@ class OverlapIndex:
     def _next_slices(self, pending: DataFrame, best: DataFrame, k: int, depth: int) -> DataFrame:
         """The long lists of the probes that still have an ``open`` one, and how far to read.
 
-        All open lists of a probe are read up to the same item, ``until``, so their counts are complete.
+        They were read up to the item ``done``. All open lists of a probe are now read up to the same
+        item, ``until``, so that their counts are complete. It is null if they can be read to the end.
         """
         bars = best.where(f"rank = {k:d}").selectExpr("probe", "score AS bar", "item AS bar_item")
         stops = self.long_entries.where(f"position = {depth:d}").selectExpr("key", "item AS stop")
@@ -112,44 +120,20 @@ class OverlapIndex:
             .join(bars, "probe", "left")
             .fillna({"bar": 0})
             .withColumn("open", F.expr("ceiling > bar OR (ceiling = bar AND (done IS NULL OR done < bar_item))"))
-            .withColumn("until", F.min(F.expr(f"if(open AND length > {depth:d}, stop, NULL)")).over(of_probe))
-            .withColumn("any_open", F.max("open").over(of_probe))
-            .where("any_open")
-            .withColumn("to_read", F.expr(f"least(length, {depth:d})"))
-            .drop("stop", "bar_item", "any_open")
-        )
-
-    def _score(
-        self, lists: DataFrame, entries: DataFrame, in_slice: str, excluded: DataFrame | None, k: int
-    ) -> DataFrame:
-        """The ``score`` of the items in the open lists that may still be among a probe's best."""
-        limits = materialize(
-            lists.groupBy("probe").agg(
-                F.max("bar").alias("bar"),
-                F.count_if(~F.col("open")).alias("n_closed"),
-                F.expr(f"sum(if(open, to_read, 0)) div {_ENTRIES_PER_SHARD} + 1").alias("n_shards"),
+            .withColumns(
+                {
+                    "until": F.min(F.expr(f"if(open AND length > {depth:d}, stop, NULL)")).over(of_probe),
+                    "n_closed": F.count_if(~F.col("open")).over(of_probe),
+                    "to_read": F.sum(F.expr(f"if(open, least(length, {depth:d}), 0)")).over(of_probe),
+                }
             )
+            .where("to_read > 0")
+            .withColumn("n_shards", _n_shards(F.col("to_read")))
+            .drop("stop", "bar_item", "to_read")
         )
-        reading = lists.where("open").drop("bar").join(limits, "probe")
-        marks = SaltedRows(reading, "key", "probe").expand(entries).where(in_slice).withColumn("vetoed", F.lit(False))
-        if excluded is not None:
-            # Exclusions ride in the same shuffle, which an anti join would repeat.
-            vetoes = excluded.join(limits, "probe").withColumn("vetoed", F.lit(True))
-            marks = marks.select(*vetoes.columns).unionByName(vetoes)
-        counts = (
-            marks.withColumn("shard", F.expr("pmod(xxhash64(item), n_shards)"))
-            .select("probe", "shard", "item", "bar", "n_closed", "vetoed")
-            .repartition(shuffle_partitions(lists.sparkSession), "probe", "shard")
-            .groupBy("probe", "shard", "item", "bar", "n_closed")
-            .agg(F.count("*").alias("count"), F.max("vetoed").alias("vetoed"))
-            .where("NOT vetoed AND count + n_closed >= bar")
-        )
-        if self.long_entries is None:
-            return counts.selectExpr("probe", "item", "count AS score")
-        return self._add_closed_lists(counts, lists.where("NOT open"), k)
 
     def _add_closed_lists(self, counts: DataFrame, closed: DataFrame, k: int) -> DataFrame:
-        """Complete the counts by lookups, for the items that ``k`` others do not beat even at best."""
+        """Complete the counts to a ``score`` by lookups, for the items that ``k`` others do not beat even at best."""
         shard = (
             Window.partitionBy("probe", "shard")
             .orderBy(F.desc("count"), "item")
@@ -166,3 +150,27 @@ class OverlapIndex:
             .agg(F.count("position").alias("looked_up"))
             .selectExpr("probe", "item", "count + looked_up AS score")
         )
+
+
+def _n_shards(entries_to_read: Column) -> Column:
+    return F.floor(F.coalesce(entries_to_read, F.lit(0)) / _ENTRIES_PER_SHARD) + 1
+
+
+def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """The ``count`` of open lists in which a probe saw each item, if the item can still reach the bar."""
+    marks = sightings.select(*_PROBE_COLUMNS, "item", F.lit(False).alias("vetoed"))
+    if excluded is not None:
+        # Exclusions ride in the same shuffle, which an anti join would repeat.
+        marks = marks.unionByName(excluded.join(per_probe, "probe").withColumn("vetoed", F.lit(True)))
+    return (
+        marks.withColumn("shard", F.expr("pmod(xxhash64(item), n_shards)"))
+        .drop("n_shards")
+        .repartition(shuffle_partitions(sightings.sparkSession), "probe", "shard")
+        .groupBy("probe", "shard", "item", "bar", "n_closed")
+        .agg(F.count("*").alias("count"), F.max("vetoed").alias("vetoed"))
+        .where("NOT vetoed AND count + n_closed >= bar")
+    )
+
+
+def _best_items(scores: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scores, ["probe"], [F.desc("score"), "item"], k)

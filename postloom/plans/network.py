@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postloom.graph import circles, distances, follows, groups, influence, recommend
 from postloom.sources.catalog import read_table
 from postloom.sources.replay import as_text_files
-from postloom.sources.user_dump import parse_records, read_user_dump
+from postloom.sources.user_dump import parse_records
 from postloom.storage.scratch import scratch_path, write_table
 
 # The user whom the single-user reports are about, unless they are given another.
@@ -24,8 +24,7 @@ def _newer_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_recommendations(spark: SparkSession, data_dir: str, screen_name: str = EXAMPLE_USER) -> DataFrame:
     """From the user dump, read as text files: the 20 users who share the most friends with one user."""
-    dump = read_user_dump(spark, as_text_files(read_table(spark, data_dir, "user_lines")))
-    return recommend.recommend_by_shared_friends(dump, screen_name)
+    return recommend.recommend_from_dump(spark, as_text_files(read_table(spark, data_dir, "user_lines")), screen_name)
 
 
 def follow_recommendations_weighted(spark: SparkSession, data_dir: str, screen_name: str = EXAMPLE_USER) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,11 @@ class LoadTable:
             found.setdefault(int(digits), Load(int(digits), label, folder))
         return sorted(found.values())
 
+    def loads_before(self, number: int) -> Iterator[Load]:
+        """The complete loads from the newest back, found one by one, so that a long history costs nothing."""
+        for earlier in reversed(range(number)):
+            yield from self.loads(earlier)
+
     def next_number(self) -> int:
         return max((load.number for load in self.loads()), default=-1) + 1
 
@@ -137,9 +142,12 @@ class KeyedTable:
 
     def _current_loads(self, before: int | None) -> tuple[list[Load], list[Load]]:
         """The last snapshot, if any, and the upserts after it."""
-        loads = [load for load in self.log.loads() if before is None or load.number < before]
-        start = max((place for place, load in enumerate(loads) if load.label == "snapshot"), default=0)
-        return loads[start : start + 1], loads[start + 1 :]
+        upserts = []
+        for load in self.log.loads_before(self.log.next_number() if before is None else before):
+            if load.label == "snapshot":
+                return [load], upserts
+            upserts.append(load)
+        return [], upserts
 
     def _apply(self, snapshot: list[Load], changes: DataFrame) -> DataFrame:
         """Only the changed keys are merged; the rest of the snapshot passes through."""

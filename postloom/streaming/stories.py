@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
         held, measured = materialize_and_measure(_held_terms(batch), first=F.min("hour"), last=F.max("hour"))
         if measured["last"] is None:
             return
-        earlier = [load for load in stories.loads() if load.number < number][-1:]
+        earlier = list(islice(stories.loads_before(number), 1))
         counts = materialize(
             count_by(held, "hour", "term").unionByName(history.read_load(earlier[0].number if earlier else -1))
         )
