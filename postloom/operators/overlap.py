@@ -46,10 +46,13 @@ class OverlapIndex:
             self.entries.groupBy("key").agg(F.count("*").alias("length")), longest=F.max("length")
         )
         self.longest = measured["longest"] or 0
-        self.long_entries = None
+        self.long_entries, short_entries = None, self.entries
         if self.longest > short_list:
-            in_long_lists = self.entries.join(self.lengths.where(f"length > {short_list:d}"), "key", "left_semi")
-            self.long_entries = materialize(with_position(in_long_lists, "key", "item"))
+            long_keys = self.lengths.where(f"length > {short_list:d}")
+            short_entries = self.entries.join(long_keys, "key", "left_anti")
+            long_entries = self.entries.join(long_keys, "key", "left_semi")
+            self.long_entries = materialize(with_position(long_entries, "key", "item"))
+        self.short_lists = materialize(short_entries.groupBy("key").agg(F.collect_list("item").alias("items")))
 
     def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """``probe``, ``item``, ``score`` and ``rank`` of each probe's ``k`` best items.
@@ -68,7 +71,7 @@ class OverlapIndex:
                 _n_shards(F.sum(F.when(is_short, F.col("length")))).alias("n_shards"),
             )
         )
-        sightings = SaltedRows(lists.where(is_short).join(per_probe, "probe"), "key", "probe").expand(self.entries)
+        sightings = SaltedRows(lists.where(is_short).join(per_probe, "probe"), "key", "probe").expand(self.short_lists)
         counts = _count_sightings(sightings, per_probe, excluded)
         if self.long_entries is None:
             return _best_items(counts.selectExpr("probe", "item", "count AS score"), k)
@@ -94,6 +97,7 @@ class OverlapIndex:
                 SaltedRows(slices.where("open"), "key", "probe")
                 .expand(self.long_entries.where(f"position <= {depth:d}"))
                 .where("(done IS NULL OR item > done) AND (until IS NULL OR item <= until)")
+                .withColumn("items", F.array("item"))
             )
             counts = _count_sightings(sightings, per_probe, excluded)
             found = self._add_closed_lists(counts, slices.where("NOT open"), k)
@@ -157,15 +161,21 @@ def _n_shards(entries_to_read: Column) -> Column:
 
 
 def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    """The ``count`` of open lists in which a probe saw each item, if the item can still reach the bar."""
-    marks = sightings.select(*_PROBE_COLUMNS, "item", F.lit(False).alias("vetoed"))
+    """In how many of its open lists a probe saw each of their ``items``, if that ``count`` can still reach the bar.
+
+    Lists cross the shuffle whole and are unpacked probe by probe. Only a probe with several shards
+    has them split up before, so that each item reaches one shard.
+    """
+    pieces = F.explode(F.expr("if(n_shards = 1, array(items), transform(items, item -> array(item)))"))
+    marks = sightings.select(*_PROBE_COLUMNS, pieces.alias("items"), F.lit(False).alias("vetoed"))
     if excluded is not None:
         # Exclusions ride in the same shuffle, which an anti join would repeat.
-        marks = marks.unionByName(excluded.join(per_probe, "probe").withColumn("vetoed", F.lit(True)))
+        marks = marks.union(excluded.join(per_probe, "probe").select(*_PROBE_COLUMNS, F.array("item"), F.lit(True)))
     return (
-        marks.withColumn("shard", F.expr("pmod(xxhash64(item), n_shards)"))
-        .drop("n_shards")
+        marks.withColumn("shard", F.expr("pmod(xxhash64(items[0]), n_shards)"))
         .repartition(shuffle_partitions(sightings.sparkSession), "probe", "shard")
+        .sortWithinPartitions("probe", "shard")
+        .withColumn("item", F.explode("items"))
         .groupBy("probe", "shard", "item", "bar", "n_closed")
         .agg(F.count("*").alias("count"), F.max("vetoed").alias("vetoed"))
         .where("NOT vetoed AND count + n_closed >= bar")
