@@ -47,7 +47,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         # Following the choice one step further shrinks chains faster.
         level = materialize(_follow(lowest, lowest))
         members = _follow(members, level)
-        links, remaining = _contract(links, level)
+        links, remaining = _links_between_clusters(links, level)
         level_number += 1
     return members
 
@@ -69,7 +69,7 @@ def communities(
             nodes = materialize(_best_moves(links, nodes, total, next(seeds)))
         level = nodes.select("node", "cluster")
         members = _follow(members, level)
-        links, still_outside = _contract(links, level)
+        links, still_outside = _links_between_clusters(links, level)
         if outside - still_outside < min_gain * total:
             break
         nodes, outside = _each_alone(nodes.selectExpr("cluster AS node", "degree")), still_outside
@@ -91,7 +91,7 @@ def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
     return links, measured["total"] or 0
 
 
-def _contract(links: DataFrame, level: DataFrame) -> tuple[DataFrame, int]:
+def _links_between_clusters(links: DataFrame, level: DataFrame) -> tuple[DataFrame, int]:
     """The links between different clusters."""
     return _stored_links(
         links.join(level.toDF("node", "one"), "node")

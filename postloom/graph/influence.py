@@ -28,16 +28,17 @@ def pagerank(accounts: DataFrame, damping: float = DAMPING, tolerance: float = 0
 
     Jumps, and steps from accounts without friends, go to everybody alike, so they only scale the
     result. It is enough to solve ``x = 1 + A x``, with ``A`` the damped walk along the follows, and
-    to normalise once. Every account starts with a mass of 1, and passes on what it has gained as
-    soon as that is more than ``tolerance``, so ever fewer follows carry anything. When no account
-    holds back more, none lacks more than that share of its final value.
+    to normalise once. Every account starts with a mass of 1 and passes on what it has gained, unless
+    that is tiny, so ever fewer follows carry anything. When no account has more than ``tolerance``
+    still ``pending``, none lacks more than that share of its final value.
     """
     follows = _walk_edges(accounts, damping)
     everyone = accounts.select("user_id").unionByName(follows.selectExpr("friend_id AS user_id"))
     nodes = materialize(everyone.distinct())
     # An account's own state reaches the next step over an edge to itself, which has no share.
     edges = SaltedRows(follows.union(nodes.selectExpr("user_id", "user_id", "NULL")), "user_id", "friend_id")
-    passes_on = F.col("pending") > tolerance
+    # Holding back up to the whole tolerance would let late crumbs cause further steps.
+    passes_on = F.col("pending") > tolerance / 4
     carried = F.col("pending") * F.col("share")
     state = nodes.selectExpr("user_id", "1D AS mass", "1D AS pending")
     while True:

@@ -19,21 +19,29 @@ SETTINGS = {
     # A class loader for each streaming query would compile the same generated code again at every start.
     "spark.sql.artifact.isolation.enabled": "false",
 }
-# On the local file system, the default manager starts a shell command for each file of a checkpoint.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+_LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the choice is left to ``spark-submit``."""
-    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("postloom").config(map={**SETTINGS, **local, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("postloom").config(map={**SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Replace those of Spark's defaults that make streams slow in local mode. Explicit settings stay."""
+    defaults = {
+        # A stream opens and commits one state store per partition in every batch, and the default is 200.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The default manager starts a shell command for each local file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_FILES,
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
