@@ -8,7 +8,10 @@ the nodes of the next level. Choices are made by hashing, so the same input give
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
+# So few links are cheaper to finish in one task than by more levels.
+MAX_LINKS_PER_TASK = 200_000
 
 
 def mutual_follow_components(accounts: DataFrame) -> DataFrame:
@@ -31,17 +36,17 @@ def mutual_follow_communities(accounts: DataFrame) -> DataFrame:
     return _name_clusters(communities(_mutual_network(accounts)), "community")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """The ``cluster`` of each ``node``: all those that chains of links connect with it.
 
     Each level merges every node with its neighbour of the lowest hash. That removes a constant share
     of the nodes, so even a long chain takes only a logarithmic number of levels (Boegeholz et al.,
-    "In-database connected component analysis", 2020).
+    "In-database connected component analysis", 2020). One task merges the last ``links_per_task`` links.
     """
     members = nodes.withColumn("cluster", F.col("node"))
     links, remaining = _stored_links(links)
     level_number = 0
-    while remaining:
+    while remaining and links.count() > links_per_task:
         own, others = (f"struct(xxhash64({end}, {level_number}) AS hash, {end} AS id)" for end in ("node", "other"))
         lowest = materialize(links.groupBy("node").agg(F.expr(f"min(least({own}, {others})).id").alias("cluster")))
         # Following the choice one step further shrinks chains faster.
@@ -49,7 +54,25 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         members = _follow(members, level)
         links, remaining = _links_between_clusters(links, level)
         level_number += 1
-    return members
+    return _follow(members, materialize(_merge_in_one_task(links))) if remaining else members
+
+
+def _merge_in_one_task(links: DataFrame) -> DataFrame:
+    """The last level, by union-find over arrays: hook roots onto smaller roots, then shorten the paths."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        coded = pa.concat_arrays([*table["node"].chunks, *table["other"].chunks]).dictionary_encode()
+        ones, twos = coded.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(coded.dictionary))
+        while (root[ones] != root[twos]).any():
+            np.minimum.at(root, root[ones], root[twos])
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": coded.dictionary, "cluster": coded.dictionary.take(root)})
+
+    schema = links.selectExpr("node", "other AS cluster").schema
+    return links.select("node", "other").coalesce(1).mapInArrow(merge, schema)
 
 
 def communities(
