@@ -17,6 +17,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as libraries other than Spark need it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
