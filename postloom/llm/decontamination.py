@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.llm.arrays import even_slices, offsets_of, ranges, row_numbers, row_sums, run_starts
+from postloom.llm.arrays import HashSet, even_slices, offsets_of, ranges, row_numbers, row_sums, run_starts
 from postloom.llm.documents import pieces, row_key, text_function, with_keys
 from postloom.llm.words import AT_PUNCTUATION, Words, sliding
 from postloom.storage.scratch import materialize
@@ -31,7 +31,6 @@ MAX_SHARE = 0.05
 # The benchmark is joined in blocks of about this much text, which bounds what is sent to every task.
 BLOCK_BYTES = 4 << 20
 _SHINGLE_WORDS = 3
-_FILTER_BITS = 24
 _CANDIDATES_AT_ONCE = 200_000
 
 
@@ -112,7 +111,7 @@ def _join_block(texts: DataFrame, block: DataFrame, window: int, containment: fl
     prefixes = _Prefixes.of(windows, vocabulary, _corpus_counts(texts, vocabulary, windows.widths()), containment)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _HashSet(prefixes.shingles)
+        index = HashSet(prefixes.shingles)
         for piece in pieces(batches):
             words = Words.of(piece["text"], AT_PUNCTUATION)
             for found, starts in _occurrences(words, windows, prefixes, index):
@@ -190,28 +189,11 @@ class _Prefixes:
         return cls(shingles[chosen][first], groups, owners[chosen], places, sizes, needed, windows.widths())
 
 
-class _HashSet:
-    """Sorted hashes behind a table of their leading bits, which turns most misses away with one read."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
-        self.shift = np.uint64(64 - min(_FILTER_BITS, len(hashes).bit_length() + 6))
-        self.seen = np.zeros(2 ** (64 - int(self.shift)), bool)
-        self.seen[hashes >> self.shift] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are members, and their numbers in the set."""
-        likely = np.flatnonzero(self.seen[(hashes >> self.shift).view(np.int64)])
-        numbers = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
-        members = self.hashes[numbers] == hashes[likely]
-        return likely[members], numbers[members]
-
-
 def _corpus_counts(texts: DataFrame, vocabulary: np.ndarray, widths: list[int]) -> np.ndarray:
     """How often the corpus has each of the block's shingles. A few across the ends of texts count too."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, counts = _HashSet(vocabulary), np.zeros(len(vocabulary), np.int64)
+        index, counts = HashSet(vocabulary), np.zeros(len(vocabulary), np.int64)
         for piece in pieces(batches):
             words = Words.of(piece["text"], AT_PUNCTUATION)
             for width in widths:
@@ -227,7 +209,7 @@ def _corpus_counts(texts: DataFrame, vocabulary: np.ndarray, widths: list[int])
 
 
 def _occurrences(
-    words: Words, windows: _Windows, prefixes: _Prefixes, index: _HashSet
+    words: Words, windows: _Windows, prefixes: _Prefixes, index: HashSet
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The windows that occur in the texts and the words at which they start, a bounded number at a time."""
     for width in prefixes.widths:

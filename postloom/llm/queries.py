@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from postloom.llm.decontamination import contamination
 from postloom.llm.documents import in_fold, read_table
 from postloom.llm.jaccard_join import near_duplicate_groups
+from postloom.llm.kneser_ney import ngram_score, train_ngram_model
 from postloom.llm.language_id import language_of, train_language_model
 from postloom.llm.line_dedup import dedup_lines
 from postloom.llm.mixing import mix_sources
+from postloom.llm.pii import personal_spans, train_tagger
+from postloom.llm.pii_patterns import PATTERN_KINDS
 from postloom.llm.quality import quality_score, train_quality_model
 from postloom.llm.token_counts import Vocabulary, token_count
 
@@ -31,6 +34,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the patterns find."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_spans(train_tagger(docs)).alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _digest(written(of_kinds(*PATTERN_KINDS))).alias("base_sha256"),
+        F.array_join(written(F.col("found")), ",").alias("spans"),
+    )
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many words as the corpus has, drawn so that no source dominates: one row per document and epoch."""
     return mix_sources(read_table(spark, data_dir, "documents")).rows
@@ -74,5 +96,21 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | No
     return docs.select("doc_id", "source", token_count(vocabulary).alias("n_tokens"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by a trigram model. A seventh of them are held out from its counts."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_ngram_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), ngram_score(model).alias("scored")).selectExpr(
+        "doc_id",
+        "held_out",
+        "scored.n_tokens",
+        "scored.n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "scored.unigram_score AS base_score",
+        "scored.score",
+        "scored.perplexity",
+    )
+
+
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
