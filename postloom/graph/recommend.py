@@ -15,8 +15,8 @@ from postloom.operators.ranking import top_counts
 from postloom.sources.user_dump import read_user_dump
 from postloom.storage.scratch import materialize
 
-# The approximate search reads this many followers of a widely followed account.
-_SAMPLED_LIST = 64
+# The approximate search rarely needs much of a long list, so it starts with a shorter slice.
+_FIRST_ROUGH_SLICE = 64
 
 
 def _pool_followers(accounts: DataFrame, screen_name: str) -> tuple[DataFrame, DataFrame]:
@@ -73,10 +73,10 @@ class SharedFriendSearch:
         self.index = _named_users_by(follow_edges(accounts), "friend_id", accounts, short_list)
         self.edges = self.index.entries.selectExpr("item AS user_id", "key AS friend_id")
 
-    def for_every_user(self, k: int = 20, exact: bool = True) -> DataFrame:
+    def for_every_user(self, k: int = 20, share: float = 1.0) -> DataFrame:
         """``user_id``, ``candidate_id``, ``shared_friends`` and ``rank`` for all named users."""
         oneself = named_users(self.accounts).selectExpr("user_id", "user_id AS item")
-        return self.index.top(self.edges, k, oneself, exact).toDF("user_id", "candidate_id", "shared_friends", "rank")
+        return self.index.top(self.edges, k, oneself, share).toDF("user_id", "candidate_id", "shared_friends", "rank")
 
     def for_names(self, names: DataFrame, k: int = 20) -> DataFrame:
         """The same per ``screen_name`` in ``names``; users who share a name are pooled."""
@@ -91,12 +91,14 @@ def recommend_for_everyone(accounts: DataFrame, k: int = 20, short_list: int = S
     return SharedFriendSearch(accounts, short_list).for_every_user(k)
 
 
-def recommend_for_everyone_roughly(accounts: DataFrame, k: int = 20, short_list: int = _SAMPLED_LIST) -> DataFrame:
-    """Nearly the best ``k`` candidates, at a cost of at most ``short_list`` candidates per follow.
+def recommend_for_everyone_roughly(
+    accounts: DataFrame, k: int = 20, share: float = 0.9, short_list: int = _FIRST_ROUGH_SLICE
+) -> DataFrame:
+    """For every named user ``k`` candidates whose exact counts add up to at least ``share`` of the best ``k``.
 
-    The counts are exact. Only a candidate who shares nothing but widely followed friends can be missed.
+    Only a candidate who shares nothing but widely followed friends can be missed.
     """
-    return SharedFriendSearch(accounts, short_list).for_every_user(k, exact=False)
+    return SharedFriendSearch(accounts, short_list).for_every_user(k, share)
 
 
 def _self_and_friends(edges: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 
 SHORT_LIST = 256
 _SLICE_GROWTH = 8
-# A probe that reads more entries than this is counted in several tasks.
+# A probe that reads and looks up more entries than this is spread over several tasks.
 _ENTRIES_PER_SHARD = 500_000
+_SHARDS_PER_TASK = 4
 # What a pass knows of each probe: the score to reach, its lists that are only looked up, and its tasks.
 _PROBE_COLUMNS = ("probe", "bar", "n_closed", "n_shards")
 
@@ -54,32 +55,37 @@ class OverlapIndex:
             self.long_entries = materialize(with_position(long_entries, "key", "item"))
         self.short_lists = materialize(short_entries.groupBy("key").agg(F.collect_list("item").alias("items")))
 
-    def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, exact: bool = True) -> DataFrame:
+    def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, share: float = 1.0) -> DataFrame:
         """``probe``, ``item``, ``score`` and ``rank`` of each probe's ``k`` best items.
 
         ``probes`` has distinct rows of (probe, key), and ``excluded`` rows of (probe, item) that must
-        not be returned. Without ``exact`` only the first slice of a long list is read, which bounds
-        the work per row of ``probes``; the scores are still true, but a better item may be missed.
+        not be returned. With a ``share`` below 1, a probe's search ends once its scores provably add up to
+        that share of the best possible sum. The scores are still true, but a better item may be missed.
         """
         excluded = None if excluded is None else excluded.toDF("probe", "item")
         lists = materialize(probes.toDF("probe", "key").join(self.lengths, "key"))
         is_short = F.col("length") <= self.short_list
+        to_read, n_closed = F.sum(F.when(is_short, F.col("length"))), F.count_if(~is_short)
         per_probe = materialize(
             lists.groupBy("probe").agg(
-                F.lit(0).alias("bar"),
-                F.count_if(~is_short).alias("n_closed"),
-                _n_shards(F.sum(F.when(is_short, F.col("length")))).alias("n_shards"),
+                F.lit(0).alias("bar"), n_closed.alias("n_closed"), self._n_shards(to_read, n_closed).alias("n_shards")
             )
         )
-        sightings = SaltedRows(lists.where(is_short).join(per_probe, "probe"), "key", "probe").expand(self.short_lists)
+        # Each key has one row here, so adaptive execution sees and splits the probes of a hot one.
+        sightings = lists.where(is_short).join(per_probe, "probe").join(self.short_lists, "key")
         counts = _count_sightings(sightings, per_probe, excluded)
         if self.long_entries is None:
             return _best_items(counts.selectExpr("probe", "item", "count AS score"), k)
-        best = _best_items(self._add_closed_lists(counts, lists.where(~is_short), k), k)
-        return self._read_long_lists(lists.where(~is_short), best, excluded, k, exact)
+        best = _best_items(self._add_closed_lists(counts, lists.where(~is_short).join(per_probe, "probe"), k), k)
+        return self._read_long_lists(lists.where(~is_short), best, excluded, k, share)
+
+    def _n_shards(self, to_read: Column, n_closed: Column) -> Column:
+        """Every entry that is read may have to be looked up in every closed list."""
+        needed = F.floor(F.coalesce(to_read, F.lit(0)) / _ENTRIES_PER_SHARD * (n_closed + 1)) + 1
+        return F.least(needed, F.lit(_SHARDS_PER_TASK * shuffle_partitions(self.entries.sparkSession)))
 
     def _read_long_lists(
-        self, lists: DataFrame, best: DataFrame, excluded: DataFrame | None, k: int, exact: bool
+        self, lists: DataFrame, best: DataFrame, excluded: DataFrame | None, k: int, share: float
     ) -> DataFrame:
         """Improve on ``best`` slice by slice. A probe is set aside as soon as all its lists are closed."""
         longest_first = Window.partitionBy("probe").orderBy(F.desc("length"), "key")
@@ -88,7 +94,7 @@ class OverlapIndex:
         settled, depth = [], self.short_list
         while True:
             best = materialize(best)
-            slices = materialize(self._next_slices(pending, best, k, depth))
+            slices = materialize(self._next_slices(pending, best, k, depth, share))
             if slices.isEmpty():
                 break
             per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS)
@@ -104,18 +110,20 @@ class OverlapIndex:
             # An item that a short list holds too has its full score in ``best``, or has lost already.
             rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found)
             best = _best_items(rivals.groupBy("probe", "item").agg(F.max("score").alias("score")), k)
-            if depth >= self.longest or not exact:
+            if depth >= self.longest:
                 break
             pending = slices.where("until IS NOT NULL").selectExpr("probe", "key", "length", "ceiling", "until AS done")
             depth *= _SLICE_GROWTH
         return reduce(DataFrame.unionByName, settled, best)
 
-    def _next_slices(self, pending: DataFrame, best: DataFrame, k: int, depth: int) -> DataFrame:
+    def _next_slices(self, pending: DataFrame, best: DataFrame, k: int, depth: int, share: float) -> DataFrame:
         """The long lists of the probes that still have an ``open`` one, and how far to read.
 
         They were read up to the item ``done``. All open lists of a probe are now read up to the same
         item, ``until``, so that their counts are complete. It is null if they can be read to the end.
         """
+        if share < 1:
+            pending = pending.join(_good_enough(pending, best, k, share), "probe", "left_anti")
         bars = best.where(f"rank = {k:d}").selectExpr("probe", "score AS bar", "item AS bar_item")
         stops = self.long_entries.where(f"position = {depth:d}").selectExpr("key", "item AS stop")
         of_probe = Window.partitionBy("probe")
@@ -132,7 +140,7 @@ class OverlapIndex:
                 }
             )
             .where("to_read > 0")
-            .withColumn("n_shards", _n_shards(F.col("to_read")))
+            .withColumn("n_shards", self._n_shards(F.col("to_read"), F.col("n_closed")))
             .drop("stop", "bar_item", "to_read")
         )
 
@@ -147,8 +155,9 @@ class OverlapIndex:
         hopeful = counts.withColumns(kth).where(
             "kth_count IS NULL OR count + n_closed > kth_count OR (count + n_closed = kth_count AND item <= kth_item)"
         )
+        in_every_shard = closed.selectExpr("probe", "key", "explode(sequence(0L, n_shards - 1)) AS shard")
         return (
-            hopeful.join(closed.select("probe", "key"), "probe", "left")
+            hopeful.join(in_every_shard, ["probe", "shard"], "left")
             .join(self.long_entries, ["key", "item"], "left")
             .groupBy("probe", "shard", "item", "count")
             .agg(F.count("position").alias("looked_up"))
@@ -156,8 +165,12 @@ class OverlapIndex:
         )
 
 
-def _n_shards(entries_to_read: Column) -> Column:
-    return F.floor(F.coalesce(entries_to_read, F.lit(0)) / _ENTRIES_PER_SHARD) + 1
+def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> DataFrame:
+    """The probes whose scores have ``share`` of the sum that they would have if ``k`` unseen items were in all lists."""
+    ceilings = pending.groupBy("probe").agg(F.max("ceiling").alias("ceiling"))
+    possible = f"sum(greatest(score, ceiling)) + ({k:d} - count(*)) * max(ceiling)"
+    verdicts = best.join(ceilings, "probe").groupBy("probe").agg(F.expr(f"sum(score) / ({possible})").alias("share"))
+    return verdicts.where(F.col("share") >= share).select("probe")
 
 
 def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None) -> DataFrame:

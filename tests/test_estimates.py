@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
+
 from postloom.graph import recommend
 from postloom.operators import sketches
 from postloom.plans import live, network, sql, trends
 from postloom.sources.catalog import read_table
-from tests.support import at, frame, query, rows_of, sorted_rows
+from tests.support import accounts_of, at, frame, query, rows_of, sorted_rows
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, db):
@@ -89,6 +93,28 @@ def test_rough_recommendations_have_true_counts_and_nearly_the_best_sum(spark, d
     assert {row[0] for row in rough} == {row[0] for row in best}
 
 
+def groups_of_consecutive_ids() -> dict[str, list[str]]:
+    chance = random.Random(1)
+    favourites = [chance.sample(range(40), 8) for _ in range(30)]
+    return {f"{user:04}": [f"a{one}" for one in chance.sample(favourites[user // 100], 6)] for user in range(3_000)}
+
+
+def twins_behind_other_followers() -> dict[str, list[str]]:
+    others = {f"{user:04}": [f"a{user % 10}"] for user in range(700)}
+    return others | {f"{user:04}": [f"a{one}" for one in range(10)] for user in range(700, 900)}
+
+
+@pytest.mark.parametrize("graph", [groups_of_consecutive_ids, twins_behind_other_followers])
+def test_rough_recommendations_keep_their_share_when_the_best_have_late_ids(spark, graph):
+    friends = graph()
+    follows = np.array([[f"a{one}" in own for one in range(40)] for own in friends.values()], float)
+    shared = follows @ follows.T
+    np.fill_diagonal(shared, 0)
+    rough = rows_of(recommend.recommend_for_everyone_roughly(accounts_of(spark, friends)))
+    assert all(shared[int(user), int(other)] == n for user, other, n, _ in rough)
+    assert sum(row[2] for row in rough) >= 0.9 * np.sort(shared)[:, -20:].sum()
+
+
 def test_two_hop_reach_is_within_ten_percent(spark, data_dir, db):
     followers = defaultdict(set)
     for user, friend in query(db, "SELECT * FROM follows_of_others"):
