@@ -11,7 +11,13 @@ from postloom.operators.joins import SaltedRows, lookup
 from postloom.operators.negativity import author_post_counts
 from postloom.operators.overlap import SHORT_LIST, OverlapIndex
 from postloom.operators.terms import hashtag_uses
-from postloom.storage.scratch import materialize, materialize_and_measure
+from postloom.storage.scratch import materialize
+
+# The size of Spark's bitmaps.
+_USERS_PER_BLOCK = 32_768
+# From so many followers in one block on, a bitmap is cheaper than a row for each.
+_HUB_FOLLOWERS = 64
+_BLOCK_OF_TAG = ["hashtag", "block"]
 
 
 def _author_hashtags(posts: DataFrame) -> DataFrame:
@@ -36,63 +42,43 @@ def negativity_exposure(posts: DataFrame, lexicon: DataFrame, accounts: DataFram
     )
 
 
-def hashtag_reach(posts: DataFrame, accounts: DataFrame, hub_followers: int = SHORT_LIST) -> DataFrame:
+def hashtag_reach(posts: DataFrame, accounts: DataFrame, hub_followers: int = _HUB_FOLLOWERS) -> DataFrame:
     """Each hashtag's ``n_authors`` and its exact ``reach``: the users who follow at least one of them.
 
-    Only authors with up to ``hub_followers`` followers have their hashtags paired with their
-    followers. For the others, the hubs, hashtags with the same set of hubs form a class, and so do
-    users. Whole classes are matched, so a celebrity's hashtags are never multiplied by their fans.
+    Users are numbered in blocks. Where an author has more than ``hub_followers`` followers in a block,
+    they become one bitmap, and a hashtag's bitmaps are merged block by block. So a celebrity's hashtags
+    are multiplied by the number of blocks, and never by their fans.
     """
     uses = materialize(_author_hashtags(posts))
-    edges = materialize(follow_edges(accounts).withColumnRenamed("friend_id", "author_id"))
-    hubs, measured = materialize_and_measure(
-        edges.groupBy("author_id").count().where(f"count > {hub_followers:d}").join(uses, "author_id", "left_semi"),
-        n=F.count("*"),
-    )
-    direct = (
-        SaltedRows(uses.join(hubs, "author_id", "left_anti"), "author_id", "hashtag")
-        .expand(edges.join(hubs, "author_id", "left_anti"))
-        .select("hashtag", "user_id")
-        .distinct()
-    )
-    if measured["n"]:
-        hub_uses, hub_edges = (rows.join(hubs, "author_id", "left_semi") for rows in (uses, edges))
-        reached = _reach_with_hubs(direct, hub_uses, hub_edges)
-    else:
-        reached = direct.selectExpr("hashtag", "1L AS n_users")
+    edges = _numbered_followers(accounts, uses)
+    hubs = materialize(edges.groupBy("author_id", "block").count().where(f"count > {hub_followers:d}"))
+    hub_edges, other_edges = (edges.join(hubs, ["author_id", "block"], how) for how in ("left_semi", "left_anti"))
+    by_author = SaltedRows(uses, "author_id", "hashtag")
+    covered = materialize(_merged(by_author.expand(_bitmaps(hub_edges, "author_id"))))
+    direct = by_author.expand(other_edges).select("hashtag", "block", "bit").distinct()
+    direct = materialize(direct).join(covered.selectExpr("hashtag", "block", "true AS hub"), _BLOCK_OF_TAG, "left")
+    bitmaps = _merged(covered.unionByName(_bitmaps(direct.where("hub"), "hashtag")))
     return (
         uses.selectExpr("hashtag", "1L AS n_authors", "0L AS n_users")
-        .unionByName(reached.withColumn("n_authors", F.lit(0)))
+        .union(bitmaps.selectExpr("hashtag", "0L", "bitmap_count(bitmap)"))
+        .union(direct.where("hub IS NULL").selectExpr("hashtag", "0L", "1L"))
         .groupBy("hashtag")
         .agg(F.sum("n_authors").alias("n_authors"), F.sum("n_users").alias("reach"))
     )
 
 
-def _reach_with_hubs(direct: DataFrame, hub_uses: DataFrame, hub_edges: DataFrame) -> DataFrame:
-    """Disjoint parts of each hashtag's audience: the followers of its hubs, and the other ``direct`` users."""
-    tag_classes = _hub_classes(hub_uses, "hashtag", "tag_class")
-    user_classes = _hub_classes(hub_edges, "user_id", "user_class")
-    class_sizes = user_classes.groupBy("user_class").agg(F.count("*").alias("n_users"))
-    tag_hubs = hub_uses.join(tag_classes, "hashtag").select("tag_class", "author_id").distinct()
-    user_hubs = hub_edges.join(user_classes, "user_id").select("user_class", "author_id").distinct()
-    covered = materialize(
-        SaltedRows(materialize(user_hubs.join(class_sizes, "user_class")), "author_id", "user_class")
-        .expand(tag_hubs)
-        .select("tag_class", "user_class", "n_users")
-        .distinct()
-    )
-    through_hubs = lookup(tag_classes, covered.groupBy("tag_class").agg(F.sum("n_users").alias("n_users")), "tag_class")
-    others = (
-        direct.join(user_classes, "user_id", "left")
-        .groupBy("hashtag", "user_class")
-        .agg(F.count("*").alias("n_users"))
-        .join(tag_classes, "hashtag", "left")
-        .join(covered, ["tag_class", "user_class"], "left_anti")
-    )
-    return through_hubs.select("hashtag", "n_users").unionByName(others.select("hashtag", "n_users"))
+def _numbered_followers(accounts: DataFrame, authors: DataFrame) -> DataFrame:
+    """The followers of each ``author_id``, by their ``block`` and their ``bit`` in it."""
+    edges = follow_edges(accounts).withColumnRenamed("friend_id", "author_id")
+    edges = lookup(edges, authors.select("author_id").distinct(), "author_id")
+    users = accounts.select("user_id").distinct().withColumn("number", F.monotonically_increasing_id())
+    place = f"number div {_USERS_PER_BLOCK} AS block", f"number % {_USERS_PER_BLOCK} AS bit"
+    return materialize(lookup(edges, users, "user_id").selectExpr("author_id", *place))
+
+
+def _bitmaps(bits: DataFrame, owner: str) -> DataFrame:
+    return bits.groupBy(owner, "block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
 
 
-def _hub_classes(hub_rows: DataFrame, member: str, name: str) -> DataFrame:
-    """A 128-bit digest of each member's set of hubs, which is built without collecting the set."""
-    digest = "concat_ws(':', hex(bit_xor(xxhash64(1, author_id))), hex(bit_xor(xxhash64(2, author_id))))"
-    return materialize(hub_rows.groupBy(member).agg(F.expr(digest).alias(name)))
+def _merged(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(_BLOCK_OF_TAG).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))

@@ -84,8 +84,24 @@ def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_li
     wanted = pairs_frame(spark, [(probe, key) for probe in probes for key in probes[probe]])
     assert sorted_rows(index.top(wanted, k, pairs_frame(spark, excluded))) == sorted(expected)
 
-    rough = rows_of(index.top(wanted, k, pairs_frame(spark, excluded), exact=False))
+    rough = rows_of(index.top(wanted, k, pairs_frame(spark, excluded), share=0.8))
     assert all(scores[probe][item] == score for probe, item, score, _ in rough)
+    for probe in probes:
+        assert sum(row[2] for row in rough if row[0] == probe) >= 0.8 * sum(r[2] for r in expected if r[0] == probe)
+
+
+def test_the_lookups_of_a_user_with_thousands_of_long_lists_are_spread_over_tasks(spark, monkeypatch):
+    shards = []
+
+    def add_closed_lists(index, counts, closed, k, original=OverlapIndex._add_closed_lists):
+        shards.append(counts.select("shard").distinct().count())
+        return original(index, counts, closed, k)
+
+    monkeypatch.setattr(OverlapIndex, "_add_closed_lists", add_closed_lists)
+    long_lists = spark.range(5_000 * 9).selectExpr("id div 9 AS key", "id % 9 AS item")
+    entries = long_lists.union(spark.range(400).selectExpr("-1 - id div 8", "id"))
+    best = OverlapIndex(entries, short_list=8).top(entries.selectExpr("'heavy'", "key").distinct(), 2)
+    assert sorted_rows(best) == [("heavy", 0, 5_001, 1), ("heavy", 1, 5_001, 2)] and shards[0] > 4
 
 
 def test_a_celebrity_does_not_pair_up_its_followers(spark):
@@ -108,6 +124,16 @@ def test_reach_through_hubs_is_exact(spark, hub_followers):
     assert sorted_rows(audience.hashtag_reach(posts, accounts_of(spark, friends), hub_followers)) == sorted(expected)
 
 
+def test_the_hashtags_of_a_celebrity_are_not_paired_with_fans_who_all_differ(spark):
+    """That would give two hundred million rows."""
+    accounts = spark.range(100_000).selectExpr(
+        "string(id) AS user_id", "array('star', 'hub' || id % 1000, 'hub' || (1000 + id div 100)) AS friends"
+    )
+    posts = spark.range(2_000).selectExpr("stack(2, 'star', '#star' || id, 'hub' || id, '#hubs') AS (author_id, text)")
+    reach = audience.hashtag_reach(posts, accounts).groupBy("n_authors", "reach").count()
+    assert sorted_rows(reach) == [(1, 100_000, 2_000), (2_000, 100_000, 1)]
+
+
 def test_stuffed_posts_count_in_full_for_pairs(spark):
     chance = random.Random(5)
     held = [{f"#{chance.randrange(25)}" for _ in range(size)} for size in [3] * 150 + [14] * 6]
