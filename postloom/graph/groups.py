@@ -8,6 +8,7 @@ the nodes of the next level. Choices are made by hashing, so the same input give
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
+_MOVES_PER_SWEEP = 2
 # So few links are cheaper to finish in one task than by more levels.
 MAX_LINKS_PER_TASK = 200_000
 
@@ -75,30 +77,42 @@ def _merge_in_one_task(links: DataFrame) -> DataFrame:
     return links.select("node", "other").coalesce(1).mapInArrow(merge, schema)
 
 
-def communities(
-    links: DataFrame, enough_inside: float = 0.8, min_gain: float = 0.03, moves_per_level: int = 4
-) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
     """The ``cluster`` of each linked ``node``, such that most links run inside clusters.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes join the
-    neighbouring cluster that raises modularity most. It ends when the share ``enough_inside`` of the
-    links' weight is inside clusters, or when a level brings in less than ``min_gain``.
+    neighbouring cluster that raises modularity most. A level ends when a sweep of moves raises it by less
+    than ``tolerance``, and the method ends when a whole level does.
     """
     links, total = _stored_links(links)
     nodes = _each_alone(links.selectExpr("node", "weight AS degree"))
     members, outside, seeds = nodes.select("node", "cluster"), total, itertools.count()
-    while outside > (1 - enough_inside) * total:
-        for _ in range(moves_per_level):
-            nodes = materialize(_best_moves(links, nodes, total, next(seeds)))
+    reached = _modularity(links, nodes, total) if total else 0.0
+    while outside:
+        level_start, gain = reached, math.inf
+        while gain >= tolerance:
+            moved = nodes
+            for _ in range(_MOVES_PER_SWEEP):
+                moved = materialize(_best_moves(links, moved, total, next(seeds)))
+            gain = _modularity(links, moved, total) - reached
+            if gain > 0:
+                nodes, reached = moved, reached + gain
         level = nodes.select("node", "cluster")
         members = _follow(members, level)
-        links, still_outside = _links_between_clusters(links, level)
-        if outside - still_outside < min_gain * total:
+        if reached - level_start < tolerance:
             break
-        nodes, outside = _each_alone(nodes.selectExpr("cluster AS node", "degree")), still_outside
+        links, outside = _links_between_clusters(links, level)
+        nodes = _each_alone(nodes.selectExpr("cluster AS node", "degree"))
     return members
 
 
+def _modularity(links: DataFrame, nodes: DataFrame, total: int) -> float:
+    """Links that earlier levels have taken inside a node are missing from ``links``, but not from ``total``."""
+    crossing = _crossing_links(links, nodes.select("node", "cluster")).selectExpr(f"weight / {total}D AS loss")
+    by_chance = nodes.groupBy("cluster").agg(F.expr(f"pow(sum(degree) / {total}D, 2)").alias("loss")).select("loss")
+    return 1 - round(crossing.union(by_chance).agg(F.sum("loss")).first()[0], 9)
+
+
 def _mutual_network(accounts: DataFrame) -> DataFrame:
     return mutual_links(accounts).selectExpr("user_id AS node", "other", "1L AS weight")
 
@@ -114,16 +128,14 @@ def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
     return links, measured["total"] or 0
 
 
+def _crossing_links(links: DataFrame, level: DataFrame) -> DataFrame:
+    """The links whose ends are in different clusters, ``one`` and ``two``."""
+    return links.join(level.toDF("node", "one"), "node").join(level.toDF("other", "two"), "other").where("one != two")
+
+
 def _links_between_clusters(links: DataFrame, level: DataFrame) -> tuple[DataFrame, int]:
-    """The links between different clusters."""
-    return _stored_links(
-        links.join(level.toDF("node", "one"), "node")
-        .join(level.toDF("other", "two"), "other")
-        .where("one != two")
-        .groupBy("one", "two")
-        .agg(F.sum("weight"))
-        .toDF("node", "other", "weight")
-    )
+    summed = _crossing_links(links, level).groupBy("one", "two").agg(F.sum("weight"))
+    return _stored_links(summed.toDF("node", "other", "weight"))
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFrame:
