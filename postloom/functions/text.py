@@ -78,7 +78,7 @@ def is_url(token: str) -> Column:
     return F.contains(token, F.lit("http"))
 
 
-def is_plain(token: str) -> Column:
+def is_plain(token: Column | str) -> Column:
     """True for a token that is no hashtag, mention or URL."""
     return ~F.regexp_like(token, F.lit("^[#@]|http"))
 
@@ -87,7 +87,7 @@ def is_blank(text: str) -> Column:
     return ~F.regexp_like(text, F.lit(r"\S"))
 
 
-def folded(token: str) -> Column:
+def folded(token: Column | str) -> Column:
     """A token in lower case, without the punctuation and symbols at its end."""
     return F.lower(F.regexp_replace(token, _TRAILING_SIGNS, ""))
 

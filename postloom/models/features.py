@@ -1,4 +1,4 @@
-"""What the models have in common: the held-out posts, and the words that stand around hashtags."""
+"""What the models have in common: the held-out posts, and which words and hashtags go together."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from postloom.functions import text
 from postloom.functions.values import evaluated_once, surprise
+from postloom.operators.joins import lookup
 from postloom.operators.terms import count_by
-from postloom.storage.scratch import materialize, materialize_and_measure
+from postloom.storage.scratch import materialize_and_measure
 
 
 def is_held_out() -> Column:
@@ -21,36 +22,35 @@ def plain_words(posts: DataFrame, *keep: str) -> DataFrame:
     return _as_words(posts.select(*keep, F.explode(text.tokens()).alias("token")), *keep)
 
 
-def hashtag_contexts(posts: DataFrame, *keep: str, reach: int = 15) -> DataFrame:
-    """One row per use of a ``hashtag`` and ``word`` at most ``reach`` tokens away.
-
-    That covers a usual post as a whole, while the work for a long one stays linear in its length.
-    """
-    around = f"slice(tokens, greatest(place + 1 - {reach:d}, 1), least(place, {reach:d}) + 1 + {reach:d})"
+def hashtag_contexts(posts: DataFrame, reach: int | None = None) -> DataFrame:
+    """One row per ``hashtag`` and ``word`` of a text: anywhere in it, or for each use at most ``reach`` tokens away."""
+    tokens, around = F.array_distinct(text.tokens()), "tokens"
+    if reach is not None:
+        tokens = text.tokens()
+        around = f"slice(tokens, greatest(place + 1 - {reach:d}, 1), least(place, {reach:d}) + 1 + {reach:d})"
     pairs = (
         posts.where("contains(text, '#')")
-        .select(*keep, evaluated_once(text.tokens()).alias("tokens"))
-        .select(*keep, "tokens", F.posexplode("tokens").alias("place", "hashtag"))
+        .select(evaluated_once(tokens).alias("tokens"))
+        .select("tokens", F.posexplode("tokens").alias("place", "hashtag"))
         .where(text.is_hashtag("hashtag"))
-        .selectExpr(*keep, "hashtag", f"explode({around}) AS token")
+        .selectExpr("hashtag", f"explode({around}) AS token")
     )
-    return _as_words(pairs, *keep, "hashtag")
+    return _as_words(pairs, "hashtag")
 
 
-def word_associations(posts: DataFrame) -> DataFrame:
-    """Each ``word`` and ``hashtag`` that stand near each other repeatedly, and more often than by chance.
+def associations(pairs: DataFrame) -> DataFrame:
+    """The values of two columns that come together repeatedly, and more often than by chance.
 
     ``n`` counts them together, against an ``expected`` count; ``surprise`` is the evidence for the
-    excess. ``n_word`` counts the word near any hashtag.
+    excess. ``n_<column>`` counts each of the two with any partner.
     """
-    pairs, measured = materialize_and_measure(count_by(hashtag_contexts(posts), "word", "hashtag"), total=F.sum("n"))
-    word_totals = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")))
-    tag_totals = materialize(pairs.groupBy("hashtag").agg(F.sum("n").alias("n_tag")))
+    one, two = pairs.columns
+    counts, measured = materialize_and_measure(count_by(pairs, one, two), total=F.sum("n"))
+    repeated = counts.where("n >= 2")
+    for column in (one, two):
+        repeated = lookup(repeated, counts.groupBy(column).agg(F.sum("n").alias(f"n_{column}")), column)
     return (
-        pairs.where("n >= 2")
-        .join(word_totals, "word")
-        .join(tag_totals, "hashtag")
-        .withColumn("expected", F.expr(f"double(n_word) * n_tag / {measured['total'] or 1}D"))
+        repeated.withColumn("expected", F.expr(f"double(n_{one}) * n_{two} / {measured['total'] or 1}D"))
         .withColumn("surprise", surprise("n", "expected"))
         .where("surprise > 0")
     )

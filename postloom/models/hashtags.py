@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions import text
-from postloom.functions.times import DAY_US, HOUR_US, period_number, period_start, within
-from postloom.models.features import is_held_out, plain_words, word_associations
-from postloom.operators.overlap import OverlapIndex
+from postloom.functions.times import DAY_US, HOUR_US, period_number, period_start
+from postloom.models.features import associations, hashtag_contexts, is_held_out, plain_words
+from postloom.operators.cosine import nearest_by_cosine
+from postloom.operators.joins import SaltedRows
 from postloom.operators.ranking import top_counts, top_per_group
 from postloom.operators.terms import count_by, hashtag_uses, post_hashtags
 from postloom.storage.scratch import materialize, materialize_and_measure
@@ -17,27 +18,25 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 _PRIOR_USES = 5
 # An association with less evidence than this is mostly chance, and gets no vote.
 _MIN_SURPRISE = 3.0
-_TAGS_PER_WORD = 8
-_WORDS_PER_TAG = 24
-_CANDIDATES_PER_NEIGHBOUR = 3
 
 
 def suggest_hashtags(training: DataFrame, posts: DataFrame, k: int = 3) -> DataFrame:
     """``k`` hashtags for each of ``posts``, from its plain words, as learned from ``training``.
 
-    Each word votes for the hashtags that it stands near more often than chance. The most common
+    Each word votes for the hashtags that it shares a text with more often than chance. The most common
     hashtags start with their share of all uses, and fill up where the words say nothing.
     """
     training = materialize(training.select("post_id", "text").distinct())
     vote = f"(n - expected) / (n_word + {_PRIOR_USES}) AS vote"
-    weights = word_associations(training).where(f"surprise >= {_MIN_SURPRISE}").selectExpr("word", "hashtag", vote)
-    votes = materialize(top_per_group(weights, ["word"], [F.desc("vote"), "hashtag"], _TAGS_PER_WORD).drop("rank"))
+    strong = associations(hashtag_contexts(training)).where(f"surprise >= {_MIN_SURPRISE}")
+    votes = materialize(strong.selectExpr("word", "hashtag", vote))
     holders, measured = materialize_and_measure(count_by(post_hashtags(training), "hashtag"), total=F.sum("n"))
     common = [
         F.struct(F.lit(row.hashtag).alias("hashtag"), F.lit(row.n / measured["total"]).alias("vote"))
         for row in top_counts(holders, "hashtag", k=k).collect()
     ]
-    ballots = plain_words(posts, "post_id").distinct().join(votes, "word").drop("word")
+    voters = materialize(plain_words(posts, "post_id").join(votes, "word", "left_semi").distinct())
+    ballots = SaltedRows(voters, "word", "post_id").expand(votes).drop("word")
     if common:
         ballots = ballots.unionByName(posts.select("post_id").distinct().select("post_id", F.inline(F.array(*common))))
     scores = ballots.groupBy("post_id", "hashtag").agg(F.round(F.sum("vote"), 9).alias("score"))
@@ -51,58 +50,52 @@ def suggest_for_untagged_and_held_out(posts: DataFrame, k: int = 3) -> DataFrame
     return suggest_hashtags(training, materialize(posts.join(training, "post_id", "left_anti")), k)
 
 
-def related_hashtags(posts: DataFrame, k: int = 10, min_uses: int = 5) -> DataFrame:
-    """The ``k`` nearest neighbours of each hashtag with at least ``min_uses`` uses in different texts.
+def hashtag_descriptions(posts: DataFrame, min_uses: int = 5, reach: int = 15) -> DataFrame:
+    """The ``weight`` of each ``word`` that is unusually often at most ``reach`` tokens away from a ``hashtag``.
 
-    A hashtag is described by the words that stand near it most unusually often. Hashtags that share
-    several such words are candidates, and are ranked by the cosine ``similarity`` of their
-    descriptions. Other hashtags are no part of a description, so neighbours need never share a post.
+    It covers the hashtags with at least ``min_uses`` uses in different texts.
     """
     texts = materialize(posts.where("contains(text, '#')").select("text").distinct())
     steady = materialize(count_by(hashtag_uses(texts), "hashtag").where(f"n >= {min_uses:d}").select("hashtag"))
-    weights = word_associations(texts).join(steady, "hashtag", "left_semi").withColumn("weight", F.sqrt("surprise"))
-    traits = materialize(top_per_group(weights, ["hashtag"], [F.desc("weight"), "word"], _WORDS_PER_TAG))
-    descriptions = materialize(
-        traits.groupBy("hashtag").agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("weights"),
-            F.expr("sqrt(sum(weight * weight))").alias("norm"),
-        )
-    )
-    candidates = OverlapIndex(traits.select("word", "hashtag")).top(
-        traits.select("hashtag", "word"), _CANDIDATES_PER_NEIGHBOUR * k, excluded=steady.select("hashtag", "hashtag")
-    )
-    product = "aggregate(map_entries(weights), 0D, (sum, own) -> sum + own.value * coalesce(others[own.key], 0D))"
-    similarities = (
-        candidates.selectExpr("probe AS hashtag", "item AS neighbour")
-        .join(descriptions, "hashtag")
-        .join(descriptions.toDF("neighbour", "others", "other_norm"), "neighbour")
-        .selectExpr("hashtag", "neighbour", f"round({product} / (norm * other_norm), 9) AS similarity")
-    )
-    return top_per_group(similarities, ["hashtag"], [F.desc("similarity"), "neighbour"], k)
+    described = associations(hashtag_contexts(texts, reach)).join(steady, "hashtag", "left_semi")
+    return described.select("hashtag", "word", F.sqrt("surprise").alias("weight"))
 
 
-def forecast_last_day(posts: DataFrame, history_days: int = 7, steady_days: int = 3) -> DataFrame:
-    """A ``forecast`` from earlier days beside the true count ``n``, for each hour of the last day received.
+def related_hashtags(posts: DataFrame, k: int = 10, min_uses: int = 5) -> DataFrame:
+    """Each hashtag's ``k`` nearest neighbours, by the exact cosine ``similarity`` of their descriptions.
+
+    Other hashtags are no part of a description, so neighbours need never share a post.
+    """
+    nearest = nearest_by_cosine(hashtag_descriptions(posts, min_uses), k)
+    return nearest.toDF("hashtag", "neighbour", "similarity", "rank")
+
+
+def forecast_last_day(posts: DataFrame, half_life_days: float = 14.0, steady_days: int = 3) -> DataFrame:
+    """A ``forecast`` from all earlier days beside the true count ``n``, for each hour of the last day received.
 
     It covers the hashtags that were used on each of the ``steady_days`` before. A forecast is the
-    hashtag's usual daily count times the usual share of that hour in all posts. Both leave out the
-    highest day, so that a flare is not expected to come again.
+    hashtag's usual daily count times the usual share of that hour in all posts. Both are means in which
+    a day's weight halves every ``half_life_days``. They leave out the day that adds most, so that a
+    flare is not expected to come again.
     """
     span = posts.agg(F.min(period_number("received_at", DAY_US)), F.max(period_number("received_at", DAY_US))).first()
-    test_day = span[1] or 0
-    first_day = max(span[0] or 0, test_day - history_days)
-    n_usual_days = max(test_day - first_day - 1, 1)
-    recent = posts.where(within("received_at", first_day * DAY_US, (test_day + 1) * DAY_US)).withColumns(
+    first_day, test_day = (day or 0 for day in span)
+    dated = posts.withColumns(
         {"day": period_number("received_at", DAY_US), "hour": F.pmod(period_number("received_at", HOUR_US), F.lit(24))}
     )
-    usual = ((F.sum("n") - F.max("n")) / n_usual_days).alias("usual")
-
-    traffic = count_by(recent.where(f"day < {test_day}"), "day", "hour").groupBy("hour").agg(usual)
+    decay = 0.5 ** (1 / half_life_days)
+    weight = F.pow(F.lit(decay), test_day - 1 - F.col("day"))
+    all_weights = sum(decay**age for age in range(test_day - first_day))
+    flare = F.max(F.struct((F.col("n") * weight).alias("part"), weight.alias("weight")))
+    other_days = F.greatest(F.sum(F.col("n") * weight) - flare["part"], F.lit(0.0))
+    usual = F.round(other_days / F.greatest(all_weights - flare["weight"], F.lit(decay)), 9).alias("usual")
+
+    traffic = count_by(dated.where(f"day < {test_day}"), "day", "hour").groupBy("hour").agg(usual)
     per_hour = {row.hour: row.usual for row in traffic.collect()}
     rhythm = [per_hour.get(hour, 0.0) + 1 for hour in range(24)]
     shares = F.lit([value / sum(rhythm) for value in rhythm])
 
-    counts = materialize(count_by(hashtag_uses(recent, "day", "hour"), "hashtag", "day", "hour"))
+    counts = materialize(count_by(hashtag_uses(dated, "day", "hour"), "hashtag", "day", "hour"))
     levels = (
         counts.where(f"day < {test_day}")
         .groupBy("hashtag", "day")

@@ -28,12 +28,14 @@ def train_negativity_model(posts: DataFrame, labels: DataFrame, lexicon: DataFra
     """Learn from the judged posts, and save the model in a new folder."""
     judged = lookup(posts.select("post_id", "text"), judged_posts(labels), "post_id").distinct()
     examples = _with_signals(judged, lexicon).selectExpr("signals", "double(is_negative) AS label")
-    # The word list's own rule is one example of each class, so there is a model before anyone has judged.
-    rule = posts.sparkSession.range(2, numPartitions=1).selectExpr("if(id = 1, array('<hit>'), array())", "double(id)")
-    examples, measured = materialize_and_measure(examples.union(rule), n=F.count("*"))
+    examples, measured = materialize_and_measure(examples, n=F.count("*"), classes=F.count_distinct("label"))
+    if measured["classes"] < 2:
+        # Nothing can be learned from one class, so the word list's own rule stands in: one example of each.
+        numbers = posts.sparkSession.range(2, numPartitions=1)
+        examples = examples.union(numbers.selectExpr("if(id = 1, array('<hit>'), array())", "double(id)"))
     stages = [
         HashingTF(inputCol="signals", outputCol="features", numFeatures=_N_FEATURES, binary=True),
-        LogisticRegression(regParam=_PRIOR_STRENGTH / measured["n"], standardization=False, maxIter=25),
+        LogisticRegression(regParam=_PRIOR_STRENGTH / max(measured["n"], 2), standardization=False, maxIter=25),
     ]
     Pipeline(stages=stages).fit(examples).save(path)
 

@@ -1,7 +1,7 @@
 """The topics that the archive talks about.
 
 A post is too short for models that mix several topics in one text. Here a topic is a community in
-the network of hashtags and the words that go with them, so the number of topics need not be known.
+the network of words and hashtags that go together, so the number of topics need not be known.
 """
 
 from __future__ import annotations
@@ -11,56 +11,72 @@ from pyspark.sql import functions as F
 
 from postloom.functions import text
 from postloom.functions.times import utc_day
+from postloom.functions.values import evaluated_once
 from postloom.graph.groups import communities
-from postloom.models.features import word_associations
-from postloom.operators.ranking import top_counts, top_per_group
+from postloom.models.features import associations, hashtag_contexts
+from postloom.operators.joins import lookup
+from postloom.operators.ranking import top_per_group, with_position
 from postloom.operators.stores import merge_deliveries
 from postloom.operators.terms import token_uses
 from postloom.storage.scratch import materialize
 
-# Weaker associations are mostly chance.
-_MIN_SURPRISE = 3.0
+# Of so many pairs of terms, those with a weaker association are mostly chance.
+_MIN_SURPRISE = 6.0
+# Two words of a text are linked if fewer other words than this part them.
+_NEAR_WORDS = 4
 
 
-def topic_terms(posts: DataFrame, max_topics: int = 50, min_share: float = 0.005) -> DataFrame:
+def _term_pairs(texts: DataFrame) -> DataFrame:
+    """Both ways round: each hashtag with every word of its text, and all along the text the words that are near."""
+    folded = F.transform(F.filter(text.tokens(), lambda token: text.is_plain(token)), lambda token: text.folded(token))
+    near_words = (
+        texts.select(evaluated_once(F.array_remove(folded, "")).alias("words"))
+        .select("words", F.posexplode("words").alias("place", "word"))
+        .selectExpr("word", f"explode(slice(words, place + 2, {_NEAR_WORDS}))")
+    )
+    pairs = hashtag_contexts(texts).union(near_words).toDF("one", "two").where("one != two")
+    return pairs.selectExpr("stack(2, one, two, two, one) AS (node, other)")
+
+
+def topic_terms(posts: DataFrame) -> DataFrame:
     """Each ``term`` of a ``topic``, with its ``weight``: the strength of its links inside the topic.
 
-    Topics are numbered from the strongest, and have at least ``min_share`` of the weight of all.
+    Topics are learned from all texts, and numbered from the strongest.
     """
-    texts = posts.where("contains(text, '#')").select(F.lower("text").alias("text")).distinct()
-    strong = word_associations(texts).where(f"surprise >= {_MIN_SURPRISE}")
-    both_ways = "stack(2, word, hashtag, hashtag, word) AS (node, other)"
-    links = materialize(strong.selectExpr(both_ways, "bigint(ceil(surprise)) AS weight"))
-    members = materialize(communities(links, enough_inside=0.9))
+    texts = posts.select(F.lower("text").alias("text")).distinct()
+    strong = associations(_term_pairs(materialize(texts))).where(f"surprise >= {_MIN_SURPRISE}")
+    links = materialize(strong.selectExpr("node", "other", "bigint(ceil(surprise)) AS weight"))
+    members = materialize(communities(links))
     weights = materialize(
         links.join(members, "node")
         .join(members.toDF("other", "cluster"), ["other", "cluster"], "left_semi")
         .groupBy("cluster", F.col("node").alias("term"))
         .agg(F.sum("weight").alias("weight"))
     )
-    strengths = weights.groupBy("cluster").agg(F.sum("weight").alias("strength"))
-    strongest = top_counts(strengths, "cluster", "strength", max_topics).collect()
-    total = sum(row.strength for row in strongest)
-    clusters = [row.cluster for row in strongest if row.strength >= min_share * total]
-    topic = F.array_position(F.lit(clusters).cast("array<string>"), F.col("cluster")).cast("int")
-    return weights.select(topic.alias("topic"), "term", "weight").where("topic > 0")
+    standings = weights.groupBy("cluster").agg(F.struct(-F.sum("weight"), "cluster").alias("standing"))
+    numbered = with_position(standings.withColumn("chart", F.lit(0)), "chart", "standing")
+    return lookup(weights, numbered, "cluster").selectExpr("int(position) AS topic", "term", "weight")
 
 
 def assign_topics(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """The ``topic`` of each post that has terms of one: that with the highest sum of log weights."""
-    uses = token_uses(merge_deliveries(posts), "post_id", "created_at")
-    return (
-        uses.select("post_id", "created_at", text.folded("token").alias("term"))
-        .join(terms, "term")
-        .groupBy("post_id", "created_at", "topic")
+    """The ``topic`` of each post: that with the highest sum of log weights, or null if it has terms of none."""
+    merged = materialize(merge_deliveries(posts).select("post_id", "created_at", "text"))
+    uses = token_uses(merged, "post_id").select("post_id", text.folded("token").alias("term"))
+    chosen = (
+        uses.join(terms, "term")
+        .groupBy("post_id", "topic")
         .agg(F.round(F.sum(F.log1p("weight")), 9).alias("votes"))
-        .groupBy("post_id", "created_at")
+        .groupBy("post_id")
         .agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
     )
+    return merged.drop("text").join(chosen, "post_id", "left")
 
 
 def post_topics(posts: DataFrame, n_words: int = 10, n_hashtags: int = 5) -> DataFrame:
-    """One row per ``topic`` and ``day``: its ``n_posts``, and its typical ``words`` and ``hashtags``."""
+    """One row per ``topic`` and ``day``: its ``n_posts``, and its typical ``words`` and ``hashtags``.
+
+    Posts without a topic are counted under null, so the volumes add up to all posts that have a date.
+    """
     terms = materialize(topic_terms(posts))
     typical = top_per_group(
         terms.withColumn("is_tag", text.is_hashtag("term")),
@@ -82,4 +98,4 @@ def post_topics(posts: DataFrame, n_words: int = 10, n_hashtags: int = 5) -> Dat
         .groupBy("topic", utc_day("created_at").alias("day"))
         .agg(F.count("*").alias("n_posts"))
     )
-    return volumes.join(descriptions, "topic").select("topic", "day", "n_posts", "words", "hashtags")
+    return volumes.join(descriptions, "topic", "left").select("topic", "day", "n_posts", "words", "hashtags")

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from postloom.models import hashtags, likes, negativity, topics
 from postloom.models.features import is_held_out
 from postloom.plans import learning
 from postloom.sources.catalog import read_table
-from tests.support import at, frame, posts_of, query, rows_of, sorted_rows
+from tests.support import at, frame, posts_of, query, rows_of, sorted_rows, write_tables
 
 HELD_OUT = "post_id[-1] IN ('0', '1')"
 
@@ -62,6 +63,22 @@ def test_the_saved_classifier_beats_the_word_list_and_scores_new_posts(spark, da
     assert harsh > 0.5 > empty
 
 
+def test_held_out_judgements_change_no_score(spark, tmp_path_factory):
+    def scores(flipped: bool) -> list[tuple]:
+        rows = [{"post_id": str(number), "text": ("vile day", "nice day")[number % 3 > 0]} for number in range(60)]
+        labels = [
+            {"post_id": str(number), "is_negative": (number % 3 == 0) ^ (flipped and number % 10 < 2)}
+            for number in range(60)
+        ]
+        folder = write_tables(tmp_path_factory.mktemp("tables"), {"posts": rows, "post_labels": labels})
+        return sorted_rows(learning.negativity_classifier(spark, folder))
+
+    found = scores(flipped=False)
+    assert all(held_out == (post[-1] in "01") for post, held_out, _ in found)
+    assert all((score > 0.5) == (int(post) % 3 == 0) for post, _, score in found)
+    assert scores(flipped=True) == [pytest.approx(row) for row in found]
+
+
 def test_like_predictions_beat_the_mean_without_seeing_held_out_counts(spark, data_dir, db, posts):
     accounts = read_table(spark, data_dir, "accounts")
     found = sorted_rows(likes.predict_held_out_likes(posts, accounts))
@@ -136,3 +153,41 @@ def test_related_hashtags_share_a_theme_though_never_a_post(themed_posts):
     neighbours = {(hashtag, other) for hashtag, other, *_ in rows_of(hashtags.related_hashtags(themed_posts, k=3))}
     others = [(one, two) for one in range(4) for two in range(4) if one != two]
     assert neighbours == {(f"#{theme}{one}", f"#{theme}{two}") for theme in "abc" for one, two in others}
+
+
+def test_every_topic_comes_back_and_every_dated_post_is_counted(spark):
+    """Eighty themes with a hashtag, one without, and posts of no theme."""
+    chance, texts = random.Random(2), ["", None, "lonely"]
+    for theme in range(81):
+        for _ in range(40):
+            words = [f"t{theme}x{number}" for number in chance.sample(range(6), 4)]
+            texts.append(" ".join([*words, f"any{chance.randrange(5)}", f"#t{theme}" if theme else ""]))
+    times = {"created_at": at(0), "received_at": at(1)}
+    rows = [{"post_id": str(number), "text": text, **times} for number, text in enumerate(texts)]
+    found = sorted_rows(topics.post_topics(frame(spark, "posts", rows)))
+    assert [(topic, n_posts) for topic, _, n_posts, *_ in found] == [(None, 3), *((n, 40) for n in range(1, 82))]
+    assert {tags for *_, tags in found[1:]} == {"", *(f"#t{theme}" for theme in range(1, 81))}
+
+
+def test_related_hashtags_equal_a_comparison_of_all_descriptions(posts):
+    vectors = hashtags.hashtag_descriptions(posts).toPandas().pivot(index="hashtag", columns="word").fillna(0)
+    unit = vectors.to_numpy() / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = []
+    for hashtag, cosines in zip(vectors.index, (unit @ unit.T).round(9), strict=True):
+        others = sorted((-cosine, other) for other, cosine in zip(vectors.index, cosines) if other != hashtag)
+        expected += [(hashtag, other, -low, rank) for rank, (low, other) in enumerate(others[:10], 1) if low]
+    assert sorted_rows(hashtags.related_hashtags(posts)) == [pytest.approx(row) for row in sorted(expected)]
+
+
+def test_a_word_far_from_its_hashtag_is_learned(spark):
+    filler = " ".join(f"filler{place}" for place in range(60))
+    training = posts_of(spark, *(f"#tag{number % 9} {filler} clue{number % 9} own{number}" for number in range(90)))
+    assert rows_of(hashtags.suggest_hashtags(training, posts_of(spark, "clue7"), k=1)) == [("0", 1, "#tag7")]
+
+
+def test_days_of_weeks_ago_still_count_in_a_forecast(spark):
+    def forecast(old_text: str) -> float:
+        rows = [{"text": old_text if day < 10 else "#a", "received_at": at(day * 1_440)} for day in range(30)]
+        return hashtags.forecast_last_day(frame(spark, "posts", rows)).agg(F.sum("forecast")).first()[0]
+
+    assert forecast("") < forecast("#a") == pytest.approx(1) and forecast("#a #a #a") > 1.2
