@@ -2,8 +2,8 @@
 
 The method is adaptive prefix filtering (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 With all shingles ordered by rarity, two similar sets share one of their first few. If both prefixes
-are longer by ``m - 1``, they share ``m``. Each set picks the ``m`` with the lowest estimated cost, and
-only pairs with that many matches are verified.
+are longer by ``m - 1``, they share ``m``. Each set picks the ``m`` with the lowest estimated cost. Pairs
+are found by their first match, and only those that go on to have ``m`` are verified.
 
 Words are split at ASCII white space, with A to Z in lower case. A document's set holds its distinct
 shingles; with too few words it is the one whole sequence, and without words it is empty and similar
@@ -31,8 +31,6 @@ from postloom.session import shuffle_partitions
 from postloom.storage.scratch import materialize
 
 MAX_MATCHES = 8
-# Verifying this many shingles costs about as much as one row of the prefix join.
-_SHINGLES_PER_JOINED_ROW = 16
 _SCREEN_PIECE_BYTES = 4 << 20
 _MIN_SCREEN_BUCKETS = 256
 
@@ -53,7 +51,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     The links of a large group of near copies are quadratic in number; ``near_duplicate_groups`` is not.
     """
     join = _SetJoin(docs, threshold, shingle_words)
-    links = join.verified(join.candidates(join.postings.withColumn("group", F.col("set_id"))))
+    links = join.verified(join.candidates(join.prefixes.withColumn("group", F.col("set_id"))))
     ids = join.sets.select("set_id", "first.doc_id")
     links = links.join(ids.toDF("node", "one"), "node").join(ids.toDF("other", "two"), "other")
     members = join.label_rows(join.sets.select("set_id", "first"))
@@ -100,7 +98,7 @@ def _grouped_rows(docs: DataFrame, threshold: float, shingle_words: int) -> Data
     early = _components(nodes, early_links)
     groups = early.groupBy("cluster").agg(F.struct(F.count("*").alias("size"), "cluster").alias("group"))
     groups = lookup(early, groups, "cluster").selectExpr("node AS set_id", "group")
-    late_links = join.verified(join.candidates(materialize(join.postings.join(groups, "set_id"))))
+    late_links = join.verified(join.candidates(materialize(join.prefixes.join(groups, "set_id"))))
     members = _components(nodes, early_links.union(late_links)).withColumnRenamed("node", "set_id")
     firsts = members.join(join.sets, "set_id").groupBy("cluster").agg(F.min("first").alias("first"))
     return join.label_rows(lookup(members, firsts, "cluster").select("set_id", "first"))
@@ -112,7 +110,7 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 class _SetJoin:
-    """The distinct ``sets`` that may have a partner, and the ``postings`` of their prefixes."""
+    """The distinct ``sets`` that may have a partner, and their ``prefixes``."""
 
     def __init__(self, docs: DataFrame, threshold: float, shingle_words: int):
         if not 0 < threshold <= 1 or shingle_words < 1:
@@ -129,19 +127,20 @@ class _SetJoin:
         self.digests = described.select("key", "digest").distinct()
         firsts = described.groupBy("digest").agg(F.min(_first()).alias("first"), F.first("shingles").alias("shingles"))
         self.sets = materialize(firsts.select("*", F.monotonically_increasing_id().alias("set_id")))
-        self.postings = materialize(self._prefixes())
+        self.prefixes = materialize(self._prefixes())
 
     def _prefixes(self) -> DataFrame:
-        """For each shingle of a longest prefix: the set's ``size``, the ``rest`` from there on, and ``matches``.
+        """Each set's longest ``prefix``, the length of the ``plain`` one, and the ``matches`` that it asks for.
 
-        Shingles that only one set has come first in the order. They take up places, but need no rows.
+        Shingles that only one set has come first in the order. They shorten the prefix, but need no room in it.
         """
         uses = self.sets.selectExpr("set_id", "size(shingles) AS size", "explode(shingles) AS shingle")
         others = uses.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
         in_order = F.sort_array(F.collect_list(F.struct("others", "shingle")))
-        listed = "aggregate(slice(shared, 1, plain + m - 1), 0L, (sum, entry) -> sum + entry.others)"
-        # At most listed / m sets can have m of the listed rows, and each of them would be verified.
-        cost = f"{listed} * (1 + size / {_SHINGLES_PER_JOINED_ROW} / m)"
+        listed = "aggregate(slice(shared, 1, plain + {m} - 1), 0L, (sum, entry) -> sum + entry.others)".format
+        # A longer prefix is compared with that of every set that the plain one lists. In return, at most
+        # listed / m sets can have m matches and need verifying.
+        cost = f"if(m > 1, n_listed * (plain + m - 1), 0) + least(n_listed, {listed(m='m')} / m) * size"
         choices = f"transform(sequence(1, least({MAX_MATCHES}, needed)), m -> struct({cost} AS cost, m AS m))"
         return (
             lookup(uses, others, "shingle")
@@ -150,61 +149,69 @@ class _SetJoin:
             .withColumn("needed", F.expr(f"int(ceil(size * {self.share.numerator}L / {self.share.denominator}))"))
             .withColumn("plain", F.expr("size(shared) - needed + 1"))
             .where("plain > 0")
-            .selectExpr("*", f"array_min({choices}).m AS matches", "size(shared) AS n_shared")
-            .selectExpr("*", f"posexplode(slice(shared.shingle, 1, plain + {MAX_MATCHES - 1})) AS (place, shingle)")
+            .withColumn("n_listed", F.expr(listed(m=1)))
             .selectExpr(
-                "shingle",
                 "set_id",
                 "bigint(size)",
-                "n_shared - place AS rest",
-                "matches",
-                "place < plain + matches - 1 AS probes",
-                "n_shared / size AS centrality",
+                "size(shared) AS n_shared",
+                "plain",
+                f"array_min({choices}).m AS matches",
+                f"slice(shared.shingle, 1, plain + {MAX_MATCHES - 1}) AS prefix",
             )
         )
 
     def central_candidates(self) -> DataFrame:
         """At most one candidate per set, among the sets with the fewest shingles of their own."""
-        central = F.max(F.struct("centrality", "set_id", "size", "rest")).alias("central")
-        index = self.postings.groupBy("shingle").agg(central).select("shingle", "central.*").drop("centrality")
-        index = index.toDF("shingle", "other", "other_size", "other_rest")
-        met = lookup(self.postings.where("probes"), index, "shingle").where("set_id != other")
-        return self._enough_matches(met).groupBy("node").agg(F.expr("max(struct(met, other)).other AS other"))
-
-    def candidates(self, postings: DataFrame) -> DataFrame:
+        postings = _postings(self.prefixes)
+        central = F.expr("max(struct(n_shared / size AS centrality, set_id, size, rest))").alias("central")
+        index = postings.groupBy("shingle").agg(central).select("shingle", "central.*").drop("centrality")
+        met = lookup(postings, index.toDF("shingle", "other", "other_size", "other_rest"), "shingle")
+        pairs = self._meetings(met.where("set_id != other")).groupBy("node", "matches")
+        best = pairs.agg(F.max(F.struct("met", "other")).alias("best"))
+        return self._enough_matches(best.select("node", "matches", "best.*"))
+
+    def candidates(self, prefixes: DataFrame) -> DataFrame:
         """All pairs with enough matches whose ``group`` differs. The set in the lesser group probes.
 
         The greatest group of a shingle never probes it, so its members are not paired with each other.
+        Nor does a set take part that is too far even from the ``smallest`` on the other side, as those are
+        that share a long passage with thousands but have too much else.
         """
-        greatest = postings.groupBy("shingle").agg(F.max("group").alias("greatest"), F.min("group").alias("least"))
-        contested = materialize(lookup(postings, greatest.where("least < greatest"), "shingle"))
-        probes = contested.where("probes AND group < greatest").drop("least", "greatest")
-        index = contested.where("group > least").select("shingle", "set_id", "size", "rest", "group")
-        index = index.toDF("shingle", "other", "other_size", "other_rest", "other_group")
+        postings, in_reach = _postings(prefixes), self._suffices("rest", "smallest")
+        extremes = F.min("group").alias("least"), F.max("group").alias("greatest"), F.min("size").alias("smallest")
+        contested = postings.groupBy("shingle").agg(*extremes).where("least < greatest")
+        probes = lookup(postings, contested, "shingle").where(f"group < greatest AND {in_reach}")
+        probes = materialize(probes.select(postings.columns))
+        index = lookup(postings, probes.groupBy("shingle").agg(*extremes), "shingle")
+        index = index.where(f"group > least AND {in_reach}").select("shingle", "set_id", "size", "rest", "group")
+        index = materialize(index.toDF("shingle", "other", "other_size", "other_rest", "other_group"))
         met = SaltedRows(index, "shingle", "other").expand(probes).where("group < other_group")
-        return self._enough_matches(met).select("node", "other")
+        return self._enough_matches(self._meetings(met))
 
-    def _enough_matches(self, met: DataFrame) -> DataFrame:
-        """The pairs that meet often enough, at places from which the needed overlap can still be reached."""
+    def _suffices(self, overlap: str, other_size: str) -> str:
+        """Whether so many common shingles make a set of ``size`` similar to one of ``other_size``."""
         part, whole = self.share.as_integer_ratio()
-        return (
-            met.where(f"{whole} * least(size, other_size) >= {part} * greatest(size, other_size)")
-            .where(f"{whole + part}L * (least(rest, other_rest) + matches - 1) >= {part} * (size + other_size)")
-            .groupBy(F.col("set_id").alias("node"), "other", "matches")
-            .agg(F.count("*").alias("met"))
-            .where("met >= matches")
-        )
+        return f"{whole + part}L * {overlap} >= {part} * (size + {other_size})"
+
+    def _meetings(self, met: DataFrame) -> DataFrame:
+        """How often each pair has ``met`` at a shingle that is early enough to be the first match of similar sets."""
+        early = met.where(self._suffices("least(rest, other_rest)", "other_size"))
+        return early.groupBy(F.col("set_id").alias("node"), "other", "matches").agg(F.count("*").alias("met"))
+
+    def _enough_matches(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that have met often enough already, or that do once both prefixes are lengthened."""
+        pairs = materialize(pairs)
+        doubtful = _with_both(pairs.where("met < matches"), self.prefixes.selectExpr("set_id", "struct(plain, prefix)"))
+        one, two = (f"slice({side}.prefix, 1, {side}.plain + matches - 1)" for side in ("one", "two"))
+        confirmed = doubtful.where(f"size(array_intersect({one}, {two})) >= matches")
+        return pairs.where("met >= matches").select("node", "other").union(confirmed.select("node", "other"))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, with their ``similarity``."""
         part, whole = self.share.as_integer_ratio()
-        candidates = materialize(candidates)
-        sets = self.sets.select("set_id", "shingles")
-        ones, twos = (
-            sets.toDF(end, name).join(candidates, end, "left_semi") for end, name in (("node", "one"), ("other", "two"))
-        )
+        paired = _with_both(materialize(candidates), self.sets.select("set_id", "shingles"))
         sizes = ("bigint(size(array_intersect(one, two))) AS common", "bigint(size(one)) + size(two) AS total")
-        overlaps = materialize(candidates.join(ones, "node").join(twos, "other").selectExpr("node", "other", *sizes))
+        overlaps = materialize(paired.selectExpr("node", "other", *sizes))
         similar = overlaps.where(f"{whole} * common >= {part} * (total - common)")
         return similar.selectExpr("node", "other", "common / (total - common) AS similarity")
 
@@ -216,6 +223,20 @@ class _SetJoin:
         return rows.select("key", "key.doc_id", "n_shingles", F.coalesce("first", _first()).alias("first"))
 
 
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per ``shingle`` of each plain prefix, with the ``rest`` of the set from there on."""
+    placed = prefixes.selectExpr("*", "posexplode(slice(prefix, 1, plain)) AS (place, shingle)")
+    return placed.withColumn("rest", F.expr("n_shared - place")).drop("prefix", "plain", "place")
+
+
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. Only those that are needed are shuffled."""
+    ones, twos = (
+        values.toDF(end, name).join(pairs, end, "left_semi") for end, name in (("node", "one"), ("other", "two"))
+    )
+    return pairs.join(ones, "node").join(twos, "other")
+
+
 def _first() -> Column:
     """Orders rows by id, with null ids last."""
     return F.struct(F.isnull("key.doc_id").alias("unnamed"), F.col("key.doc_id").alias("doc_id"), F.col("key"))
