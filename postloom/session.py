@@ -5,7 +5,8 @@ Every job also runs on a session made elsewhere, and none depends on its time zo
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,17 @@ def _fit_to_one_machine(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for the block only. A stream copies them at its start."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postloom.session import default_settings
 from postloom.storage.scratch import materialize_and_measure, scratch_scope
 from postloom.storage.tables import LoadTable
 
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+TRIGGER_SECONDS = 2.0
 _POLL_SECONDS = 0.05
 _GRACE_SECONDS = 60
 
@@ -38,10 +40,11 @@ class StreamJob:
     folder: str
     read: Callable[[], DataFrame]
 
-    def start(self, until_drained: bool = False) -> StreamingQuery:
-        trigger = {"availableNow": True} if until_drained else {"processingTime": "0 seconds"}
-        with _default_settings(self.spark, _STATE_SETTINGS):
-            return self.writer.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger).start()
+    def start(self, until_drained: bool = False, every_seconds: float = TRIGGER_SECONDS) -> StreamingQuery:
+        """Begin a batch at most ``every_seconds``, which bounds how many loads a day adds."""
+        trigger = {"availableNow": True} if until_drained else {"processingTime": f"{every_seconds:f} seconds"}
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return self.writer.option("checkpointLocation", checkpoint_of(self.folder)).trigger(**trigger).start()
 
     def run(self, seconds: float | None = None) -> DataFrame:
         """Run for some ``seconds``, or else until the input that is there now is used up. Return the result."""
@@ -53,6 +56,10 @@ class StreamJob:
         return self.read()
 
 
+def checkpoint_of(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_checkpoint"
+
+
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop the query when the block ends, for whatever reason."""
@@ -81,17 +88,6 @@ def _last_batch(query: StreamingQuery) -> int | None:
     return progress["batchId"] if progress else None
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the block only. A query copies them at its start."""
-    with ExitStack() as undo:
-        for name, value in settings.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                undo.callback(spark.conf.unset, name)
-        yield
-
-
 def batch_job(
     stream: DataFrame,
     table: LoadTable,
@@ -133,10 +129,12 @@ def carry_over_job(
 
     ``summarize`` turns a batch into rows of ``schema``, and ``merge`` combines those with the rows that
     are still open. A row closes when another is ``open_for_us`` later in ``time_column``. It is then
-    stored for good if it meets the condition ``reported``, and anything later for its time is dropped.
-    Only open rows are carried to the next batch, so a batch never reads more than the one before.
+    stored for good if it meets the condition ``reported``. Anything later for its time is set aside
+    in the table ``late`` inside the folder. Only open rows are carried to the next batch, so a batch never
+    reads more than the one before.
     """
     table = LoadTable(stream.sparkSession, folder, f"{schema}, is_open boolean", partition_by=["is_open"])
+    late = LoadTable(stream.sparkSession, f"{folder}/late", schema)
     instant = F.unix_micros(time_column)
 
     def step(batch: DataFrame, number: int) -> None:
@@ -144,7 +142,11 @@ def carry_over_job(
         arrived = summarize(batch)
         clock = carried.agg(F.max(instant)).first()[0] if number else None
         if clock is not None:
-            arrived = arrived.where(instant > clock - open_for_us)
+            in_time = instant > clock - open_for_us
+            arrived, measured = materialize_and_measure(arrived, n_late=F.count_if(~in_time))
+            if measured["n_late"]:
+                late.commit(number, arrived.where(~in_time))
+            arrived = arrived.where(in_time)
         rows, measured = materialize_and_measure(merge(arrived.unionByName(carried)), clock=F.max(instant))
         rows = rows.withColumn("is_open", instant > (measured["clock"] or 0) - open_for_us)
         table.commit(number, rows.where(f"is_open OR ({reported})"))

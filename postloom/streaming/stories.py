@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from postloom.functions import text
 from postloom.functions.times import HOUR_US, period_number, period_start
 from postloom.functions.values import surprise
-from postloom.operators.ranking import top_per_group
 from postloom.operators.terms import count_by, token_uses
 from postloom.sources.feed import decode_posts
+from postloom.storage import files
 from postloom.storage.scratch import materialize, materialize_and_measure
-from postloom.storage.tables import LoadTable
-from postloom.streaming.jobs import StreamJob, batch_job
+from postloom.storage.tables import Load, LoadTable
+from postloom.streaming.jobs import StreamJob, batch_job, checkpoint_of
 
 _STORY_SCHEMA = (
     "story string, started_at timestamp, window_start timestamp, status string, n_posts bigint, "
@@ -29,8 +29,6 @@ _MIN_POSTS = 5
 _MIN_SURPRISE = 9.0
 # A term joins a story if this share of its posts holds the story's lead term too.
 _MIN_TOGETHER = 0.3
-# An hour reports its strongest flares.
-_FLARES_PER_HOUR = 200
 _REPOST_MARK = r"^(RT @\w+: )+"
 # Every post holds this term, so its count is the hour's volume.
 _ANY_POST = ""
@@ -43,7 +41,8 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
     that share their posts form a story, which is named after its lead term: a hashtag if there is
     one. A story is ``new``, then ``growing`` or ``fading`` while its lead keeps flaring, and
     ``over`` in the hour after. The watermark releases whole hours only, so batch boundaries do not
-    matter. A text counts once in an hour, however often it is delivered or reposted.
+    matter. A text counts once in an hour, however often it is delivered or reposted. Reading the result
+    adds the hour that is still running, as it stands in the query's state.
     """
     spark = feed_lines.sparkSession
     stories = LoadTable(spark, folder, _STORY_SCHEMA)
@@ -53,24 +52,45 @@ def emerging_stories(feed_lines: DataFrame, folder: str) -> StreamJob:
         .where("text IS NOT NULL")
         .groupBy(F.window("received_at", "1 hour"), F.regexp_replace("text", _REPOST_MARK, "").alias("text"))
         .count()
-        .select(period_number("window.start", HOUR_US).alias("hour"), text.text_key().alias("post"), "text")
     )
+    hour = period_number("window.start", HOUR_US)
+
+    def last_load(before: int) -> list[Load]:
+        return list(islice(stories.loads_before(before), 1))
+
+    def counts_in(loads: list[Load]) -> DataFrame:
+        return history.read_load(loads[0].number if loads else -1)
+
+    def tell(texts: DataFrame, earlier: list[Load]) -> tuple[DataFrame, DataFrame] | None:
+        """The counts to remember and the rows of the stories, for the hours of the texts, if there are any."""
+        posts = texts.select(hour.alias("hour"), text.text_key().alias("post"), "text")
+        held, hours = materialize_and_measure(_held_terms(posts), first=F.min("hour"), last=F.max("hour"))
+        if hours["last"] is None:
+            return None
+        counts = materialize(count_by(held, "hour", "term").unionByName(counts_in(earlier)))
+        levels = materialize(_with_expectation(counts).where(f"hour >= {hours['first']}"))
+        told = _follow_stories(_group_flares(held, levels), stories.read(earlier), levels)
+        in_texts = period_number("window_start", HOUR_US).between(hours["first"], hours["last"])
+        return counts.where(f"hour > {hours['last'] - _HISTORY_HOURS}"), told.where(in_texts)
 
     def step(batch: DataFrame, number: int) -> None:
-        held, measured = materialize_and_measure(_held_terms(batch), first=F.min("hour"), last=F.max("hour"))
-        if measured["last"] is None:
-            return
-        earlier = list(islice(stories.loads_before(number), 1))
-        counts = materialize(
-            count_by(held, "hour", "term").unionByName(history.read_load(earlier[0].number if earlier else -1))
-        )
-        history.commit(number, counts.where(f"hour > {measured['last'] - _HISTORY_HOURS}"))
-        levels = materialize(_with_expectation(counts).where(f"hour >= {measured['first']}"))
-        told = _follow_stories(_group_flares(held, levels), stories.read(earlier), levels)
-        in_batch = period_number("window_start", HOUR_US).between(measured["first"], measured["last"])
-        stories.commit(number, told.where(in_batch))
+        if outcome := tell(batch, last_load(number)):
+            history.commit(number, outcome[0])
+            stories.commit(number, outcome[1])
 
-    return batch_job(finished_hours, stories, step, stories.read)
+    def read() -> DataFrame:
+        loads = stories.loads()
+        if not files.glob(spark, f"{checkpoint_of(folder)}/commits/[0-9]*"):
+            return stories.read(loads)
+        waiting = spark.read.format("statestore").load(checkpoint_of(folder)).select("key.*").toDF("window", "text")
+        # The state may be a batch behind the table.
+        told_until = counts_in(loads[-1:]).agg(F.max("hour")).first()[0]
+        if told_until is not None:
+            waiting = waiting.where(hour > told_until)
+        outcome = tell(waiting, loads[-1:])
+        return stories.read(loads).unionByName(outcome[1]) if outcome else stories.read(loads)
+
+    return batch_job(finished_hours, stories, step, read)
 
 
 def _held_terms(posts: DataFrame) -> DataFrame:
@@ -101,11 +121,8 @@ def _group_flares(held: DataFrame, levels: DataFrame) -> DataFrame:
         .where(f"surprise >= {_MIN_SURPRISE}")
     )
     kind = F.when(text.is_hashtag("term"), 0).when(text.is_url("term"), 1).otherwise(2)
-    flares = materialize(
-        top_per_group(surprising, ["hour"], [F.desc("surprise"), "term"], _FLARES_PER_HOUR).select(
-            "hour", "term", "n", F.struct(kind.alias("kind"), "rank", "term").alias("flare")
-        )
-    )
+    flare = F.struct(kind.alias("kind"), (-F.col("surprise")).alias("calm"), "term")
+    flares = materialize(surprising.select("hour", "term", "n", flare.alias("flare")))
     leads = (
         held.join(flares, ["hour", "term"])
         .groupBy("hour", "post")
