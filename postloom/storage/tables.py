@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,64 +96,53 @@ class LoadTable:
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the upserts since.
+    """A table with one row per key, kept as a few loads of falling size.
 
-    An upsert writes only the rows that it brings, however large the table is. ``merge`` reduces
-    several versions of a key to one row; it must give the same row for any grouping of the
-    versions. After ``max_upserts`` upserts the next one writes a new snapshot.
+    An upsert writes only the rows that it brings, however large the table is. Every ``fan_in``-th one also
+    takes in those since the last such, and so on upwards. A row is therefore rewritten, and a reader finds
+    loads, only in logarithmic number. A load's label is the number of the first one that it holds.
+    ``merge`` reduces several versions of a key to one row; it must give the same for any grouping of them.
     """
 
-    def __init__(
-        self,
-        log: LoadTable,
-        key: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        max_upserts: int = 16,
-    ):
+    def __init__(self, log: LoadTable, key: Sequence[str], merge: Callable[[DataFrame], DataFrame], fan_in: int = 8):
         self.log = log
         self.key = list(key)
         self.merge = merge
-        self.max_upserts = max_upserts
+        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge rows into the table. A stream passes its batch number, so a replayed batch is skipped."""
         number = self.log.next_number() if number is None else number
-        snapshot, upserts = self._current_loads(number)
-        if snapshot and len(upserts) < self.max_upserts:
-            self.log.commit(number, self.merge(rows), "upsert")
-        else:
-            changes = self.log.read(upserts).unionByName(rows.select(*self.log.schema.names))
-            self.log.commit(number, self._apply(snapshot, changes), "snapshot")
+        span = 1
+        while (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        taken = list(takewhile(lambda load: int(load.label) > number - span, self.current_loads(number)))
+        self.log.commit(number, self._apply(taken, rows), taken[-1].label if taken else str(number))
 
     def compact(self) -> None:
-        """Fold the upserts into a new snapshot, so that reading is a plain scan again."""
-        if self._current_loads(None)[1]:
-            self.log.commit(self.log.next_number(), self.read(), "snapshot")
+        """Fold all loads into one, so that reading is a plain scan again."""
+        loads = list(self.current_loads())
+        if len(loads) > 1:
+            self.log.commit(loads[0].number + 1, self.read(), loads[-1].label)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the load with the given number."""
-        snapshot, upserts = self._current_loads(before)
-        return self._apply(snapshot, self.log.read(upserts)) if upserts else self.log.read(snapshot)
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of some keys; the other rows are dropped at the scan, before any merging."""
-        snapshot, upserts = self._current_loads(before)
-        versions = self.log.read(snapshot + upserts).join(keys.select(*self.key), self.key, "left_semi")
-        return self.merge(versions).select(*self.log.schema.names)
-
-    def _current_loads(self, before: int | None) -> tuple[list[Load], list[Load]]:
-        """The last snapshot, if any, and the upserts after it."""
-        upserts = []
-        for load in self.log.loads_before(self.log.next_number() if before is None else before):
-            if load.label == "snapshot":
-                return [load], upserts
-            upserts.append(load)
-        return [], upserts
-
-    def _apply(self, snapshot: list[Load], changes: DataFrame) -> DataFrame:
-        """Only the changed keys are merged; the rest of the snapshot passes through."""
-        if not snapshot:
+        loads = list(self.current_loads(before))
+        return self._apply(loads[1:], self.log.read(loads[:1])) if len(loads) > 1 else self.log.read(loads)
+
+    def current_loads(self, before: int | None = None) -> Iterator[Load]:
+        """The loads that make up the table, from the newest back."""
+        before = self.log.next_number() if before is None else before
+        while load := next(self.log.loads_before(before), None):
+            yield load
+            before = int(load.label)
+
+    def _apply(self, loads: list[Load], rows: DataFrame) -> DataFrame:
+        """Only the changed keys are merged; the rest of the oldest and largest load passes through."""
+        changes = rows.select(*self.log.schema.names)
+        if not loads:
             return self.merge(changes)
-        stored, keys = self.log.read(snapshot), changes.select(*self.key)
+        changes = self.log.read(loads[:-1]).unionByName(changes)
+        stored, keys = self.log.read(loads[-1:]), changes.select(*self.key)
         merged = self.merge(stored.join(keys, self.key, "left_semi").unionByName(changes))
         return stored.join(keys, self.key, "left_anti").unionByName(merged).select(*self.log.schema.names)

@@ -2,69 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postloom.graph.recommend import SharedFriendSearch
 from postloom.operators.joins import SaltedRows
-from postloom.operators.ranking import greatest_row
 from postloom.sources.user_dump import parse_records
-from postloom.storage.scratch import materialize
+from postloom.storage.scratch import materialize, materialize_and_measure, scratch_scope
 from postloom.storage.tables import KeyedTable, LoadTable
 from postloom.streaming.jobs import StreamJob, batch_job
 
+NAMES_PER_BUCKET = 5_000
+_COUNT_SCHEMA = "friend_id string, n_followers bigint"
+# The order of these fields is that of freshness.
+_LIST_SCHEMA = "dated boolean, last_seen bigint, line_id bigint, friends array<string>"
+_ANSWER_SCHEMA = "candidate_id string, shared_friends bigint, rank bigint"
+
 
 def follower_counts(user_lines: DataFrame, folder: str) -> StreamJob:
     """Keep ``n_followers`` of every account current while dump lines arrive, in any order.
 
-    A user's freshest list replaces their earlier one. A second table holds those lists, so a batch
-    changes the counts by the difference for its own users only. Both tables are read as they were
-    before the batch, which makes it safe to repeat a batch that was cut off between the two writes.
+    Each user's freshest list is keyed state. A fresher one replaces it and gives the follows that were
+    added and taken back. A batch stores the sums of those, and never reads the counts so far.
     """
-    spark = user_lines.sparkSession
-    lists = KeyedTable(
-        LoadTable(spark, f"{folder}/lists", "user_id string, last_seen bigint, line_id bigint, friends array<string>"),
-        ["user_id"],
-        lambda versions: greatest_row(versions, ["user_id"], ["last_seen", "line_id", "friends"]),
-    )
-    counts = KeyedTable(
-        LoadTable(spark, folder, "friend_id string, batch bigint, n_followers bigint"),
-        ["friend_id"],
-        lambda versions: greatest_row(versions, ["friend_id"], ["batch", "n_followers"]),
-    )
 
-    def follows(records: DataFrame, sign: int) -> DataFrame:
-        return records.selectExpr("explode(array_distinct(friends)) AS friend_id", f"{sign}L AS n_followers")
+    def replace_list(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = freshest = tuple(state.get) if state.exists else ()
+        for batch in batches:
+            columns = (batch[name].tolist() for name in ("dated", "last_seen", "line_id"))
+            freshest = max(freshest, *zip(*columns, map(list, batch["friends"]), strict=True))
+        state.update(freshest)
+        before, after = set(old[-1] if old else ()), set(freshest[-1])
+        if changed := sorted(before ^ after):
+            yield pd.DataFrame({"friend_id": changed, "n_followers": [1 if one in after else -1 for one in changed]})
 
     def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("friend_id").agg(F.sum("n_followers").alias("n_followers"))
+        return rows.groupBy("friend_id").agg(F.sum("n_followers").alias("n_followers")).where("n_followers != 0")
+
+    changes = (
+        parse_records(user_lines)
+        .where("friends IS NOT NULL")
+        .selectExpr("user_id", "last_seen IS NOT NULL AS dated", "nvl(last_seen, 0) AS last_seen", "line_id", "friends")
+        .groupBy("user_id")
+        .applyInPandasWithState(replace_list, _COUNT_SCHEMA, _LIST_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+    counts = KeyedTable(LoadTable(user_lines.sparkSession, folder, _COUNT_SCHEMA), ["friend_id"], total)
 
     def step(batch: DataFrame, number: int) -> None:
-        arrived = materialize(lists.merge(batch))
-        old = materialize(lists.lookup(arrived, before=number))
-        new = lists.merge(old.unionByName(arrived))
-        changes = materialize(total(follows(new, 1).unionByName(follows(old, -1))).where("n_followers != 0"))
-        changed = total(counts.lookup(changes, before=number).drop("batch").unionByName(changes))
-        lists.upsert(arrived, number)
-        counts.upsert(changed.withColumn("batch", F.lit(number).cast("bigint")), number)
+        counts.upsert(materialize(total(batch)), number)
 
-    records = parse_records(user_lines).where("friends IS NOT NULL").select(*lists.log.schema.names)
-    return batch_job(records, counts.log, step, lambda: counts.read().where("n_followers > 0").drop("batch"))
+    return batch_job(changes, counts.log, step, counts.read)
 
 
-def answer_requests(requests: DataFrame, accounts: DataFrame, folder: str, k: int = 20) -> StreamJob:
+def answer_requests(
+    requests: DataFrame, accounts: DataFrame, folder: str, k: int = 20, names_per_bucket: int = NAMES_PER_BUCKET
+) -> StreamJob:
     """Append the ``k`` best recommendations by shared friends for each request's ``screen_name``.
 
-    The follower lists are prepared once, when the job is made. A name that a batch asks for many
-    times is answered once.
+    The answers for all names are worked out when the job is first made, and stay in its folder. They lie
+    in buckets of about ``names_per_bucket`` names, and a batch reads only the buckets that it asks for.
     """
-    search = SharedFriendSearch(accounts)
-    schema = "request_id bigint, candidate_id string, shared_friends bigint, rank bigint"
-    table = LoadTable(requests.sparkSession, folder, schema)
+    answers, n_buckets = _stored_answers(accounts, f"{folder}/answers", k, names_per_bucket)
+    table = LoadTable(requests.sparkSession, folder, f"request_id bigint, {_ANSWER_SCHEMA}")
 
     def step(batch: DataFrame, number: int) -> None:
-        answers = search.for_names(batch.select("screen_name").distinct(), k)
-        table.commit(number, SaltedRows(batch, "screen_name", "request_id").join(answers))
+        asked, measured = materialize_and_measure(batch, buckets=F.collect_set(_bucket(n_buckets)))
+        wanted = answers.where(F.col("bucket").isin(measured["buckets"]))
+        table.commit(number, SaltedRows(asked, "screen_name", "request_id").join(wanted))
 
     named = requests.where("screen_name IS NOT NULL").select("request_id", "screen_name")
     return batch_job(named, table, step, table.read)
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.hash("screen_name"), F.lit(n_buckets))
+
+
+def _stored_answers(accounts: DataFrame, path: str, k: int, names_per_bucket: int) -> tuple[DataFrame, int]:
+    """The answers by name and their number of buckets, which is the label of their one load."""
+    spark = accounts.sparkSession
+    table = LoadTable(spark, path, f"screen_name string, {_ANSWER_SCHEMA}, bucket int", partition_by=["bucket"])
+    if not table.loads(0):
+        with scratch_scope(spark):
+            names = materialize(accounts.select("screen_name").dropna().distinct())
+            n_buckets = names.count() // names_per_bucket + 1
+            answers = SharedFriendSearch(accounts).for_names(names, k)
+            table.commit(0, answers.withColumn("bucket", _bucket(n_buckets)), str(n_buckets))
+    return table.read_load(0), int(table.loads(0)[0].label)

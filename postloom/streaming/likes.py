@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.functions.times import HOUR_US, period_number, utc_day
+from postloom.functions.times import HOUR_US, period_number
 from postloom.storage import files
 from postloom.storage.scratch import materialize_and_measure
 from postloom.storage.tables import KeyedTable, LoadTable
 from postloom.streaming.jobs import StreamJob, batch_job
 
-_DAY = timedelta(days=1)
-
 
 def first_hour_likes(posts: DataFrame, readings: DataFrame, folder: str) -> StreamJob:
     """Keep a table of each post's ``n_readings`` and highest ``like_count`` in its first hour.
 
     Either side may come first and no row is too late, so a stream-stream join could never drop its
-    state. Both sides are appended to a history laid out by day instead. A batch reads only the days
+    state. Both sides are appended to a history laid out by hour instead. A batch reads only the hours
     next to its own rows, and recomputes only its own posts. Repeats in the history change nothing,
     which makes appending safe to repeat after a failure.
     """
@@ -38,31 +34,31 @@ def first_hour_likes(posts: DataFrame, readings: DataFrame, folder: str) -> Stre
         .where("post_id IS NOT NULL AND at IS NOT NULL")
     )
 
-    def history_of(days: set[date], like: DataFrame) -> DataFrame:
-        folders = files.glob(spark, f"{history_path}/day={{{','.join(map(str, sorted(days)))}}}") if days else []
+    def history_of(hours: set[int], like: DataFrame) -> DataFrame:
+        folders = [path for hour in sorted(hours) if files.exists(spark, path := f"{history_path}/period={hour}")]
         return spark.read.schema(like.schema).option("basePath", history_path).parquet(*folders) if folders else like
 
     def step(batch: DataFrame, number: int) -> None:
-        dated = batch.distinct().withColumn("day", utc_day("at"))
-        arrived, measured = materialize_and_measure(dated, days=F.collect_set("day"))
-        arrived.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(history_path)
-        # A reading may belong to a post of the day before, and a post may be read on the day after.
-        post_days = {day - shift for day in measured["days"] for shift in (0 * _DAY, _DAY)}
-        known = history_of(post_days | {day + _DAY for day in post_days}, arrived).join(arrived, "post_id", "left_semi")
-        results.upsert(_match(known, post_days), number)
+        dated = batch.distinct().withColumn("period", period_number("at", HOUR_US))
+        arrived, measured = materialize_and_measure(dated, hours=F.collect_set("period"))
+        arrived.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(history_path)
+        # A reading may belong to a post of the hour before, and a post may be read in the hour after.
+        post_hours = {hour - shift for hour in measured["hours"] for shift in (0, 1)}
+        nearby = history_of(post_hours | {hour + 1 for hour in post_hours}, arrived)
+        results.upsert(_match(nearby.join(arrived, "post_id", "left_semi"), post_hours), number)
 
     return batch_job(events, results.log, step, results.read)
 
 
-def _match(events: DataFrame, post_days: set[date]) -> DataFrame:
-    """The first-hour figures of the posts among ``events`` that were created on ``post_days``.
+def _match(events: DataFrame, post_hours: set[int]) -> DataFrame:
+    """The first-hour figures of the posts among ``events`` that were created in ``post_hours``.
 
     A first hour is the rest of one clock hour and the start of the next. Both parts are running
     aggregates inside a clock hour, backwards and forwards, so posts are never paired with readings.
     """
     is_post = F.isnull("like_count")
     instants = (
-        events.where(~is_post | F.col("day").isin(sorted(post_days)))
+        events.where(~is_post | F.col("period").isin(sorted(post_hours)))
         .groupBy("post_id", "at", is_post.alias("is_post"))
         .agg(F.max("like_count").alias("like_count"))
     )

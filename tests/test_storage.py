@@ -45,16 +45,20 @@ def test_a_repeated_load_is_skipped_and_an_interrupted_one_is_invisible(spark, t
     assert sorted_rows(table.read_latest()) == [("b", 1)]
 
 
-def test_a_keyed_table_merges_across_snapshots_and_shows_its_past(spark, tmp_path):
+def test_a_keyed_table_merges_its_loads_in_tiers_and_shows_its_past(spark, tmp_path):
     log = LoadTable(spark, str(tmp_path), "key string, n bigint")
-    table = KeyedTable(log, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_upserts=1)
-    for values in [{"a": 1, "b": 1}, {"a": 10}, {"c": 100}, {"a": 1_000}]:
+    table = KeyedTable(log, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), fan_in=2)
+    for values in [{"a": 1, "b": 1}, {"a": 10}, {"c": 100}, {"a": 1_000}, {"d": 1}, {"d": 2}, {"b": 5}]:
         table.upsert(counts(spark, **values))
-    assert [load.label for load in log.loads()] == ["snapshot", "upsert", "snapshot", "upsert"]
-    assert sorted_rows(table.read(before=2)) == [("a", 11), ("b", 1)]
-    assert sorted_rows(table.lookup(counts(spark, a=0, z=0))) == [("a", 1_011)]
+    assert [load.label for load in log.loads()] == ["0", "0", "2", "0", "4", "4", "6"]
+    assert [load.number for load in table.current_loads()] == [6, 5, 3]
+    assert sorted_rows(log.read_load(5)) == [("d", 3)]
+    assert sorted_rows(table.read(before=3)) == [("a", 11), ("b", 1), ("c", 100)]
     table.compact()
-    assert sorted_rows(log.read_latest()) == sorted_rows(table.read()) == [("a", 1_011), ("b", 1), ("c", 100)]
+    assert sorted_rows(log.read_latest()) == sorted_rows(table.read()) == [("a", 1_011), ("b", 6), ("c", 100), ("d", 3)]
+    for _ in range(2):
+        table.upsert(counts(spark, a=1))
+    assert dict(sorted_rows(table.read())) == {"a": 1_013, "b": 6, "c": 100, "d": 3}
 
 
 def test_the_archive_is_the_same_for_any_order_and_repeat_of_loads(spark, tmp_path):

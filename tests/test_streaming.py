@@ -15,7 +15,7 @@ from postloom.operators import hashtags, negativity
 from postloom.sources.catalog import SCHEMAS
 from postloom.sources.feed import stream_lines, stream_posts
 from postloom.streaming import follows, ingest, leaderboards, likes, service, stories, windows
-from tests.support import arrow_table, at, lexicon_of, post_line, rows_of, sorted_rows
+from tests.support import accounts_of, arrow_table, at, lexicon_of, post_line, rows_of, sorted_rows
 
 
 class Source:
@@ -238,3 +238,50 @@ def test_a_story_is_followed_from_its_start_to_its_end_across_restarts(source, o
         ("#storm", at(240), at(360), "fading", 15, "#storm", "http://news", "flood"),
         ("#storm", at(240), at(420), "over", 0, None, None, None),
     ]
+
+
+def test_three_hundred_stories_of_the_running_hour_come_back_with_their_words(source, out):
+    texts = [(hour, f"#usual chat {place}") for hour in range(4) for place in range(2_000)]
+    texts += [(4, f"#story{story} word{story} {story}.{place}") for story in range(300) for place in range(8)]
+    lines = source("feed_lines")
+    lines.add(*({"received_at": at(60 * hour + 1), "line": post_line("1", text)} for hour, text in texts))
+    told = stories.emerging_stories(lines.stream(), out).run().select("story", "status", "n_posts", "words")
+    assert sorted_rows(told) == sorted((f"#story{story}", "new", 8, f"word{story}") for story in range(300))
+
+
+def test_a_small_batch_of_follows_reads_nothing_that_is_stored(source, out):
+    lines = source("user_lines")
+    job = follows.follower_counts(lines.stream(), out)
+    lines.add(*({"line_id": user, "line": f"{user},name,[],1,1,en,5,9,[a{user}]"} for user in range(50)))
+    job.run()
+    for stored in Path(out).glob("load=0/*/*.parquet"):
+        stored.write_bytes(b"unreadable")
+    lines.add({"line_id": 99, "line": "7,name,[],1,1,en,6,9,[b]"})
+    job.start(until_drained=True).awaitTermination()
+    assert sorted_rows(job.spark.read.parquet(*map(str, Path(out).glob("load=1/*")))) == [("a7", -1), ("b", 1)]
+
+
+def test_a_request_reads_one_bucket_and_a_restart_computes_nothing(spark, source, out):
+    accounts = accounts_of(spark, {f"u{user}": [f"f{user // 2}"] for user in range(40)})
+    requests = source("name_requests")
+    requests.add({"request_id": 1, "screen_name": "u6"})
+    assert rows_of(follows.answer_requests(requests.stream(), accounts, out, names_per_bucket=5).run()) == [
+        (1, "u7", 1, 1)
+    ]
+    stored = list(Path(out).glob("answers/*/*/bucket=*/*.parquet"))
+    others = [path for path in stored if "u9" not in pq.ParquetFile(path).read()["screen_name"].to_pylist()]
+    for path in others:
+        path.write_bytes(b"unreadable")
+    requests.add({"request_id": 2, "screen_name": "u9"})
+    found = follows.answer_requests(requests.stream(), accounts.limit(0), out).run()
+    assert len(others) > 4 and sorted_rows(found) == [(1, "u7", 1, 1), (2, "u8", 1, 1)]
+
+
+def test_rows_that_come_too_late_for_their_window_are_set_aside(spark, source, out):
+    posts = source("posts")
+    job = windows.hashtag_episodes(posts.stream(), out)
+    posts.add(post(600, "#a"))
+    job.run()
+    posts.add(post(5, "#late"), post(601, "#a"))
+    assert {row.hashtag for row in job.run().collect()} <= {"#a"}
+    assert [row.hashtag for row in spark.read.parquet(f"{out}/late").collect()] == ["#late"]
