@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.graph import circles, distances, follows, groups, influence, recommend
+from postloom.operators import erasure, profiles
 from postloom.sources.catalog import read_table
 from postloom.sources.replay import as_text_files
 from postloom.sources.user_dump import parse_records
@@ -58,6 +59,15 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.backtest_shared_friends(_accounts(spark, data_dir), _newer_crawl(spark, data_dir))
 
 
+def account_erasure(
+    spark: SparkSession, data_dir: str, screen_name: str = EXAMPLE_USER, out: str | None = None
+) -> DataFrame:
+    """Store the tables without the users of one name and their posts, and count what left each."""
+    tables = {name: read_table(spark, data_dir, name) for name in erasure.TABLES}
+    user_ids = profiles.users_named(tables["accounts"], screen_name)
+    return erasure.erase_accounts(tables, user_ids, out or scratch_path(spark, "erased"))
+
+
 def personal_pagerank_recommendations(spark: SparkSession, data_dir: str, screen_name: str = EXAMPLE_USER) -> DataFrame:
     """The 20 accounts closest to one user in the follow graph."""
     return influence.recommend_by_closeness(_accounts(spark, data_dir), screen_name)

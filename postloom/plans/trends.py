@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.functions.times import utc_day
-from postloom.operators import audience, hashtags, likes, links, periods, sketches, terms
+from postloom.operators import audience, hashtags, likes, links, periods, reposts, sketches, terms
 from postloom.operators.stores import DailyTermCounts
 from postloom.sources.catalog import read_table
 from postloom.sources.feed import read_posts
@@ -102,6 +102,11 @@ def url_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.url_spread(read_table(spark, data_dir, "posts"))
 
 
+def repost_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that were reposted most, each with the post that it came from."""
+    return reposts.repost_spread(read_table(spark, data_dir, "posts"))
+
+
 def top_liked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's 20 most liked posts."""
     return likes.top_liked_posts(read_table(spark, data_dir, "posts"))
