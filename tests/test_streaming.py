@@ -14,8 +14,9 @@ from pyspark.errors import StreamingQueryException
 from postloom.operators import hashtags, negativity
 from postloom.sources.catalog import SCHEMAS
 from postloom.sources.feed import stream_lines, stream_posts
+from postloom.sources.replay import Inbox, replay
 from postloom.streaming import follows, ingest, leaderboards, likes, service, stories, windows
-from tests.support import accounts_of, arrow_table, at, lexicon_of, post_line, rows_of, sorted_rows
+from tests.support import accounts_of, arrow_table, at, frame, lexicon_of, post_line, rows_of, sorted_rows
 
 
 class Source:
@@ -285,3 +286,26 @@ def test_rows_that_come_too_late_for_their_window_are_set_aside(spark, source, o
     posts.add(post(5, "#late"), post(601, "#a"))
     assert {row.hashtag for row in job.run().collect()} <= {"#a"}
     assert [row.hashtag for row in spark.read.parquet(f"{out}/late").collect()] == ["#late"]
+
+
+@pytest.mark.parametrize("make_job", [windows.hashtag_episodes, windows.sliding_hashtag_boards])
+def test_window_jobs_give_the_same_rows_for_one_delivery_and_for_five(spark, tmp_path, make_job):
+    chance = random.Random(6)
+    posts = frame(spark, "posts", [post(chance.randrange(600), f"#{chance.randrange(6)}") for _ in range(150)])
+
+    def rows_after(deliveries: int) -> list[tuple]:
+        inbox = Inbox(posts, "received_at", deliveries=deliveries)
+        return sorted_rows(replay(make_job(inbox.stream(), str(tmp_path / str(deliveries))).run, inbox))
+
+    assert rows_after(1) == rows_after(5) != []
+
+
+def test_a_small_batch_of_readings_reads_only_the_hours_around_it(source, out):
+    posts, readings = source("posts"), source("like_readings")
+    job = likes.first_hour_likes(posts.stream(), readings.stream(), out)
+    posts.add(*({"post_id": str(hour), "created_at": at(60 * hour + 30)} for hour in range(10)))
+    job.run()
+    for folder in sorted(Path(out).glob("history/period=*"))[:7]:
+        next(folder.glob("*.parquet")).write_bytes(b"unreadable")
+    readings.add({"post_id": "8", "read_at": at(9 * 60), "like_count": 4})
+    assert rows_of(job.run().where("n_readings > 0")) == [("8", at(8 * 60 + 30), 1, 4)]
