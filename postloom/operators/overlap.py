@@ -166,7 +166,7 @@ class OverlapIndex:
 
 
 def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> DataFrame:
-    """The probes whose scores have ``share`` of the sum that they would have if ``k`` unseen items were in all lists."""
+    """The probes that have ``share`` of the sum that they would reach if ``k`` unseen items were in every list."""
     ceilings = pending.groupBy("probe").agg(F.max("ceiling").alias("ceiling"))
     possible = f"sum(greatest(score, ceiling)) + ({k:d} - count(*)) * max(ceiling)"
     verdicts = best.join(ceilings, "probe").groupBy("probe").agg(F.expr(f"sum(score) / ({possible})").alias("share"))
