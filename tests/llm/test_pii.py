@@ -28,7 +28,7 @@ PATTERNS = (
     r"[0-9]([ -]?[0-9])+",
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
-FRAGMENTS = ("a", "@", "b.cc", ".", " ", "-", "+", "(", "1", "0255", "256", "10.0.0.1", "4111 1111 1111 1111", "5550100")
+FRAGMENTS = (*"a@. -+(1", "b.cc", "0255", "256", "10.0.0.1", "4111 1111 1111 1111", "5550100")
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
