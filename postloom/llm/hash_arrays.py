@@ -1,8 +1,9 @@
 """Tables from hashes to rows of counts, as sorted arrays in files that workers map into memory.
 
-The leading bits of a hash choose the shard. An entry is eight bytes: the following bits, and in the
-last few the number of its row in the shard's list of distinct rows. That list is short, because most
-counts are small. All workers of a machine share the mapped pages.
+The leading bits of a hash choose the shard, which lists its distinct rows once. Most hashes have the
+same row, that of something seen once. Those are stored in four bytes each: further leading bits choose a
+bucket, and the array holds the 32 after them. All other hashes are stored whole, with the number of their
+row. All workers of a machine share the mapped pages.
 """
 
 from __future__ import annotations
@@ -20,18 +21,65 @@ import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
 
+from postloom.llm.arrays import list_column, offsets_of
 from postloom.llm.words import combine, scramble
 
 # Well below the number of mappings that an operating system allows a process.
 _MAPPED_SHARDS = 4096
+# A wrong guess at the most usual row would only cost space.
+_SAMPLING_STEP = 64
 
 
 class Shard(NamedTuple):
-    """Sorted ``entries``, the distinct ``rows``, and how many entries each row has."""
+    """The distinct ``rows`` and how many ``uses`` each has. The first is that of the ``tails`` in ``buckets``."""
 
-    entries: np.ndarray
     rows: np.ndarray
     uses: np.ndarray
+    buckets: np.ndarray
+    tails: np.ndarray
+    hashes: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, ascending: np.ndarray, columns: np.ndarray) -> Shard:
+        row_hashes = hash_rows(columns)
+        sampled, counts = np.unique(row_hashes[::_SAMPLING_STEP], return_counts=True)
+        is_usual = row_hashes == (sampled[counts.argmax()] if len(sampled) else 0)
+        usual, others = np.flatnonzero(is_usual), np.flatnonzero(~is_usual)
+        _, firsts, codes, uses = np.unique(row_hashes[others], True, True, True)
+        n_buckets = 2 << max(0, len(usual).bit_length() - 5)
+        numbers, tails = _split(ascending[usual], n_buckets)
+        return cls(
+            rows=columns[:, np.append(usual[:1], others[firsts])].T,
+            uses=np.append(len(usual), uses)[: len(ascending)],
+            buckets=offsets_of(np.bincount(numbers, minlength=n_buckets)).astype(np.uint32),
+            tails=tails,
+            hashes=ascending[others],
+            codes=(codes + 1).astype(np.min_scalar_type(len(uses))),
+        )
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are there, and their rows."""
+        codes = np.full(len(hashes), -1)
+        if len(self.tails):
+            numbers, tails = _split(hashes, len(self.buckets) - 1)
+            places, ends = self.buckets[numbers].astype(np.int64), self.buckets[numbers + 1]
+            for bit in reversed(range(int((ends - places).max()).bit_length())):
+                ahead = places + (1 << bit)
+                places = np.where((ahead < ends) & (self.tails.take(ahead, mode="clip") <= tails), ahead, places)
+            codes[(places < ends) & (self.tails.take(places, mode="clip") == tails)] = 0
+        if len(self.hashes):
+            places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            whole = np.flatnonzero(self.hashes[places] == hashes)
+            codes[whole] = self.codes[places[whole]]
+        present = np.flatnonzero(codes >= 0)
+        return present, self.rows[codes[present]]
+
+
+def _split(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket that the leading bits choose, and the 32 bits after those."""
+    leading = hashes >> np.uint64(33 - n_buckets.bit_length())
+    return (leading >> np.uint64(32)).view(np.int64), leading.astype(np.uint32)
 
 
 def hash_rows(columns: np.ndarray) -> np.ndarray:
@@ -58,22 +106,20 @@ class HashTable:
 
     def write(self, number: int, ascending: np.ndarray, columns: np.ndarray) -> None:
         """Store one shard. It appears all at once, and a task that is run again stores the same bytes."""
-        _, firsts, codes, uses = np.unique(hash_rows(columns), True, True, True)
-        entries = self._leading_bits(ascending, len(uses)) | codes.astype(np.uint64)
-        parts = ([len(entries), len(uses)], entries, columns[:, firsts].T, uses)
+        shard = Shard.of(ascending << np.uint64(self.shard_bits), columns)
+        arrays = pa.record_batch([list_column(part.ravel(), [0, part.size]) for part in shard], Shard._fields)
         file_system, path = fs.FileSystem.from_uri(f"{self.folder}/{number}")
         file_system.create_dir(os.path.dirname(path))
         with file_system.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as file:
-            for part in parts:
-                file.write(np.asarray(part, "<u8").tobytes())
+            with pa.ipc.new_file(file, arrays.schema) as writer:
+                writer.write(arrays)
         file_system.move(draft, path)
 
     def open(self, number: int) -> Shard:
         with pa.memory_map(local_file(*fs.FileSystem.from_uri(f"{self.folder}/{number}"))) as file:
-            cells = np.frombuffer(file.read_buffer(), "<u8")
-        n_entries, n_rows = cells[:2].tolist()
-        entries, rows, uses = np.split(cells[2:], [n_entries, n_entries + n_rows * self.width])
-        return Shard(entries, rows.view("<i8").reshape(n_rows, self.width), uses.view("<i8"))
+            arrays = pa.ipc.open_file(file.read_buffer()).get_batch(0)
+        rows, *parts = (column.values.to_numpy() for column in arrays.columns)
+        return Shard(rows.reshape(-1, self.width), *parts)
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from hashes to the columns of their counts, which are zeros for an absent hash."""
@@ -82,22 +128,14 @@ class HashTable:
         def look_up(hashes: np.ndarray) -> np.ndarray:
             distinct, places = np.unique(hashes, return_inverse=True)
             found = np.zeros((len(distinct), self.width), np.int64)
-            bounds = self.shard_bounds(distinct)
+            bounds, inside = self.shard_bounds(distinct), distinct << np.uint64(self.shard_bits)
             for number in np.flatnonzero(np.diff(bounds)).tolist():
-                shard = mapped(number)
-                if len(shard.entries):
-                    wanted = self._leading_bits(distinct[bounds[number] : bounds[number + 1]], len(shard.rows))
-                    codes = shard.entries.take(np.searchsorted(shard.entries, wanted), mode="clip") ^ wanted
-                    present = np.flatnonzero(codes < len(shard.rows))
-                    found[bounds[number] + present] = shard.rows[codes[present]]
-            return found.T.take(places, axis=1)
+                present, rows = mapped(number).find(inside[bounds[number] : bounds[number + 1]])
+                found[bounds[number] + present] = rows
+            return found.take(places, axis=0).T
 
         return look_up
 
-    def _leading_bits(self, hashes: np.ndarray, n_rows: int) -> np.ndarray:
-        code_bits = np.uint64(n_rows.bit_length())
-        return hashes << np.uint64(self.shard_bits) >> code_bits << code_bits
-
 
 def local_file(file_system: fs.FileSystem, path: str) -> str:
     """A path that can be mapped. A file of a remote store is fetched once into the executor's own files."""

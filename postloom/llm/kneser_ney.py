@@ -27,7 +27,7 @@ from postloom.llm.counting import BLOCK_SCHEMA, Counts, reduce_shards
 from postloom.llm.documents import Describe, pieces, text_function
 from postloom.llm.hash_arrays import HashTable, hash_rows
 from postloom.llm.words import Words
-from postloom.session import shuffle_partitions
+from postloom.session import default_settings, shuffle_partitions
 from postloom.storage import files
 from postloom.storage.scratch import scratch_path
 
@@ -37,11 +37,13 @@ _END_HASH = 0
 _TOKENS_PER_SHARD = 1 << 20
 _COUNTING_PIECE_BYTES = 8 << 20
 _SCORING_PIECE_BYTES = 2 << 20
-# Below the highest order an entry has its own count, then the sum of its followers' counts, and how
-# many followers have a count of 1, of 2 and of more.
+# Below the highest order an entry has its own count, then the sum of its followers' counts, the part of
+# that from counts above 1, and how many followers have a count of 2 and of more.
 _CONTEXT_WIDTH = 5
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 _USUAL_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+# Shuffles are as large as the model, so each goes when its job ends and not at some later garbage collection.
+_COUNTING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCORE_SCHEMA = "n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"
 
 
@@ -65,7 +67,9 @@ def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None
     folder = files.full_uri(spark, folder or scratch_path(spark, "ngrams"))
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    least_bits = max(1, shuffle_partitions(spark).bit_length() - 1)
+    # With a shard per input partition, a shard receives about as many words as one partition sends.
+    n_partitions = (texts.select(F.spark_partition_id().alias("id")).agg(F.max("id")).first()[0] or 0) + 1
+    least_bits = max(n_partitions, shuffle_partitions(spark), 2).bit_length() - 1
     vocabulary = HashTable(f"{folder}/vocabulary", least_bits, 2)
     _count_words(texts, vocabulary)
     n_tokens, n_types, *_ = _summaries(spark, [vocabulary])[0]
@@ -80,7 +84,7 @@ def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None
     summaries = _summaries(spark, tables)
     total, n_seen, once, twice, *_ = summaries[0]
     discounts = tuple(_discounts(summary[2:]) for summary in summaries)
-    empty_context = (total, once, twice, n_seen - once - twice)
+    empty_context = (total, total - once, twice, n_seen - once - twice)
     return NgramModel(vocabulary, tuple(tables), discounts, empty_context, n_tokens, n_types)
 
 
@@ -123,7 +127,7 @@ def _count_words(texts: DataFrame, vocabulary: HashTable) -> None:
         ids = _FIRST_WORD_ID + ranks * vocabulary.n_shards + shard
         vocabulary.write(shard, words.hashes, np.array([words.counts[0], ids]))
 
-    reduce_shards(texts.mapInArrow(send, BLOCK_SCHEMA), vocabulary, 1, 1, store).collect()
+    _run(reduce_shards(texts.mapInArrow(send, BLOCK_SCHEMA), vocabulary, 1, 1, store))
 
 
 def _count_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTable]) -> None:
@@ -138,20 +142,33 @@ def _count_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTabl
     for length, table in reversed(list(enumerate(tables, 1))):
         store = functools.partial(_store_ngrams, table, tables[length - 2] if length > 1 else None)
         blocks = reduce_shards(blocks, table, length, table.width, store)
-    blocks.collect()
+    _run(blocks)
+
+
+def _run(blocks: DataFrame) -> None:
+    """Run the steps that store the shards. The last of them returns no blocks."""
+    with default_settings(blocks.sparkSession, _COUNTING_SETTINGS):
+        blocks.collect()
 
 
 def _store_ngrams(table: HashTable, lower: HashTable | None, shard: int, grams: Counts) -> pa.RecordBatch | None:
-    """Store a shard, and tell each n-gram's ending that it has one more predecessor, and its context its count."""
+    """Store a shard, and tell each n-gram's ending that it has one more predecessor, and its context its count.
+
+    The highest order has plain counts, so a context is followed as often as it is an ending. Its total can
+    come from those, and the many n-grams seen once need not tell it anything. Only begin marks end nothing.
+    """
     table.write(shard, grams.hashes, grams.counts)
     if lower is None:
         return None
-    seen = grams.counts[0] > 0
+    seen, is_highest = grams.counts[0] > 0, table.width == 1
     keys, counts = grams.keys[:, seen], grams.counts[0, seen]
-    yes, no = np.ones(len(counts), bool), np.zeros(len(counts), bool)
-    as_ending, as_context = (yes, no, no, no, no), (no, counts, counts == 1, counts == 2, counts > 2)
+    owes_total = (keys[-2] == _BEGIN_ID) | (not is_highest)
+    tells = np.flatnonzero(owes_total | (counts > 1))
+    told, yes, no = counts[tells], np.ones(len(counts), bool), np.zeros(len(counts), bool)
+    as_ending = (yes, counts * is_highest, no, no, no)
+    as_context = (no[tells], told * owes_total[tells], told * (told > 1), told == 2, told > 2)
     columns = [np.concatenate(both) for both in zip(as_ending, as_context, strict=True)]
-    return Counts.summed(np.hstack((keys[1:], keys[:-1])), columns).blocks(lower)
+    return Counts.summed(np.hstack((keys[1:], keys[:-1, tells])), columns).blocks(lower)
 
 
 def _summaries(spark: SparkSession, tables: list[HashTable]) -> list[list[int]]:
@@ -207,9 +224,9 @@ class _Scorer:
         context = np.array(self.model.empty_context)[:, None]
         for length, (look_up, discounts) in enumerate(zip(self.look_ups, self.model.discounts, strict=True), 1):
             entries = look_up(hash_rows(grams[-length:]))
-            total, *followers = context
+            total, in_repeats, twice, more = context
             own = entries[0] - np.take(discounts, entries[0], mode="clip")
-            set_aside = sum(discount * number for discount, number in zip(discounts[1:], followers, strict=True))
+            set_aside = discounts[1] * (total - in_repeats) + discounts[2] * twice + discounts[3] * more
             probabilities = np.where(total > 0, (own + set_aside * probabilities) / np.maximum(total, 1), probabilities)
             # The context of the next order is this order's n-gram one token earlier.
             context = np.roll(entries[1:], 1, axis=1)
