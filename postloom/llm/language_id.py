@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from postloom.llm.arrays import offsets_of, row_sums, struct_column
 from postloom.llm.documents import Describe, text_function
 from postloom.llm.words import SPACE, folding, joined_bytes
+from postloom.operators.joins import lookup
 from postloom.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -109,11 +110,15 @@ def train_language_model(
     by their hashes. Texts that would take up more than a sixteenth of the sample come last.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = [F.octet_length("text") > sample_bytes // 16, F.xxhash64("text")]
-    chosen = top_per_group(labelled, ["lang"], order, sample_rows)
+    labelled = labelled.withColumn("long", F.octet_length("text") > sample_bytes // 16)
+    sizes = labelled.groupBy("lang", "long").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n_texts"))
+    # Drawing about twice the sample first keeps what a language's task reads the same for any corpus.
+    is_drawn = F.pmod(F.xxhash64("text"), F.greatest("n_texts", F.lit(1))) < 2 * sample_rows
+    drawn = lookup(labelled, sizes, ["lang", "long"]).where(is_drawn).distinct()
+    chosen = top_per_group(drawn, ["lang"], ["long", F.xxhash64("text")], sample_rows)
 
     def build(rows: pa.Table) -> pa.Table:
-        texts = rows.sort_by("rank")["text"].combine_chunks().unique()
+        texts = rows.sort_by("rank")["text"].combine_chunks()
         sample = _normalised(texts)[0][:sample_bytes].tobytes()
         edges = Automaton.of("", sample).edges
         return pa.table({"lang": rows["lang"][:1], "n_bytes": [len(sample)], "edges": [edges.tobytes()]})
