@@ -31,6 +31,8 @@ from postloom.session import shuffle_partitions
 from postloom.storage.scratch import materialize
 
 MAX_MATCHES = 8
+# A pair compares whole arrays, so a set is worth splitting with fewer rows than a usual key.
+_HOT_PAIRS = 400
 _SCREEN_PIECE_BYTES = 4 << 20
 _MIN_SCREEN_BUCKETS = 256
 
@@ -230,11 +232,15 @@ def _postings(prefixes: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. Only those that are needed are shuffled."""
-    ones, twos = (
-        values.toDF(end, name).join(pairs, end, "left_semi") for end, name in (("node", "one"), ("other", "two"))
-    )
-    return pairs.join(ones, "node").join(twos, "other")
+    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. Only those that are needed are shuffled.
+
+    The centre of a large group is in a pair with every member, so either end may have to be salted.
+    """
+    joined = pairs
+    for end, partner, name in (("node", "other", "one"), ("other", "node", "two")):
+        needed = values.toDF(end, name).join(pairs.select(end).distinct(), end, "left_semi")
+        joined = SaltedRows(joined, end, partner, _HOT_PAIRS).join(needed)
+    return joined
 
 
 def _first() -> Column:

@@ -83,3 +83,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted_rows(kept.select("doc_id", "text")) == sorted_rows(list({(3, f"{text} more"), *ODD_ROWS}))
+
+
+def test_a_large_group_of_near_copies_is_joined_through_a_salted_centre(spark):
+    chance = random.Random(2)
+    centre = random_words(chance, 60)
+    rows = [(doc_id, " ".join([*centre, f"own{doc_id}"])) for doc_id in range(1, 1_500)]
+    found = near_duplicate_groups(documents(spark, [*rows, (0, " ".join(centre + random_words(chance, 30)))]))
+    assert sorted_rows(found.groupBy("component_id").count()) == [(0, 1), (1, 1_499)]
