@@ -8,6 +8,9 @@ columns and empty tables all pass through as the operators in ``postloom.llm`` d
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,29 +20,50 @@ from postloom.llm.jaccard_join import drop_near_duplicates
 from postloom.llm.line_dedup import dedup_lines
 from postloom.llm.mixing import mix_sources
 from postloom.llm.quality import keep_good_documents, train_quality_model
+from postloom.session import default_settings
 from postloom.storage.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# A batch of texts is copied several times outside the heap on its way to Python, and may be 64 MB by default.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Limit the memory of the jobs that a stage runs to reach its decisions."""
+
+    @functools.wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with default_settings(spark, _SMALL_BATCHES):
+            return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from the labelled documents rejects. Without labels, all stay."""
     return keep_good_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of lines that occurred earlier. Documents that then have no word go."""
     return dedup_lines(docs).where(F.col("text").rlike(r"\S"))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more stands in benchmark items."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources: one row per document and ``epoch``, to be read in the order of ``shuffle_key``."""
     return mix_sources(docs).rows
