@@ -40,6 +40,23 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def sorted_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and their former places.
+
+    Sorting values is several times faster than sorting places, so each place rides in its hash's last bits.
+    """
+    mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~mask
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= mask
+    ascending = hashes.take(order := packed.view(np.int64))
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        return ascending.take(mended), order.take(mended)
+    return ascending, order
+
+
 def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and the new offsets."""
     values = values.copy()

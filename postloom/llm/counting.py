@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.llm.arrays import run_starts
+from postloom.llm.arrays import run_starts, sorted_with_order
 from postloom.llm.hash_arrays import HashTable, hash_rows
 
 BLOCK_SCHEMA = "shard bigint, block binary"
@@ -30,11 +30,10 @@ class Counts(NamedTuple):
 
     @classmethod
     def summed(cls, keys: np.ndarray, counts: Sequence[np.ndarray]) -> Counts:
-        hashes = hash_rows(keys)
-        order = np.argsort(hashes)
-        firsts = np.flatnonzero(run_starts(hashes[order]))
-        sums = np.array([np.add.reduceat(column[order], firsts, dtype=np.int64) for column in counts])
-        return cls(hashes[order[firsts]], keys[:, order[firsts]], sums)
+        hashes, order = sorted_with_order(hash_rows(keys))
+        lasts = np.flatnonzero(np.roll(run_starts(hashes), -1))
+        sums = [np.diff(column.take(order).cumsum(dtype=np.int64).take(lasts), prepend=0) for column in counts]
+        return cls(hashes.take(lasts), keys.take(order.take(lasts), axis=1), np.array(sums))
 
     def blocks(self, table: HashTable) -> pa.RecordBatch:
         """Each column is stored as planes of its first, second and later bytes, as far as they are used."""

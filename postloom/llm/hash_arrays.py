@@ -21,13 +21,14 @@ import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from postloom.llm.arrays import list_column, offsets_of
+from postloom.llm.arrays import list_column, offsets_of, run_starts, sorted_with_order
 from postloom.llm.words import combine, scramble
 
 # Well below the number of mappings that an operating system allows a process.
 _MAPPED_SHARDS = 4096
 # A wrong guess at the most usual row would only cost space.
 _SAMPLING_STEP = 64
+_ROWS_IN_CACHE = 8192
 
 
 class Shard(NamedTuple):
@@ -73,7 +74,7 @@ class Shard(NamedTuple):
             whole = np.flatnonzero(self.hashes[places] == hashes)
             codes[whole] = self.codes[places[whole]]
         present = np.flatnonzero(codes >= 0)
-        return present, self.rows[codes[present]]
+        return present, self.rows.take(codes[present], axis=0)
 
 
 def _split(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,11 @@ def _split(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_rows(columns: np.ndarray) -> np.ndarray:
     """One hash for each row of integers, given as a matrix of columns."""
-    return combine(*scramble(columns.astype(np.uint64)))
+    hashes = np.empty(columns.shape[1], np.uint64)
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        hashes[rows] = combine(*scramble(columns[:, rows].astype(np.uint64)))
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -126,7 +131,9 @@ class HashTable:
         mapped = functools.lru_cache(_MAPPED_SHARDS)(self.open)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
-            distinct, places = np.unique(hashes, return_inverse=True)
+            ascending, order = sorted_with_order(hashes)
+            distinct, places = ascending[first := run_starts(ascending)], np.empty_like(order)
+            places[order] = first.cumsum() - 1
             found = np.zeros((len(distinct), self.width), np.int64)
             bounds, inside = self.shard_bounds(distinct), distinct << np.uint64(self.shard_bits)
             for number in np.flatnonzero(np.diff(bounds)).tolist():

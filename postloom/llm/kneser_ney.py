@@ -161,7 +161,7 @@ def _store_ngrams(table: HashTable, lower: HashTable | None, shard: int, grams:
     if lower is None:
         return None
     seen, is_highest = grams.counts[0] > 0, table.width == 1
-    keys, counts = grams.keys[:, seen], grams.counts[0, seen]
+    keys, counts = grams.keys.compress(seen, axis=1), grams.counts[0][seen]
     owes_total = (keys[-2] == _BEGIN_ID) | (not is_highest)
     tells = np.flatnonzero(owes_total | (counts > 1))
     told, yes, no = counts[tells], np.ones(len(counts), bool), np.zeros(len(counts), bool)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from postloom.llm.arrays import sorted_with_order
 from postloom.llm.hash_arrays import HashTable
 
 
@@ -19,3 +20,10 @@ def test_rows_make_an_exact_round_trip(tmp_path, size, usual_share):
         table.write(number, hashes[own], columns[:, own])
     assert np.array_equal(table.reader()(hashes[::-1]), columns[:, ::-1]) and not table.reader()(absent).any()
     assert sum(table.open(number).uses.sum() for number in range(table.n_shards)) == size
+
+
+@pytest.mark.parametrize("highest", [50, 2**20, 2**64])
+def test_hashes_that_differ_only_in_their_last_bits_are_sorted_too(highest):
+    hashes = np.random.default_rng(1).integers(highest, size=5_000, dtype=np.uint64)
+    ascending, order = sorted_with_order(hashes)
+    assert np.array_equal(ascending, np.sort(hashes)) and np.array_equal(order, np.argsort(hashes, kind="stable"))
