@@ -20,18 +20,18 @@ def hourly_hashtag_counts(posts: DataFrame, folder: str, wait_minutes: int = 10)
     """Append the final hashtag counts of each hour of creation, ``wait_minutes`` after it has ended.
 
     The clock is ``received_at``. An author's own clock may be far ahead, and must not close hours for
-    everybody. So the rows are joined by two streams of ticks without a term, which exploit that a
-    query's watermark is the lowest of its inputs': one holds it at the time of receipt, and the other
-    keeps the counted input from lagging behind that.
+    everybody. A query's watermark is the lowest of its inputs', so a second input of ticks without a term
+    holds it at the time of receipt. Each post also brings a tick along with its hashtags, which keeps the
+    counted input from lagging behind that.
     """
     spark = posts.sparkSession
     closes_at = F.timestamp_micros(F.unix_micros(utc_hour("created_at")) + HOUR_US + wait_minutes * MINUTE_US)
-    in_time = posts.where(F.col("received_at") < closes_at)
-    uses = hashtag_uses(in_time, "created_at").toDF("at", "term")
+    in_time = F.coalesce(F.when(F.col("received_at") < closes_at, text.hashtags()), F.array())
+    uses = posts.select("created_at", "received_at", F.explode(F.array_append(in_time, None)).alias("term"))
     ticks = posts.selectExpr("received_at AS at", "string(NULL) AS term")
     delay = f"{wait_minutes:d} minutes"
     counts = (
-        uses.unionByName(ticks)
+        uses.selectExpr("if(term IS NULL, received_at, created_at) AS at", "term")
         .withWatermark("at", delay)
         .unionByName(ticks.withWatermark("at", delay))
         .groupBy(F.window("at", "1 hour"), "term")
