@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postloom.llm.arrays import list_column, offsets_of, row_numbers, row_sums, struct_column
 from postloom.llm.documents import row_key, text_function, unused_name
 from postloom.llm.words import Words, joined_bytes, scramble
-from postloom.operators.joins import broadcast_if_small, lookup
+from postloom.operators.joins import SaltedRows, broadcast_if_small, lookup
 from postloom.storage.scratch import materialize
 
 
@@ -52,15 +52,48 @@ def repeated_runs(docs: DataFrame, min_run: RunLength = MIN_RUN, sure_run: RunLe
         raise ValueError("min_run must be positive and no longer than sure_run")
     winnow = text_function(lambda: lambda texts: _winnow(texts, min_run, sure_run), _LINES_SCHEMA)
     lines = materialize(docs.select(row_key().alias("key"), winnow("text").alias("lines")).select("key", "lines.*"))
-    marks = lines.selectExpr("key", "inline(marks)")
-    firsts = marks.groupBy("fingerprint").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
-    later = lookup(marks, firsts.where("n > 1").drop("n"), "fingerprint").where("struct(key, place) != first")
+    return _with_lines(_seeded_pairs(lines), lines).mapInArrow(_extend, _RUNS_SCHEMA)
+
+
+def _seeded_pairs(lines: DataFrame) -> DataFrame:
+    """Each ``key`` with each ``source`` that had one of its fingerprints first, and the ``seeds`` of their matches.
+
+    A match cannot grow beyond the ends of either document, so only the lines from ``start`` to ``end``
+    and from ``source_start`` to ``source_end`` can be part of one.
+    """
+    marks = lines.selectExpr("key", "size(numbers) AS n_lines", "inline(marks)")
+    position = F.struct("key", "place", "n_lines")
+    firsts = marks.groupBy("fingerprint").agg(F.min(position).alias("first"), F.count("*").alias("n"))
+    later = lookup(marks, firsts.where("n > 1").drop("n"), "fingerprint").where(position != F.col("first"))
     seed = F.struct("place", "end", F.col("first.place").alias("source_place"))
-    pairs = later.groupBy("key", F.col("first.key").alias("source"))
-    seeds = pairs.agg(F.sort_array(F.collect_set(seed)).alias("seeds"))
+    lag = F.col("place") - F.col("first.place")
+    return later.groupBy("key", F.col("first.key").alias("source")).agg(
+        F.sort_array(F.collect_set(seed)).alias("seeds"),
+        F.greatest(F.min(lag), F.lit(0)).alias("start"),
+        F.max(F.col("first.n_lines") + lag).alias("end"),
+        F.greatest(F.min(-lag), F.lit(0)).alias("source_start"),
+        F.max(F.col("n_lines") - lag).alias("source_end"),
+    )
+
+
+def _with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each pair the lines that its matches can reach, and count the places of its seeds from those.
+
+    A long document thus does not travel whole with each of its many short partners. The first of a
+    large group of copies is the source of all others, so that join is salted.
+    """
     distinct = materialize(lines.select("key", "hashes", "numbers").dropDuplicates(["key"]))
     sources = distinct.selectExpr("key AS source", "hashes AS source_hashes")
-    return seeds.join(distinct, "key").join(sources, "source").mapInArrow(_extend, _RUNS_SCHEMA)
+    reached = F.expr("slice(source_hashes, source_start + 1, source_end - source_start)")
+    paired = SaltedRows(materialize(pairs), "source", "key").join(sources).withColumn("source_hashes", reached)
+    shifted = "struct(seed.place - start, seed.end - start, seed.source_place - source_start)"
+    return paired.join(distinct, "key").selectExpr(
+        "key",
+        "source",
+        "source_hashes",
+        f"transform(seeds, seed -> {shifted}) AS seeds",
+        *(f"slice({name}, start + 1, end - start) AS {name}" for name in ("hashes", "numbers")),
+    )
 
 
 def dedup_lines(docs: DataFrame, min_run: RunLength = MIN_RUN, sure_run: RunLength = SURE_RUN) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 
 import pytest
 
+from postloom.llm import line_dedup
 from postloom.llm.line_dedup import MIN_RUN, SURE_RUN, RunLength, dedup_lines, repeated_runs
-from tests.llm.support import ODD_ROWS, documents, prose, random_words, with_clashing_columns
+from postloom.operators.joins import MIN_HOT_ROWS
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, random_words, with_clashing_columns
 from tests.support import rows_of, sorted_rows
 
 
@@ -55,6 +57,27 @@ def test_every_sure_run_is_found_and_every_deleted_run_occurred_before(spark):
         assert is_long(run, MIN_RUN) and firsts[tuple(run)] < (doc_id, first)
 
 
+@pytest.mark.parametrize("long_id", [-1, 1_000], ids=["long source", "long copy"])
+def test_a_long_document_does_not_travel_whole_with_each_short_partner(spark, monkeypatch, long_id):
+    lines, paired, with_lines = LONG_TEXT.split("\n"), [], line_dedup._with_lines
+    monkeypatch.setattr(line_dedup, "_with_lines", lambda *frames: paired.append(with_lines(*frames)) or paired[0])
+    quotes = [(number, "\n".join(["opening", *lines[10 * number : 10 * number + 6], "end"])) for number in range(400)]
+    runs = repeated_runs(documents(spark, [(long_id, LONG_TEXT), *quotes]))
+    assert sorted_rows(runs.select("key.doc_id", "first_line", "last_line", "source_id")) == [
+        (number, 1, 6, long_id) if long_id < 0 else (long_id, 10 * number, 10 * number + 5, number)
+        for number in range(400)
+    ]
+    assert paired[0].selectExpr("max(greatest(size(hashes), size(source_hashes)))").first()[0] <= 8
+
+
+def test_a_passage_that_thousands_share_stays_only_in_its_salted_source(spark):
+    passage, copies = prose(random.Random(3), 6), range(2 * MIN_HOT_ROWS)
+    docs = documents(spark, [(None, passage), *((doc_id, f"own {doc_id}\n{passage}") for doc_id in copies)])
+    assert dict(rows_of(dedup_lines(docs).select("doc_id", "text"))) == {None: passage} | {
+        doc_id: f"own {doc_id}" for doc_id in copies
+    }
+
+
 def test_odd_rows_and_extra_columns_pass_unchanged(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = dedup_lines(docs)
