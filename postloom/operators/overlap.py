@@ -11,7 +11,8 @@ Flood, 1995) as a series of joins:
    in the ``i``-th of ``m`` scores at most ``m - i + 1``, the list's ``ceiling``. A list whose ceiling
    cannot pass the bar is closed: it is never read, only looked up.
 3. The ``open`` lists are read in item order, in slices that grow geometrically, and the bar rises after
-   each. Ties go to the smaller item, so a list also closes once its best case is a lost tie.
+   each. Ties go to the smaller item, so a list also closes once its best case is a lost tie. Once the
+   open lists are too few to be worth another pass, they are read to their end.
 
 The result equals that of the plain join, but a celebrity's list is rarely read beyond its start.
 """
@@ -33,6 +34,8 @@ _SLICE_GROWTH = 8
 # A probe that reads and looks up more entries than this is spread over several tasks.
 _ENTRIES_PER_SHARD = 500_000
 _SHARDS_PER_TASK = 4
+# Starting a pass takes about as long as pairing up the items of this many short lists in every task.
+_PASS_COST_IN_LISTS = 8
 # What a pass knows of each probe: the score to reach, its lists that are only looked up, and its tasks.
 _PROBE_COLUMNS = ("probe", "bar", "n_closed", "n_shards")
 
@@ -92,11 +95,17 @@ class OverlapIndex:
         nothing_yet = F.lit(None).cast(self.entries.schema["item"].dataType)
         pending = lists.withColumns({"ceiling": F.row_number().over(longest_first), "done": nothing_yet})
         settled, depth = [], self.short_list
+        pass_cost = _PASS_COST_IN_LISTS * self.short_list**2 * shuffle_partitions(lists.sparkSession)
         while True:
             best = materialize(best)
-            slices = materialize(self._next_slices(pending, best, k, depth, share))
-            if slices.isEmpty():
+            slices, measured = materialize_and_measure(
+                self._next_slices(pending, best, k, depth, share), in_full=F.expr("sum(if(open, length, 0))")
+            )
+            if not measured["in_full"]:
                 break
+            if measured["in_full"] <= pass_cost:
+                n_shards = self._n_shards(F.col("in_full"), F.col("n_closed"))
+                slices, depth = slices.withColumns({"until": nothing_yet, "n_shards": n_shards}), self.longest
             per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS)
             settled.append(best.join(per_probe, "probe", "left_anti"))
             sightings = (
@@ -137,6 +146,7 @@ class OverlapIndex:
                     "until": F.min(F.expr(f"if(open AND length > {depth:d}, stop, NULL)")).over(of_probe),
                     "n_closed": F.count_if(~F.col("open")).over(of_probe),
                     "to_read": F.sum(F.expr(f"if(open, least(length, {depth:d}), 0)")).over(of_probe),
+                    "in_full": F.sum(F.expr("if(open, length, 0)")).over(of_probe),
                 }
             )
             .where("to_read > 0")

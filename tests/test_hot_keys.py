@@ -62,9 +62,14 @@ def test_positions_run_through_a_group_that_spans_many_tasks(spark):
         assert positions == list(range(1, len(positions) + 1))
 
 
-@pytest.mark.parametrize(("seed", "short_list", "k"), [(1, 2, 3), (2, 12, 5), (3, 1, 1)])
-def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_list, k):
+@pytest.mark.parametrize(
+    ("seed", "short_list", "k", "pass_cost"),
+    [(1, 2, 3, 0), (2, 12, 5, 0), (3, 1, 1, 0), (1, 2, 3, 500), (2, 12, 5, 500)],
+)
+def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_list, k, pass_cost):
+    """Where a pass costs nothing, lists are read in slices to the last; otherwise their rest is read at once."""
     monkeypatch.setattr(overlap, "_ENTRIES_PER_SHARD", 25)
+    monkeypatch.setattr(overlap, "_PASS_COST_IN_LISTS", pass_cost)
     chance = random.Random(seed)
     items = [str(number) for number in range(120)]
     lists = {f"k{number}": chance.sample(items, max(1, int(100 * chance.random() ** 3))) for number in range(40)}
