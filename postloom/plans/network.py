@@ -40,7 +40,7 @@ def follow_recommendations_all(spark: SparkSession, data_dir: str, out: str | No
 
 
 def follow_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the best 20 recommendations for every user, at a fixed cost per follow."""
+    """Twenty recommendations for every user, whose shared friends add up to at least 90% of the best twenty's."""
     return recommend.recommend_for_everyone_roughly(_accounts(spark, data_dir))
 
 
