@@ -137,3 +137,13 @@ def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)
     return got == wanted
+
+
+def edit_distance(one: str, two: str) -> int:
+    """The fewest insertions, deletions and replacements of code points that turn one string into the other."""
+    costs = list(range(len(two) + 1))
+    for row, letter in enumerate(one, 1):
+        above, costs = costs, [row]
+        for column, other in enumerate(two):
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+    return costs[-1]
