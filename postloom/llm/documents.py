@@ -21,6 +21,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int",
     # Evaluation items, which must stay out of the training data.
     "benchmark": "item_id bigint, text string",
+    # Vectors of an encoder, each with the class of what it encodes.
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 # Texts are worked on in pieces of this many bytes, which bounds a task's memory and suits the CPU's cache.
 PIECE_BYTES = 1 << 20

@@ -12,6 +12,7 @@ from postloom.llm.documents import in_fold, read_table
 from postloom.llm.jaccard_join import near_duplicate_groups
 from postloom.llm.kneser_ney import ngram_score, train_ngram_model
 from postloom.llm.language_id import language_of, train_language_model
+from postloom.llm.licenses import license_labels, license_scan
 from postloom.llm.line_dedup import dedup_lines
 from postloom.llm.mixing import mix_sources
 from postloom.llm.pii import personal_spans, train_tagger
@@ -20,6 +21,8 @@ from postloom.llm.quality import quality_score, train_quality_model
 from postloom.llm.token_counts import Vocabulary, token_count
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
+# The license names whose exact mentions are counted.
+BASE_NOTICES = ("MIT License", "Apache License", "General Public License")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None) -> DataFrame:
     """Every document's ``n_tokens``, by default with the 32,000 pieces in the folder ``TOKENIZER_DIR``."""
     if vocabulary is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"pass a vocabulary, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
         vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).with_zipf_scores()
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", "source", token_count(vocabulary).alias("n_tokens"))
@@ -112,5 +117,25 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels and their spans, and where it names one of the three main licenses exactly."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = docs.select("doc_id", license_scan().alias("scan")).select("doc_id", "scan.*")
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["phrase"].isin(*BASE_NOTICES) & (match["n_edits"] == 0))
+    spans = F.transform(matches, lambda match: F.concat_ws(":", match["label"], match["start"], match["end"]))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(license_labels(base), ",").alias("base_labels"),
+        F.array_join(license_labels(matches), ",").alias("labels"),
+        F.coalesce(F.array_max(matches["likeness"]), F.lit(0.0)).alias("score"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
