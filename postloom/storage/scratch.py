@@ -13,10 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postloom.storage.files import OwnedFolder
 
+# Under this setting a job's shuffle files go when it ends, and not at some later garbage collection.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, OwnedFolder] = {}
 _application_lock = threading.Lock()
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
@@ -71,6 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, and take some aggregates of the stored rows, such as a loop's stopping test."""
-    table = materialize(rows)
-    return table, table.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
+    """``materialize``, and take some aggregates of the rows as they are written, such as a loop's stopping test."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return table, observation.get
