@@ -7,74 +7,54 @@ the nodes of the next level. Choices are made by hashing, so the same input give
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.graph.follows import mutual_links
-from postloom.operators.joins import lookup
+from postloom.operators.joins import broadcast_if_few, lookup
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
 _MOVES_PER_SWEEP = 2
-# So few links are cheaper to finish in one task than by more levels.
-MAX_LINKS_PER_TASK = 200_000
 
 
 def mutual_follow_components(accounts: DataFrame) -> DataFrame:
     """Every user's ``component_id`` (its smallest user id) and ``component_size``."""
     users = accounts.selectExpr("user_id AS node").distinct()
-    return _name_clusters(connected_components(users, _mutual_network(accounts)), "component")
+    return name_clusters(connected_components(users, _mutual_network(accounts)), "component")
 
 
 def mutual_follow_communities(accounts: DataFrame) -> DataFrame:
     """Every linked user's ``community_id`` (its smallest user id) and ``community_size``."""
-    return _name_clusters(communities(_mutual_network(accounts)), "community")
+    return name_clusters(communities(_mutual_network(accounts)), "community")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """The ``cluster`` of each ``node``: all those that chains of links connect with it.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``cluster`` of each ``node``: all those that chains of links connect with it. Weights are not needed.
 
     Each level merges every node with its neighbour of the lowest hash. That removes a constant share
     of the nodes, so even a long chain takes only a logarithmic number of levels (Boegeholz et al.,
-    "In-database connected component analysis", 2020). One task merges the last ``links_per_task`` links.
+    "In-database connected component analysis", 2020).
     """
-    members = nodes.withColumn("cluster", F.col("node"))
-    links, remaining = _stored_links(links)
-    level_number = 0
-    while remaining and links.count() > links_per_task:
-        own, others = (f"struct(xxhash64({end}, {level_number}) AS hash, {end} AS id)" for end in ("node", "other"))
-        lowest = materialize(links.groupBy("node").agg(F.expr(f"min(least({own}, {others})).id").alias("cluster")))
-        # Following the choice one step further shrinks chains faster.
-        level = materialize(_follow(lowest, lowest))
-        members = _follow(members, level)
-        links, remaining = _links_between_clusters(links, level)
-        level_number += 1
-    return _follow(members, materialize(_merge_in_one_task(links))) if remaining else members
-
-
-def _merge_in_one_task(links: DataFrame) -> DataFrame:
-    """The last level, by union-find over arrays: hook roots onto smaller roots, then shorten the paths."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        coded = pa.concat_arrays([*table["node"].chunks, *table["other"].chunks]).dictionary_encode()
-        ones, twos = coded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(coded.dictionary))
-        while (root[ones] != root[twos]).any():
-            np.minimum.at(root, root[ones], root[twos])
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": coded.dictionary, "cluster": coded.dictionary.take(root)})
-
-    schema = links.selectExpr("node", "other AS cluster").schema
-    return links.select("node", "other").coalesce(1).mapInArrow(merge, schema)
+    levels = []
+    links, measured = materialize_and_measure(links.select("node", "other"), n=F.count("*"))
+    while n_links := measured["n"]:
+        own, others = (f"struct(xxhash64({end}, {len(levels)}) AS hash, {end} AS id)" for end in ("node", "other"))
+        # A leaf always joins its neighbour, so a star goes at once.
+        choice = F.expr(f"if(count(*) = 1, min(other), min(least({own}, {others})).id)")
+        chosen = materialize(links.groupBy("node").agg(choice.alias("cluster")))
+        # Following the choice one step further shrinks chains faster. Two that chose each other must agree.
+        onward = chosen.join(broadcast_if_few(chosen.toDF("cluster", "next"), n_links), "cluster")
+        level = materialize(onward.selectExpr("node", "if(next = node, least(node, cluster), next) AS cluster"))
+        levels.append(broadcast_if_few(level, n_links))
+        between = _crossing_links(links, levels[-1]).selectExpr("one AS node", "two AS other").distinct()
+        links, measured = materialize_and_measure(between, n=F.count("*"))
+    return functools.reduce(_follow, levels, nodes.select("node", F.col("node").alias("cluster")))
 
 
 def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
@@ -166,7 +146,8 @@ def _follow(level: DataFrame, above: DataFrame) -> DataFrame:
     return onward.selectExpr("node", "coalesce(next, cluster) AS cluster")
 
 
-def _name_clusters(members: DataFrame, noun: str) -> DataFrame:
+def name_clusters(members: DataFrame, noun: str) -> DataFrame:
+    """Each node as ``user_id``, with the smallest id and the size of its cluster as ``<noun>_id`` and ``<noun>_size``."""
     members = materialize(members)
     names = members.groupBy("cluster").agg(F.min("node").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size"))
     return lookup(members, names, "cluster").selectExpr("node AS user_id", f"{noun}_id", f"{noun}_size")
