@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,7 +29,8 @@ def follower_counts(user_lines: DataFrame, folder: str) -> StreamJob:
     """Keep ``n_followers`` of every account current while dump lines arrive, in any order.
 
     Each user's freshest list is keyed state. A fresher one replaces it and gives the follows that were
-    added and taken back. A batch stores the sums of those, and never reads the counts so far.
+    added and taken back. A batch stores the sums of those, and never reads the counts so far. Stale lines
+    are dropped before the shuffle, so a user who is crawled over and over does not weigh on one task.
     """
 
     def replace_list(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -47,6 +50,7 @@ def follower_counts(user_lines: DataFrame, folder: str) -> StreamJob:
         parse_records(user_lines)
         .where("friends IS NOT NULL")
         .selectExpr("user_id", "last_seen IS NOT NULL AS dated", "nvl(last_seen, 0) AS last_seen", "line_id", "friends")
+        .transform(_freshest_in_each_task)
         .groupBy("user_id")
         .applyInPandasWithState(replace_list, _COUNT_SCHEMA, _LIST_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
@@ -58,6 +62,24 @@ def follower_counts(user_lines: DataFrame, folder: str) -> StreamJob:
     return batch_job(changes, counts.log, step, counts.read)
 
 
+def _freshest_in_each_task(lists: DataFrame) -> DataFrame:
+    """A combiner, as a stream allows no aggregation before keyed state. It holds about two batches of rows."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            rows = rows.sort_by([(name, "descending") for name in ("dated", "last_seen", "line_id")])
+            freshest = rows.take(pc.index_in(pc.unique(rows["user_id"]), rows["user_id"]))
+            held = freshest.to_batches()
+            if freshest.nbytes > batch.nbytes:
+                yield from held
+                held = []
+        yield from held
+
+    return lists.mapInArrow(reduce, lists.schema)
+
+
 def answer_requests(
     requests: DataFrame, accounts: DataFrame, folder: str, k: int = 20, names_per_bucket: int = NAMES_PER_BUCKET
 ) -> StreamJob:
