@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.ranking import greatest_row
@@ -13,6 +13,17 @@ def current_profiles(accounts: DataFrame) -> DataFrame:
     return greatest_row(accounts, ["user_id"], ["last_seen", "screen_name", "followers_count"]).drop("last_seen")
 
 
+def standing() -> Column:
+    """Orders profiles from the most followers claimed to the fewest, then unknown ones; ties by the smaller id."""
+    return F.expr("struct(followers_count IS NULL AS unknown, -bigint(followers_count) AS fewer, user_id, screen_name)")
+
+
+def name_holders(profiles: DataFrame) -> DataFrame:
+    """Each screen ``name`` in lower case, with the ``standing`` of the best known ``holder`` among the profiles."""
+    named = profiles.where("screen_name != ''")
+    return named.groupBy(F.lower("screen_name").alias("name")).agg(F.min(standing()).alias("holder"))
+
+
 def named_users(accounts: DataFrame) -> DataFrame:
     """The users that had a screen name at some visit; only they can be recommended."""
     return accounts.where("screen_name IS NOT NULL").select("user_id").distinct()

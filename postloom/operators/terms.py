@@ -36,6 +36,12 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
     return hashtag_uses(posts.where("post_id IS NOT NULL"), "post_id").distinct()
 
 
+def adoptions(posts: DataFrame) -> DataFrame:
+    """One row per ``hashtag`` and ``author_id``, ``adopted_at`` the creation of their first dated post with it."""
+    uses = hashtag_uses(posts.where("author_id IS NOT NULL AND created_at IS NOT NULL"), "author_id", "created_at")
+    return uses.groupBy("hashtag", "author_id").agg(F.min("created_at").alias("adopted_at"))
+
+
 def _distinct_words(lexicon: DataFrame) -> DataFrame:
     return lexicon.select("word").where("word != ''").distinct()
 

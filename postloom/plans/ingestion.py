@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.graph import follows
-from postloom.operators import feed_quality, stores
+from postloom.operators import feed_quality, history, stores
 from postloom.sources import account_csv, feed, user_dump, word_list
 from postloom.sources.catalog import read_table
 from postloom.storage.scratch import scratch_path, write_table
@@ -99,3 +99,16 @@ def accounts_csv_export(spark: SparkSession, data_dir: str, out: str | None = No
     path = out or scratch_path(spark, "accounts_csv")
     account_csv.write_account_csv(read_table(spark, data_dir, "accounts"), path)
     return account_csv.read_account_csv(spark, path)
+
+
+def profile_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store every version of every user's profile from both crawls, with the start and end of its validity."""
+    versions = history.profile_history(read_table(spark, data_dir, "accounts"), _dump_records(spark, data_dir))
+    return write_table(versions, out or scratch_path(spark, "profile_history"))
+
+
+def posts_with_author_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the profile history, and give each archived or captured post its author's profile at the time."""
+    captured = feed.decode_posts(read_table(spark, data_dir, "feed_lines"))
+    posts = history.distinct_posts(read_table(spark, data_dir, "posts"), captured)
+    return history.with_author_profile(posts, profile_history(spark, data_dir, out))

@@ -13,7 +13,7 @@ from postloom.sources.feed import stream_posts
 from postloom.sources.replay import Inbox, as_text_files, replay
 from postloom.storage import files
 from postloom.storage.scratch import scratch_path
-from postloom.streaming import follows, ingest, leaderboards, likes, service, stories, windows
+from postloom.streaming import follows, ingest, leaderboards, likes, mentions, service, stories, windows
 
 
 def _inbox(spark: SparkSession, data_dir: str, table: str, order: str = "received_at") -> Inbox:
@@ -144,3 +144,10 @@ def follower_counts_stream(spark: SparkSession, data_dir: str, out: str | None =
     """Follower counts that stay current while the lines of a crawl arrive."""
     lines = _inbox(spark, data_dir, "user_lines", "line_id")
     return replay(follows.follower_counts(lines.stream(), _output(spark, out)).run, lines)
+
+
+def mentions_after_posts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Minute by minute, the mentions that an account draws within an hour of its own posts."""
+    posts = _inbox(spark, data_dir, "posts")
+    job = mentions.mentions_after_posts(posts.stream(), read_table(spark, data_dir, "accounts"), _output(spark, out))
+    return replay(job.run, posts)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.graph import circles, distances, follows, groups, influence, recommend
-from postloom.operators import erasure, profiles
+from postloom.graph import cascades, circles, cores, coverage, cycles, distances, follows, groups, influence, recommend
+from postloom.operators import erasure, lookalikes, profiles
 from postloom.sources.catalog import read_table
 from postloom.sources.replay import as_text_files
 from postloom.sources.user_dump import parse_records
@@ -121,3 +121,33 @@ def follow_distances(spark: SparkSession, data_dir: str, screen_name: str = EXAM
 def two_hop_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every account's audience: its followers and theirs."""
     return influence.two_hop_reach(_accounts(spark, data_dir))
+
+
+def hashtag_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hashtag spread along follows: whom every author got it from, who started the chain, and its size."""
+    return cascades.hashtag_cascades(read_table(spark, data_dir, "posts"), _accounts(spark, data_dir))
+
+
+def hashtag_trendsetters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author who passed a hashtag on: how often, how many chains they started, and their largest."""
+    return cascades.trendsetters(hashtag_cascades(spark, data_dir))
+
+
+def follow_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts in which follows lead from everyone to everyone else."""
+    return cycles.follow_circles(_accounts(spark, data_dir))
+
+
+def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in the network each account sits, which a crowd of idle followers cannot fake."""
+    return cores.account_core_numbers(_accounts(spark, data_dir))
+
+
+def widest_reach_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty accounts that together reach as many users as possible."""
+    return coverage.widest_reach_accounts(_accounts(spark, data_dir))
+
+
+def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose name is within two edits of a better known account's, as an impersonator's is."""
+    return lookalikes.lookalike_accounts(_accounts(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.functions.times import utc_day
-from postloom.operators import audience, hashtags, likes, links, periods, reposts, sketches, terms
+from postloom.operators import audience, hashtags, likes, links, periods, reposts, sequences, sketches, terms
 from postloom.operators.stores import DailyTermCounts
 from postloom.sources.catalog import read_table
 from postloom.sources.feed import read_posts
@@ -126,3 +126,8 @@ def distinct_terms_approx(spark: SparkSession, data_dir: str, out: str | None =
     """Store one sketch per day, and estimate the different hashtags, URLs and authors from those."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "posts"))
     return sketches.distinct_estimates(write_table(daily, out or scratch_path(spark, "sketches")))
+
+
+def hashtag_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which many authors take up two or three hashtags."""
+    return sequences.hashtag_sequences(read_table(spark, data_dir, "posts"))
