@@ -1,14 +1,17 @@
 """Identifies languages by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a sample of each language, which a
-suffix automaton of that sample finds with one step per byte. The number of phrases times the
-logarithm of the sample's size estimates the cross entropy, and the lowest wins.
+suffix automaton of that sample finds with one step per byte. The number of phrases is
+normalised to the bits that the parse takes, which estimate the cross entropy, and the lowest wins. Those are
+the bits of a complete code: where each phrase stands in the sample, where it ends, and every byte that the
+sample lacks. So a small sample gains nothing by being small.
 
 Texts are lower-cased, and each run of ASCII characters other than letters becomes one space.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -23,13 +26,18 @@ from postloom.llm.documents import Describe, text_function
 from postloom.llm.words import SPACE, folding, joined_bytes
 from postloom.operators.joins import lookup
 from postloom.operators.ranking import top_per_group
+from postloom.storage.scratch import materialize
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 500
 SAMPLE_BYTES = 1 << 16
+# All samples together. A worker needs about 200 bytes of tables for each of these.
+MODEL_BYTES = 1 << 20
 _LETTERS_ONLY = folding("".join(chr(code) for code in range(128) if chr(code) not in string.ascii_letters))
-# Texts are parsed in lanes of this many bytes side by side. A phrase ends with its lane, in every language.
+# Texts are parsed in lanes of this many bytes side by side. Phrases run on from one lane into the next.
 _LANE_BYTES = 256
+# Fewer lanes than this are parsed faster one by one.
+_FEW_LANES = 48
 # No UTF-8 has this byte, so it can fill up a text's last lane.
 _FILLER = 0xFF
 
@@ -82,7 +90,9 @@ class _Parser:
         unseen, filler, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
         self.symbols = np.full(256, unseen, np.int32)
         self.symbols[alphabet] = np.arange(len(alphabet))
+        self.lacks = self.symbols == unseen
         self.symbols[_FILLER] = filler
+        self.bits_per_phrase = math.log2(automaton.n_bytes + 1)
         restart = np.ones(width, np.int32)
         restart[self.symbols[symbols[states == 0]]] += 2 * width * targets[states == 0]
         restart[filler] = 0
@@ -92,26 +102,66 @@ class _Parser:
         self.table = table.ravel()
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """``lanes`` has one column per lane. A byte that the sample lacks is a phrase of its own."""
-        entries = np.zeros(lanes.shape[1], np.int32)
-        phrases = entries.copy()
+        """The phrases that begin in each lane, a column. A byte that the sample lacks is a phrase of its own.
+
+        Each lane must start in the state in which the one before it ends. All start from a guess, and are
+        parsed again if that was wrong. Greedy parses soon fall into step, so the second end is mostly the first.
+        """
+        starts = np.zeros(lanes.shape[1], np.int32)
+        ends, phrases = self._parse_side_by_side(lanes, starts)
+        wrong, before = np.flatnonzero(starts[1:] != ends[:-1]) + 1, math.inf
+        while _FEW_LANES < len(wrong) <= before / 2:
+            starts[wrong] = ends[wrong - 1]
+            ends[wrong], phrases[wrong] = self._parse_side_by_side(lanes.take(wrong, axis=1), starts[wrong])
+            wrong, before = np.flatnonzero(starts[1:] != ends[:-1]) + 1, len(wrong)
+        # In a long phrase or a periodic text they never do. One pass from left to right settles those.
+        for lane in wrong.tolist():
+            while lane < len(starts) and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = self._parse_one(lanes[:, lane], int(starts[lane]))
+                lane += 1
+        return phrases
+
+    def _parse_side_by_side(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(states)
         for step in lanes:
-            entries = self.table.take((entries >> 1) + self.symbols.take(step))
+            entries = self.table.take(states + self.symbols.take(step))
+            states = entries >> 1
             phrases += entries & 1
-        return phrases
+        return states, phrases
+
+    def _parse_one(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        table, n_phrases = memoryview(self.table), 0
+        for symbol in self.symbols[lane].tolist():
+            state, began = divmod(table[state + symbol], 2)
+            n_phrases += began
+        return state, n_phrases
+
+    def bits_per_byte(self, data: np.ndarray, starts: np.ndarray, lanes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """What each text's parse takes. Whether a byte begins a phrase costs the entropy of that choice."""
+        n_bytes = np.maximum(np.diff(starts), 1)
+        rate = row_sums(self.count_phrases(lanes), offsets) / n_bytes
+        boundaries = -sum(share * np.log2(np.where(share > 0, share, 1)) for share in (rate, 1 - rate))
+        n_lacking = np.diff(np.searchsorted(np.flatnonzero(self.lacks.take(data)), starts))
+        return rate * self.bits_per_phrase + boundaries + 8 * n_lacking / n_bytes
 
 
 def train_language_model(
-    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
+    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES, model_bytes: int = MODEL_BYTES
 ) -> list[Automaton]:
     """One automaton for each non-null ``lang`` that has a text with a letter.
 
     A language's sample is the first ``sample_bytes`` of up to ``sample_rows`` of its texts, which are chosen
-    by their hashes. Texts that would take up more than a sixteenth of the sample come last.
+    by their hashes. Texts that would take up more than a sixteenth of the sample come last. With many languages
+    each sample is at most its equal part of ``model_bytes``, which bounds what the driver and every worker hold.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("long", F.octet_length("text") > sample_bytes // 16)
     sizes = labelled.groupBy("lang", "long").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n_texts"))
+    sizes = materialize(sizes)
+    sample_bytes = min(sample_bytes, model_bytes // max(1, sizes.select("lang").distinct().count()))
+    if sample_bytes < 1:
+        raise ValueError("model_bytes and sample_bytes must leave every language at least one byte")
     # Drawing about twice the sample first keeps what a language's task reads the same for any corpus.
     is_drawn = F.pmod(F.xxhash64("text"), F.greatest("n_texts", F.lit(1))) < 2 * sample_rows
     drawn = lookup(labelled, sizes, ["lang", "long"]).where(is_drawn).distinct()
@@ -133,29 +183,26 @@ def train_language_model(
 def language_of(model: list[Automaton], text: Column | str = "text") -> Column:
     """A struct of the ``language``, a ``score`` from 0 to 1 and the winner's ``bits_per_byte``.
 
-    The score is how much cheaper the winner's parse is than the next best, or than one phrase per byte.
+    The score is how much cheaper the winner's parse is than the next best, or than the plain bytes.
     Ties go to the first language in sorted order. A null text, one without a letter, and every text if
     nothing was learned, is ``und`` with score 0.
     """
     languages = np.array([UNDETERMINED, *(automaton.language for automaton in model)], object)
-    bits_per_phrase = np.log2([automaton.n_bytes + 1 for automaton in model])
 
     def prepare() -> Describe:
         parsers = [_Parser(automaton) for automaton in model]
 
         def describe(texts: pa.Array) -> pa.Array:
             data, starts = _normalised(texts)
-            lanes, lane_offsets = _lanes(data, starts)
-            n_bytes = np.maximum(np.diff(starts), 1)
-            phrases = [row_sums(parser.count_phrases(lanes), lane_offsets) for parser in parsers]
-            bits = np.reshape(phrases, (len(model), len(texts))) * bits_per_phrase[:, None] / n_bytes
-            worst = np.full((2, len(texts)), bits_per_phrase.max(initial=1))
-            best, second = np.sort(np.vstack((bits, worst)), axis=0)[:2]
+            lanes = _lanes(data, starts)
+            bits = [parser.bits_per_byte(data, starts, *lanes) for parser in parsers]
+            bits = np.vstack((*bits, np.full((2, len(texts)), np.inf)))
+            best, second = np.sort(bits, axis=0)[:2]
             known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False) & bool(model)
-            winners = np.where(known, np.vstack((bits, worst)).argmin(axis=0) + 1, 0)
+            winners = np.where(known, bits.argmin(axis=0) + 1, 0)
             return struct_column(
                 language=pa.array(languages[winners], pa.string()),
-                score=np.where(known, 1 - best / np.maximum(second, 1e-12), 0.0),
+                score=np.where(known, np.maximum(1 - best / np.clip(second, 1e-12, 8), 0), 0.0),
                 bits_per_byte=pa.array(best, mask=~known),
             )
 
@@ -174,8 +221,11 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lanes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts cut into lanes, as the columns of a matrix, and the offsets of each text's lanes."""
-    offsets = offsets_of(-(-np.diff(starts) // _LANE_BYTES))
+    """The texts cut into lanes, as the columns of a matrix, and the offsets of each text's lanes.
+
+    Every text ends in filler, which takes an automaton back to its start.
+    """
+    offsets = offsets_of(np.diff(starts) // _LANE_BYTES + 1)
     padded = np.full(offsets[-1] * _LANE_BYTES, _FILLER, np.uint8)
     for place, start, end in np.column_stack((offsets[:-1] * _LANE_BYTES, starts[:-1], starts[1:])).tolist():
         padded[place : place + end - start] = data[start:end]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,8 +16,8 @@ from hypothesis import strategies as st
 from postloom.llm import language_id, queries
 from postloom.llm.boosting import fit_forest
 from postloom.llm.documents import SCHEMAS
-from postloom.llm.quality import keep_good_documents, train_quality_model
-from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, write_corpus
+from postloom.llm.quality import keep_good_documents, text_statistics, train_quality_model
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words_of, write_corpus
 from tests.support import frame, rows_of, sorted_rows
 
 # Made-up languages, as their syllables.
@@ -52,6 +55,48 @@ def test_languages_are_predicted_from_the_text_alone(spark, tmp_path):
     assert [row[0] for row in found if row[2] == "und"] == [None, 901, 902, 903, 910]
 
 
+def spoken(chance: random.Random, language: str, n_words: int) -> str:
+    return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=3)) for _ in range(n_words))
+
+
+def plain_bits(text: bytes, sample: bytes) -> float:
+    """The bits per byte of a greedy parse by substring search."""
+    n_phrases = place = 0
+    while place < len(text):
+        end = place + 1
+        while end < len(text) and text[place : end + 1] in sample:
+            end += 1
+        n_phrases, place = n_phrases + 1, end
+    rate = n_phrases / len(text)
+    boundaries = -sum(share * math.log2(share) for share in (rate, 1 - rate) if share)
+    return rate * math.log2(len(sample) + 1) + boundaries + 8 * sum(byte not in sample for byte in text) / len(text)
+
+
+def test_long_texts_get_the_winner_and_score_of_a_plain_parse_and_ties_go_to_the_first(spark):
+    chance = random.Random(3)
+    samples = {language: spoken(chance, language, 400) + " " for language in SYLLABLES}
+    samples |= {"dd": samples["cc"], "ee": "ja ja ja j"}
+    texts = [spoken(chance, language, n_words) for language in SYLLABLES for n_words in (1, 37, 900, 2_500)]
+    texts += [samples["aa"].strip(), " ".join(["ja"] * 9_000), "t" * 255, "t" * 511]
+    model = [language_id.Automaton.of(language, sample.encode()) for language, sample in samples.items()]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    for text, found in rows_of(docs.select("text", language_id.language_of(model))):
+        (best, winner), (second, _), *_ = sorted((plain_bits(f"{text} ".encode(), own.encode()), name) for name, own in samples.items())
+        assert found == pytest.approx({"language": winner, "score": max(1 - best / min(second, 8), 0), "bits_per_byte": best})
+        assert winner != "dd"
+
+
+def test_a_language_with_a_tiny_sample_takes_no_text_from_the_others(spark):
+    chance = random.Random(4)
+    truths = [*chance.choices(list(SYLLABLES), k=150), "xx", "yy", "zz"]
+    texts = [*(spoken(chance, truth, 20) for truth in truths[:-3]), "Ja", "Ciao", "Dank je wel"]
+    docs = documents(spark, list(enumerate(texts)), lang=truths)
+    for model_bytes in (language_id.MODEL_BYTES, 6_000):
+        model = language_id.train_language_model(docs, model_bytes=model_bytes)
+        assert sum(automaton.n_bytes for automaton in model) <= model_bytes
+        assert sorted_rows(docs.select("doc_id", language_id.language_of(model)["language"])) == list(enumerate(truths))
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = docs.select(language_id.language_of(language_id.train_language_model(docs))["language"])
@@ -73,6 +118,44 @@ def test_the_flat_trees_learn_an_interaction_and_equal_a_plain_walk():
     assert forest.probabilities(rows[:1])[0] == pytest.approx(1 / (1 + np.exp(-score)))
 
 
+def test_the_first_split_is_the_best_of_all_features_and_values():
+    chance = np.random.default_rng(2)
+    rows = chance.integers(8, size=(600, 3)).astype(float)
+    labels = (chance.random(600) < 0.2 + 0.5 * (rows[:, 1] > 4) + 0.02 * rows[:, 0]).astype(float)
+    forest = fit_forest(rows, labels, n_trees=1, depth=1, rate=1)
+    start = 1 / (1 + math.exp(-forest.bias))
+
+    def step(side: np.ndarray) -> float:
+        return (labels[side] - start).sum() / (side.sum() * start * (1 - start) + 1)
+
+    splits = (rows[:, feature] > value for feature in range(3) for value in range(8))
+    right = max(splits, key=lambda right: sum(step(side) * (labels[side] - start).sum() for side in (~right, right)))
+    assert np.array_equal(rows[:, forest.features[0, 0]] > forest.thresholds[0, 0], right)
+    assert forest.leaves[0] == pytest.approx([step(~right), step(right)])
+
+
+def test_statistics_equal_those_of_plain_strings():
+    texts = [prose(random.Random(1), 5), "Go go GO, 42 times!\n(a) $5", *(text for _, text in ODD_ROWS)]
+    for text, found in zip(texts, text_statistics(pa.array(texts)), strict=True):
+        data = (text or "").encode() + b"\n"
+        words, folded = data.split(), words_of(text)
+        kinds = rb"a-z", rb"A-Z", rb"0-9", rb".", rb",;:", rb"!?", rb"\"'()-", rb"#$%&*+/<=>@\[\\\]^_`{|}~", rb"\n", rb"\xc0-\xff"
+        per_word = [
+            (len(word), len(word) ** 2, len(word) == 1, len(word) <= 3, len(word) > 20)
+            + (not re.match(rb"[!-@\[-`{-~]", word[-1:]), word[:1].isupper(), place > 0 and folded[place] == folded[place - 1])
+            for place, word in enumerate(words)
+        ]
+        runs = [[tuple(folded[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))] for size in (1, 2, 5)]
+        assert found.tolist() == pytest.approx(
+            [
+                math.log1p(len(words)),
+                *(len(re.findall(b"[%s]" % kind, data)) / len(data) for kind in kinds),
+                *np.mean(per_word or [[0] * 8], axis=0),
+                *(len(set(own)) / max(len(own), 1) for own in runs),
+            ]
+        )
+
+
 def test_quality_is_learned_although_all_held_out_labels_lie(spark, tmp_path):
     chance = random.Random(9)
     # Deliberately corrupted texts, made up for the test.
