@@ -5,33 +5,36 @@ document can contain a share of the window only if it has one of the first few.
 indexed. A match fixes where the window would start; if the document has room for it there, the
 shingles of that window-sized stretch are verified one by one.
 
+The benchmark stays in Spark, and the corpus is read twice whatever its size: once to count the
+shingles and once to match the prefixes. Bloom filters of bounded size keep most of the corpus out of the
+shuffles. A filter that is too small for its benchmark costs time, and never a match.
+
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z in
 lower case, compared by 64-bit hashes. An item with fewer words than a window is one window.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.llm.arrays import HashSet, even_slices, offsets_of, ranges, row_numbers, row_sums, run_starts
+from postloom.llm.arrays import list_column, offsets_of, ranges, row_numbers
+from postloom.llm.bloom import MAX_WORD_BITS, BloomFilter
 from postloom.llm.documents import pieces, row_key, text_function, with_keys
 from postloom.llm.words import AT_PUNCTUATION, Words, sliding
-from postloom.storage.scratch import materialize
+from postloom.operators.joins import lookup
+from postloom.storage.scratch import materialize, materialize_and_measure
 
 WINDOW_WORDS = 13
 MAX_SHARE = 0.05
-# The benchmark is joined in blocks of about this much text, which bounds what is sent to every task.
-BLOCK_BYTES = 4 << 20
+# A task cuts the windows of about this much benchmark text at a time.
+BLOCK_BYTES = 1 << 18
 _SHINGLE_WORDS = 3
-_CANDIDATES_AT_ONCE = 200_000
+_MATCHES_AT_ONCE = 50_000
 
 
 def find_passages(
@@ -40,19 +43,33 @@ def find_passages(
     window: int = WINDOW_WORDS,
     containment: float = 1.0,
     block_bytes: int = BLOCK_BYTES,
+    filter_bits: int = MAX_WORD_BITS,
 ) -> DataFrame:
     """The stretches that windows cover: the row's ``key`` and ``n_words``, ``item_id``, ``start`` and ``end`` word.
 
     A window occurs where the share ``containment`` of its shingles stand in their places, so 1 asks for
     all its words and less allows for replaced ones. Overlapping windows of an item make one stretch.
+    A filter has at most ``2 ** filter_bits`` words of eight bytes.
     """
     if window < 1 or not 0 < containment <= 1:
         raise ValueError("window must be at least 1, and containment above 0 and at most 1")
     texts = docs.select(row_key().alias("key"), "text")
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    n_blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
-    blocks = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number) for number in range(n_blocks))
-    return reduce(DataFrame.union, [materialize(_join_block(texts, block, window, containment)) for block in blocks])
+    cut = _windows(benchmark.select("item_id", "text"), window, block_bytes)
+    cut, measured = materialize_and_measure(cut, widths=F.collect_set(F.least("length", F.lit(_SHINGLE_WORDS))))
+    widths = sorted(measured["widths"])
+    shingles = BloomFilter.of(cut.select(F.explode("shingles")), filter_bits)
+    prefixes = materialize(_prefixes(cut, _corpus_counts(texts, shingles, widths), containment))
+    matches = _matches(texts, BloomFilter.of(prefixes.select("shingle"), filter_bits), widths, window)
+    stretch = "slice(around, int(start - around_from) + 1, size(shingles))"
+    n_equal = f"size(filter(zip_with(shingles, {stretch}, (one, two) -> one = two), equal -> equal))"
+    occurrences = (
+        matches.join(prefixes, "shingle")
+        .withColumn("start", F.col("position") - F.col("place"))
+        .where(f"if(start >= 0 AND start + length <= n_words, {n_equal} >= needed, false)")
+        .selectExpr("key", "n_words", "window_id", "start", "start + length AS end")
+    )
+    items = cut.select("window_id", "item_id").distinct()
+    return _stretches(lookup(materialize(occurrences.distinct()), items, "window_id"))
 
 
 def contamination(
@@ -104,138 +121,91 @@ def _hits(passages: DataFrame) -> DataFrame:
     )
 
 
-def _join_block(texts: DataFrame, block: DataFrame, window: int, containment: float) -> DataFrame:
-    item_ids, item_texts = (column.combine_chunks() for column in block.distinct().toArrow().columns)
-    windows = _Windows.of(Words.of(item_texts, AT_PUNCTUATION), window)
-    vocabulary = np.unique(windows.shingles)
-    prefixes = _Prefixes.of(windows, vocabulary, _corpus_counts(texts, vocabulary, windows.widths()), containment)
+def _windows(items: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Every window of every item: its ``window_id``, which equal ones share, its ``length`` and its ``shingles``."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = HashSet(prefixes.shingles)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in pieces(batches, block_bytes):
+            words = Words.of(block["text"], AT_PUNCTUATION)
+            shingles, offsets = words.shingles(min(_SHINGLE_WORDS, window))
+            ids, window_offsets = words.shingles(window)
+            rows = row_numbers(window_offsets)
+            lengths = np.minimum(words.counts, window)[rows]
+            sizes = np.maximum(lengths - _SHINGLE_WORDS + 1, 1)
+            own = shingles[ranges(ranges(offsets[:-1], np.diff(window_offsets)), sizes)].view(np.int64)
+            columns = [block["item_id"].take(rows), ids.view(np.int64), lengths, list_column(own, offsets_of(sizes))]
+            yield pa.record_batch(columns, ["item_id", "window_id", "length", "shingles"])
+
+    item_id = items.schema["item_id"].dataType.simpleString()
+    return items.mapInArrow(cut, f"item_id {item_id}, window_id bigint, length bigint, shingles array<bigint>")
+
+
+def _corpus_counts(texts: DataFrame, wanted: BloomFilter, widths: list[int]) -> DataFrame:
+    """How often the corpus has each ``shingle`` that passes the filter. A few across the ends of texts count too."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = Words.of(piece["text"], AT_PUNCTUATION)
-            for found, starts in _occurrences(words, windows, prefixes, index):
-                items, starts, ends = _stretches(windows, found, starts)
-                rows = np.searchsorted(words.offsets, starts, "right") - 1
-                inside = (starts - words.offsets[rows], ends - words.offsets[rows])
-                columns = [piece["key"].take(rows), words.counts[rows], item_ids.take(items), *inside]
-                yield pa.record_batch(columns, ["key", "n_words", "item_id", "start", "end"])
+            for width in widths:
+                shingles = sliding(words.hashes, width)
+                seen, counts = np.unique(shingles[wanted.passing(shingles)], return_counts=True)
+                yield pa.record_batch({"shingle": seen.view(np.int64), "n": counts})
 
-    key, item_id = (rows.schema[name].dataType.simpleString() for rows, name in ((texts, "key"), (block, "item_id")))
-    return texts.mapInArrow(search, f"key {key}, n_words bigint, item_id {item_id}, start bigint, end bigint")
+    partial = texts.select("text").mapInArrow(count, "shingle bigint, n bigint")
+    return partial.groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of some items. Window ``i`` has the ``shingles`` from ``firsts[i]`` on.
+def _prefixes(windows: DataFrame, counts: DataFrame, containment: float) -> DataFrame:
+    """Each distinct window with the ``needed`` number of its shingles, once per ``shingle`` and ``place`` of its prefix.
 
-    Its items are those from ``item_offsets[i]`` up to ``item_offsets[i + 1]`` in ``items``.
+    Shingles that the corpus lacks are the rarest of all. They shorten the prefix, but need no room in it.
     """
+    distinct = materialize(windows.drop("item_id").dropDuplicates(["window_id"]))
+    uses = distinct.selectExpr("window_id", "posexplode(shingles) AS (place, shingle)")
+    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle", "place"))).alias("seen")
+    return (
+        lookup(uses, counts, "shingle")
+        .groupBy("window_id")
+        .agg(by_rarity)
+        .join(distinct, "window_id")
+        .withColumn("needed", F.ceil(F.size("shingles") * containment - 1e-9).cast("int"))
+        .selectExpr("window_id", "length", "shingles", "needed", "inline(slice(seen, 1, greatest(size(seen) - needed + 1, 0)))")
+    )
 
-    shingles: np.ndarray
-    firsts: np.ndarray
-    n_words: np.ndarray
-    items: np.ndarray
-    item_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, words: Words, window: int) -> _Windows:
-        width = min(_SHINGLE_WORDS, window)
-        shingles, offsets = words.shingles(width)
-        hashes, window_offsets = words.shingles(window)
-        items = row_numbers(window_offsets)
-        order = np.lexsort((items, hashes))
-        order = order[run_starts(hashes[order]) | run_starts(items[order])]
-        first = run_starts(hashes[order])
-        firsts = ranges(offsets[:-1], np.diff(window_offsets))[order[first]]
-        n_words = np.minimum(words.counts, window)[items[order[first]]]
-        return cls(shingles, firsts, n_words, items[order], np.append(np.flatnonzero(first), len(order)))
-
-    @property
-    def width(self) -> np.ndarray:
-        """The words per shingle of each window, which is less than usual only in very short ones."""
-        return np.minimum(self.n_words, _SHINGLE_WORDS)
-
-    def widths(self) -> list[int]:
-        return np.unique(self.width).tolist()
-
-
-@dataclass(frozen=True)
-class _Prefixes:
-    """The rarest shingles of all windows, grouped by shingle, with the window and the place in it of each."""
-
-    shingles: np.ndarray
-    offsets: np.ndarray
-    windows: np.ndarray
-    places: np.ndarray
-    sizes: np.ndarray
-    needed: np.ndarray
-    widths: list[int]
-
-    @classmethod
-    def of(cls, windows: _Windows, vocabulary: np.ndarray, counts: np.ndarray, containment: float) -> _Prefixes:
-        sizes = windows.n_words - windows.width + 1
-        needed = np.ceil(sizes * containment - 1e-9).astype(np.int64)
-        offsets = offsets_of(sizes)
-        owners, positions = row_numbers(offsets), ranges(windows.firsts, sizes)
-        shingles = windows.shingles[positions]
-        frequencies = counts[np.searchsorted(vocabulary, shingles)]
-        chosen = np.lexsort((shingles, frequencies, owners))[ranges(offsets[:-1], sizes - needed + 1)]
-        chosen = chosen[frequencies[chosen] > 0]
-        chosen = chosen[np.argsort(shingles[chosen], kind="stable")]
-        first = run_starts(shingles[chosen])
-        groups = np.append(np.flatnonzero(first), len(chosen))
-        places = positions[chosen] - windows.firsts[owners[chosen]]
-        return cls(shingles[chosen][first], groups, owners[chosen], places, sizes, needed, windows.widths())
-
-
-def _corpus_counts(texts: DataFrame, vocabulary: np.ndarray, widths: list[int]) -> np.ndarray:
-    """How often the corpus has each of the block's shingles. A few across the ends of texts count too."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, counts = HashSet(vocabulary), np.zeros(len(vocabulary), np.int64)
+def _matches(texts: DataFrame, wanted: BloomFilter, widths: list[int], window: int) -> DataFrame:
+    """Each ``position`` of a ``shingle`` that passes the filter, and the shingles ``around`` it that a window can reach."""
+    names = ["key", "n_words", "shingle", "position", "around_from", "around"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = Words.of(piece["text"], AT_PUNCTUATION)
             for width in widths:
-                np.add.at(counts, index.find(sliding(words.hashes, width))[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"shingle": seen, "n": counts[seen]})
-
-    partial = texts.select("text").mapInArrow(count, "shingle bigint, n bigint")
-    totals = partial.groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(vocabulary), np.int64)
-    counts[totals["shingle"].to_numpy()] = totals["n"].to_numpy()
-    return counts
-
-
-def _occurrences(
-    words: Words, windows: _Windows, prefixes: _Prefixes, index: HashSet
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows that occur in the texts and the words at which they start, a bounded number at a time."""
-    for width in prefixes.widths:
-        shingles = sliding(words.hashes, width)
-        positions, numbers = index.find(shingles)
-        n_entries = np.diff(prefixes.offsets)[numbers]
-        for some in even_slices(n_entries, _CANDIDATES_AT_ONCE):
-            entries = ranges(prefixes.offsets[numbers[some]], n_entries[some])
-            met = np.repeat(positions[some], n_entries[some])
-            found, starts = prefixes.windows[entries], met - prefixes.places[entries]
-            texts = np.searchsorted(words.offsets, met, "right") - 1
-            fits = (starts >= words.offsets[texts]) & (starts + windows.n_words[found] <= words.offsets[texts + 1])
-            found, starts = found[fits], starts[fits]
-            sizes = prefixes.sizes[found]
-            equal = shingles[ranges(starts, sizes)] == windows.shingles[ranges(windows.firsts[found], sizes)]
-            contained = row_sums(equal, offsets_of(sizes)) >= prefixes.needed[found]
-            if contained.any():
-                yield found[contained], starts[contained]
-
-
-def _stretches(windows: _Windows, found: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Item, start and end of the stretches that overlapping occurrences of one item's windows make."""
-    n_items = np.diff(windows.item_offsets)[found]
-    items = windows.items[ranges(windows.item_offsets[found], n_items)]
-    starts, ends = np.repeat(starts, n_items), np.repeat(starts + windows.n_words[found], n_items)
-    order = np.lexsort((starts, items))
-    items, starts, ends = items[order], starts[order], ends[order]
-    first = run_starts(items) | (starts >= np.roll(ends, 1))
-    return items[first], starts[first], ends[np.roll(first, -1)]
+                shingles = sliding(words.hashes, width)
+                passing, reach = wanted.passing(shingles), window - width if width == _SHINGLE_WORDS else 0
+                shingles = shingles.view(np.int64)
+                for start in range(0, len(passing), _MATCHES_AT_ONCE):
+                    places = passing[start : start + _MATCHES_AT_ONCE]
+                    rows = np.searchsorted(words.offsets, places, "right") - 1
+                    origins = words.offsets[rows]
+                    firsts = np.maximum(places - reach, origins)
+                    sizes = np.minimum(places + reach + 1, words.offsets[rows + 1]) - firsts
+                    around = list_column(shingles[ranges(firsts, sizes)], offsets_of(sizes))
+                    found = [shingles[places], places - origins, firsts - origins, around]
+                    yield pa.record_batch([piece["key"].take(rows), words.counts[rows], *found], names)
+
+    types = [texts.schema["key"].dataType.simpleString(), *["bigint"] * 4, "array<bigint>"]
+    return texts.mapInArrow(search, ", ".join(map(" ".join, zip(names, types, strict=True))))
+
+
+def _stretches(occurrences: DataFrame) -> DataFrame:
+    """Merge the overlapping occurrences of one item's windows in one text."""
+    in_order = Window.partitionBy("key", "n_words", "item_id").orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        occurrences.withColumn("opens", F.col("start") >= covered_to)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("key", "n_words", "item_id", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("stretch")
+    )

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from postloom.llm import queries
 from postloom.llm.decontamination import drop_contaminated, find_passages
 from postloom.llm.documents import SCHEMAS
@@ -69,3 +72,14 @@ def test_blocks_of_items_and_lower_containment_find_edited_passages(spark):
 
     assert passages(block_bytes=100) == [(2, 9, 2, 22)]
     assert passages(containment=0.7) == [(1, 8, 1, 14), (2, 9, 2, 22)]
+
+
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 100, "filter_bits": 1}], ids=["one block", "many blocks"])
+def test_the_corpus_is_read_twice_however_far_the_benchmark_outgrows_its_blocks_and_filter(spark, options):
+    chance, n_read = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [" ".join(random_words(chance, 20)) for _ in range(40)]
+    counted = F.pandas_udf(lambda texts: n_read.add(len(texts)) or texts, "string")
+    docs = documents(spark, [(1, f"x {items[5]}"), (2, "clean"), (3, items[39])]).withColumn("text", counted("text"))
+    found = find_passages(docs, frame(spark, SCHEMAS["benchmark"], items_of(*items)), **options)
+    assert sorted_rows(found.select("key.doc_id", "item_id", "start", "end")) == [(1, 13, 1, 21), (3, 47, 0, 20)]
+    assert n_read.value == 2 * 3
