@@ -2,11 +2,12 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window, so two
 copies of a long enough run share a fingerprint. Each fingerprint is joined with its first position,
-the match is extended in both directions, and the later copy goes.
+the match is extended in both directions, and the later copy goes. That first position may be a mere
+fragment, so the windows that chose a repeated fingerprint are also joined with their own first positions.
 
 Lines end at line feeds and are compared without their outer white space, by 64-bit hashes. Blank
 lines are skipped in matching, and go only from inside a run. "Earlier" means a smaller ``doc_id``,
-with null ids first, or a smaller line number. Rows that are equal in id and text are treated alike.
+with null ids first, or a smaller line number. Of rows that are equal in id and text, one is the first.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.llm.arrays import list_column, offsets_of, row_numbers, row_sums, struct_column
-from postloom.llm.documents import row_key, text_function, unused_name
+from postloom.llm.documents import row_key, text_function, unused_name, with_keys
 from postloom.llm.words import Words, joined_bytes, scramble
 from postloom.operators.joins import SaltedRows, broadcast_if_small, lookup
-from postloom.storage.scratch import materialize
+from postloom.storage.scratch import materialize, materialize_and_measure
 
 
 class RunLength(NamedTuple):
@@ -37,7 +38,8 @@ class RunLength(NamedTuple):
 MIN_RUN = RunLength(lines=2, words=20)
 SURE_RUN = RunLength(lines=4, words=50)
 _LINES_SCHEMA = (
-    "hashes array<bigint>, numbers array<int>, marks array<struct<fingerprint: bigint, place: int, end: int>>"
+    "hashes array<bigint>, numbers array<int>, marks array<struct<fingerprint: bigint, place: int, end: int>>, "
+    "windows array<struct<fingerprint: bigint, hash: bigint, place: int, end: int>>"
 )
 _RUNS_SCHEMA = "key struct<doc_id: bigint, text_hash: bigint>, first_line int, last_line int, source_id bigint"
 
@@ -45,13 +47,20 @@ _RUNS_SCHEMA = "key struct<doc_id: bigint, text_hash: bigint>, first_line int, l
 def repeated_runs(docs: DataFrame, min_run: RunLength = MIN_RUN, sure_run: RunLength = SURE_RUN) -> DataFrame:
     """One row per run to delete: ``key``, its ``first_line`` and ``last_line`` from 0, and its ``source_id``.
 
-    Only runs of at least ``min_run`` that occurred earlier are listed, and of those of ``sure_run`` none
-    is left whole. Runs of one document may overlap.
+    Only runs of at least ``min_run`` that occurred earlier are listed, and they cover every line of those of
+    ``sure_run``. Runs of one document may overlap. Rows with one key count as one.
     """
+    return _runs(_winnowed(docs, min_run, sure_run))
+
+
+def _winnowed(docs: DataFrame, min_run: RunLength, sure_run: RunLength) -> DataFrame:
     if min(min_run) < 1 or min_run.lines > sure_run.lines or min_run.words > sure_run.words:
         raise ValueError("min_run must be positive and no longer than sure_run")
     winnow = text_function(lambda: lambda texts: _winnow(texts, min_run, sure_run), _LINES_SCHEMA)
-    lines = materialize(docs.select(row_key().alias("key"), winnow("text").alias("lines")).select("key", "lines.*"))
+    return materialize(docs.select(row_key().alias("key"), winnow("text").alias("lines")).select("key", "lines.*"))
+
+
+def _runs(lines: DataFrame) -> DataFrame:
     return _with_lines(_seeded_pairs(lines), lines).mapInArrow(_extend, _RUNS_SCHEMA)
 
 
@@ -61,10 +70,17 @@ def _seeded_pairs(lines: DataFrame) -> DataFrame:
     A match cannot grow beyond the ends of either document, so only the lines from ``start`` to ``end``
     and from ``source_start`` to ``source_end`` can be part of one.
     """
-    marks = lines.selectExpr("key", "size(numbers) AS n_lines", "inline(marks)")
     position = F.struct("key", "place", "n_lines")
-    firsts = marks.groupBy("fingerprint").agg(F.min(position).alias("first"), F.count("*").alias("n"))
-    later = lookup(marks, firsts.where("n > 1").drop("n"), "fingerprint").where(position != F.col("first"))
+
+    def repeated(spots: DataFrame, by: str) -> DataFrame:
+        firsts = spots.groupBy(by).agg(F.min(position).alias("first"), F.count("*").alias("n"))
+        return materialize(firsts.where("n > 1").drop("n"))
+
+    marks, windows = (lines.selectExpr("key", "size(numbers) AS n_lines", f"inline({name})") for name in ("marks", "windows"))
+    fingerprints = repeated(marks, "fingerprint")
+    windows = materialize(windows.join(fingerprints, "fingerprint", "left_semi"))
+    seeded = marks.join(fingerprints, "fingerprint").unionByName(windows.join(repeated(windows, "hash"), "hash").drop("hash"))
+    later = seeded.where(position != F.col("first"))
     seed = F.struct("place", "end", F.col("first.place").alias("source_place"))
     lag = F.col("place") - F.col("first.place")
     return later.groupBy("key", F.col("first.key").alias("source")).agg(
@@ -102,9 +118,11 @@ def dedup_lines(docs: DataFrame, min_run: RunLength = MIN_RUN, sure_run: RunLeng
     A text without such runs, even a null one, is unchanged. A text that is all repeats becomes empty.
     """
     key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
-    runs = repeated_runs(docs, min_run, sure_run)
+    winnowed = _winnowed(docs, min_run, sure_run)
+    runs = _runs(winnowed)
     edits = runs.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.array("first_line", "last_line")).alias(cuts))
     edited = docs.join(broadcast_if_small(materialize(edits)), row_key() == F.col(key), "left")
+    edited = _with_equal_rows_cut(edited, winnowed, cuts)
     numbers = F.flatten(F.transform(cuts, lambda run: F.sequence(run[0], run[1])))
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -117,8 +135,22 @@ def dedup_lines(docs: DataFrame, min_run: RunLength = MIN_RUN, sure_run: RunLeng
     return edited.drop(key, cuts)
 
 
+def _with_equal_rows_cut(edited: DataFrame, winnowed: DataFrame, cuts: str) -> DataFrame:
+    """Of rows that are equal in id and text and hold a sure run, all but one get a cut of all their lines."""
+    keys = winnowed.where("size(marks) > 0").groupBy("key").count().where("count > 1").select("key")
+    keys, measured = materialize_and_measure(keys, n=F.count("*"))
+    if not measured["n"]:
+        return edited
+    number, is_first = unused_name(edited, "number"), unused_name(edited, "is_first")
+    equal = materialize(with_keys(edited, keys, "left_semi").withColumn(number, F.monotonically_increasing_id()))
+    firsts = equal.groupBy(row_key()).agg(F.min(number).alias(number)).select(number, F.lit(True).alias(is_first))
+    everything = F.array(F.array(F.lit(0), F.size(F.split("text", "\n")) - 1))
+    marked = lookup(equal, firsts, number, "left").withColumn(cuts, F.when(F.col(is_first), F.col(cuts)).otherwise(everything))
+    return with_keys(edited, keys, "left_anti").union(marked.drop(number, is_first))
+
+
 def _winnow(texts: pa.Array, min_run: RunLength, sure_run: RunLength) -> pa.Array:
-    """For each text the ``hashes`` and ``numbers`` of its lines with words, and the selected ``marks``."""
+    """For each text the ``hashes`` and ``numbers`` of its lines with words, the selected ``marks`` and all ``windows``."""
     data, text_starts = joined_bytes(texts)
     line_starts = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
     words = Words.of_bytes(data, line_starts)
@@ -152,10 +184,29 @@ def _winnow(texts: pa.Array, min_run: RunLength, sure_run: RunLength) -> pa.Arra
     marks = struct_column(
         fingerprint=grams.view(np.int64), place=places - offsets[text_of], end=gram_ends - offsets[text_of]
     ).filter(pa.array(selected))
+    # A window also comes with each further line that is too short to complete the next one, or no window would
+    # hold the last lines of a run.
+    steps = np.arange(sure_run.lines)
+    wholes = hashes.take(windows[:, None] + steps, mode="clip")
+    for shift in steps[1:]:
+        wholes[:, shift] += scramble(wholes[:, shift - 1].copy())
+    ends, own_ends = windows[:, None] + steps + 1, window_ends[windows, None]
+    limits = np.minimum(window_ends.take(windows + 1, mode="clip") - 1, offsets[text_of[windows] + 1])[:, None]
+    listed = (ends == own_ends) | (ends > own_ends) & (ends <= limits)
+    chosen = np.nonzero(listed)[0]
+    starts = windows[chosen]
+    origins = offsets[text_of[starts]]
+    whole_windows = struct_column(
+        fingerprint=grams[smallest[chosen]].view(np.int64),
+        hash=wholes[listed].view(np.int64),
+        place=starts - origins,
+        end=ends[listed] - origins,
+    )
     return struct_column(
         hashes=list_column(hashes.view(np.int64), offsets),
         numbers=list_column(filled - all_lines[text_of], offsets),
         marks=list_column(marks, offsets_of(row_sums(selected, offsets))),
+        windows=list_column(whole_windows, np.searchsorted(starts, offsets)),
     )
 
 

@@ -6,10 +6,10 @@ import random
 
 import pytest
 
-from postloom.llm import line_dedup
+from postloom.llm import line_dedup, queries
 from postloom.llm.line_dedup import MIN_RUN, SURE_RUN, RunLength, dedup_lines, repeated_runs
 from postloom.operators.joins import MIN_HOT_ROWS
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, random_words, with_clashing_columns
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, random_words, with_clashing_columns, write_corpus
 from tests.support import rows_of, sorted_rows
 
 
@@ -51,7 +51,7 @@ def test_every_sure_run_is_found_and_every_deleted_run_occurred_before(spark):
             for end in range(start + 1, len(lines) + 1):
                 repeated = firsts.setdefault(tuple(lines[start:end]), (doc_id, start)) != (doc_id, start)
                 if repeated and is_long(lines[start:end], SURE_RUN):
-                    assert deleted & set(range(start, end))
+                    assert deleted >= set(range(start, end))
     for doc_id, first, last in runs:
         run = texts[doc_id][first : last + 1]
         assert is_long(run, MIN_RUN) and firsts[tuple(run)] < (doc_id, first)
@@ -92,3 +92,19 @@ def test_a_line_that_repeats_thousands_of_times_keeps_only_its_start(spark):
 def test_run_lengths_are_checked(spark):
     with pytest.raises(ValueError):
         repeated_runs(documents(spark, []), min_run=SURE_RUN, sure_run=MIN_RUN)
+
+
+def test_a_copy_keeps_no_line_although_its_fragments_were_quoted_before_the_original(spark, tmp_path):
+    lines = prose(random.Random(4), 30).split("\n")
+    quotes = [(start, "\n".join([f"a{start}", *lines[start : start + 2], f"b{start}"])) for start in range(29)]
+    text = "\n".join(lines)
+    found = queries.deduplicated_lines(spark, write_corpus(tmp_path, [*quotes, (100, text), (101, text), (102, None)]))
+    assert sorted_rows(found.select("doc_id", "text", "n_chars_removed"))[-2:] == [(101, "", len(text)), (102, None, 0)]
+
+
+def test_of_equal_rows_that_are_a_run_only_one_keeps_its_text(spark):
+    text = prose(random.Random(5), 6)
+    docs = with_clashing_columns(documents(spark, [(1, text)] * 3 + [(None, text.upper())] * 2))
+    found = dedup_lines(docs)
+    assert found.columns == docs.columns
+    assert sorted_rows(found.select("doc_id", "text")) == [(None, ""), (None, text.upper()), (1, ""), (1, ""), (1, text)]
