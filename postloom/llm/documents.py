@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from postloom.llm.arrays import even_slices
 from postloom.llm.words import Words, byte_lengths
-from postloom.operators.joins import broadcast_if_small
+from postloom.operators.joins import SaltedRows, broadcast_if_small
 from postloom.storage.scratch import materialize
 
 SCHEMAS = {
@@ -26,6 +26,8 @@ SCHEMAS = {
 }
 # Texts are worked on in pieces of this many bytes, which bounds a task's memory and suits the CPU's cache.
 PIECE_BYTES = 1 << 20
+# A pair compares whole arrays, so a set is worth splitting with fewer rows than a usual key.
+_HOT_PAIRS = 200
 
 Describe = Callable[[pa.Array], pa.Array]
 
@@ -61,6 +63,18 @@ def with_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(broadcast_if_small(materialize(keys.toDF(name))), row_key() == F.col(name), how)
 
 
+def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. Only those that are needed are shuffled.
+
+    The centre of a large group is in a pair with every member, so either end may have to be salted.
+    """
+    joined = pairs
+    for end, partner, name in (("node", "other", "one"), ("other", "node", "two")):
+        needed = values.toDF(end, name).join(pairs.select(end).distinct(), end, "left_semi")
+        joined = SaltedRows(joined, end, partner, _HOT_PAIRS).join(needed)
+    return joined
+
+
 def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``. A text is never cut."""
     for batch in batches:

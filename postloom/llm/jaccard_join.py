@@ -2,8 +2,11 @@
 
 The method is adaptive prefix filtering (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 With all shingles ordered by rarity, two similar sets share one of their first few. If both prefixes
-are longer by ``m - 1``, they share ``m``. Each set picks the ``m`` with the lowest estimated cost. Pairs
-are found by their first match, and only those that go on to have ``m`` are verified.
+are longer by ``m - 1``, they share ``m``. Each set picks the ``m`` with the lowest estimated cost, and
+only the pairs with so many matches are verified.
+
+Candidate pairs are never rows. Related sets form blocks, and two blocks with a common prefix shingle meet
+in a tile, to which each set travels once. So thousands of texts of one template cost no shuffle per pair.
 
 Words are split at ASCII white space, with A to Z in lower case. A document's set holds its distinct
 shingles; with too few words it is the one whole sequence, and without words it is empty and similar
@@ -12,6 +15,7 @@ to nothing. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -19,22 +23,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.graph.groups import connected_components
 from postloom.llm.arrays import distinct_in_rows, list_column, row_numbers, run_starts, struct_column
-from postloom.llm.documents import pieces, row_key, text_function, with_keys
+from postloom.llm.documents import pieces, row_key, text_function, with_both, with_keys
+from postloom.llm.set_tiles import similar_in_tile
 from postloom.llm.words import Words
 from postloom.operators.joins import SaltedRows, lookup
 from postloom.session import shuffle_partitions
-from postloom.storage.scratch import materialize
+from postloom.storage.scratch import materialize, materialize_and_measure
 
-MAX_MATCHES = 8
-# A pair compares whole arrays, so a set is worth splitting with fewer rows than a usual key.
-_HOT_PAIRS = 400
+# A block holds about so many shingles, and a set counts as at least so many. That bounds both sides of a tile.
+_BLOCK_WEIGHT = 1 << 18
+_MIN_SET_WEIGHT = 1 << 8
+# A posting meets every block that holds its shingle, so a shingle is worth splitting early.
+_HOT_POSTINGS = 64
 _SCREEN_PIECE_BYTES = 4 << 20
 _MIN_SCREEN_BUCKETS = 256
+_TEXT_BYTES_PER_BUCKET = 16 << 20
 
 
 class SimilarPairs(NamedTuple):
@@ -53,7 +61,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     The links of a large group of near copies are quadratic in number; ``near_duplicate_groups`` is not.
     """
     join = _SetJoin(docs, threshold, shingle_words)
-    links = join.verified(join.candidates(join.prefixes.withColumn("group", F.col("set_id"))))
+    links = join.links(join.prefixes.selectExpr("*", "struct(1L AS size, set_id AS cluster) AS group"))
     ids = join.sets.select("set_id", "first.doc_id")
     links = links.join(ids.toDF("node", "one"), "node").join(ids.toDF("other", "two"), "other")
     members = join.label_rows(join.sets.select("set_id", "first"))
@@ -96,19 +104,20 @@ def _grouped_rows(docs: DataFrame, threshold: float, shingle_words: int) -> Data
     """
     join = _SetJoin(docs, threshold, shingle_words)
     nodes = join.sets.select(F.col("set_id").alias("node"))
-    early_links = join.verified(join.central_candidates())
-    early = _components(nodes, early_links)
+    early = _components(nodes, join.central_links())
     groups = early.groupBy("cluster").agg(F.struct(F.count("*").alias("size"), "cluster").alias("group"))
     groups = lookup(early, groups, "cluster").selectExpr("node AS set_id", "group")
-    late_links = join.verified(join.candidates(materialize(join.prefixes.join(groups, "set_id"))))
-    members = _components(nodes, early_links.union(late_links)).withColumnRenamed("node", "set_id")
+    late_links = join.links(join.prefixes.join(groups, "set_id"))
+    between = late_links.join(early.toDF("node", "one"), "node").join(early.toDF("other", "two"), "other")
+    late = _components(nodes, between.selectExpr("one AS node", "two AS other"))
+    members = early.toDF("set_id", "node").join(late, "node").select("set_id", "cluster")
     firsts = members.join(join.sets, "set_id").groupBy("cluster").agg(F.min("first").alias("first"))
     return join.label_rows(lookup(members, firsts, "cluster").select("set_id", "first"))
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     both_ways = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    return connected_components(nodes, both_ways.withColumn("weight", F.lit(1)))
+    return materialize(connected_components(nodes, both_ways))
 
 
 class _SetJoin:
@@ -129,10 +138,11 @@ class _SetJoin:
         self.digests = described.select("key", "digest").distinct()
         firsts = described.groupBy("digest").agg(F.min(_first()).alias("first"), F.first("shingles").alias("shingles"))
         self.sets = materialize(firsts.select("*", F.monotonically_increasing_id().alias("set_id")))
-        self.prefixes = materialize(self._prefixes())
+        self.ordered = materialize(self._ordered())
+        self.prefixes = self.ordered.drop("shared")
 
-    def _prefixes(self) -> DataFrame:
-        """Each set's longest ``prefix``, the length of the ``plain`` one, and the ``matches`` that it asks for.
+    def _ordered(self) -> DataFrame:
+        """Each set's ``shared`` shingles by rarity, its ``prefix`` of ``plain`` of them, and the ``matches`` it asks for.
 
         Shingles that only one set has come first in the order. They shorten the prefix, but need no room in it.
         """
@@ -140,10 +150,11 @@ class _SetJoin:
         others = uses.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
         in_order = F.sort_array(F.collect_list(F.struct("others", "shingle")))
         listed = "aggregate(slice(shared, 1, plain + {m} - 1), 0L, (sum, entry) -> sum + entry.others)".format
-        # A longer prefix is compared with that of every set that the plain one lists. In return, at most
-        # listed / m sets can have m matches and need verifying.
-        cost = f"if(m > 1, n_listed * (plain + m - 1), 0) + least(n_listed, {listed(m='m')} / m) * size"
-        choices = f"transform(sequence(1, least({MAX_MATCHES}, needed)), m -> struct({cost} AS cost, m AS m))"
+        # A longer prefix has more entries of the inverted lists to count. In return, at most listed / m sets
+        # can have m matches and need verifying. Every power of two that similar sets are sure to reach is tried.
+        cost = f"transform(array({listed(m='m')}), n -> n + least(n_listed, n / m) * size)[0]"
+        lengths = "transform(sequence(0, length(bin(needed)) - 1), bits -> shiftleft(1, bits))"
+        choices = f"transform({lengths}, m -> struct({cost} AS cost, m AS m))"
         return (
             lookup(uses, others, "shingle")
             .groupBy("set_id", "size")
@@ -158,65 +169,69 @@ class _SetJoin:
                 "size(shared) AS n_shared",
                 "plain",
                 f"array_min({choices}).m AS matches",
-                f"slice(shared.shingle, 1, plain + {MAX_MATCHES - 1}) AS prefix",
+                "slice(shared.shingle, 1, plain) AS prefix",
+                "element_at(shared, -1).shingle AS commonest",
+                "shared.shingle AS shared",
             )
         )
 
-    def central_candidates(self) -> DataFrame:
-        """At most one candidate per set, among the sets with the fewest shingles of their own."""
+    def central_links(self) -> DataFrame:
+        """The links that one try per set finds, among the sets with the fewest shingles of their own."""
         postings = _postings(self.prefixes)
         central = F.expr("max(struct(n_shared / size AS centrality, set_id, size, rest))").alias("central")
         index = postings.groupBy("shingle").agg(central).select("shingle", "central.*").drop("centrality")
         met = lookup(postings, index.toDF("shingle", "other", "other_size", "other_rest"), "shingle")
-        pairs = self._meetings(met.where("set_id != other")).groupBy("node", "matches")
-        best = pairs.agg(F.max(F.struct("met", "other")).alias("best"))
-        return self._enough_matches(best.select("node", "matches", "best.*"))
-
-    def candidates(self, prefixes: DataFrame) -> DataFrame:
-        """All pairs with enough matches whose ``group`` differs. The set in the lesser group probes.
-
-        The greatest group of a shingle never probes it, so its members are not paired with each other.
-        Nor does a set take part that is too far even from the ``smallest`` on the other side, as those are
-        that share a long passage with thousands but have too much else.
+        early = met.where(f"set_id != other AND {self._suffices('least(rest, other_rest)', 'other_size')}")
+        pairs = early.groupBy("set_id", "size", "other", "other_size").count().groupBy("set_id", "size")
+        best = pairs.agg(F.max(F.struct("count", "other", "other_size")).alias("best"))
+        best = materialize(best.selectExpr("set_id AS node", "size", "best.other", "best.other_size"))
+        paired = with_both(best, self.ordered.select("set_id", "shared"))
+        return paired.where(self._suffices("size(array_intersect(one, two))", "other_size")).select("node", "other")
+
+    def links(self, prefixes: DataFrame) -> DataFrame:
+        """All similar pairs of ``node`` and ``other`` whose ``group`` differs, with their ``similarity``."""
+        share = self.share
+        tiles = self.visits(prefixes).join(self.ordered.drop("prefix"), "set_id").groupBy("probe_block", "index_block")
+        schema = "node bigint, other bigint, similarity double"
+        return materialize(tiles.applyInArrow(lambda tile: similar_in_tile(tile, share), schema))
+
+    def visits(self, prefixes: DataFrame) -> DataFrame:
+        """The tiles that each set goes to, ``probing`` or not: those whose other block has one of its prefix shingles.
+
+        The set in the lesser group probes. The greatest group of a shingle never probes it, so its members
+        do not meet each other. Nor does a set take part that is too far even from the ``smallest`` on the other
+        side, as those are that share a long passage with thousands but have too much else.
         """
-        postings, in_reach = _postings(prefixes), self._suffices("rest", "smallest")
+        postings, in_reach = _postings(materialize(prefixes)), self._suffices("rest", "smallest")
         extremes = F.min("group").alias("least"), F.max("group").alias("greatest"), F.min("size").alias("smallest")
         contested = postings.groupBy("shingle").agg(*extremes).where("least < greatest")
         probes = lookup(postings, contested, "shingle").where(f"group < greatest AND {in_reach}")
-        probes = materialize(probes.select(postings.columns))
+        probes = materialize(probes.selectExpr(*postings.columns, "true AS probing"))
         index = lookup(postings, probes.groupBy("shingle").agg(*extremes), "shingle")
-        index = index.where(f"group > least AND {in_reach}").select("shingle", "set_id", "size", "rest", "group")
-        index = materialize(index.toDF("shingle", "other", "other_size", "other_rest", "other_group"))
-        met = SaltedRows(index, "shingle", "other").expand(probes).where("group < other_group")
-        return self._enough_matches(self._meetings(met))
+        index = index.where(f"group > least AND {in_reach}").selectExpr(*postings.columns, "false AS probing")
+        postings = probes.union(materialize(index))
+
+        postings = materialize(postings.join(_blocks(postings), "set_id"))
+        opposite = postings.groupBy("shingle", (~F.col("probing")).alias("met_by"), F.col("block").alias("other_block"))
+        return (
+            SaltedRows(postings, "shingle", "set_id", _HOT_POSTINGS)
+            .join(materialize(opposite.agg(*extremes)))
+            .where(f"if(probing, met_by AND group < greatest, NOT met_by AND group > least) AND {in_reach}")
+            .selectExpr(
+                "set_id",
+                "group",
+                "probing",
+                "if(probing, block, other_block) AS probe_block",
+                "if(probing, other_block, block) AS index_block",
+            )
+            .distinct()
+        )
 
     def _suffices(self, overlap: str, other_size: str) -> str:
         """Whether so many common shingles make a set of ``size`` similar to one of ``other_size``."""
         part, whole = self.share.as_integer_ratio()
         return f"{whole + part}L * {overlap} >= {part} * (size + {other_size})"
 
-    def _meetings(self, met: DataFrame) -> DataFrame:
-        """How often each pair has ``met`` at a shingle that is early enough to be the first match of similar sets."""
-        early = met.where(self._suffices("least(rest, other_rest)", "other_size"))
-        return early.groupBy(F.col("set_id").alias("node"), "other", "matches").agg(F.count("*").alias("met"))
-
-    def _enough_matches(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that have met often enough already, or that do once both prefixes are lengthened."""
-        pairs = materialize(pairs)
-        doubtful = _with_both(pairs.where("met < matches"), self.prefixes.selectExpr("set_id", "struct(plain, prefix)"))
-        one, two = (f"slice({side}.prefix, 1, {side}.plain + matches - 1)" for side in ("one", "two"))
-        confirmed = doubtful.where(f"size(array_intersect({one}, {two})) >= matches")
-        return pairs.where("met >= matches").select("node", "other").union(confirmed.select("node", "other"))
-
-    def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are similar, with their ``similarity``."""
-        part, whole = self.share.as_integer_ratio()
-        paired = _with_both(materialize(candidates), self.sets.select("set_id", "shingles"))
-        sizes = ("bigint(size(array_intersect(one, two))) AS common", "bigint(size(one)) + size(two) AS total")
-        overlaps = materialize(paired.selectExpr("node", "other", *sizes))
-        similar = overlaps.where(f"{whole} * common >= {part} * (total - common)")
-        return similar.selectExpr("node", "other", "common / (total - common) AS similarity")
-
     def label_rows(self, firsts: DataFrame) -> DataFrame:
         """Every input row with the ``first`` of its set. A row that is similar to nothing is its own first."""
         by_digest = self.sets.select("set_id", "digest").join(firsts, "set_id")
@@ -231,16 +246,20 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     return placed.withColumn("rest", F.expr("n_shared - place")).drop("prefix", "plain", "place")
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. Only those that are needed are shuffled.
+def _blocks(postings: DataFrame) -> DataFrame:
+    """The ``block`` of each set. Sets with the same commonest shingle, as those of a template have, stay together.
 
-    The centre of a large group is in a pair with every member, so either end may have to be salted.
+    Few sets still make enough blocks to give every task a tile.
     """
-    joined = pairs
-    for end, partner, name in (("node", "other", "one"), ("other", "node", "two")):
-        needed = values.toDF(end, name).join(pairs.select(end).distinct(), end, "left_semi")
-        joined = SaltedRows(joined, end, partner, _HOT_PAIRS).join(needed)
-    return joined
+    weight = F.greatest("n_shared", F.lit(_MIN_SET_WEIGHT)).alias("weight")
+    sets = postings.select("commonest", "group", "set_id", weight).distinct()
+    sets, measured = materialize_and_measure(sets, total=F.sum("weight"))
+    n_blocks = math.isqrt(2 * shuffle_partitions(postings.sparkSession))
+    block_weight = min(_BLOCK_WEIGHT, (measured["total"] or 0) // n_blocks + 1)
+    order = "commonest", "group", "set_id"
+    ranged = materialize(sets.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("weight").over(Window.partitionBy("range").orderBy(*order)) - F.col("weight")
+    return ranged.select("set_id", F.xxhash64("range", F.floor(before / block_weight)).alias("block"))
 
 
 def _first() -> Column:
@@ -266,7 +285,8 @@ def _screen(docs: DataFrame, share: Fraction, shingle_words: int) -> DataFrame:
     shuffled. Most of a corpus is cleared here; whatever is not goes on to the full join.
     """
     n_tasks = shuffle_partitions(docs.sparkSession)
-    n_buckets = max(_MIN_SCREEN_BUCKETS, 4 * n_tasks)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = max(_MIN_SCREEN_BUCKETS, 4 * n_tasks, n_bytes // _TEXT_BYTES_PER_BUCKET)
     highest = np.uint64(min(2**64 - 1, int(2**64 * (1 - share) * Fraction(5, 3))))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,16 +325,17 @@ def _screening_blocks(piece: pa.RecordBatch, shingle_words: int, highest: np.uin
     n_alone = np.bincount(rows[alone], minlength=len(piece))
     tallies = struct_column(key=piece["key"], owner=owners, n_shingles=np.diff(offsets), alone=n_alone)
 
+    singles, repeated = shingles[alone], distinct[counts > 1]
+    used = np.unique(np.concatenate((owners, distinct)) % n_buckets)
+
     def dealt(hashes: np.ndarray, *columns: np.ndarray | pa.Array) -> list[pa.Array]:
         buckets = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
-        bounds = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
+        bounds = np.searchsorted(buckets[order], np.append(used, n_buckets))
         return [list_column(column.take(order), bounds) for column in columns]
 
-    singles, repeated = shingles[alone], distinct[counts > 1]
     lists = [*dealt(owners, tallies), *dealt(singles, singles, owners[rows[alone]]), *dealt(repeated, repeated)]
-    blocks = pa.record_batch([np.arange(n_buckets), *lists], ["bucket", "rows", "alone", "owners", "repeated"])
-    return blocks.filter(pa.array(sum(np.diff(column.offsets) for column in lists) > 0))
+    return pa.record_batch([used, *lists], ["bucket", "rows", "alone", "owners", "repeated"])
 
 
 def _tally_bucket(blocks: pa.Table) -> pa.Table:

@@ -6,10 +6,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from postloom.llm import jaccard_join
 from postloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from postloom.llm.set_tiles import overlaps
 from tests.llm.support import ODD_ROWS, Rows, documents, random_words, with_clashing_columns, words_of
 from tests.support import rows_of, sorted_rows
 
@@ -91,3 +93,24 @@ def test_a_large_group_of_near_copies_is_joined_through_a_salted_centre(spark):
     rows = [(doc_id, " ".join([*centre, f"own{doc_id}"])) for doc_id in range(1, 1_500)]
     found = near_duplicate_groups(documents(spark, [*rows, (0, " ".join(centre + random_words(chance, 30)))]))
     assert sorted_rows(found.groupBy("component_id").count()) == [(0, 1), (1, 1_499)]
+
+
+def test_texts_of_one_template_travel_a_few_times_each_and_lose_no_link(spark, monkeypatch):
+    """Nearly all of the 180,000 pairs share a prefix shingle, and only a few are similar."""
+    chance, rows, shipped, visits = random.Random(5), [], [], jaccard_join._SetJoin.visits
+    monkeypatch.setattr(jaccard_join._SetJoin, "visits", lambda *given: shipped.append(visits(*given)) or shipped[0])
+    template = random_words(chance, 200)
+    for doc_id in range(600):
+        replaced = chance.sample(range(200), 4)
+        rows.append((doc_id, " ".join(f"own{doc_id}" if place in replaced else word for place, word in enumerate(template))))
+    sets = [set(map(hash, shingles(text, 5))) for _, text in rows]
+    expected = [(i, j) for i, j in combinations(range(600), 2) if 9 * len(sets[i] & sets[j]) >= 4 * 2 * 196]
+    assert sorted_rows(similar_pairs(documents(spark, rows)).links.drop("similarity")) == expected != []
+    assert shipped[0].count() <= 6 * len(rows)
+
+
+def test_overlaps_of_common_and_rare_values_equal_intersections():
+    chance = random.Random(6)
+    ones, twos = ([{int(chance.paretovariate(0.4)) for _ in range(chance.randrange(60))} for _ in range(n)] for n in (70, 50))
+    flat = [np.array(part) for sets in (ones, twos) for part in ([value for own in sets for value in own], list(map(len, sets)))]
+    assert overlaps(*flat).tolist() == [[len(one & two) for two in twos] for one in ones]
