@@ -10,14 +10,27 @@ import numpy as np
 
 _MAX_SWEEPS = 12
 _SETTLED = 0.01
-_RULED_OUT = -30.0
+RULED_OUT = -30.0
 
 
 class Graph(NamedTuple):
-    """``features`` has one row per feature and one column per node. Each kind of ``edges`` has two rows of nodes."""
+    """``features`` has one row per feature and one column per node. Each kind of ``edges`` has two rows of nodes.
+
+    Features with many values, such as the word itself, are ``hashed`` to slots, of which slot 0 means none.
+    They count for each node with its ``strength``.
+    """
 
     features: np.ndarray
     edges: Sequence[np.ndarray]
+    hashed: Sequence[np.ndarray] = ()
+    strength: np.ndarray | float = 1.0
+
+
+class Example(NamedTuple):
+    """A graph, and as ``evidence`` the log likelihood of what is known of each node, if it had each label."""
+
+    graph: Graph
+    evidence: np.ndarray
 
 
 class Beliefs(NamedTuple):
@@ -29,19 +42,23 @@ class Beliefs(NamedTuple):
 
 @dataclass(frozen=True)
 class Field:
-    """Log potentials: ``unary`` by label and feature, ``pairwise`` by kind of edge and two labels, symmetric."""
+    """Log potentials: ``unary`` by label and feature, ``pairwise`` by kind of edge and two labels, symmetric,
+    and ``lexical`` by label and slot.
+    """
 
     unary: np.ndarray
     pairwise: np.ndarray
+    lexical: np.ndarray | None = None
 
-    def beliefs(self, graph: Graph, allowed: np.ndarray | None = None) -> Beliefs:
-        """Pass messages along all edges at once until they settle. ``allowed`` limits the labels of nodes.
+    def beliefs(self, graph: Graph, evidence: np.ndarray | None = None) -> Beliefs:
+        """Pass messages along all edges at once until they settle.
 
         This is exact on trees that the sweeps can cross, and an approximation where there are loops.
         """
         local = self.unary.astype(np.float32) @ graph.features.astype(np.float32)
-        if allowed is not None:
-            local[~allowed] += _RULED_OUT
+        local += graph.strength * sum(self.lexical.take(slots, axis=1) for slots in graph.hashed)
+        if evidence is not None:
+            local += evidence
         senders, receivers = np.hstack([*graph.edges, *(ends[::-1] for ends in graph.edges)])
         bounds = np.cumsum([0, *(ends.shape[1] for ends in graph.edges * 2)])
         parts = [slice(start, end) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -62,28 +79,37 @@ class Field:
         ]
         return Beliefs(_softmax(totals), np.array(pairs))
 
-    def fitted(self, graph: Graph, allowed: np.ndarray, n_steps: int = 25, rate: float = 0.5) -> Field:
-        """Raise the likelihood of the ``allowed`` labels by AdaGrad, under a unit Gaussian prior at these weights.
+    def fitted(self, examples: Sequence[Example], n_steps: int = 25, rate: float = 1.5) -> Field:
+        """Raise the likelihood of the evidence by AdaGrad, under a unit Gaussian prior at these weights.
 
-        A node that allows several labels is unlabelled. Label 0 is the baseline, and a label without
-        any example keeps its weights, since there is nothing to weigh its counterexamples against.
+        Label 0 is the baseline. A label that no node is known to have keeps its weights, since there is
+        nothing to weigh its counterexamples against.
         """
+        allowed = np.hstack([evidence for _, evidence in examples]) > RULED_OUT
         learned = (allowed & (allowed.sum(axis=0) == 1)).any(axis=1)
         learned[0] = True
         entities = np.arange(len(learned)) > 0
-        masks = ((learned & entities)[:, None], np.outer(learned, learned) & (entities | entities[:, None]))
-        priors = (self.unary, self.pairwise)
-        weights, squares = [prior.astype(float) for prior in priors], [np.ones(prior.shape) for prior in priors]
+        own = (learned & entities)[:, None]
+        masks = (own, np.outer(learned, learned) & (entities | entities[:, None]), own)
+        priors = (self.unary, self.pairwise, self.lexical)
+        weights, squares = [prior.astype(np.float32) for prior in priors], [np.ones(prior.shape) for prior in priors]
         for _ in range(n_steps):
-            given, free = Field(*weights).beliefs(graph, allowed), Field(*weights).beliefs(graph)
-            pairs = given.pairs - free.pairs
-            gradients = ((given.nodes - free.nodes) @ graph.features.T, pairs + pairs.transpose(0, 2, 1))
+            gradients = map(sum, zip(*map(Field(*weights)._gradients, examples), strict=True))
             for weight, prior, gradient, square, mask in zip(weights, priors, gradients, squares, masks, strict=True):
                 step = (gradient - (weight - prior)) * mask
                 square += step**2
                 weight += rate * step / np.sqrt(square)
         return Field(*weights)
 
+    def _gradients(self, example: Example) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How much more often each feature is expected with the evidence than without it."""
+        graph, evidence = example
+        given, free = self.beliefs(graph, evidence), self.beliefs(graph)
+        nodes, pairs = given.nodes - free.nodes, given.pairs - free.pairs
+        slots, n_slots = np.concatenate(graph.hashed), self.lexical.shape[1]
+        lexical = [np.bincount(slots, np.tile(row, len(graph.hashed)), n_slots) for row in nodes * graph.strength]
+        return nodes @ graph.features.T, pairs + pairs.transpose(0, 2, 1), np.array(lexical)
+
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
     weights = np.exp(scores - scores.max(axis=0))

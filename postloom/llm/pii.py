@@ -3,16 +3,19 @@
 Patterns find what has a fixed form. The field adds names, phone numbers without a country code,
 account numbers and secrets. Its nodes are the tokens that could be part of one; all others are plain
 text. Chain edges join neighbours, and skip edges join the mentions of a token across the whole
-document, whatever their case. So a name that one mention gives away, by a title or as part of an
-e-mail address, is found in all the others, and so is a known phone number in its short form.
+document, whatever their case. A second kind joins similar tokens: a word and the same with an ending, and
+numbers with the same last digits. So a name that one mention gives away, by a title or as part of an
+e-mail address, is found in all the others, and so is a known phone number in its short form. Training
+adds what the corpus's entities look like and which words stand around them, for those that nothing announces.
 
 A null or empty text has no spans. Offsets count code points, and ends are exclusive.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +23,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.llm.arrays import HashSet, list_column, ranges, row_numbers, run_starts, struct_column
-from postloom.llm.crf import Field, Graph
+from postloom.llm.crf import RULED_OUT, Example, Field, Graph
 from postloom.llm.documents import text_function
 from postloom.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from postloom.llm.words import Words, combine, folding, joined_bytes
 
 LABELS = ("plain", "name", "telephone", "account", "secret")
 KINDS = PATTERN_KINDS + LABELS[1:]
-MAX_TRAINING_ROWS = 2_000
-MAX_TRAINING_TEXT_BYTES = 20_000
+MAX_PASSAGES = 2_000
+PASSAGE_CHARACTERS = 4_000
 
 # Words that announce an entity, in English, German, French and Spanish.
 _ABBREVIATED_TITLES = "mr mrs ms dr prof mme mlle sr sra srta"
 _CUES = {
-    "name": f"{_ABBREVIATED_TITLES} miss sir dear name herr frau monsieur madame nom señor señora nombre",
+    "name": f"{_ABBREVIATED_TITLES} miss sir herr frau monsieur madame señor señora",
+    "hint": "dear name contact regards signed nom nombre",
     "telephone": "tel phone telephone mobile cell fax call telefon handy tél téléphone teléfono móvil",
     "account": "account acct iban card ssn passport konto karte compte carte cuenta tarjeta",
     "secret": "password passwd pwd token secret key apikey api_key access_token secret_key passwort contraseña",
 }
+# Words that are addressed as if they were names.
+_ROLES = "all admin client colleague colleagues customer customers department friend friends madam manager member \
+office reader sales service staff support team user users"
 _CUE_LABELS = {word.encode(): label for label, words in _CUES.items() for word in words.split()}
 # What may stand between a cue and its entity. Only an abbreviation has a full stop, and a secret is assigned.
 _IS = rb"(?: (?:is|ist|est|es)\b)"
 _GAPS = {
     "title": re.compile(rb"\.? "),
-    "name": re.compile(_IS + rb"?:? "),
+    "name": re.compile(rb" "),
+    "hint": re.compile(_IS + rb"?:? "),
     "telephone": re.compile(rb"(?: number)?" + _IS + rb"?[.:]? ?\(?"),
     "account": re.compile(rb"(?: (?:number|no|nr))?" + _IS + rb"?[.:]? ?#?"),
     "secret": re.compile(rb"""["']? ?[:=] ?["']?"""),
@@ -59,6 +67,10 @@ _PRIOR_WEIGHTS = {
     "no_digits": (0, -20, -20, 0),
     "long_number": (0, 0, 7, 0),
     "long_mixture": (0, 0, 0, 3),
+    "too_few_digits": (0, -20, 0, 0),
+    "capitals": (-4, 0, 0, 0),
+    "role": (-20, 0, 0, 0),
+    "after_hint_cue": (6.5, 0, 0, 0),
     "after_name_cue": (12, 0, 0, 0),
     "after_telephone_cue": (0, 12, 0, 0),
     "after_account_cue": (0, 0, 12, 0),
@@ -67,17 +79,25 @@ _PRIOR_WEIGHTS = {
     "in_phone": (0, 12, 0, 0),
     "in_card": (0, 0, 12, 0),
 }
-# What it costs to label the two ends of a chain edge, and of a skip edge, differently.
-_PRIOR_DISAGREEMENT = (-3, -8)
+# What it costs to label the two ends of an edge differently: between neighbours, equal tokens and similar ones.
+_PRIOR_DISAGREEMENT = (-3, -8, -5)
+_SLOT_BITS = 17
 UNTRAINED = Field(
     unary=np.array([(0, *weights) for weights in _PRIOR_WEIGHTS.values()], float).T,
     pairwise=np.multiply.outer(_PRIOR_DISAGREEMENT, 1 - np.eye(len(LABELS))),
+    lexical=np.zeros((len(LABELS), 1 << _SLOT_BITS), np.float32),
 )
 # A feature with this much weight for a label is sure enough to stand in for a human's label.
 _SEED_WEIGHT = 7
+# The features that give an entity away by what surrounds it, and the share of entities taken to have one.
+_GIVEAWAYS = UNTRAINED.unary.max(axis=0) > _SEED_WEIGHT
+_ANNOUNCED_SHARE = 0.5
+_STEM_BYTES = 4
+_LOCAL_NUMBER_DIGITS = 7
 
 _TOKENS = folding("".join(chr(code) for code in range(128) if not re.fullmatch(r"\w", chr(code))))
 _CUE_HASHES = HashSet(np.unique(Words.of(pa.array(list(_CUES.values())), _TOKENS).hashes))
+_ROLE_HASHES = Words.of(pa.array([_ROLES]), _TOKENS).hashes
 _NAMED_MAILBOX = re.compile(rb"[A-Za-z]{2,}+[.-][A-Za-z]{2,}+(?=@)")
 # By a token's first two bytes: whether it starts with a capital of an alphabet that UTF-8 writes in one or two.
 _STARTS_WITH_CAPITAL = np.zeros((256, 256), bool)
@@ -86,18 +106,23 @@ for _capital in filter(str.isupper, map(chr, range(0x800))):
 _SPANS_SCHEMA = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def train_tagger(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Field:
-    """Fit the field to up to ``max_rows`` texts of ordinary length, which are chosen by their hashes.
+def train_tagger(docs: DataFrame, max_passages: int = MAX_PASSAGES, passage_characters: int = PASSAGE_CHARACTERS) -> Field:
+    """Fit the field to up to ``max_passages`` passages, chosen by their hashes from all along all texts.
 
-    The labels are weak: tokens with a cue or inside a pattern are entities, tokens tied to those by edges
-    are unlabelled, and the rest is plain. From them it learns what the corpus's entities look like.
+    The labels are weak: tokens with a cue or inside a pattern are entities, and of the others it is only known
+    that nothing announces them. Each passage is also shown with its cues hidden, so that the field has to
+    learn from the tokens themselves and from their neighbours.
     """
-    texts = docs.select("text").where(F.octet_length("text").between(1, MAX_TRAINING_TEXT_BYTES))
-    # Only hashes are ranked, so that no task sends texts that are not used.
-    lowest = texts.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(max_rows)
-    chosen = texts.where(F.xxhash64("text") <= F.lit(lowest.agg(F.max("hash")).first()[0])).distinct().toArrow()
-    graph = _Tokens.of(chosen.sort_by("text")["text"].combine_chunks()).graph
-    return UNTRAINED.fitted(graph, _weak_labels(graph))
+    texts = docs.select("text").where("text != ''")
+    numbers = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / passage_characters).cast("int"))
+    passages = texts.select("text", F.xxhash64("text").alias("hash")).select("*", F.explode(numbers).alias("number"))
+    passages = passages.withColumn("hash", F.xxhash64("hash", "number"))
+    # Only hashes are ranked, so that no task sends passages that are not used.
+    lowest = passages.select("hash").distinct().orderBy("hash").limit(max_passages)
+    chosen = passages.where(F.col("hash") <= F.lit(lowest.agg(F.max("hash")).first()[0]))
+    passage = F.substring("text", F.col("number") * passage_characters + 1, passage_characters)
+    chosen = chosen.select(passage.alias("text")).distinct().toArrow()
+    return UNTRAINED.fitted(_weak_examples(_Tokens.of(chosen.sort_by("text")["text"].combine_chunks()).graph))
 
 
 def personal_spans(tagger: Field = UNTRAINED, text: Column | str = "text") -> Column:
@@ -127,15 +152,22 @@ def _masked(text: str | None, spans: list[dict]) -> str | None:
     return text and "".join(parts) + text[done:]
 
 
-def _weak_labels(graph: Graph) -> np.ndarray:
-    """The labels that each node may have."""
+def _weak_examples(graph: Graph) -> list[Example]:
+    """The graph as it is and with its giveaways hidden, each with what is known of its labels."""
     possible = (UNTRAINED.unary < -_SEED_WEIGHT) @ graph.features == 0
     seeds = ((UNTRAINED.unary >= _SEED_WEIGHT) @ graph.features) & possible
-    near = seeds.any(axis=0)
+    sure = np.where(seeds.any(axis=0) & ~seeds, RULED_OUT, 0.0)
+    near = seeds.any(axis=0) | graph.features[list(_PRIOR_WEIGHTS).index("after_hint_cue")]
     ones, twos = np.hstack(graph.edges)
     while (spreading := near[ones] != near[twos]).any():
         near[ones[spreading]] = near[twos[spreading]] = True
-    return np.where(seeds.any(axis=0), seeds, near | (np.arange(len(LABELS)) == 0)[:, None])
+    # An entity may well go unannounced, so the lack of a cue speaks only a little against one.
+    unannounced = np.outer(np.arange(len(LABELS)) > 0, ~near * graph.strength) * math.log(1 - _ANNOUNCED_SHARE)
+    # The word before a lone mention would betray whether a cue stood there. It is learned from repeated tokens.
+    *looks, word_before = graph.hashed
+    looks.append(word_before * (graph.strength < 1))
+    hidden = graph._replace(features=graph.features & ~_GIVEAWAYS[:, None], hashed=looks)
+    return [Example(graph, sure), Example(hidden, sure + unannounced)]
 
 
 @dataclass(frozen=True)
@@ -155,7 +187,7 @@ class _Tokens:
         joined, text_starts = joined_bytes(texts)
         data = np.frombuffer(joined, np.uint8)
         words = Words.of_bytes(joined, text_starts, _TOKENS)
-        texts_of_words, lengths = row_numbers(words.offsets), words.ends - words.starts
+        lengths = words.ends - words.starts
         matches = _matches(joined, text_starts)
         inside = {kind: _covered(words, matches[matches[:, 2] == place]) for place, kind in enumerate(PATTERN_KINDS)}
         mailboxes = (_NAMED_MAILBOX.match(joined, start, end) for start, end, kind in matches.tolist() if kind == 0)
@@ -168,14 +200,13 @@ class _Tokens:
         nodes = np.flatnonzero(could_be & ~is_cue & ~inside["email"] & ~inside["ip"] | in_mailbox)
         starts, ends, lengths, n_digits = (values[nodes] for values in (words.starts, words.ends, lengths, n_digits))
         chain = _chain_edges(data, starts, ends, n_digits > 0)
-        # Short numbers recur by chance.
-        repeatable = np.flatnonzero(lengths >= 2 + (n_digits > 0))
-        mentions = combine(words.hashes[nodes[repeatable]], texts_of_words[nodes[repeatable]].view(np.uint64))
-        _, firsts, groups = np.unique(mentions, return_index=True, return_inverse=True)
-        skip = np.array([repeatable[firsts[groups]], repeatable])
-        skip = skip[:, skip[0] != skip[1]]
+        chain = chain[:, in_mailbox[nodes[chain[0]]] == in_mailbox[nodes[chain[1]]]]
+        tokens = Words(words.folded, starts, ends, np.searchsorted(starts, text_starts))
+        skip, similar = _skip_edges(tokens, n_digits)
         first_mention, in_run = np.ones(len(nodes), bool), np.zeros(len(nodes), bool)
         first_mention[skip[1]], in_run[chain[1]] = False, True
+        runs = np.cumsum(~in_run) - 1
+        capitals = (data[starts + 1] - ord("A") < 26) & (n_digits == 0)
         features = {
             "first_mention": first_mention,
             "first_mention_in_run": first_mention & in_run,
@@ -184,12 +215,27 @@ class _Tokens:
             "no_digits": n_digits == 0,
             "long_number": (n_digits == lengths) & (lengths >= 14) & (lengths <= 19),
             "long_mixture": (n_digits > 0) & (n_digits < lengths) & (lengths >= 20),
+            "too_few_digits": first_mention & (np.bincount(runs, n_digits)[runs] < _LOCAL_NUMBER_DIGITS),
+            "capitals": first_mention & capitals,
+            "role": np.isin(tokens.hashes, _ROLE_HASHES),
             **{f"after_{label}_cue": follows[nodes] for label, follows in after.items()},
             "in_named_mailbox": in_mailbox[nodes],
             "in_phone": inside["phone"][nodes],
             "in_card": inside["card"][nodes],
         }
-        graph = Graph(np.array([features[name] for name in _PRIOR_WEIGHTS]), (chain, skip))
+        shape = np.minimum(lengths, 24), np.ceil(4 * n_digits / lengths), capitals, data[starts] - ord("A") < 26
+        looks = [
+            tokens.hashes,
+            replace(tokens, ends=np.minimum(starts + 3, ends)).hashes,
+            replace(tokens, starts=np.maximum(ends - 3, starts)).hashes,
+            combine(*(part.astype(np.uint64) for part in shape)),
+            *(_neighbours(words, is_cue, nodes, step) for step in (1, -1)),
+        ]
+        # The mentions of a token share one vote, so that their number alone decides nothing.
+        n_mentions = 1 + np.bincount(skip[0], minlength=len(nodes))
+        n_mentions[skip[1]] = n_mentions[skip[0]]
+        dense = np.array([features[name] for name in _PRIOR_WEIGHTS])
+        graph = Graph(dense, (chain, skip, similar), _slots(looks), 1 / n_mentions.astype(np.float32))
         return cls(data, text_starts, matches, starts, ends, sum(inside.values())[nodes] > 0, graph)
 
     def spans(self, tagger: Field) -> pa.ListArray:
@@ -243,6 +289,43 @@ def _cues(joined: bytes, words: Words) -> tuple[np.ndarray, dict[str, np.ndarray
     return is_cue, {label: np.isin(words.starts, places, kind="sort") for label, places in announced.items()}
 
 
+def _neighbours(words: Words, is_cue: np.ndarray, nodes: np.ndarray, step: int) -> np.ndarray:
+    """The hash of the word so many steps from each node in its text. A cue has a feature of its own, and gives 0."""
+    texts, places = np.searchsorted(words.offsets, nodes, "right") - 1, nodes + step
+    shown = (places >= words.offsets[texts]) & (places < words.offsets[texts + 1]) & ~is_cue.take(places, mode="clip")
+    return words.hashes.take(places, mode="clip") * shown
+
+
+def _slots(hashes_by_feature: list[np.ndarray]) -> list[np.ndarray]:
+    return [
+        (combine(hashes, np.uint64(number)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64) * (hashes != 0)
+        for number, hashes in enumerate(hashes_by_feature)
+    ]
+
+
+def _skip_edges(tokens: Words, n_digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from each token's first mention in its text to the others, and between the first of similar tokens."""
+    lengths, texts = tokens.ends - tokens.starts, row_numbers(tokens.offsets).view(np.uint64)
+
+    def stars(nodes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, firsts, groups = np.unique(combine(hashes, texts[nodes]), return_index=True, return_inverse=True)
+        edges = np.array([nodes[firsts[groups]], nodes])
+        return keys, nodes[firsts], edges[:, edges[0] != edges[1]]
+
+    # Short numbers recur by chance.
+    repeatable = np.flatnonzero(lengths >= 2 + (n_digits > 0))
+    keys, firsts, equal = stars(repeatable, tokens.hashes[repeatable])
+    numbers = np.sort(firsts[(n_digits == lengths)[firsts] & (lengths[firsts] >= _LOCAL_NUMBER_DIGITS)])
+    tails = replace(tokens, starts=tokens.ends[numbers] - _LOCAL_NUMBER_DIGITS, ends=tokens.ends[numbers])
+    similar, known = [stars(numbers, tails.hashes)[2]], HashSet(keys)
+    for ending in (1, 2):
+        longer = firsts[(n_digits[firsts] == 0) & (lengths[firsts] >= _STEM_BYTES + ending)]
+        stems = replace(tokens, starts=tokens.starts[longer], ends=tokens.ends[longer] - ending)
+        inflected, places = known.find(combine(stems.hashes, texts[longer]))
+        similar.append(np.array([firsts[places], longer[inflected]]))
+    return equal, np.hstack(similar)
+
+
 def _chain_edges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, has_digits: np.ndarray) -> np.ndarray:
     """Joins neighbours that one space or hyphen parts, and groups of digits that a number's punctuation parts."""
     gaps, opening, closing = starts[1:] - ends[:-1], data[ends[:-1]], data[starts[1:] - 1]

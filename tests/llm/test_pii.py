@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from postloom.llm import queries
+from postloom.llm import pii, queries
 from postloom.llm.crf import Field, Graph
 from postloom.llm.pii import UNTRAINED, masked_text, train_tagger
 from postloom.llm.pii_patterns import PATTERN_KINDS, pattern_spans
@@ -29,6 +32,7 @@ PATTERNS = (
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
 FRAGMENTS = (*"a@. -+(1", "b.cc", "0255", "256", "10.0.0.1", "4111 1111 1111 1111", "5550100")
+HARMLESS = ("Dear Customer Service Team,", "Its name is README.", "We call 2024 a good year. 2024 was long.")
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
@@ -74,10 +78,15 @@ def test_one_telling_mention_labels_the_distant_ones_of_its_own_document(spark,
     filler, clean = prose(chance, 30), [prose(chance, 8) for _ in range(60)]
     cases = {
         f"Ann Lee wrote.\n{filler}\nAsk Dr. Ann Lee, or LEE.": f"<name> wrote.\n{filler}\nAsk Dr. <name>, or <name>.",
-        "Ann Lee wrote.": "Ann Lee wrote.",
+        # No edge leads to another document. Only training can carry a name there.
+        "Ann Lee wrote.": "<name> wrote." if trained else "Ann Lee wrote.",
         "Mail jo.roe@example.org; Roe knows.": "Mail <email>; <name> knows.",
         "Ring +1 202 555 0100, or just 555 0100.": "Ring <phone>, or just <telephone>.",
         "password: hunter22x, yes, hunter22x": "password: <secret>, yes, <secret>",
+        "Please contact John Smith today.": "Please contact <name> today.",
+        "Frau Moller kam in Mollers neuem Wagen.": "Frau <name> kam in <name> neuem Wagen.",
+        "tel 12025550188, locally 5550188": "tel <telephone>, locally <telephone>",
+        **{text: text for text in HARMLESS},
         **{text: text for text in [*clean, *(text for _, text in ODD_ROWS[:-1])]},
     }
     docs = with_clashing_columns(documents(spark, list(enumerate(cases))))
@@ -85,6 +94,56 @@ def test_one_telling_mention_labels_the_distant_ones_of_its_own_document(spark,
     assert dict(rows_of(docs.select("text", masked_text(tagger)))) == cases
 
 
+def planted_text(chance: random.Random) -> tuple[str, set[tuple]]:
+    """A text and its spans. Half of the entities have no cue, and each kind has a harmless look-alike."""
+
+    def word(ending: str = "") -> str:
+        return "".join(chance.choices("abdegilmnoru", k=chance.randint(4, 6))).capitalize() + ending
+
+    def digits(count: int) -> str:
+        return "".join(chance.choices("0123456789", k=count))
+
+    stranger, parts = word(), []
+    for cue, other, kind, entity in (
+        ("Dr.", "with", "name", word(chance.choice(("ski", "son")))),
+        ("tel", "at", "telephone", f"555-{digits(4)}"),
+        ("account", "into", "account", f"XY9{digits(11)}"),
+        ("token:", "use", "secret", f"tok_{word().lower()}{digits(5)}"),
+    ):
+        parts.append((chance.choice((cue, other)), kind, entity))
+    parts += [("near", None, word("ton")), ("order", None, digits(8)), ("part", None, f"AB{digits(4)}")]
+    if chance.random() < 0.4:
+        parts += [("Mrs", "name", stranger), ("near", "name", stranger), ("the", "name", f"{stranger}s")]
+    text, spans = "", set()
+    for before, kind, entity in chance.sample(parts, len(parts)):
+        text += f"{prose(chance, 1)[:-1]} {before} {entity}"
+        spans.add((kind, len(text) - len(entity), len(text)))
+        text += f" {prose(chance, 1).lower()}\n"
+    return text, {span for span in spans if span[0]}
+
+
+def precision_and_recall(tagger: Field, planted: list[tuple[str, set]]) -> dict[str, tuple[float, float]]:
+    texts, truths = zip(*planted, strict=True)
+    tagged = pii._Tokens.of(pa.array(texts)).spans(tagger).to_pylist()
+    found = {(*span.values(), row) for row, spans in enumerate(tagged) for span in spans}
+    wanted = {(*span, row) for row, spans in enumerate(truths) for span in spans}
+    right, *totals = (Counter(span[0] for span in spans) for spans in (found & wanted, found, wanted))
+    return {kind: tuple(right[kind] / max(total[kind], 1) for total in totals) for kind in pii.LABELS[1:]}
+
+
+def test_training_on_long_texts_beats_the_priors_and_a_field_without_skip_edges(spark, monkeypatch):
+    chance = random.Random(14)
+    long_texts = [(doc_id, "".join(planted_text(chance)[0] for _ in range(40))) for doc_id in range(10)]
+    assert min(len(text) for _, text in long_texts) > 30_000
+    docs, held_out = documents(spark, long_texts), [planted_text(chance) for _ in range(300)]
+    priors, trained = (precision_and_recall(tagger, held_out) for tagger in (UNTRAINED, train_tagger(docs)))
+    monkeypatch.setattr(pii, "_skip_edges", lambda *_: np.zeros((2, 2, 0), int))
+    chain_only = precision_and_recall(train_tagger(docs), held_out)
+    print(f"precision and recall: {priors=} {trained=} {chain_only=}")
+    assert all(min(trained[kind]) > 0.9 and trained[kind][1] > priors[kind][1] + 0.15 for kind in trained)
+    assert math.prod(trained["name"]) > math.prod(chain_only["name"]) + 0.15
+
+
 @pytest.mark.parametrize(("skip_edge", "tolerance"), [([[0], [4]], 0.01), ([[0], [3]], 0.05)])
 def test_message_passing_agrees_with_summing_over_all_labellings(skip_edge, tolerance):
     chance = np.random.default_rng(2)
