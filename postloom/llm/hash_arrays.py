@@ -24,8 +24,10 @@ from pyspark import SparkFiles
 from postloom.llm.arrays import list_column, offsets_of, run_starts, sorted_with_order
 from postloom.llm.words import combine, scramble
 
-# Well below the number of mappings that an operating system allows a process.
-_MAPPED_SHARDS = 4096
+# Every executor may map a table of so many shards whole. That is about a gigabyte.
+MAX_MAPPED_SHARDS = 256
+# The schemes that Hadoop and Arrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # A wrong guess at the most usual row would only cost space.
 _SAMPLING_STEP = 64
 _ROWS_IN_CACHE = 8192
@@ -104,36 +106,44 @@ class HashTable:
     def n_shards(self) -> int:
         return 1 << self.shard_bits
 
+    def shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self.shard_bits)).view(np.int64)
+
     def shard_bounds(self, ascending: np.ndarray) -> np.ndarray:
         """Where each shard starts among sorted hashes."""
-        shards = ascending >> np.uint64(64 - self.shard_bits)
-        return np.searchsorted(shards, np.arange(self.n_shards + 1, dtype=np.uint64))
+        return np.searchsorted(self.shards_of(ascending), np.arange(self.n_shards + 1))
+
+    def shard_uri(self, number: int) -> str:
+        """The address of a shard as Arrow's file systems take it."""
+        scheme, _, rest = self.folder.partition(":")
+        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}/{number}"
 
     def write(self, number: int, ascending: np.ndarray, columns: np.ndarray) -> None:
         """Store one shard. It appears all at once, and a task that is run again stores the same bytes."""
         shard = Shard.of(ascending << np.uint64(self.shard_bits), columns)
         arrays = pa.record_batch([list_column(part.ravel(), [0, part.size]) for part in shard], Shard._fields)
-        file_system, path = fs.FileSystem.from_uri(f"{self.folder}/{number}")
+        file_system, path = fs.FileSystem.from_uri(self.shard_uri(number))
         file_system.create_dir(os.path.dirname(path))
         with file_system.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as file:
             with pa.ipc.new_file(file, arrays.schema) as writer:
                 writer.write(arrays)
         file_system.move(draft, path)
 
-    def open(self, number: int) -> Shard:
-        with pa.memory_map(local_file(*fs.FileSystem.from_uri(f"{self.folder}/{number}"))) as file:
+    def open(self, number: int, keep_copy: bool = True) -> Shard:
+        """Map a shard. Without ``keep_copy`` one from a remote store is read into memory, and leaves no file behind."""
+        file_system, path = fs.FileSystem.from_uri(self.shard_uri(number))
+        can_map = keep_copy or isinstance(file_system, fs.LocalFileSystem)
+        with pa.memory_map(local_file(file_system, path)) if can_map else file_system.open_input_file(path) as file:
             arrays = pa.ipc.open_file(file.read_buffer()).get_batch(0)
         rows, *parts = (column.values.to_numpy() for column in arrays.columns)
         return Shard(rows.reshape(-1, self.width), *parts)
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from hashes to the columns of their counts, which are zeros for an absent hash."""
-        mapped = functools.lru_cache(_MAPPED_SHARDS)(self.open)
+        mapped = functools.lru_cache(MAX_MAPPED_SHARDS)(self.open)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
-            ascending, order = sorted_with_order(hashes)
-            distinct, places = ascending[first := run_starts(ascending)], np.empty_like(order)
-            places[order] = first.cumsum() - 1
+            distinct, places = distinct_with_places(hashes)
             found = np.zeros((len(distinct), self.width), np.int64)
             bounds, inside = self.shard_bounds(distinct), distinct << np.uint64(self.shard_bits)
             for number in np.flatnonzero(np.diff(bounds)).tolist():
@@ -144,6 +154,14 @@ class HashTable:
         return look_up
 
 
+def distinct_with_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and where each given one stands among them."""
+    ascending, order = sorted_with_order(hashes)
+    first, places = run_starts(ascending), np.empty_like(order)
+    places[order] = first.cumsum() - 1
+    return ascending[first], places
+
+
 def local_file(file_system: fs.FileSystem, path: str) -> str:
     """A path that can be mapped. A file of a remote store is fetched once into the executor's own files."""
     if isinstance(file_system, fs.LocalFileSystem):

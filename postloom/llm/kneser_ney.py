@@ -3,7 +3,7 @@
 Spark counts the n-grams, and each shard of the counts is stored as a sorted hash array. Each order
 sends the next lower one its continuation counts and the statistics of its contexts, so one entry holds
 all that an n-gram contributes. Workers map the arrays and work out the probabilities as they score.
-Nothing is pruned.
+Nothing is pruned. Once the model is too large for an executor, each maps only the shards that it is asked about.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text.
 A null text is an empty one. Texts start in a context of begin marks, and all unknown words share the
@@ -21,15 +21,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postloom.llm.arrays import offsets_of, ranges, row_sums, struct_column
 from postloom.llm.counting import BLOCK_SCHEMA, Counts, reduce_shards
 from postloom.llm.documents import Describe, pieces, text_function
-from postloom.llm.hash_arrays import HashTable, hash_rows
+from postloom.llm.hash_arrays import MAX_MAPPED_SHARDS, HashTable, hash_rows
+from postloom.llm.lookups import Asking, answered, map_with_lookups
 from postloom.llm.words import Words
 from postloom.session import default_settings, shuffle_partitions
 from postloom.storage import files
-from postloom.storage.scratch import scratch_path
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, scratch_path
 
 # Unknown words have the id 0, which is what a lookup gives for them.
 _BEGIN_ID, _FIRST_WORD_ID = 1, 2
@@ -42,8 +44,6 @@ _SCORING_PIECE_BYTES = 2 << 20
 _CONTEXT_WIDTH = 5
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 _USUAL_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-# Shuffles are as large as the model, so each goes when its job ends and not at some later garbage collection.
-_COUNTING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCORE_SCHEMA = "n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"
 
 
@@ -59,7 +59,9 @@ class NgramModel:
     n_types: int
 
 
-def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, order: int = 3, folder: str | None = None, max_mapped_shards: int = MAX_MAPPED_SHARDS
+) -> NgramModel:
     """Count all texts into a new ``folder`` that every executor can reach, by default in scratch space."""
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -80,7 +82,7 @@ def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None
         for length in range(1, order)
     ]
     tables.append(HashTable(f"{folder}/order-{order}", shard_bits, 1))
-    _count_ngrams(texts, vocabulary, tables)
+    _count_ngrams(texts, vocabulary, tables, max_mapped_shards)
     summaries = _summaries(spark, tables)
     total, n_seen, once, twice, *_ = summaries[0]
     discounts = tuple(_discounts(summary[2:]) for summary in summaries)
@@ -93,14 +95,31 @@ def ngram_score(model: NgramModel, text: Column | str = "text") -> Column:
 
     The score is the base-10 logarithm of the text's probability. ``unigram_score`` is the same by
     add-one smoothed word counts, as a yardstick. A model of no text gives every text the score 0.
+    Every task maps the whole model for this, so a large one needs ``with_ngram_score``.
     """
 
     def prepare() -> Describe:
-        return _Scorer(model).describe
+        readers = [[model.vocabulary.reader()], [table.reader() for table in model.tables]]
+        return lambda texts: answered(_scores(model, texts), readers)
 
     return text_function(prepare, _SCORE_SCHEMA, _SCORING_PIECE_BYTES)(text)
 
 
+def with_ngram_score(docs: DataFrame, model: NgramModel, max_mapped_shards: int = MAX_MAPPED_SHARDS) -> DataFrame:
+    """Every row with ``ngram_score`` of its text in place of ``text`` and of any column ``scored``, for any model."""
+    others = (docs[f"`{name}`"] for name in docs.columns if name not in ("text", "scored"))
+    # The constant keeps the struct from being empty.
+    rows = docs.select(F.struct(*others, F.lit(True).alias("text")).alias("row"), "text")
+
+    def score(piece: pa.RecordBatch) -> Asking:
+        return piece.select(["row"]).append_column("scored", (yield from _scores(model, piece["text"])))
+
+    schema = StructType([rows.schema["row"]]).add("scored", StructType.fromDDL(_SCORE_SCHEMA))
+    steps = [[model.vocabulary], model.tables]
+    scored = map_with_lookups(rows, score, steps, schema, _SCORING_PIECE_BYTES, max_mapped_shards)
+    return scored.select("row.*", "scored").drop("text")
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the tokens as a one-column key, and the offsets of the texts."""
     words = Words.of(texts)
@@ -130,15 +149,14 @@ def _count_words(texts: DataFrame, vocabulary: HashTable) -> None:
     _run(reduce_shards(texts.mapInArrow(send, BLOCK_SCHEMA), vocabulary, 1, 1, store))
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTable]) -> None:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = vocabulary.reader()
-        for piece in pieces(batches, _COUNTING_PIECE_BYTES):
-            tokens, offsets = _tokens(piece["text"])
-            grams = _ngrams(look_up(hash_rows(tokens))[1], offsets, len(tables))
-            yield Counts.summed(grams, np.ones_like(tokens, np.uint8)).blocks(tables[-1])
+def _count_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTable], max_mapped_shards: int) -> None:
+    def send(piece: pa.RecordBatch) -> Asking:
+        tokens, offsets = _tokens(piece["text"])
+        grams = _ngrams((yield [hash_rows(tokens)])[0][1], offsets, len(tables))
+        return Counts.summed(grams, np.ones_like(tokens, np.uint8)).blocks(tables[-1])
 
-    blocks = texts.mapInArrow(send, BLOCK_SCHEMA)
+    schema = StructType.fromDDL(BLOCK_SCHEMA)
+    blocks = map_with_lookups(texts, send, [[vocabulary]], schema, _COUNTING_PIECE_BYTES, max_mapped_shards)
     for length, table in reversed(list(enumerate(tables, 1))):
         store = functools.partial(_store_ngrams, table, tables[length - 2] if length > 1 else None)
         blocks = reduce_shards(blocks, table, length, table.width, store)
@@ -147,7 +165,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTabl
 
 def _run(blocks: DataFrame) -> None:
     """Run the steps that store the shards. The last of them returns no blocks."""
-    with default_settings(blocks.sparkSession, _COUNTING_SETTINGS):
+    with default_settings(blocks.sparkSession, PROMPT_SHUFFLE_CLEANUP):
         blocks.collect()
 
 
@@ -179,7 +197,7 @@ def _summaries(spark: SparkSession, tables: list[HashTable]) -> list[list[int]]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for place, table in enumerate(tables):
                 if number < table.n_shards:
-                    shard = table.open(number)
+                    shard = table.open(number, keep_copy=False)
                     counts = shard.rows[:, 0]
                     sums = np.array([counts, counts > 0, *(counts == count for count in range(1, 5))]) @ shard.uses
                     yield pa.record_batch([[place], *sums[:, None]], ["place", *names])
@@ -198,37 +216,33 @@ def _discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     return (0.0, *discounts) if min(discounts) > 0 else _USUAL_DISCOUNTS
 
 
-class _Scorer:
-    def __init__(self, model: NgramModel):
-        self.model = model
-        self.look_up_words = model.vocabulary.reader()
-        self.look_ups = [table.reader() for table in model.tables]
-
-    def describe(self, texts: pa.Array) -> pa.Array:
-        tokens, offsets = _tokens(texts)
-        word_counts, ids = self.look_up_words(hash_rows(tokens))
-        scores = row_sums(np.log10(self.probabilities(ids, offsets)), offsets, float)
-        n_tokens, add_one_total = np.diff(offsets), self.model.n_tokens + self.model.n_types + 1
-        return struct_column(
-            n_tokens=n_tokens,
-            n_known=row_sums(word_counts > 0, offsets),
-            unigram_score=row_sums(np.log10(word_counts + 1), offsets, float) - n_tokens * math.log10(add_one_total),
-            score=scores,
-            perplexity=10 ** (-scores / n_tokens),
-        )
-
-    def probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """From the uniform distribution upwards; an order whose context was never seen changes nothing."""
-        grams = _ngrams(ids, offsets, len(self.look_ups))
-        probabilities = np.full(len(ids), 1 / (self.model.n_types + 1))
-        context = np.array(self.model.empty_context)[:, None]
-        for length, (look_up, discounts) in enumerate(zip(self.look_ups, self.model.discounts, strict=True), 1):
-            entries = look_up(hash_rows(grams[-length:]))
-            total, in_repeats, twice, more = context
-            own = entries[0] - np.take(discounts, entries[0], mode="clip")
-            set_aside = discounts[1] * (total - in_repeats) + discounts[2] * twice + discounts[3] * more
-            probabilities = np.where(total > 0, (own + set_aside * probabilities) / np.maximum(total, 1), probabilities)
-            # The context of the next order is this order's n-gram one token earlier.
-            context = np.roll(entries[1:], 1, axis=1)
-            context[:, offsets[:-1]] = look_up(hash_rows(np.full((length, 1), _BEGIN_ID)))[1:]
-        return probabilities
+def _scores(model: NgramModel, texts: pa.Array) -> Asking:
+    """Asks for the words, and then for the n-grams of all orders, each with that of only begin marks at the end."""
+    tokens, offsets = _tokens(texts)
+    ((word_counts, ids),) = yield [hash_rows(tokens)]
+    grams = np.pad(_ngrams(ids, offsets, len(model.tables)), ((0, 0), (0, 1)), constant_values=_BEGIN_ID)
+    entries = yield [hash_rows(grams[-length:]) for length in range(1, len(grams) + 1)]
+    scores = row_sums(np.log10(_probabilities(model, entries, offsets)), offsets, float)
+    n_tokens, add_one_total = np.diff(offsets), model.n_tokens + model.n_types + 1
+    return struct_column(
+        n_tokens=n_tokens,
+        n_known=row_sums(word_counts > 0, offsets),
+        unigram_score=row_sums(np.log10(word_counts + 1), offsets, float) - n_tokens * math.log10(add_one_total),
+        score=scores,
+        perplexity=10 ** (-scores / n_tokens),
+    )
+
+
+def _probabilities(model: NgramModel, entries: list[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """From the uniform distribution upwards; an order whose context was never seen changes nothing."""
+    probabilities = np.full(offsets[-1], 1 / (model.n_types + 1))
+    context = np.array(model.empty_context)[:, None]
+    for columns, discounts in zip(entries, model.discounts, strict=True):
+        total, in_repeats, twice, more = context
+        own = columns[0, :-1] - np.take(discounts, columns[0, :-1], mode="clip")
+        set_aside = discounts[1] * (total - in_repeats) + discounts[2] * twice + discounts[3] * more
+        probabilities = np.where(total > 0, (own + set_aside * probabilities) / np.maximum(total, 1), probabilities)
+        # The context of the next order is this order's n-gram one token earlier.
+        context = np.roll(columns[1:, :-1], 1, axis=1)
+        context[:, offsets[:-1]] = columns[1:, -1:]
+    return probabilities

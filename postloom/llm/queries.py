@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postloom.llm.decontamination import contamination
 from postloom.llm.documents import in_fold, read_table
 from postloom.llm.jaccard_join import near_duplicate_groups
-from postloom.llm.kneser_ney import ngram_score, train_ngram_model
+from postloom.llm.kneser_ney import train_ngram_model, with_ngram_score
 from postloom.llm.language_id import language_of, train_language_model
 from postloom.llm.licenses import license_labels, license_scan
 from postloom.llm.line_dedup import dedup_lines
@@ -105,7 +105,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability by a trigram model. A seventh of them are held out from its counts."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
     model = train_ngram_model(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), ngram_score(model).alias("scored")).selectExpr(
+    return with_ngram_score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).selectExpr(
         "doc_id",
         "held_out",
         "scored.n_tokens",

@@ -27,3 +27,8 @@ def test_hashes_that_differ_only_in_their_last_bits_are_sorted_too(highest):
     hashes = np.random.default_rng(1).integers(highest, size=5_000, dtype=np.uint64)
     ascending, order = sorted_with_order(hashes)
     assert np.array_equal(ascending, np.sort(hashes)) and np.array_equal(order, np.argsort(hashes, kind="stable"))
+
+
+def test_the_schemes_of_hadoop_are_translated_for_arrow():
+    assert HashTable("s3a://made-up-bucket/model", 1, 1).shard_uri(0) == "s3://made-up-bucket/model/0"
+    assert HashTable("hdfs://made-up-host:8020/model", 1, 1).shard_uri(1) == "hdfs://made-up-host:8020/model/1"

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from postloom.llm import queries
-from postloom.llm.kneser_ney import ngram_score, train_ngram_model
+from postloom.llm.kneser_ney import ngram_score, train_ngram_model, with_ngram_score
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns, words_of, write_corpus
 from tests.support import rows_of, sorted_rows
 
@@ -83,7 +83,7 @@ def test_the_report_learns_from_its_fold_and_beats_word_counts_on_the_rest(spark
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
-    rows = corpus + ODD_ROWS[:-1]
+    rows = corpus + ODD_ROWS
     training = [text for doc_id, text in rows if not is_held_out(doc_id)]
     plain, counts = PlainModel(training, 3), Counter(token for text in training for token in [*words_of(text), END])
     total, expected = counts.total(), []
@@ -99,3 +99,14 @@ def test_the_report_learns_from_its_fold_and_beats_word_counts_on_the_rest(spark
 def test_an_existing_folder_is_never_written_to(spark, tmp_path):
     with pytest.raises(FileExistsError):
         train_ngram_model(documents(spark, []), folder=str(tmp_path))
+
+
+@pytest.mark.parametrize("n_rows", [0, 400])
+def test_a_model_that_no_executor_may_map_gives_the_same_scores(spark, corpus, n_rows):
+    rows = (corpus + ODD_ROWS)[:n_rows]
+    plain = PlainModel([text for _, text in rows[50:]], 3)
+    model = train_ngram_model(documents(spark, rows[50:]), max_mapped_shards=0)
+    scored = with_ngram_score(with_clashing_columns(documents(spark, rows)), model, max_mapped_shards=0)
+    found = sorted_rows(scored.select("doc_id", "scored.n_tokens", "`a.b`", "scored.score"))
+    expected = sorted_rows([(doc_id, len(words_of(text)) + 1, "a.b", plain.score(text)) for doc_id, text in rows])
+    assert found == [pytest.approx(row) for row in expected]
