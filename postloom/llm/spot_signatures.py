@@ -19,9 +19,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.llm.documents import unused_name
+from postloom.functions.values import evaluated_once
+from postloom.llm.documents import unused_name, with_both
 from postloom.operators.joins import SaltedRows, lookup
-from postloom.storage.scratch import materialize
+from postloom.session import default_settings
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, scratch_path, scratch_scope, write_table
 
 # Articles, auxiliaries and the commonest prepositions and conjunctions of English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -32,6 +34,8 @@ COMMON_WORDS = frozenset(
     el los las una del al es son y o con por para se su no lo
     """.split()
 )
+# An entry meets every probe of its cell, so a cell is worth splitting with fewer rows than a usual key.
+_HOT_ENTRIES = 64
 
 
 class Matches(NamedTuple):
@@ -97,22 +101,36 @@ class SpotSigs:
         the same or a neighbouring partition. There they must share one of their rarest signatures, early
         enough for the threshold to be in reach. Rows with a null id are left out.
         """
-        if not 0 < threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1")
-        named = docs.where("doc_id IS NOT NULL")
-        signed = materialize(named.select("doc_id", self.signatures(F.col("text")).alias("signatures")))
-        signed = signed.withColumn("digest", F.unhex(F.md5(fingerprint(F.col("signatures")))))
-        classes = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.first("signatures").alias("set"))
-        classes = materialize(classes)
-        ones, twos = classes.toDF("digest", "one_id", "one"), classes.toDF("other", "two_id", "two")
-        scored = materialize(_candidates(classes, threshold)).join(ones, "digest").join(twos, "other")
-        links = scored.select(
-            F.least("one_id", "two_id").alias("class_id"),
-            F.greatest("one_id", "two_id").alias("other_class_id"),
-            likeness(F.col("one"), F.col("two"), threshold).alias("likeness"),
+        index = _Index(docs, self.signatures(F.col("text")), threshold)
+        links = index.verified(index.candidates(index.prefixes).where("node < other"))
+        ids = index.classes.select("set_id", "class_id")
+        links = links.join(ids.toDF("node", "one"), "node").join(ids.toDF("other", "two"), "other")
+        return Matches(
+            index.members.join(index.classes, "digest").select("doc_id", "class_id"),
+            links.selectExpr("least(one, two) AS class_id", "greatest(one, two) AS other_class_id", "likeness"),
         )
-        members = signed.join(classes, "digest").select("doc_id", "class_id")
-        return Matches(members, materialize(links).where("likeness > 0"))
+
+    def partners(self, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+        """Each ``doc_id`` that ``match`` would pair with anything, with one such ``match_id`` and their ``likeness``.
+
+        An exact copy is preferred. Other classes first try the most central class of their signatures, and only
+        those that fail search on. So a large group of near copies costs one comparison per member.
+        """
+        spark = docs.sparkSession
+        path = scratch_path(spark, "partners")
+        with scratch_scope(spark), default_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+            index = _Index(docs, self.signatures(F.col("text")), threshold)
+            early = _both_ways(index.verified(index.central_candidates()))
+            settled = early.select("node").union(index.classes.where("class_id < last_id").select("set_id"))
+            searching = lookup(index.prefixes, settled.toDF("set_id").distinct(), "set_id", "left_anti")
+            links = early.union(index.verified(index.candidates(searching)))
+            nearest = F.expr("min(struct(-likeness AS distance, match_id))").alias("nearest")
+            named = links.join(index.classes.selectExpr("set_id AS other", "class_id AS match_id"), "other")
+            classes = index.classes.drop("set").join(named.groupBy(F.col("node").alias("set_id")).agg(nearest), "set_id", "left")
+            copy = "struct(-1D AS distance, if(doc_id = class_id, last_id, class_id) AS match_id)"
+            matched = lookup(index.members, classes.where("class_id < last_id OR nearest IS NOT NULL"), "digest")
+            best = matched.groupBy("doc_id").agg(F.expr(f"min(if(class_id < last_id, {copy}, nearest))").alias("best"))
+            return write_table(best.selectExpr("doc_id", "best.match_id", "-best.distance AS likeness"), path)
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -133,25 +151,78 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``digest`` and ``other`` that no bound rules out."""
-    # Rounding must never exclude a pair that is exactly at the threshold.
-    share = threshold - 1e-9
-    uses = classes.selectExpr("digest", "size(set) AS size", "explode(set) AS signature")
-    shared = lookup(uses, uses.groupBy("signature").count().where("count > 1"), "signature")
-    # Signatures that no other class has would come first, so counting from the end needs only the shared ones.
-    rest = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("count"), "signature"))
-    prefixes = shared.withColumn("rest", rest).where(F.col("rest") >= share * F.col("size"))
-    prefixes = materialize(prefixes.withColumn("partition", F.floor(F.log("size") / -math.log(share))))
-    index = prefixes.select(F.xxhash64("signature", "partition"), "digest", "size", "rest")
-    index = index.toDF("cell", "other", "other_size", "other_rest")
-    probes = prefixes.selectExpr("*", "explode(array(partition - 1, partition)) AS probed")
-    probes = probes.selectExpr("xxhash64(signature, probed) AS cell", "digest", "size", "rest")
-    return (
-        SaltedRows(index, "cell", "other")
-        .expand(probes)
-        .where("other_size < size OR other_size = size AND other < digest")
-        .where(F.least("rest", "other_rest") * (1 + share) >= share * (F.col("size") + F.col("other_size")))
-        .select("digest", "other")
-        .distinct()
-    )
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)", "likeness")
+
+
+class _Index:
+    """The ``classes`` of equal sets, their ``members``, and their rarest signatures by length partition."""
+
+    def __init__(self, docs: DataFrame, signatures: Column, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        self.threshold = threshold
+        # Rounding must never exclude a pair that is exactly at the threshold.
+        self.share = share = threshold - 1e-9
+        signed = docs.where("doc_id IS NOT NULL").select("doc_id", evaluated_once(signatures).alias("set"))
+        signed = materialize(signed.withColumn("digest", F.struct(F.xxhash64("set"), F.xxhash64(F.lit(1), "set"))))
+        self.members = signed.select("doc_id", "digest")
+        ends = F.min("doc_id").alias("class_id"), F.max("doc_id").alias("last_id")
+        classes = signed.groupBy("digest").agg(*ends, F.first("set").alias("set"))
+        self.classes = materialize(classes.withColumn("set_id", F.monotonically_increasing_id()))
+
+        uses = self.classes.selectExpr("set_id", "size(set) AS size", "set").selectExpr("set_id", "size", "explode(set) AS signature")
+        shared = lookup(uses, uses.groupBy("signature").count().where("count > 1"), "signature")
+        # Signatures that no other class has would come first, so counting from the end needs only the shared ones.
+        of_set = Window.partitionBy("set_id")
+        placed = shared.select(
+            *uses.columns,
+            F.row_number().over(of_set.orderBy(F.desc("count"), "signature")).alias("rest"),
+            (F.count("*").over(of_set) / F.col("size")).alias("centrality"),
+            F.floor(F.log("size") / -math.log(share)).alias("partition"),
+        )
+        self.prefixes = materialize(placed.where(F.col("rest") >= share * F.col("size")))
+        self.entries = self.prefixes.withColumn("cell", F.xxhash64("signature", "partition"))
+
+    def central_candidates(self) -> DataFrame:
+        """At most one ``other`` class per ``node``, among those with the fewest signatures of their own."""
+        central = F.max(F.struct("centrality", "set_id", "size", "rest")).alias("central")
+        centres = self.entries.groupBy("cell").agg(central).select("cell", "central.*")
+        met = self._in_reach(lookup(_probes(self.prefixes), _as_other(centres), "cell"))
+        counts = met.groupBy("node", "other").count()
+        return counts.groupBy("node").agg(F.expr("max(struct(count, other)).other").alias("other"))
+
+    def candidates(self, prefixes: DataFrame) -> DataFrame:
+        """Each ``other`` class that no bound rules out, for each ``node`` with these prefixes."""
+        probes = materialize(self._near_smallest(_probes(prefixes), self.entries))
+        entries = materialize(_as_other(self._near_smallest(self.entries, probes)))
+        return self._in_reach(SaltedRows(entries, "cell", "other", _HOT_ENTRIES).join(probes)).distinct()
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that match, with their ``likeness``."""
+        paired = with_both(materialize(candidates), self.classes.select("set_id", "set"))
+        scored = paired.select("node", "other", likeness(F.col("one"), F.col("two"), self.threshold).alias("likeness"))
+        return materialize(scored).where("likeness > 0")
+
+    def _suffices(self, overlap: Column) -> Column:
+        return overlap * (1 + self.share) >= self.share * (F.col("size") + F.col("other_size"))
+
+    def _in_reach(self, met: DataFrame) -> DataFrame:
+        """The pairs that meet at a signature which is early enough to be the first match of matching sets."""
+        early = met.where("set_id != other").where(self._suffices(F.least("rest", "other_rest")))
+        return early.selectExpr("set_id AS node", "other")
+
+    def _near_smallest(self, rows: DataFrame, opposite: DataFrame) -> DataFrame:
+        """Without the rows that have too little left even for the smallest set on the other side of their cell."""
+        smallest = opposite.groupBy("cell").agg(F.min("size").alias("other_size"))
+        return lookup(rows, smallest, "cell").where(self._suffices(F.col("rest"))).drop("other_size")
+
+
+def _probes(prefixes: DataFrame) -> DataFrame:
+    """A partner's length is in the same partition or in one next to it."""
+    probes = prefixes.selectExpr("*", "explode(sequence(partition - 1, partition + 1)) AS probed")
+    return probes.selectExpr("xxhash64(signature, probed) AS cell", "set_id", "size", "rest")
+
+
+def _as_other(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("cell", "set_id AS other", "size AS other_size", "rest AS other_rest")

@@ -9,6 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from postloom.llm import spot_signatures
 from postloom.llm.spot_signatures import COMMON_WORDS, SpotSigs
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -71,3 +72,16 @@ def test_partitions_and_pruning_lose_no_match(spark, texts, threshold):
 
 def test_an_empty_table_has_no_matches(spark):
     assert all(rows.isEmpty() for rows in SpotSigs().match(documents(spark, [])))
+
+
+def test_every_document_with_a_match_gets_one_and_a_large_group_is_not_paired_up(spark, monkeypatch, texts):
+    compared, verified = [], spot_signatures._Index.verified
+    monkeypatch.setattr(spot_signatures._Index, "verified", lambda *given: compared.append(given[1].count()) or verified(*given))
+    centre = prose(random.Random(1), 12)
+    rows = [*enumerate([*texts, *(f"{centre} the own{number}" for number in range(600))]), *ODD_ROWS]
+    sets = [(doc_id, signatures(text)) for doc_id, text in rows if doc_id is not None]
+    matches = {(i, j): share for i, one in sets for j, two in sets if i != j and (share := jaccard(one, two)) >= 0.8}
+    found = rows_of(SpotSigs().partners(with_clashing_columns(documents(spark, rows))))
+    assert sorted(doc_id for doc_id, *_ in found) == sorted({doc_id for doc_id, _ in matches})
+    assert all(matches[doc_id, match_id] == likeness for doc_id, match_id, likeness in found)
+    assert sum(compared) < 2 * len(rows)
