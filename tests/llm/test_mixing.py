@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -58,3 +59,21 @@ def test_a_single_source_keeps_every_row_with_words_once(spark):
     rows = mix_sources(docs).rows
     assert rows.columns == [*docs.columns, "epoch", "shuffle_key"]
     assert sorted_rows(rows.select("doc_id", "text")) == sorted_rows([row for row in ODD_ROWS if words_of(row[1])])
+
+
+def test_the_rows_equal_those_of_a_plain_walk_through_the_permuted_blocks(spark, docs):
+    mixture = mix_sources(docs.selectExpr("*", "'old' AS epoch", "'old' AS shuffle_key"), seed=3)
+    expected = []
+    for source, n_tokens, _, quota in rows_of(mixture.sources):
+        own = docs.where(F.col("source").eqNullSafe(source) & F.col("text").rlike(r"\S"))
+        draw = F.xxhash64(F.struct("doc_id", F.xxhash64("text")), F.lit(3))
+        turn = F.xxhash64(F.struct("source"), F.pmod(draw, F.lit(math.ceil(own.count() ** 0.5))), F.lit(3))
+        epochs, left = divmod(quota, n_tokens)
+        for _, equal in itertools.groupby(sorted_rows(own.select(turn, draw, "doc_id", "text"))):
+            equal = list(equal)
+            size = sum(len(words_of(text)) for *_, text in equal)
+            expected += [(doc_id, epoch) for _, _, doc_id, _ in equal for epoch in range(epochs + (size < 2 * left))]
+            left -= size
+    assert sorted_rows(mixture.rows.select("doc_id", "epoch")) == sorted_rows(expected)
+    assert mixture.rows.columns == [*docs.columns, "epoch", "shuffle_key"]
+    assert all(0 <= key <= 1 for (key,) in rows_of(mixture.rows.select("shuffle_key")))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import corpus_pipeline
 from postloom.llm import queries
-from postloom.llm.documents import read_table
+from postloom.llm.documents import PIECE_BYTES, read_table
 from postloom.storage.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, write_corpus
 from tests.support import rows_of
@@ -23,6 +24,7 @@ REPORTS = (
     queries.quality_scores,
     queries.token_counts,
     queries.text_probabilities,
+    queries.license_notices,
     corpus_pipeline.run,
 )
 
@@ -69,3 +71,20 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, tmp_path):
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_an_empty_table_gives_no_rows(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+def test_a_text_larger_than_a_piece_is_read_to_its_end(spark, tmp_path):
+    chance = random.Random(15)
+    item = prose(chance, 2)
+    # The address is made up for the test.
+    text = f"{prose(chance, 20_000)}\n{item}\nMIT License, jo@example.org"
+    assert len(text) > PIECE_BYTES
+    folder = write_corpus(tmp_path, [(1, text)], benchmark=[{"item_id": 1, "text": item}], lang=["en"])
+    with ThreadPoolExecutor(4) as pool:
+        found = dict(zip(REPORTS, pool.map(lambda report: report(spark, folder).first(), REPORTS), strict=True))
+    n_words = len(text.split())
+    assert found[corpus_pipeline.run].text == found[queries.deduplicated_lines].text == text
+    assert found[queries.near_duplicates].n_shingles > 0.99 * n_words and found[queries.token_counts].n_tokens > n_words
+    assert found[queries.text_probabilities].n_known == n_words + 1 and found[queries.benchmark_overlap].n_hit == 20
+    assert found[queries.personal_data].n_email == found[queries.license_notices].n_base == 1
+    assert found[queries.predicted_languages].lang_pred == "en"
