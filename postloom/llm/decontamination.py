@@ -156,7 +156,7 @@ def _corpus_counts(texts: DataFrame, wanted: BloomFilter, widths: list[int]) ->
 
 
 def _prefixes(windows: DataFrame, counts: DataFrame, containment: float) -> DataFrame:
-    """Each distinct window with the ``needed`` number of its shingles, once per ``shingle`` and ``place`` of its prefix.
+    """Each distinct window and how many shingles are ``needed``, once per ``shingle`` and ``place`` of its prefix.
 
     Shingles that the corpus lacks are the rarest of all. They shorten the prefix, but need no room in it.
     """
@@ -169,12 +169,13 @@ def _prefixes(windows: DataFrame, counts: DataFrame, containment: float) -> Data
         .agg(by_rarity)
         .join(distinct, "window_id")
         .withColumn("needed", F.ceil(F.size("shingles") * containment - 1e-9).cast("int"))
-        .selectExpr("window_id", "length", "shingles", "needed", "inline(slice(seen, 1, greatest(size(seen) - needed + 1, 0)))")
+        .selectExpr("*", "inline(slice(seen, 1, greatest(size(seen) - needed + 1, 0)))")
+        .drop("seen", "n")
     )
 
 
 def _matches(texts: DataFrame, wanted: BloomFilter, widths: list[int], window: int) -> DataFrame:
-    """Each ``position`` of a ``shingle`` that passes the filter, and the shingles ``around`` it that a window can reach."""
+    """Each ``position`` of a ``shingle`` that passes the filter, and those ``around`` it that a window can reach."""
     names = ["key", "n_words", "shingle", "position", "around_from", "around"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,7 +142,7 @@ class _SetJoin:
         self.prefixes = self.ordered.drop("shared")
 
     def _ordered(self) -> DataFrame:
-        """Each set's ``shared`` shingles by rarity, its ``prefix`` of ``plain`` of them, and the ``matches`` it asks for.
+        """Each set's ``shared`` shingles by rarity, the first ``plain`` of them as ``prefix``, and its ``matches``.
 
         Shingles that only one set has come first in the order. They shorten the prefix, but need no room in it.
         """

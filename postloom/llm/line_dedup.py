@@ -76,10 +76,12 @@ def _seeded_pairs(lines: DataFrame) -> DataFrame:
         firsts = spots.groupBy(by).agg(F.min(position).alias("first"), F.count("*").alias("n"))
         return materialize(firsts.where("n > 1").drop("n"))
 
-    marks, windows = (lines.selectExpr("key", "size(numbers) AS n_lines", f"inline({name})") for name in ("marks", "windows"))
+    sized = lines.withColumn("n_lines", F.size("numbers"))
+    marks, windows = (sized.select("key", "n_lines", F.inline(name)) for name in ("marks", "windows"))
     fingerprints = repeated(marks, "fingerprint")
     windows = materialize(windows.join(fingerprints, "fingerprint", "left_semi"))
-    seeded = marks.join(fingerprints, "fingerprint").unionByName(windows.join(repeated(windows, "hash"), "hash").drop("hash"))
+    by_window = windows.join(repeated(windows, "hash"), "hash").drop("hash")
+    seeded = marks.join(fingerprints, "fingerprint").unionByName(by_window)
     later = seeded.where(position != F.col("first"))
     seed = F.struct("place", "end", F.col("first.place").alias("source_place"))
     lag = F.col("place") - F.col("first.place")
@@ -145,12 +147,13 @@ def _with_equal_rows_cut(edited: DataFrame, winnowed: DataFrame, cuts: str) -> D
     equal = materialize(with_keys(edited, keys, "left_semi").withColumn(number, F.monotonically_increasing_id()))
     firsts = equal.groupBy(row_key()).agg(F.min(number).alias(number)).select(number, F.lit(True).alias(is_first))
     everything = F.array(F.array(F.lit(0), F.size(F.split("text", "\n")) - 1))
-    marked = lookup(equal, firsts, number, "left").withColumn(cuts, F.when(F.col(is_first), F.col(cuts)).otherwise(everything))
+    own_cuts = F.when(F.col(is_first), F.col(cuts)).otherwise(everything)
+    marked = lookup(equal, firsts, number, "left").withColumn(cuts, own_cuts)
     return with_keys(edited, keys, "left_anti").union(marked.drop(number, is_first))
 
 
 def _winnow(texts: pa.Array, min_run: RunLength, sure_run: RunLength) -> pa.Array:
-    """For each text the ``hashes`` and ``numbers`` of its lines with words, the selected ``marks`` and all ``windows``."""
+    """For each text the ``hashes`` and ``numbers`` of its lines with words, its ``marks`` and its ``windows``."""
     data, text_starts = joined_bytes(texts)
     line_starts = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
     words = Words.of_bytes(data, line_starts)

@@ -79,7 +79,10 @@ def _stored_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
 
 
 def _map_by_letters(
-    stored: DataFrame, function: Callable[[pa.RecordBatch], Asking], steps: Sequence[Sequence[HashTable]], schema: StructType
+    stored: DataFrame,
+    function: Callable[[pa.RecordBatch], Asking],
+    steps: Sequence[Sequence[HashTable]],
+    schema: StructType,
 ) -> DataFrame:
     """A piece sends each shard one letter of its distinct hashes, so a frequent one weighs on no shard."""
     arrow_schema = to_arrow_schema(schema)
@@ -111,7 +114,8 @@ def _map_by_letters(
     replies = stored.sparkSession.createDataFrame([], _LETTER_SCHEMA).limit(0)
     with default_settings(stored.sparkSession, PROMPT_SHUFFLE_CLEANUP):
         for step, tables in enumerate(steps):
-            letters = stored.groupBy("piece").cogroup(replies.groupBy("piece")).applyInArrow(asker(step), _LETTER_SCHEMA)
+            informed = stored.groupBy("piece").cogroup(replies.groupBy("piece"))
+            letters = informed.applyInArrow(asker(step), _LETTER_SCHEMA)
             by_shard = letters.repartition("place", "shard").sortWithinPartitions("place", "shard")
             replies = replies.union(materialize(by_shard.mapInArrow(functools.partial(_reply, tables), _LETTER_SCHEMA)))
     return stored.groupBy("piece").cogroup(replies.groupBy("piece")).applyInArrow(finish, schema)

@@ -106,7 +106,9 @@ for _capital in filter(str.isupper, map(chr, range(0x800))):
 _SPANS_SCHEMA = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
-def train_tagger(docs: DataFrame, max_passages: int = MAX_PASSAGES, passage_characters: int = PASSAGE_CHARACTERS) -> Field:
+def train_tagger(
+    docs: DataFrame, max_passages: int = MAX_PASSAGES, passage_characters: int = PASSAGE_CHARACTERS
+) -> Field:
     """Fit the field to up to ``max_passages`` passages, chosen by their hashes from all along all texts.
 
     The labels are weak: tokens with a cue or inside a pattern are entities, and of the others it is only known

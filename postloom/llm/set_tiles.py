@@ -28,7 +28,8 @@ def similar_in_tile(tile: pa.Table, share: Fraction) -> pa.Table:
     shared, probing = tile["shared"].combine_chunks(), tile["probing"].to_numpy()
     shingles, lengths = shared.flatten().to_numpy(), shared.value_lengths().to_numpy()
     starts = offsets_of(lengths)[:-1]
-    groups = np.unique(np.column_stack(tile["group"].combine_chunks().flatten()), axis=0, return_inverse=True)[1].ravel()
+    group_fields = np.column_stack(tile["group"].combine_chunks().flatten())
+    groups = np.unique(group_fields, axis=0, return_inverse=True)[1].ravel()
     part, whole = share.as_integer_ratio()
 
     def common(rows: np.ndarray, columns: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -52,7 +53,8 @@ def similar_in_tile(tile: pa.Table, share: Fraction) -> pa.Table:
     overlap = common(probes, index, lengths)
     ones, twos = np.nonzero(hopeful[np.ix_(rows, columns)] & suffices(probes, index, overlap))
     overlap, ones, twos = overlap[ones, twos], probes[ones], index[twos]
-    return pa.table({"node": ids[ones], "other": ids[twos], "similarity": overlap / (sizes[ones] + sizes[twos] - overlap)})
+    similarity = overlap / (sizes[ones] + sizes[twos] - overlap)
+    return pa.table({"node": ids[ones], "other": ids[twos], "similarity": similarity})
 
 
 def overlaps(ones: np.ndarray, one_sizes: np.ndarray, twos: np.ndarray, two_sizes: np.ndarray) -> np.ndarray:
@@ -64,7 +66,8 @@ def overlaps(ones: np.ndarray, one_sizes: np.ndarray, twos: np.ndarray, two_size
     values, codes = np.unique(np.concatenate((ones, twos)), return_inverse=True)
     sides = []
     for own, sizes in ((codes[: len(ones)], one_sizes), (codes[len(ones) :], two_sizes)):
-        holders, n_holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(own)], np.bincount(own, None, len(values))
+        holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(own)]
+        n_holders = np.bincount(own, minlength=len(values))
         sides.append((holders, offsets_of(n_holders), n_holders))
     (rows, row_starts, n_rows), (columns, column_starts, n_columns) = sides
     n_pairs = n_rows * n_columns

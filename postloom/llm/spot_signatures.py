@@ -126,7 +126,8 @@ class SpotSigs:
             links = early.union(index.verified(index.candidates(searching)))
             nearest = F.expr("min(struct(-likeness AS distance, match_id))").alias("nearest")
             named = links.join(index.classes.selectExpr("set_id AS other", "class_id AS match_id"), "other")
-            classes = index.classes.drop("set").join(named.groupBy(F.col("node").alias("set_id")).agg(nearest), "set_id", "left")
+            nearest_classes = named.groupBy(F.col("node").alias("set_id")).agg(nearest)
+            classes = index.classes.drop("set").join(nearest_classes, "set_id", "left")
             copy = "struct(-1D AS distance, if(doc_id = class_id, last_id, class_id) AS match_id)"
             matched = lookup(index.members, classes.where("class_id < last_id OR nearest IS NOT NULL"), "digest")
             best = matched.groupBy("doc_id").agg(F.expr(f"min(if(class_id < last_id, {copy}, nearest))").alias("best"))
@@ -171,7 +172,7 @@ class _Index:
         classes = signed.groupBy("digest").agg(*ends, F.first("set").alias("set"))
         self.classes = materialize(classes.withColumn("set_id", F.monotonically_increasing_id()))
 
-        uses = self.classes.selectExpr("set_id", "size(set) AS size", "set").selectExpr("set_id", "size", "explode(set) AS signature")
+        uses = self.classes.withColumn("size", F.size("set")).selectExpr("set_id", "size", "explode(set) AS signature")
         shared = lookup(uses, uses.groupBy("signature").count().where("count > 1"), "signature")
         # Signatures that no other class has would come first, so counting from the end needs only the shared ones.
         of_set = Window.partitionBy("set_id")

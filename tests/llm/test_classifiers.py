@@ -81,8 +81,10 @@ def test_long_texts_get_the_winner_and_score_of_a_plain_parse_and_ties_go_to_the
     model = [language_id.Automaton.of(language, sample.encode()) for language, sample in samples.items()]
     docs = documents(spark, list(enumerate(texts))).coalesce(1)
     for text, found in rows_of(docs.select("text", language_id.language_of(model))):
-        (best, winner), (second, _), *_ = sorted((plain_bits(f"{text} ".encode(), own.encode()), name) for name, own in samples.items())
-        assert found == pytest.approx({"language": winner, "score": max(1 - best / min(second, 8), 0), "bits_per_byte": best})
+        costs = [(plain_bits(f"{text} ".encode(), own.encode()), name) for name, own in samples.items()]
+        (best, winner), (second, _), *_ = sorted(costs)
+        score = max(1 - best / min(second, 8), 0)
+        assert found == pytest.approx({"language": winner, "score": score, "bits_per_byte": best})
         assert winner != "dd"
 
 
@@ -139,13 +141,17 @@ def test_statistics_equal_those_of_plain_strings():
     for text, found in zip(texts, text_statistics(pa.array(texts)), strict=True):
         data = (text or "").encode() + b"\n"
         words, folded = data.split(), words_of(text)
-        kinds = rb"a-z", rb"A-Z", rb"0-9", rb".", rb",;:", rb"!?", rb"\"'()-", rb"#$%&*+/<=>@\[\\\]^_`{|}~", rb"\n", rb"\xc0-\xff"
+        kinds = rb"""a-z A-Z 0-9 . ,;: !? "'()- #$%&*+/<=>@\[\\\]^_`{|}~ \n \xc0-\xff""".split()
         per_word = [
             (len(word), len(word) ** 2, len(word) == 1, len(word) <= 3, len(word) > 20)
-            + (not re.match(rb"[!-@\[-`{-~]", word[-1:]), word[:1].isupper(), place > 0 and folded[place] == folded[place - 1])
+            + (not re.match(rb"[!-@\[-`{-~]", word[-1:]), word[:1].isupper())
+            + (place > 0 and folded[place] == folded[place - 1],)
             for place, word in enumerate(words)
         ]
-        runs = [[tuple(folded[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))] for size in (1, 2, 5)]
+        runs = [
+            [tuple(folded[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))]
+            for size in (1, 2, 5)
+        ]
         assert found.tolist() == pytest.approx(
             [
                 math.log1p(len(words)),

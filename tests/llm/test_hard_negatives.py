@@ -36,8 +36,10 @@ def all_triples(rows, anchor_step: int = 1, k: int = 5) -> list[tuple]:
     for anchor, label, vector in (row for row in rows if row[0] % anchor_step == 0):
         ranked = sorted((-np.dot(vector, other), own, name == label) for own, name, other in rows if own != anchor)
         for positive, positive_id in [(-score, own) for score, own, alike in ranked if alike][:k]:
-            hard = [(own, -score) for score, own, alike in ranked if not alike and 4 * positive <= -5 * score <= 5 * positive]
-            triples += [(anchor, positive_id, rank, own, positive, score) for rank, (own, score) in enumerate(hard[:k], 1)]
+            others = [(own, -score) for score, own, alike in ranked if not alike]
+            hard = [(own, score) for own, score in others if 4 * positive <= 5 * score <= 5 * positive]
+            for rank, (own, score) in enumerate(hard[:k], 1):
+                triples.append((anchor, positive_id, rank, own, positive, score))
     return sorted(triples)
 
 
@@ -53,7 +55,8 @@ def test_triples_equal_those_of_all_pairs_even_if_a_third_are_copies(spark, widt
     vectors[::3] = vectors[0]
     labels = np.random.default_rng(1).choice([*"aaaabbc", *map(str, range(30))], 900).tolist()
     rows = list(zip(range(-450, 450), labels, vectors.tolist(), strict=True))
-    found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 5 == 0, sample_rows=300, tile_values=tile_values)
+    is_anchor = F.col("vec_id") % 5 == 0
+    found = mine_hard_negatives(embeddings(spark, rows), is_anchor, sample_rows=300, tile_values=tile_values)
     assert sorted_rows(found) == all_triples(rows, 5) != []
 
 

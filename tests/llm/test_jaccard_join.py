@@ -102,7 +102,8 @@ def test_texts_of_one_template_travel_a_few_times_each_and_lose_no_link(spark, m
     template = random_words(chance, 200)
     for doc_id in range(600):
         replaced = chance.sample(range(200), 4)
-        rows.append((doc_id, " ".join(f"own{doc_id}" if place in replaced else word for place, word in enumerate(template))))
+        words = [f"own{doc_id}" if place in replaced else word for place, word in enumerate(template)]
+        rows.append((doc_id, " ".join(words)))
     sets = [set(map(hash, shingles(text, 5))) for _, text in rows]
     expected = [(i, j) for i, j in combinations(range(600), 2) if 9 * len(sets[i] & sets[j]) >= 4 * 2 * 196]
     assert sorted_rows(similar_pairs(documents(spark, rows)).links.drop("similarity")) == expected != []
@@ -111,6 +112,8 @@ def test_texts_of_one_template_travel_a_few_times_each_and_lose_no_link(spark, m
 
 def test_overlaps_of_common_and_rare_values_equal_intersections():
     chance = random.Random(6)
-    ones, twos = ([{int(chance.paretovariate(0.4)) for _ in range(chance.randrange(60))} for _ in range(n)] for n in (70, 50))
-    flat = [np.array(part) for sets in (ones, twos) for part in ([value for own in sets for value in own], list(map(len, sets)))]
+    sets = [{int(chance.paretovariate(0.4)) for _ in range(chance.randrange(60))} for _ in range(120)]
+    ones, twos, flat = sets[:70], sets[70:], []
+    for side in (ones, twos):
+        flat += [np.array([value for own in side for value in own]), np.array(list(map(len, side)))]
     assert overlaps(*flat).tolist() == [[len(one & two) for two in twos] for one in ones]

@@ -47,7 +47,10 @@ def test_spans_count_code_points_of_the_text_as_given(spark):
             ("lgpl", "Leser General Public License", 1),
             ("gpl", "General Public License", 0),
         ],
-        "Apachelicense; all rihgts reserved!": [("apache", "Apachelicense", 1), ("proprietary", "all rihgts reserved", 2)],
+        "Apachelicense; all rihgts reserved!": [
+            ("apache", "Apachelicense", 1),
+            ("proprietary", "all rihgts reserved", 2),
+        ],
         "CC BY-NC 4.0, Mozilla Public License": [("cc-by-nc", "CC BY-NC", 0), ("mpl", "Mozilla Public License", 0)],
         "submit licenses to the general public, ending in mit": [],
         "license": [],

@@ -107,4 +107,5 @@ def test_of_equal_rows_that_are_a_run_only_one_keeps_its_text(spark):
     docs = with_clashing_columns(documents(spark, [(1, text)] * 3 + [(None, text.upper())] * 2))
     found = dedup_lines(docs)
     assert found.columns == docs.columns
-    assert sorted_rows(found.select("doc_id", "text")) == [(None, ""), (None, text.upper()), (1, ""), (1, ""), (1, text)]
+    expected = [(None, ""), (None, text.upper()), (1, ""), (1, ""), (1, text)]
+    assert sorted_rows(found.select("doc_id", "text")) == expected

@@ -76,7 +76,9 @@ def test_an_empty_table_has_no_matches(spark):
 
 def test_every_document_with_a_match_gets_one_and_a_large_group_is_not_paired_up(spark, monkeypatch, texts):
     compared, verified = [], spot_signatures._Index.verified
-    monkeypatch.setattr(spot_signatures._Index, "verified", lambda *given: compared.append(given[1].count()) or verified(*given))
+    monkeypatch.setattr(
+        spot_signatures._Index, "verified", lambda *given: compared.append(given[1].count()) or verified(*given)
+    )
     centre = prose(random.Random(1), 12)
     rows = [*enumerate([*texts, *(f"{centre} the own{number}" for number in range(600))]), *ODD_ROWS]
     sets = [(doc_id, signatures(text)) for doc_id, text in rows if doc_id is not None]
