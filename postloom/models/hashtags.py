@@ -9,8 +9,8 @@ from postloom.functions import text
 from postloom.functions.times import DAY_US, HOUR_US, period_number, period_start
 from postloom.models.features import associations, hashtag_contexts, is_held_out, plain_words
 from postloom.operators.cosine import nearest_by_cosine
-from postloom.operators.joins import SaltedRows
-from postloom.operators.ranking import top_counts, top_per_group
+from postloom.operators.products import top_products
+from postloom.operators.ranking import top_counts
 from postloom.operators.terms import count_by, hashtag_uses, post_hashtags
 from postloom.storage.scratch import materialize, materialize_and_measure
 
@@ -29,18 +29,13 @@ def suggest_hashtags(training: DataFrame, posts: DataFrame, k: int = 3) -> DataF
     training = materialize(training.select("post_id", "text").distinct())
     vote = f"(n - expected) / (n_word + {_PRIOR_USES}) AS vote"
     strong = associations(hashtag_contexts(training)).where(f"surprise >= {_MIN_SURPRISE}")
-    votes = materialize(strong.selectExpr("word", "hashtag", vote))
     holders, measured = materialize_and_measure(count_by(post_hashtags(training), "hashtag"), total=F.sum("n"))
-    common = [
-        F.struct(F.lit(row.hashtag).alias("hashtag"), F.lit(row.n / measured["total"]).alias("vote"))
-        for row in top_counts(holders, "hashtag", k=k).collect()
-    ]
-    voters = materialize(plain_words(posts, "post_id").join(votes, "word", "left_semi").distinct())
-    ballots = SaltedRows(voters, "word", "post_id").expand(votes).drop("word")
-    if common:
-        ballots = ballots.unionByName(posts.select("post_id").distinct().select("post_id", F.inline(F.array(*common))))
-    scores = ballots.groupBy("post_id", "hashtag").agg(F.round(F.sum("vote"), 9).alias("score"))
-    return top_per_group(scores, ["post_id"], [F.desc("score"), "hashtag"], k).select("post_id", "rank", "hashtag")
+    # Every post is taken to hold the empty word, which votes for the most common hashtags.
+    common = top_counts(holders, "hashtag", k=k).select("hashtag", F.lit(""), F.col("n") / (measured["total"] or 1))
+    voters = plain_words(posts, "post_id").union(posts.select("post_id", F.lit(""))).distinct()
+    votes = strong.selectExpr("hashtag", "word", vote).union(common)
+    best = top_products(voters.withColumn("weight", F.lit(1.0)), votes, k)
+    return best.selectExpr("probe AS post_id", "rank", "item AS hashtag")
 
 
 def suggest_for_untagged_and_held_out(posts: DataFrame, k: int = 3) -> DataFrame:

@@ -1,56 +1,20 @@
-"""Exact nearest neighbours of sparse vectors, without pairing up all the items of a common key.
-
-A few heavy holders of each key give every item a ``bar`` that ``k`` neighbours are sure to reach. An item's
-most common keys are then closed, for as long as their weights alone could not lift anyone over the bar
-(Bayardo, Ma and Srikant, 2007). Candidates come from the open keys, and closed ones are only looked up.
-"""
+"""Exact nearest neighbours of sparse vectors, without pairing up all the items of a common key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import SaltedRows, lookup
+from postloom.operators.joins import lookup
+from postloom.operators.products import top_products
 from postloom.operators.ranking import top_per_group
 from postloom.storage.scratch import materialize
 
-# Similarities are rounded, so that the order of summing cannot decide a tie. Bounds leave room for that.
-_DIGITS = 9
-_SLACK = 1e-8
-
 
 def nearest_by_cosine(entries: DataFrame, k: int) -> DataFrame:
     """``item``, ``other``, ``similarity`` and ``rank``, from distinct rows of (item, key) with a positive weight."""
     entries = materialize(entries.toDF("item", "key", "weight"))
     norms = entries.groupBy("item").agg(F.expr("sqrt(sum(weight * weight))").alias("norm"))
-    unit = materialize(lookup(entries, norms, "item").selectExpr("item", "key", "weight / norm AS weight"))
-    holders = unit.toDF("other", "key", "other_weight")
-    heaviest = materialize(top_per_group(holders, ["key"], [F.desc("other_weight"), "other"], k + 1))
-    sure = top_per_group(_products(unit, heaviest), ["item"], [F.desc("product"), "other"], k)
-    bars = sure.where(f"rank = {k:d}").select("item", (F.col("product") - _SLACK).alias("bar"))
-
-    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "key")
-    keys = materialize(
-        lookup(lookup(unit, unit.groupBy("key").count(), "key"), bars, "item", "left")
-        .fillna({"bar": 0.0})
-        .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)))
-        .withColumn("closed", F.col("norm") < F.col("bar"))
-    )
-    closed = keys.where("closed").select("item", "key", "weight")
-    needs = keys.groupBy("item").agg(F.expr("max(bar) - max(if(closed, norm, 0D))").alias("need"))
-    partial = _products(keys.where("NOT closed").select("item", "key", "weight"), holders)
-    hopeful = materialize(lookup(partial, needs, "item").where("product >= need"))
-    similarities = (
-        SaltedRows(hopeful, "item", "other")
-        .join(closed, "left")
-        .join(holders, ["other", "key"], "left")
-        .groupBy("item", "other", "product")
-        .agg(F.expr("coalesce(sum(weight * other_weight), 0D)").alias("looked_up"))
-        .selectExpr("item", "other", f"round(product + looked_up, {_DIGITS}) AS similarity")
-    )
-    return top_per_group(similarities, ["item"], [F.desc("similarity"), "other"], k)
-
-
-def _products(entries: DataFrame, holders: DataFrame) -> DataFrame:
-    pairs = SaltedRows(entries, "key", "item").expand(holders).where("item != other")
-    return pairs.groupBy("item", "other").agg(F.expr("sum(weight * other_weight)").alias("product"))
+    unit = lookup(entries, norms, "item").selectExpr("item", "key", "weight / norm AS weight")
+    nearest = top_products(unit, unit, k + 1).where("probe != item").drop("rank").toDF("item", "other", "similarity")
+    return top_per_group(nearest, ["item"], [F.desc("similarity"), "other"], k)

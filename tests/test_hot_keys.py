@@ -9,10 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.operators import audience, hashtags, overlap, terms
+from postloom.operators import audience, hashtags, overlap, products, terms
 from postloom.operators.joins import SaltedRows, broadcast_if_small
 from postloom.operators.overlap import OverlapIndex
 from postloom.operators.ranking import with_position
+from postloom.streaming.follows import _freshest_in_each_task
 from tests.support import accounts_of, frame, lexicon_of, posts_of, rows_of, sorted_rows
 
 
@@ -145,3 +146,33 @@ def test_stuffed_posts_count_in_full_for_pairs(spark):
     together = Counter(pair for tags in held for pair in itertools.combinations(sorted(tags), 2))
     pairs = hashtags.hashtag_pairs(posts_of(spark, *map(" ".join, held)), max_direct_tags=4)
     assert sorted_rows(pairs.drop("lift")) == sorted((*pair, n) for pair, n in together.items() if n >= 3)
+
+
+@pytest.mark.parametrize("shard_entries", [30, 10_000])
+def test_the_best_products_equal_those_of_all_pairs_and_most_shards_are_spared(spark, monkeypatch, shard_entries):
+    visits, hopeful = [], products.hopeful_shards
+    monkeypatch.setattr(products, "hopeful_shards", lambda *given: visits.append(hopeful(*given)) or visits[0])
+    monkeypatch.setattr(products, "_BLOCK_ENTRIES", 100)
+    monkeypatch.setattr(products, "_PRODUCTS_AT_ONCE", 500)
+    chance = random.Random(6)
+    probes, items = (
+        [{-1: 0.25} | {key: float(chance.randint(1, 3)) for key in chance.sample(range(300), 3)} for _ in range(size)]
+        for size in (100, 200)
+    )
+    probes += [{-1: 1.0}, {999: 1.0}]
+    expected = []
+    for number, probe in enumerate(probes):
+        products_by_item = [sum(probe[key] * item[key] for key in probe.keys() & item) for item in items]
+        scores = sorted((-product, own) for own, product in enumerate(products_by_item))
+        expected += [(number, own, -score, rank) for rank, (score, own) in enumerate(scores[:3], 1) if score]
+    sides = ([(own, *entry) for own, vector in enumerate(side) for entry in vector.items()] for side in (probes, items))
+    assert sorted_rows(products.top_products(*map(spark.createDataFrame, sides), 3, shard_entries)) == sorted(expected)
+    assert all(sent.count() < 6 * len(probes) for sent in visits)
+
+
+def test_a_user_who_is_crawled_over_and_over_sends_one_line_per_task(spark):
+    lines = spark.range(90_000, numPartitions=3).selectExpr(
+        "if(id % 1000 = 0, string(id), 'hot') AS user_id", "id % 5 > 0 AS dated", "id % 7 AS last_seen", "id AS line_id"
+    )
+    kept = rows_of(_freshest_in_each_task(lines))
+    assert len(kept) == 90 + 3 and max(kept) == tuple(lines.agg(F.max(F.struct("*"))).first()[0])
