@@ -12,11 +12,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.models import hashtags, likes, negativity, topics
+from postloom.models import follows, hashtags, likes, negativity, topics
 from postloom.models.features import is_held_out
 from postloom.plans import learning
 from postloom.sources.catalog import read_table
-from tests.support import at, frame, posts_of, query, rows_of, sorted_rows, write_tables
+from tests.support import accounts_of, at, frame, posts_of, query, rows_of, sorted_rows, write_tables
 
 HELD_OUT = "post_id[-1] IN ('0', '1')"
 
@@ -191,3 +191,28 @@ def test_days_of_weeks_ago_still_count_in_a_forecast(spark):
         return hashtags.forecast_last_day(frame(spark, "posts", rows)).agg(F.sum("forecast")).first()[0]
 
     assert forecast("") < forecast("#a") == pytest.approx(1) and forecast("#a #a #a") > 1.2
+
+
+def test_reading_long_lists_only_as_far_as_needed_changes_no_recommendation(spark, monkeypatch):
+    monkeypatch.setattr(follows, "_learned_odds", lambda _: F.expr("3 * n_paths + n_followers + 5 * int(follows_back)"))
+    chance, users = random.Random(3), [str(number) for number in range(400)]
+    friends = {f"hub{number}": set(chance.sample(users, 150)) for number in range(3)}
+    for user in users[:200]:
+        friends[user] = {*chance.sample(users, 2), *chance.sample(list(friends)[:3], chance.randrange(3))} - {user}
+    fans, expected = Counter(friend for own in friends.values() for friend in own), []
+    for user, own in friends.items():
+        paths = Counter(other for friend in own for other in friends.get(friend, ()))
+        back = {other for other in friends if user in friends[other] and fans[other]}
+        popular = sorted(+fans, key=lambda other: (-fans[other], other))[: len(own) + 4]
+        offered = {*paths, *back, *popular} - {user, *own}
+        ranked = sorted((-3 * paths[one] - fans[one] - 5 * (one in back), -fans[one], one) for one in offered)
+        expected += [(user, rank, other) for rank, (*_, other) in enumerate(ranked[:3], 1)]
+    assert sorted_rows(follows.recommend_by_learned_taste(accounts_of(spark, friends), k=3)) == sorted(expected)
+
+
+def test_the_friends_of_a_celebrity_are_not_paired_with_its_followers(spark):
+    """That would give five hundred million rows."""
+    fans = spark.range(100_000).selectExpr("'fan' || id AS user_id", "array('star') AS friends")
+    star = spark.sql("SELECT 'star', transform(sequence(1000, 5999), id -> string(id))")
+    found = follows.recommend_by_learned_taste(fans.union(star), k=2, max_pairs=20_000).where("user_id != 'star'")
+    assert sorted_rows(found.groupBy("rank", "candidate_id").count()) == [(1, "1000", 100_000), (2, "1001", 100_000)]
