@@ -47,7 +47,8 @@ def exposures(adopted: DataFrame, follows: DataFrame) -> DataFrame:
         follows.join(sizes.toDF("user_id", "n_own"), "user_id")
         .join(sizes.toDF("friend_id", "n_friend"), "friend_id")
         .withColumn("few_follows", F.expr("n_own <= n_friend"))
-        .selectExpr("if(few_follows, user_id, friend_id) AS few", "if(few_follows, friend_id, user_id) AS many", "few_follows")
+        .withColumn("few", F.expr("if(few_follows, user_id, friend_id)"))
+        .selectExpr("few", "if(few_follows, friend_id, user_id) AS many", "few_follows")
     )
     listed = SaltedRows(ends, "few", "many").expand(travelling.toDF("hashtag", "few", "few_at"))
     return (

@@ -69,7 +69,8 @@ def _informed(state: DataFrame, news: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("changes"))
     )
-    merged = "map_filter(map_zip_with(tally, changes, (value, n, more) -> nvl(n, 0) + nvl(more, 0)), (value, n) -> n > 0)"
+    summed = "map_zip_with(tally, changes, (value, n, more) -> nvl(n, 0) + nvl(more, 0))"
+    merged = f"map_filter({summed}, (value, n) -> n > 0)"
     return (
         state.join(changes, "node", "left")
         .withColumn("tally", F.expr(f"if(changes IS NULL, tally, {merged})"))

@@ -50,10 +50,11 @@ def widest_reach_accounts(accounts: DataFrame, k: int = 20, shortlist: int = MAX
 def _choices(follows: DataFrame, shortlisted: list[Row], outside: list[Row]) -> Iterator[tuple[str, int]]:
     """The next accounts and what they add, for as long as they are sure. The first always is."""
     ids = [row.friend_id for row in shortlisted]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.array_position(F.lit(ids), F.col("friend_id")) - 1).cast("int"))
+    number = (F.array_position(F.lit(ids), F.col("friend_id")) - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
     users = follows.where(F.col("friend_id").isin(ids)).groupBy("user_id").agg(F.bit_or(bit).alias("mask"))
     masks = materialize(count_by(users, "mask"))
-    places = masks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(ids) - 1)))).where("getbit(mask, place) = 1")
+    places = masks.selectExpr("*", f"explode(sequence(0, {len(ids) - 1})) AS place").where("getbit(mask, place) = 1")
     gains, taken = [(place, row.n) for place, row in enumerate(shortlisted)], 0
     while gains:
         place, gain = min(gains, key=lambda entry: (-entry[1], ids[entry[0]]))

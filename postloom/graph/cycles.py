@@ -47,7 +47,8 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         colours = _colours(edges)
         found.append(colours.where("source = target").select("node", "source"))
         unsettled = colours.where("source != target")
-        alike = edges.join(unsettled, "node").join(unsettled.toDF("other", "source", "target"), ["other", "source", "target"])
+        far_ends = unsettled.withColumnRenamed("node", "other")
+        alike = edges.join(unsettled, "node").join(far_ends, far_ends.columns)
         edges, n_edges = _trimmed(alike.select("node", "other"))
     members = reduce(DataFrame.union, found).join(numbers, "number").join(numbers.toDF("cluster", "first"), "first")
     return nodes.join(materialize(members), "node", "left").selectExpr("node", "coalesce(cluster, node) AS cluster")

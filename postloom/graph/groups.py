@@ -147,7 +147,7 @@ def _follow(level: DataFrame, above: DataFrame) -> DataFrame:
 
 
 def name_clusters(members: DataFrame, noun: str) -> DataFrame:
-    """Each node as ``user_id``, with the smallest id and the size of its cluster as ``<noun>_id`` and ``<noun>_size``."""
+    """Each node as ``user_id``, with its cluster's smallest id and size as ``<noun>_id`` and ``<noun>_size``."""
     members = materialize(members)
     names = members.groupBy("cluster").agg(F.min("node").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size"))
     return lookup(members, names, "cluster").selectExpr("node AS user_id", f"{noun}_id", f"{noun}_size")

@@ -30,7 +30,8 @@ def profile_history(*crawls: DataFrame) -> DataFrame:
     visits = reduce(DataFrame.union, (crawl.select("user_id", "last_seen", *PROFILE_COLUMNS) for crawl in crawls))
     dated = visits.where("last_seen IS NOT NULL").withColumnRenamed("last_seen", "valid_from")
     versions = greatest_row(dated, ["user_id", "valid_from"], PROFILE_COLUMNS)
-    return with_validity(versions.select("user_id", *PROFILE_COLUMNS, "valid_from"), "user_id", "valid_from", "valid_to")
+    versions = versions.select("user_id", *PROFILE_COLUMNS, "valid_from")
+    return with_validity(versions, "user_id", "valid_from", "valid_to")
 
 
 def distinct_posts(*deliveries: DataFrame) -> DataFrame:

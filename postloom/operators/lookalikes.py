@@ -78,7 +78,9 @@ def _signatures(names: DataFrame, n_segments: int, changes: list[tuple[int, ...]
     for spoiled, steps in itertools.product(itertools.combinations(range(n_segments), n_spoiled), changes):
         firsts, shifts = (0, *(segment + 1 for segment in spoiled)), itertools.accumulate(steps, initial=0)
         runs = zip(firsts, (*spoiled, n_segments), shifts, strict=True)
-        kept = (f"struct({first} AS first, {end} AS end, {shift * (first < end)} AS shift)" for first, end, shift in runs)
+        kept = (
+            f"struct({first} AS first, {end} AS end, {shift * (first < end)} AS shift)" for first, end, shift in runs
+        )
         shapes.add(f"struct({sum(steps)} AS growth, array({', '.join(kept)}) AS runs)")
 
     def piece(run: str) -> str:

@@ -21,7 +21,9 @@ from postloom.storage.scratch import materialize, materialize_and_measure
 _HOT_AUTHOR_ROWS = 200
 
 
-def hashtag_sequences(posts: DataFrame, min_share: float = 0.002, min_authors: int = 3, max_length: int = 3) -> DataFrame:
+def hashtag_sequences(
+    posts: DataFrame, min_share: float = 0.002, min_authors: int = 3, max_length: int = 3
+) -> DataFrame:
     """Each ``sequence`` of 2 to ``max_length`` hashtags, with spaces between, that many authors took up in that order.
 
     An author takes a hashtag up with their first dated post that has it. Others may come between, and those of

@@ -19,12 +19,17 @@ from postloom.storage.scratch import materialize
 def with_validity(versions: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Add ``end``: the ``start`` of the key's next version, or null for its last. A key's starts must differ."""
     events = versions.select(
-        F.col(key).alias("key"), F.col(start).alias("place"), F.col(start).alias("value"), _packed(versions).alias("row")
+        F.col(key).alias("key"),
+        F.col(start).alias("place"),
+        F.col(start).alias("value"),
+        _packed(versions).alias("row"),
     )
     return _with_value_before(events, backwards=True).select("row.*", F.col("before").alias(end))
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, on: str, at: Column, since: Column, columns: Sequence[str]) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, on: str, at: Column, since: Column, columns: Sequence[str]
+) -> DataFrame:
     """Every row, with ``columns`` of its key's latest version whose time ``since`` is not after the row's time ``at``.
 
     The columns come from one version, nulls included, and replace any of the same name. They are all null

@@ -7,7 +7,8 @@ WITH RECURSIVE enough AS (
     UNION ALL
     SELECT next.author_id, next.adopted_at, sequence || ' ' || hashtag, length + 1,
            count(*) OVER (PARTITION BY sequence, hashtag), n_authors
-    FROM occurrences JOIN adopted next ON next.author_id = occurrences.author_id AND next.adopted_at > occurrences.adopted_at
+    FROM occurrences
+    JOIN adopted next ON next.author_id = occurrences.author_id AND next.adopted_at > occurrences.adopted_at
     WHERE length < 3 AND n_authors >= (SELECT n FROM enough)
 )
 SELECT DISTINCT sequence, length, n_authors, n_authors / n_started AS confidence

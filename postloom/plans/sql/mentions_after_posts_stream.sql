@@ -1,5 +1,6 @@
 WITH mentioned AS (
-    SELECT lower(regexp_extract(token, '^@([A-Za-z0-9_]*)', 1)) AS name, date_trunc('minute', received_at) AS window_start,
+    SELECT lower(regexp_extract(token, '^@([A-Za-z0-9_]*)', 1)) AS name,
+           date_trunc('minute', received_at) AS window_start,
            count(DISTINCT row_id) AS n_mentions
     FROM tokens
     WHERE window_start < (SELECT date_trunc('minute', max(received_at)) FROM deliveries)

@@ -10,7 +10,8 @@ WITH RECURSIVE choices(rank, chosen, n_new) AS (
         LIMIT 1
     )
 )
-SELECT rank, chosen[-1] AS user_id, (SELECT count(*) FROM follows_of_others WHERE friend_id = chosen[-1]) AS n_followers,
+SELECT rank, chosen[-1] AS user_id,
+       (SELECT count(*) FROM follows_of_others WHERE friend_id = chosen[-1]) AS n_followers,
        n_new, sum(n_new) OVER (ORDER BY rank)::BIGINT AS reach
 FROM choices
 WHERE rank > 0

@@ -35,11 +35,12 @@ def mentions_after_posts(
     names = F.array_distinct(F.transform(text.mentions(), lambda name: F.lower(name)))
     named = timed.select("received_at", F.explode_outer(names).alias("name")).where("name IS NOT NULL")
     holders = materialize(name_holders(current_profiles(accounts)).select("name", "holder.user_id"))
+    posted = _per_minute(authors, "author_id", "posted_at", "n_posts")
     soon_after = f"mentioned_at > posted_at AND mentioned_at <= posted_at + INTERVAL {within_minutes:d} MINUTES"
     pairs = (
         _per_minute(named, "name", "mentioned_at", "n_mentions")
         .join(holders, "name")
-        .join(_per_minute(authors, "author_id", "posted_at", "n_posts"), F.expr(f"user_id = author_id AND {soon_after}"))
+        .join(posted, F.expr(f"user_id = author_id AND {soon_after}"))
     )
     table = LoadTable(posts.sparkSession, folder, _ECHO_SCHEMA)
 

@@ -15,7 +15,7 @@ from postloom.operators import hashtags, negativity
 from postloom.sources.catalog import SCHEMAS
 from postloom.sources.feed import stream_lines, stream_posts
 from postloom.sources.replay import Inbox, replay
-from postloom.streaming import follows, ingest, leaderboards, likes, service, stories, windows
+from postloom.streaming import follows, ingest, leaderboards, likes, mentions, service, stories, windows
 from tests.support import accounts_of, arrow_table, at, frame, lexicon_of, post_line, rows_of, sorted_rows
 
 
@@ -309,3 +309,27 @@ def test_a_small_batch_of_readings_reads_only_the_hours_around_it(source, out):
         next(folder.glob("*.parquet")).write_bytes(b"unreadable")
     readings.add({"post_id": "8", "read_at": at(9 * 60), "like_count": 4})
     assert rows_of(job.run().where("n_readings > 0")) == [("8", at(8 * 60 + 30), 1, 4)]
+
+
+def test_mentions_meet_the_posts_of_the_hour_before_across_restarts_and_old_state_goes(spark, source, out):
+    def by(author: str, minute: float, text: str = "") -> dict:
+        return {"author_id": author, "text": text, "received_at": at(minute)}
+
+    posts = source("posts")
+    job = mentions.mentions_after_posts(posts.stream(), accounts_of(spark, {"Ann": [], "bob": []}), out)
+    # A row-by-row join would pair each of these posts with each of the next mentions.
+    posts.add(by("x", 0, "@ann"), *[by("Ann", 0.5)] * 20_000, *[by("x", 1.2, "@ann! @ANN @bob @nobody")] * 20_000)
+    assert job.run().isEmpty()
+    posts.add(by("y", 1.9, "@Ann"), by("Ann", 30), by("x", 60.9, "@ann"), by("x", 61, "@ann"), by("x", 91, "@ann"))
+    job.run()
+    lose_last_commit(out)
+    job.run()
+    posts.add(by("x", 1.5, "@ann too late"), by("z", 500))
+    query = job.start(until_drained=True)
+    query.awaitTermination()
+    assert sorted_rows(job.read()) == [
+        ("Ann", at(1), 20_001, 20_000, 1),
+        ("Ann", at(60), 1, 20_001, 30),
+        ("Ann", at(61), 1, 1, 31),
+    ]
+    assert sorted(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) == [0, 0, 1]
