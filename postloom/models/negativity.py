@@ -28,8 +28,8 @@ def train_negativity_model(posts: DataFrame, labels: DataFrame, lexicon: DataFra
     """Learn from the judged posts, and save the model in a new folder."""
     judged = lookup(posts.select("post_id", "text"), judged_posts(labels), "post_id").distinct()
     examples = _with_signals(judged, lexicon).selectExpr("signals", "double(is_negative) AS label")
-    examples, measured = materialize_and_measure(examples, n=F.count("*"), classes=F.count_distinct("label"))
-    if measured["classes"] < 2:
+    examples, measured = materialize_and_measure(examples, n=F.count("*"), classes=F.collect_set("label"))
+    if len(measured["classes"]) < 2:
         # Nothing can be learned from one class, so the word list's own rule stands in: one example of each.
         numbers = posts.sparkSession.range(2, numPartitions=1)
         examples = examples.union(numbers.selectExpr("if(id = 1, array('<hit>'), array())", "double(id)"))

@@ -74,7 +74,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, and take some aggregates of the rows as they are written, such as a loop's stopping test."""
+    """``materialize``, and take some aggregates of the rows as they are written, such as a loop's stopping test.
+
+    Spark allows no ``DISTINCT`` in these.
+    """
     observation = Observation()
     table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return table, observation.get
