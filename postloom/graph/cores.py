@@ -85,7 +85,7 @@ def _with_chains_lowered(state: DataFrame, links: DataFrame) -> DataFrame:
     support = "aggregate(map_entries(tally), 0L, (n, entry) -> n + if(entry.key >= told, entry.value, 0))"
     tight = materialize(state.where(f"{support} <= told").selectExpr("node", "told", "core < told AS falls"))
     inside = links.join(tight, "node").join(tight.selectExpr("node AS other", "told"), ["other", "told"])
-    chains = materialize(connected_components(tight, inside).join(tight, "node"))
+    chains = materialize(connected_components(tight, inside))
     falling = lookup(chains, chains.where("falls").select("cluster").distinct(), "cluster")
     lowered = state.join(falling.selectExpr("node", "told - 1 AS ceiling"), "node", "left")
     return lowered.withColumn("core", F.least("core", "ceiling")).drop("ceiling")

@@ -35,7 +35,7 @@ def mutual_follow_communities(accounts: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``cluster`` of each ``node``: all those that chains of links connect with it. Weights are not needed.
+    """Add the ``cluster`` of each row's ``node``, which all that chains of links connect share. It needs no weights.
 
     Each level merges every node with its neighbour of the lowest hash. That removes a constant share
     of the nodes, so even a long chain takes only a logarithmic number of levels (Boegeholz et al.,
@@ -54,7 +54,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         levels.append(broadcast_if_few(level, n_links))
         between = _crossing_links(links, levels[-1]).selectExpr("one AS node", "two AS other").distinct()
         links, measured = materialize_and_measure(between, n=F.count("*"))
-    return functools.reduce(_follow, levels, nodes.select("node", F.col("node").alias("cluster")))
+    return functools.reduce(_follow, levels, nodes.withColumn("cluster", F.col("node")))
 
 
 def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
@@ -143,7 +143,7 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int, seed: int) -> Da
 def _follow(level: DataFrame, above: DataFrame) -> DataFrame:
     """Map each node through ``level`` and then ``above``; a cluster that is absent there is final."""
     onward = level.join(above.toDF("cluster", "next"), "cluster", "left")
-    return onward.selectExpr("node", "coalesce(next, cluster) AS cluster")
+    return onward.withColumn("cluster", F.coalesce("next", "cluster")).select(level.columns)
 
 
 def name_clusters(members: DataFrame, noun: str) -> DataFrame:
