@@ -109,3 +109,46 @@ def trendsetters(cascades: DataFrame) -> DataFrame:
         largest["hashtag"].alias("top_hashtag"),
         (-largest["smaller"]).alias("top_size"),
     )
+
+
+def cascade_shapes(cascades: DataFrame) -> DataFrame:
+    """Each ``hashtag`` and ``root_id`` whose cascade spread: was it one broadcast, or passed from hand to hand?
+
+    Beside its ``cascade_size``, ``depth``, ``started_at`` and ``ended_at`` stands its structural ``virality``: the mean
+    number of links between two of its authors (Goel et al., 2016). That is below 2 if all got it from one. A link
+    lies between everyone below it and everyone else, so no pair of authors is ever formed.
+    """
+    spread = materialize(cascades.where("cascade_size > 1"))
+    return (
+        spread.join(subtree_sizes(spread), ["hashtag", "author_id"])
+        .groupBy("hashtag", "root_id", "cascade_size")
+        .agg(
+            F.max("depth").alias("depth"),
+            F.min("adopted_at").alias("started_at"),
+            F.max("adopted_at").alias("ended_at"),
+            F.expr("sum(2D * n_below * (cascade_size - n_below)) / cascade_size / (cascade_size - 1) AS virality"),
+        )
+    )
+
+
+def subtree_sizes(cascades: DataFrame) -> DataFrame:
+    """``n_below`` of each ``hashtag`` and ``author_id``: how many got it through them, themselves included.
+
+    If everyone has counted ``d`` levels and hands that count to the ancestor exactly ``d`` steps up, everyone has
+    counted twice as many. So this too takes a logarithmic number of passes.
+    """
+    counted = cascades.selectExpr("hashtag", "author_id", "parent_id AS ancestor_id", "1L AS n_below")
+    while True:
+        counted, measured = materialize_and_measure(counted, n_handing=F.count("ancestor_id"))
+        if not measured["n_handing"]:
+            return counted.drop("ancestor_id")
+        handing = counted.where("ancestor_id IS NOT NULL")
+        further = handing.selectExpr("hashtag", "author_id AS ancestor_id", "ancestor_id AS further_id")
+        doubled = handing.join(further, ["hashtag", "ancestor_id"])
+        counted = (
+            doubled.selectExpr("hashtag", "author_id", "further_id", "0L AS n")
+            .union(counted.selectExpr("hashtag", "author_id", "NULL", "n_below"))
+            .union(handing.selectExpr("hashtag", "ancestor_id", "NULL", "n_below"))
+            .groupBy("hashtag", "author_id")
+            .agg(F.max("further_id").alias("ancestor_id"), F.sum("n").alias("n_below"))
+        )

@@ -133,6 +133,11 @@ def hashtag_trendsetters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascades.trendsetters(hashtag_cascades(spark, data_dir))
 
 
+def hashtag_virality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of every cascade that spread, which tells one account's broadcast from word of mouth."""
+    return cascades.cascade_shapes(hashtag_cascades(spark, data_dir))
+
+
 def follow_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts in which follows lead from everyone to everyone else."""
     return cycles.follow_circles(_accounts(spark, data_dir))

@@ -54,6 +54,15 @@ def test_a_chain_of_thousands_is_climbed_in_a_few_passes(spark):
     accounts = users.selectExpr("string(id) AS user_id", "array(string(id - 1)) AS friends")
     found = cascades.hashtag_cascades(posts, accounts)
     assert found.where("root_id = '0' AND depth = int(author_id) AND cascade_size = 3000").count() == 3_000
+    assert rows_of(cascades.cascade_shapes(found).select("depth", "virality")) == [(2_999, pytest.approx(3_001 / 3))]
+
+
+def test_a_broadcast_to_a_hundred_thousand_is_one_flat_cascade(spark):
+    users = spark.range(100_000)
+    posts = users.selectExpr("string(id) AS author_id", "'#news' AS text", "timestamp_seconds(id) AS created_at")
+    found = cascades.hashtag_cascades(posts, users.selectExpr("string(id) AS user_id", "array('0') AS friends"))
+    shapes = cascades.cascade_shapes(found).select("root_id", "cascade_size", "depth", "virality")
+    assert rows_of(shapes) == [("0", 100_000, 1, pytest.approx(2 * 99_999 / 100_000))]
 
 
 def test_the_hashtags_of_a_bulk_poster_are_paired_with_neither_followers_nor_friends(spark):
