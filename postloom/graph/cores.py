@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postloom.graph.follows import contacts
 from postloom.graph.groups import connected_components
-from postloom.operators.joins import SaltedRows, broadcast_if_few, lookup
+from postloom.operators.joins import MAX_BROADCAST_ROWS, SaltedRows, lookup
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 PATIENCE = 32
@@ -50,18 +50,22 @@ def core_numbers(links: DataFrame, patience: int = PATIENCE) -> DataFrame:
     # ``told`` is the value that the neighbours have in their tallies.
     state = state.selectExpr("*", "degree AS core", "0L AS told", "cast(map() AS map<bigint, bigint>) AS tally")
     for number in itertools.count(1):
-        state, measured = materialize_and_measure(state, n_changed=F.count_if(F.expr("core != told")))
-        if not measured["n_changed"]:
+        state, measured = materialize_and_measure(state, n_messages=F.expr("sum(if(core != told, degree, 0))"))
+        if not measured["n_messages"]:
             return state.select("node", "degree", "core")
-        changed = broadcast_if_few(state.where("core != told").select("node", "core", "told"), measured["n_changed"])
-        state = _informed(state, senders.join(changed))
+        changed = state.where("core != told").select("node", "core", "told")
+        # Late passes carry little news, and then shuffle neither the links nor the tallies.
+        if measured["n_messages"] <= MAX_BROADCAST_ROWS:
+            state = _informed(state, F.broadcast(_tally_changes(links.join(F.broadcast(changed), "node"))))
+        else:
+            state = _informed(state, _tally_changes(senders.join(changed)))
         if number % patience == 0:
             state = _with_chains_lowered(materialize(state), links)
 
 
-def _informed(state: DataFrame, news: DataFrame) -> DataFrame:
-    """The state after each ``other`` has moved a neighbour in its tally from ``told`` to ``core``."""
-    changes = (
+def _tally_changes(news: DataFrame) -> DataFrame:
+    """The ``changes`` per ``node``, if each ``other`` moves a neighbour in its tally from ``told`` to ``core``."""
+    return (
         news.selectExpr("other AS node", "stack(2, core, 1L, told, -1L) AS (value, n)")
         .where("value > 0")
         .groupBy("node", "value")
@@ -69,6 +73,9 @@ def _informed(state: DataFrame, news: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("changes"))
     )
+
+
+def _informed(state: DataFrame, changes: DataFrame) -> DataFrame:
     summed = "map_zip_with(tally, changes, (value, n, more) -> nvl(n, 0) + nvl(more, 0))"
     merged = f"map_filter({summed}, (value, n) -> n > 0)"
     return (

@@ -50,8 +50,9 @@ def test_a_long_ring_whose_members_all_follow_a_celebrity_takes_few_passes(spark
     assert len(passes) < 5 * math.log2(5_000)
 
 
-@pytest.mark.parametrize("patience", [3, cores.PATIENCE])
-def test_core_numbers_equal_peeling(spark, patience):
+@pytest.mark.parametrize(("patience", "broadcast_rows"), [(3, cores.MAX_BROADCAST_ROWS), (cores.PATIENCE, 0)])
+def test_core_numbers_equal_peeling(spark, monkeypatch, patience, broadcast_rows):
+    monkeypatch.setattr(cores, "MAX_BROADCAST_ROWS", broadcast_rows)
     friends = random_follows(2, 80, 7) | {"alone": set(), "vain": {"vain"}}
     links = {user: set() for user in {*friends, *itertools.chain(*friends.values())}}
     for user, friend in ((user, friend) for user in friends for friend in friends[user] - {user}):
