@@ -40,7 +40,8 @@ def as_of_join(
     known = versions.select(F.col(on).alias("key"), since.alias("time"), value.alias("value")).dropna()
     asked = rows.select(F.col(on).alias("key"), at.alias("time"), row.alias("row"))
     # Versions come first at their time. The hash lets a cut fall among the rows of one instant.
-    place = F.struct("time", F.isnotnull("row").alias("asks"), "value", F.xxhash64("row").alias("spread"))
+    hashable = (F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    place = F.struct("time", F.isnotnull("row").alias("asks"), "value", F.xxhash64(*hashable).alias("spread"))
     events = known.unionByName(asked, allowMissingColumns=True).select("key", place.alias("place"), "value", "row")
     kept = (F.col("row")[name].alias(name) for name in rows.columns if name not in columns)
     return _with_value_before(events).where("row IS NOT NULL").select(*kept, "before.*")

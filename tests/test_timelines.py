@@ -37,7 +37,7 @@ def test_each_row_gets_the_latest_version_that_is_not_after_it(many_ranges):
 
     # The names are those of the operator's own working columns.
     asked = many_ranges.createDataFrame(rows, "key string, time long, `row.place` long")
-    asked = asked.withColumn("value", F.lit("old"))
+    asked = asked.withColumn("value", F.expr("map('old', 1)"))
     known = many_ranges.createDataFrame(versions, "key string, range long, value long")
     found = timelines.as_of_join(asked, known, "key", F.col("time"), F.col("range"), ["range", "value"])
     assert sorted_rows(found) == sorted_rows([(*row, *valid(*row[:2])) for row in rows])
