@@ -19,36 +19,41 @@ from postloom.storage.scratch import materialize
 
 # More segments make more signatures, and fewer names that share one.
 N_SEGMENTS = 6
+MAX_CROWD = 32
 _HOT_SIGNATURE_ROWS = 200
 
 
-def lookalike_accounts(accounts: DataFrame, max_edits: int = 2, n_segments: int = N_SEGMENTS) -> DataFrame:
+def lookalike_accounts(
+    accounts: DataFrame, max_edits: int = 2, n_segments: int = N_SEGMENTS, max_crowd: int = MAX_CROWD
+) -> DataFrame:
     """Each user whose current ``screen_name`` is within ``max_edits`` of a better known user's, whatever the case.
 
     ``original_id`` and ``original_name`` are those of the best known such user: by the followers that profiles
-    claim, with unknown counts last and ties to the smaller id. The two names are ``n_edits`` apart, which may be 0,
-    and ``n_similar`` other names are that near. Users without a name are left out.
+    claim, with unknown counts last and ties to the smaller id. The two names are ``n_edits`` apart, which may be 0.
+    Users without a name are left out.
+
+    Numbered names share their signatures by the thousand. More than ``max_crowd`` on one signature are not
+    paired up, but find their best known neighbour through wildcard patterns, with the same result.
     """
     profiles = materialize(current_profiles(accounts))
     holders = materialize(name_holders(profiles))
-    pairs = similar_names(holders.select("name"), max_edits, n_segments)
-    neighbours = pairs.selectExpr("stack(2, name, other, other, name) AS (name, other)", "n_edits")
-    originals = (
-        neighbours.union(holders.selectExpr("name", "name", "0"))
-        .join(holders.toDF("other", "holder"), "other")
-        .groupBy("name")
-        .agg(F.min(F.struct("holder", "n_edits")).alias("best"), (F.count("*") - 1).alias("n_similar"))
-    )
+    index, probes = _index_and_probes(holders.select("name"), max_edits, n_segments)
+    crowded = materialize(index.groupBy("signature").count().where(F.col("count") > max_crowd))
+    crowd = holders.join(probes.join(crowded, "signature", "left_semi").select("name").distinct(), "name")
+    pairs = _verified(index.join(crowded, "signature", "left_anti").join(probes, "signature"), max_edits)
+    neighbours = pairs.selectExpr("stack(2, name, other, other, name) AS (name, other)")
+    offers = neighbours.join(holders.toDF("other", "holder"), "other").select("name", "holder")
+    offers = offers.union(holders).union(_best_by_pattern(crowd, max_edits))
+    originals = offers.groupBy("name").agg(F.min("holder").alias("best"))
     return (
         lookup(profiles.withColumn("name", F.lower("screen_name")), originals, "name")
-        .where("user_id != best.holder.user_id")
+        .where("user_id != best.user_id")
         .selectExpr(
             "user_id",
             "screen_name",
-            "best.holder.user_id AS original_id",
-            "best.holder.screen_name AS original_name",
-            "best.n_edits",
-            "n_similar",
+            "best.user_id AS original_id",
+            "best.screen_name AS original_name",
+            "levenshtein(name, lower(best.screen_name)) AS n_edits",
         )
     )
 
@@ -58,18 +63,41 @@ def similar_names(names: DataFrame, max_edits: int = 2, n_segments: int = N_SEGM
 
     ``names`` has one column of distinct strings. An edit inserts, deletes or replaces a code point.
     """
+    index, probes = _index_and_probes(names, max_edits, n_segments)
+    return _verified(SaltedRows(index, "signature", "other", _HOT_SIGNATURE_ROWS).expand(probes), max_edits)
+
+
+def _index_and_probes(names: DataFrame, max_edits: int, n_segments: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures that each ``other`` name has, and those that each ``name`` seeks in names that are no longer."""
     if not 0 < max_edits < n_segments:
         raise ValueError("max_edits must be at least 1 and less than n_segments")
     changes = [steps for steps in itertools.product((-1, 0, 1), repeat=max_edits) if sum(steps) >= 0]
     index = materialize(_signatures(names, n_segments, [(0,) * max_edits]).toDF("other", "signature"))
-    return (
-        SaltedRows(index, "signature", "other", _HOT_SIGNATURE_ROWS)
-        .expand(_signatures(names, n_segments, changes))
-        .where("length(other) < length(name) OR other < name")
-        .select("name", "other", F.levenshtein("name", "other", max_edits).alias("n_edits"))
-        .where("n_edits > 0")
-        .distinct()
-    )
+    return index, _signatures(names, n_segments, changes)
+
+
+def _verified(met: DataFrame, max_edits: int) -> DataFrame:
+    once = met.where("length(other) < length(name) OR other < name").select("name", "other")
+    return once.withColumn("n_edits", F.levenshtein("name", "other", max_edits)).where("n_edits > 0").distinct()
+
+
+def _best_by_pattern(holders: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``name`` with the best ``holder`` of each of its patterns.
+
+    A pattern has ``max_edits`` wildcards, of which each stands for one character or none. Two names are within
+    so many edits exactly if they have a pattern in common, so an aggregate takes the place of all their pairs.
+    """
+    patterns = materialize(holders).selectExpr("*", "0L AS pattern", "name AS rest")
+    for _ in range(max_edits):
+        # Even places lie between the characters, and odd ones on them.
+        patterns = patterns.withColumn("place", F.expr("explode(sequence(0, 2 * length(rest)))")).selectExpr(
+            *holders.columns,
+            "xxhash64(pattern, left(rest, place div 2)) AS pattern",
+            "substring(rest, (place + 3) div 2) AS rest",
+        )
+    patterns = patterns.withColumn("pattern", F.xxhash64("pattern", "rest"))
+    best = patterns.groupBy("pattern").agg(F.min("holder").alias("holder"), F.count("*").alias("n")).where("n > 1")
+    return lookup(patterns.select("name", "pattern"), best, "pattern").select("name", "holder")
 
 
 def _signatures(names: DataFrame, n_segments: int, changes: list[tuple[int, ...]]) -> DataFrame:

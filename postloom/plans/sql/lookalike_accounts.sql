@@ -9,7 +9,7 @@ WITH compared AS (
     WHERE n_edits <= 2
 )
 SELECT user_id, screen_name, arg_min(other_id, standing) AS original_id, arg_min(other_name, standing) AS original_name,
-       arg_min(n_edits, standing)::INTEGER AS n_edits, count(DISTINCT lower(other_name)) - 1 AS n_similar
+       arg_min(n_edits, standing)::INTEGER AS n_edits
 FROM compared
 GROUP BY user_id, screen_name
 HAVING original_id <> user_id

@@ -10,15 +10,21 @@ import pytest
 from postloom.operators.lookalikes import lookalike_accounts, similar_names
 from tests.support import edit_distance, frame, rows_of, sorted_rows
 
+PROFILE_SCHEMA = "user_id string, screen_name string, followers_count int, last_seen long"
 
-@pytest.mark.parametrize(("max_edits", "n_segments"), [(1, 2), (2, 6), (3, 5)])
-def test_pairs_equal_those_of_all_names(spark, max_edits, n_segments):
-    chance, names = random.Random(max_edits), ["", "abcé😀abcdabcéab", "bcdabca"]
+
+def drifting_names(seed: int) -> list[str]:
+    chance, names = random.Random(seed), ["", "abcé😀abcdabcéab", "bcdabca"]
     for _ in range(350):
         name = chance.choice(names)
         place = chance.randint(0, len(name))
         names.append(name[:place] + chance.choice(["", *"abcdé😀"]) + name[place + chance.randrange(2) :])
-    names = sorted(set(names))
+    return sorted(set(names))
+
+
+@pytest.mark.parametrize(("max_edits", "n_segments"), [(1, 2), (2, 6), (3, 5)])
+def test_pairs_equal_those_of_all_names(spark, max_edits, n_segments):
+    names = drifting_names(max_edits)
     distances = {pair: edit_distance(*pair) for pair in itertools.combinations(names, 2)}
     expected = [(*pair, edits) for pair, edits in distances.items() if edits <= max_edits]
     found = similar_names(frame(spark, "word string", [{"word": name} for name in names]), max_edits, n_segments)
@@ -36,14 +42,33 @@ def test_an_account_points_to_the_best_known_one_near_its_current_name(spark):
         ("6", None, 1, 1),
         ("7", "", 1, 1),
     ]
-    schema = "user_id string, screen_name string, followers_count int, last_seen long"
-    accounts = spark.createDataFrame(visits * 2, schema)
+    accounts = spark.createDataFrame(visits * 2, PROFILE_SCHEMA)
     assert sorted_rows(lookalike_accounts(accounts)) == [
-        ("2", "belo_rax", "1", "Belo_Rax", 0, 1),
-        ("3", "be1o_rax_", "1", "Belo_Rax", 2, 2),
+        ("2", "belo_rax", "1", "Belo_Rax", 0),
+        ("3", "be1o_rax_", "1", "Belo_Rax", 2),
     ]
 
 
+@pytest.mark.parametrize("max_crowd", [0, 3, 1_000])
+def test_patterns_and_pairs_find_the_same_originals(spark, max_crowd):
+    chance = random.Random(4)
+    fame = {name: chance.randrange(30) for name in drifting_names(4) if name}
+    best_first = sorted(fame, key=lambda name: (-fame[name], name))
+    originals = {name: next(other for other in best_first if edit_distance(name, other) <= 2) for name in fame}
+    accounts = spark.createDataFrame([(name, name, fame[name], 1) for name in fame], PROFILE_SCHEMA)
+    found = lookalike_accounts(accounts, max_crowd=max_crowd).select("user_id", "original_id", "n_edits")
+    assert sorted_rows(found) == [(*pair, edit_distance(*pair)) for pair in originals.items() if len(set(pair)) > 1]
+
+
+def test_numbered_names_are_not_paired_up(spark):
+    """They all share one signature, which would give a hundred million rows."""
+    accounts = spark.range(10_000, 20_000).selectExpr(
+        "string(id) AS user_id", "'users' || id AS screen_name", "0 AS followers_count", "1L AS last_seen"
+    )
+    found = dict(rows_of(lookalike_accounts(accounts).select("user_id", "original_id")))
+    assert len(found) == 9_999 and (found["10203"], found["19876"]) == ("10000", "10076")
+
+
 def test_neither_a_common_start_nor_a_name_of_a_third_of_all_users_pairs_them_up(spark):
     """Either would give a hundred million pairs or more."""
     accounts = spark.range(30_000).selectExpr(
