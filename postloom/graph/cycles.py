@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postloom.graph.follows import follow_edges
 from postloom.graph.groups import name_clusters
-from postloom.operators.joins import broadcast_if_few
+from postloom.operators.joins import broadcast_if_few, lookup
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 # Trimming eats a chain one link at a time, so it is repeated only while it removes this share of the edges.
@@ -38,7 +38,7 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``cluster`` of each ``node``, named after one of its members, given edges from ``node`` to ``other``."""
     # The best connected nodes come first, as they lie in the large components. Among equals the order is
     # random, which cuts a chain of small components into ever shorter pieces.
-    inner = _passable(edges).orderBy(F.floor(F.log2("n_ways")).desc(), F.xxhash64("node"), "node")
+    inner = _passable(edges).orderBy(F.expr("floor(log2(arriving * leaving))").desc(), F.xxhash64("node"), "node")
     numbers = materialize(inner.select("node", F.monotonically_increasing_id().alias("number")))
     numbered = edges.join(numbers, "node").join(numbers.toDF("other", "other_number"), "other")
     edges, n_edges = _trimmed(numbered.selectExpr("number AS node", "other_number AS other"))
@@ -46,7 +46,7 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while n_edges:
         colours = _colours(edges)
         found.append(colours.where("source = target").select("node", "source"))
-        unsettled = colours.where("source != target")
+        unsettled = _unsettled(colours, edges)
         far_ends = unsettled.withColumnRenamed("node", "other")
         alike = edges.join(unsettled, "node").join(far_ends, far_ends.columns)
         edges, n_edges = _trimmed(alike.select("node", "other"))
@@ -55,9 +55,20 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _passable(edges: DataFrame) -> DataFrame:
-    """The nodes with an edge in and an edge out, and the ``n_ways`` through each."""
+    """The nodes with an edge in and an edge out, with the numbers ``arriving`` and ``leaving``."""
     ends = edges.selectExpr("stack(2, node, 0D, 1D, other, 1D, 0D) AS (node, arriving, leaving)")
-    return ends.groupBy("node").agg((F.sum("arriving") * F.sum("leaving")).alias("n_ways")).where("n_ways > 0")
+    return ends.groupBy("node").sum("arriving", "leaving").toDF(*ends.columns).where("arriving * leaving > 0")
+
+
+def _unsettled(colours: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes that may lie in a component which has not been found yet.
+
+    The lower of such a component's two colours is outside it, so one of its nodes has an edge from or to
+    there beside that of its cycle. Colours without such a junction, as along a chain, are done with at once.
+    """
+    undecided = colours.where("source != target")
+    junctions = undecided.join(_passable(edges), "node").where("if(source < target, arriving, leaving) > 1")
+    return lookup(undecided, junctions.select("source", "target").distinct(), ["source", "target"])
 
 
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from postloom.graph import cores, coverage, cycles, groups
 from tests.support import accounts_of, rows_of, sorted_rows
@@ -40,13 +41,13 @@ def test_circles_equal_mutual_reachability(spark):
     assert len({size for *_, size in expected}) > 3
 
 
-def test_a_long_ring_whose_members_all_follow_a_celebrity_takes_few_passes(spark, monkeypatch):
+def test_a_long_ring_around_a_celebrity_and_a_long_chain_take_few_passes(spark, monkeypatch):
     passes = count_passes(monkeypatch, cycles)
     ring = spark.range(5_000).selectExpr("string(id) AS user_id", "array('star', string((id + 1) % 5000)) AS friends")
-    assert sorted_rows(cycles.follow_circles(ring).groupBy("circle_id", "circle_size").count()) == [
-        ("0", 5_000, 5_000),
-        ("star", 1, 1),
-    ]
+    chain = spark.range(2_999).selectExpr("'link' || id", "array('link' || (id + 1))")
+    found = cycles.follow_circles(ring.union(chain))
+    sizes = found.groupBy("circle_size").agg(F.min("circle_id"), F.count("*"))
+    assert sorted_rows(sizes) == [(1, "link0", 3_001), (5_000, "0", 5_000)]
     assert len(passes) < 5 * math.log2(5_000)
 
 
