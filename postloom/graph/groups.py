@@ -7,7 +7,6 @@ the nodes of the next level. Choices are made by hashing, so the same input give
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 
@@ -51,10 +50,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         # Following the choice one step further shrinks chains faster. Two that chose each other must agree.
         onward = chosen.join(broadcast_if_few(chosen.toDF("cluster", "next"), n_links), "cluster")
         level = materialize(onward.selectExpr("node", "if(next = node, least(node, cluster), next) AS cluster"))
-        levels.append(broadcast_if_few(level, n_links))
-        between = _crossing_links(links, levels[-1]).selectExpr("one AS node", "two AS other").distinct()
-        links, measured = materialize_and_measure(between, n=F.count("*"))
-    return functools.reduce(_follow, levels, nodes.withColumn("cluster", F.col("node")))
+        levels.append((level, n_links))
+        between = _crossing_links(links, broadcast_if_few(level, n_links)).selectExpr("one AS node", "two AS other")
+        links, measured = materialize_and_measure(between.distinct(), n=F.count("*"))
+    return _follow_all(nodes.withColumn("cluster", F.col("node")), levels)
 
 
 def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
@@ -146,6 +145,14 @@ def _follow(level: DataFrame, above: DataFrame) -> DataFrame:
     return onward.withColumn("cluster", F.coalesce("next", "cluster")).select(level.columns)
 
 
+def _follow_all(members: DataFrame, levels: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Map through levels of at most so many rows. They are joined from the top, so each is shuffled only once."""
+    if not levels:
+        return members
+    (level, n_rows), *above = levels
+    return _follow(members, broadcast_if_few(_follow_all(level, above), n_rows))
+
+
 def name_clusters(members: DataFrame, noun: str) -> DataFrame:
     """Each node as ``user_id``, with its cluster's smallest id and size as ``<noun>_id`` and ``<noun>_size``."""
     members = materialize(members)
