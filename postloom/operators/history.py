@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.times import period_number
+from postloom.operators.joins import lookup
 from postloom.operators.ranking import greatest_row
 from postloom.operators.timelines import as_of_join, with_validity
+from postloom.storage.scratch import materialize, scratch_scope
+from postloom.storage.tables import KeyedTable, LoadTable
 
 # The order is that in which they decide between visits at one instant.
 PROFILE_COLUMNS = ("screen_name", "followers_count", "lang")
 _MILLISECOND_US = 1_000
+_SCHEMA = "user_id string, screen_name string, followers_count int, lang string, valid_from bigint, valid_to bigint"
 
 
 def profile_history(*crawls: DataFrame) -> DataFrame:
@@ -27,13 +31,35 @@ def profile_history(*crawls: DataFrame) -> DataFrame:
     the last holds for ever, with a null end. Undated visits are left out. Of visits at one instant the
     greatest by name, followers and language counts, with nulls lowest.
     """
-    visits = reduce(DataFrame.union, (crawl.select("user_id", "last_seen", *PROFILE_COLUMNS) for crawl in crawls))
-    dated = visits.where("last_seen IS NOT NULL").withColumnRenamed("last_seen", "valid_from")
+    dated = _dated_visits(*crawls).withColumnRenamed("last_seen", "valid_from")
     versions = greatest_row(dated, ["user_id", "valid_from"], PROFILE_COLUMNS)
     versions = versions.select("user_id", *PROFILE_COLUMNS, "valid_from")
     return with_validity(versions, "user_id", "valid_from", "valid_to")
 
 
+class StoredHistory:
+    """``profile_history`` as a table that takes crawls as they come: in any order, and the same one twice.
+
+    A load writes only the new versions and the old ones that they cut short, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(LoadTable(spark, path, _SCHEMA), ["user_id", "valid_from"], _merge_versions)
+
+    def load(self, *crawls: DataFrame) -> None:
+        with scratch_scope(self.table.log.spark):
+            if not self.table.log.loads():
+                self.table.upsert(profile_history(*crawls))
+                return
+            visits = materialize(_dated_visits(*crawls))
+            known = materialize(lookup(self.read(), visits.select("user_id").distinct(), "user_id", "left_semi"))
+            renewed = profile_history(known.withColumnRenamed("valid_from", "last_seen"), visits)
+            self.table.upsert(renewed.exceptAll(known))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 def distinct_posts(*deliveries: DataFrame) -> DataFrame:
     """Each combination of a non-null ``post_id``, ``author_id`` and ``created_at`` once."""
     posts = reduce(DataFrame.union, (rows.select("post_id", "author_id", "created_at") for rows in deliveries))
@@ -49,3 +75,15 @@ def with_author_profile(posts: DataFrame, history: DataFrame) -> DataFrame:
     # Posts are rounded down rather than visits scaled up, since a crawler's number may be too large for an instant.
     created = period_number("created_at", _MILLISECOND_US)
     return as_of_join(posts, versions, "author_id", created, F.col("last_seen"), [*PROFILE_COLUMNS, "last_seen"])
+
+
+def _dated_visits(*crawls: DataFrame) -> DataFrame:
+    visits = reduce(DataFrame.union, (crawl.select("user_id", "last_seen", *PROFILE_COLUMNS) for crawl in crawls))
+    return visits.where("last_seen IS NOT NULL")
+
+
+def _merge_versions(versions: DataFrame) -> DataFrame:
+    """More crawls can only bring a greater profile for an instant, and an earlier end."""
+    profile, end = F.max(F.struct(*PROFILE_COLUMNS)).alias("profile"), F.min("valid_to").alias("valid_to")
+    merged = versions.groupBy("user_id", "valid_from").agg(profile, end)
+    return merged.select("user_id", "profile.*", "valid_from", "valid_to")

@@ -102,13 +102,17 @@ def accounts_csv_export(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def profile_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store every version of every user's profile from both crawls, with the start and end of its validity."""
-    versions = history.profile_history(read_table(spark, data_dir, "accounts"), _dump_records(spark, data_dir))
-    return write_table(versions, out or scratch_path(spark, "profile_history"))
+    """Load both crawls, one after the other, into a stored table of every profile version and its validity."""
+    stored = history.StoredHistory(spark, out or scratch_path(spark, "profile_history"))
+    stored.load(read_table(spark, data_dir, "accounts"))
+    stored.load(_dump_records(spark, data_dir))
+    return stored.read()
 
 
 def posts_with_author_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the profile history, and give each archived or captured post its author's profile at the time."""
+    stored = history.StoredHistory(spark, out or scratch_path(spark, "profile_history"))
+    stored.load(read_table(spark, data_dir, "accounts"), _dump_records(spark, data_dir))
     captured = feed.decode_posts(read_table(spark, data_dir, "feed_lines"))
     posts = history.distinct_posts(read_table(spark, data_dir, "posts"), captured)
-    return history.with_author_profile(posts, profile_history(spark, data_dir, out))
+    return history.with_author_profile(posts, stored.read())

@@ -75,10 +75,25 @@ def test_a_post_gets_the_version_of_its_instant_whole_and_the_history_is_stored(
     found = found.drop("author_id", "created_at")
     unknown, first, second = (None,) * 4, ("bea", None, None, START_MS), (None, 7, "fr", START_MS + 2)
     assert [row[1:] for row in sorted_rows(found)] == [unknown, first, first, second, unknown]
-    ends = spark.read.parquet(out).select(F.col("valid_from") - START_MS, F.col("valid_to") - START_MS)
+    stored = history.StoredHistory(spark, out).read()
+    ends = stored.select(F.col("valid_from") - START_MS, F.col("valid_to") - START_MS)
     assert sorted_rows(ends) == [(0, 2), (2, 2**62), (2**62, None)]
 
 
+def test_crawls_can_be_loaded_late_and_twice_and_write_only_what_they_change(spark, tmp_path):
+    def crawl(*visits: tuple[int, int, str]):
+        rows = [{"user_id": str(user), "last_seen": seen, "screen_name": name} for user, seen, name in visits]
+        return frame(spark, "accounts", rows)
+
+    first = crawl(*((user, seen, "old") for user in range(50) for seen in (10, 30)))
+    late = crawl((1, 20, "between"), (2, 30, "wins the tie"), (3, 30, "loses the tie"), (99, 5, "new"))
+    stored = history.StoredHistory(spark, str(tmp_path / "history"))
+    for visits in (first, late, late):
+        stored.load(visits)
+    assert sorted_rows(stored.read()) == sorted_rows(history.profile_history(late, first))
+    assert [stored.table.log.read_load(number).count() for number in range(3)] == [100, 4, 0]
+
+
 def test_without_versions_every_post_stays(spark):
     posts = frame(spark, "posts", [{"post_id": "1", "author_id": "1", "created_at": START}] * 2)
     found = history.with_author_profile(posts, history.profile_history(frame(spark, "accounts", [])))
