@@ -53,6 +53,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         _digest(written(of_kinds(*PATTERN_KINDS))).alias("base_sha256"),
         F.array_join(written(F.col("found")), ",").alias("spans"),
+        F.size("found").cast("bigint").alias("n_spans"),
     )
 
 

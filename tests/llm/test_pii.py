@@ -67,7 +67,7 @@ def test_the_report_counts_code_points_and_keeps_every_match(spark, tmp_path):
         expected.append((doc_id, *counts, hashlib.sha256(written.encode()).hexdigest(), written))
     found = [
         (*row, ",".join(span for span in spans.split(",") if span.split(":")[0] in PATTERN_KINDS))
-        for *row, spans in sorted_rows(queries.personal_data(spark, write_corpus(tmp_path, rows)))
+        for *row, spans, _ in sorted_rows(queries.personal_data(spark, write_corpus(tmp_path, rows)))
     ]
     assert found == sorted_rows(expected)
 
@@ -139,7 +139,6 @@ def test_training_on_long_texts_beats_the_priors_and_a_field_without_skip_edges(
     priors, trained = (precision_and_recall(tagger, held_out) for tagger in (UNTRAINED, train_tagger(docs)))
     monkeypatch.setattr(pii, "_skip_edges", lambda *_: np.zeros((2, 2, 0), int))
     chain_only = precision_and_recall(train_tagger(docs), held_out)
-    print(f"precision and recall: {priors=} {trained=} {chain_only=}")
     assert all(min(trained[kind]) > 0.9 and trained[kind][1] > priors[kind][1] + 0.15 for kind in trained)
     assert math.prod(trained["name"]) > math.prod(chain_only["name"]) + 0.15
 
