@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType
 
 from postloom.llm.arrays import even_slices
 from postloom.llm.words import Words, byte_lengths
-from postloom.operators.joins import SaltedRows, broadcast_if_small
-from postloom.storage.scratch import materialize
+from postloom.operators.joins import MAX_BROADCAST_ROWS, SaltedRows, broadcast_if_small
+from postloom.storage.scratch import materialize, materialize_and_measure
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -64,15 +64,16 @@ def with_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. Only those that are needed are shuffled.
+    """Add the values of ``node`` and ``other`` as ``one`` and ``two``. For few pairs, only theirs are shuffled.
 
-    The centre of a large group is in a pair with every member, so either end may have to be salted.
+    The centre of a large group is in a pair with every member. The first join is salted for that. By the
+    second the rows have their true size, from which adaptive execution sees the skew.
     """
-    joined = pairs
-    for end, partner, name in (("node", "other", "one"), ("other", "node", "two")):
-        needed = values.toDF(end, name).join(pairs.select(end).distinct(), end, "left_semi")
-        joined = SaltedRows(joined, end, partner, _HOT_PAIRS).join(needed)
-    return joined
+    pairs, measured = materialize_and_measure(pairs, n=F.count("*"))
+    ones, twos = values.toDF("node", "one"), values.toDF("other", "two")
+    if measured["n"] <= MAX_BROADCAST_ROWS:
+        ones, twos = (side.join(F.broadcast(pairs), side.columns[0], "left_semi") for side in (ones, twos))
+    return SaltedRows(pairs, "node", "other", _HOT_PAIRS).join(ones).join(twos, "other")
 
 
 def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

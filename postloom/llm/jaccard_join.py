@@ -15,7 +15,6 @@ to nothing. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -23,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.graph.groups import connected_components
@@ -32,12 +31,14 @@ from postloom.llm.documents import pieces, row_key, text_function, with_both, wi
 from postloom.llm.set_tiles import similar_in_tile
 from postloom.llm.words import Words
 from postloom.operators.joins import SaltedRows, lookup
-from postloom.session import shuffle_partitions
-from postloom.storage.scratch import materialize, materialize_and_measure
+from postloom.session import default_settings, shuffle_partitions
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure
 
 # A block holds about so many shingles, and a set counts as at least so many. That bounds both sides of a tile.
 _BLOCK_WEIGHT = 1 << 18
 _MIN_SET_WEIGHT = 1 << 8
+# To give every task a block, a small input has smaller ones, down to so many sets.
+_MIN_BLOCK_SETS = 64
 # A posting meets every block that holds its shingle, so a shingle is worth splitting early.
 _HOT_POSTINGS = 64
 _SCREEN_PIECE_BYTES = 4 << 20
@@ -64,7 +65,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     links = join.links(join.prefixes.selectExpr("*", "struct(1L AS size, set_id AS cluster) AS group"))
     ids = join.sets.select("set_id", "first.doc_id")
     links = links.join(ids.toDF("node", "one"), "node").join(ids.toDF("other", "two"), "other")
-    members = join.label_rows(join.sets.select("set_id", "first"))
+    members = join.label_rows(join.sets)
     return SimilarPairs(
         members.selectExpr("doc_id", "n_shingles", "first.doc_id AS class_id"),
         links.selectExpr("least(one, two) AS class_id", "greatest(one, two) AS other_class_id", "similarity"),
@@ -102,17 +103,16 @@ def _grouped_rows(docs: DataFrame, threshold: float, shingle_words: int) -> Data
     Sets are first tried against one central set per prefix shingle, which joins up groups of near
     copies in linear time. The full join then skips the pairs that are connected already.
     """
-    join = _SetJoin(docs, threshold, shingle_words)
-    nodes = join.sets.select(F.col("set_id").alias("node"))
-    early = _components(nodes, join.central_links())
-    groups = early.groupBy("cluster").agg(F.struct(F.count("*").alias("size"), "cluster").alias("group"))
-    groups = lookup(early, groups, "cluster").selectExpr("node AS set_id", "group")
-    late_links = join.links(join.prefixes.join(groups, "set_id"))
-    between = late_links.join(early.toDF("node", "one"), "node").join(early.toDF("other", "two"), "other")
-    late = _components(nodes, between.selectExpr("one AS node", "two AS other"))
-    members = early.toDF("set_id", "node").join(late, "node").select("set_id", "cluster")
-    firsts = members.join(join.sets, "set_id").groupBy("cluster").agg(F.min("first").alias("first"))
-    return join.label_rows(lookup(members, firsts, "cluster").select("set_id", "first"))
+    with default_settings(docs.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+        join = _SetJoin(docs, threshold, shingle_words)
+        early = _components(join.sets.selectExpr("set_id AS node", "digest", "first"), join.central_links())
+        groups = early.groupBy("cluster").agg(F.struct(F.count("*").alias("size"), "cluster").alias("group"))
+        groups = lookup(early, groups, "cluster").selectExpr("node AS set_id", "group")
+        late_links = join.links(join.prefixes.join(groups, "set_id"))
+        between = late_links.selectExpr("cluster AS node", "other_cluster AS other")
+        members = _components(early.selectExpr("cluster AS node", "digest", "first"), between)
+        firsts = members.groupBy("cluster").agg(F.min("first").alias("first"))
+        return join.label_rows(lookup(members.drop("first"), firsts, "cluster"))
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -182,9 +182,8 @@ class _SetJoin:
         index = postings.groupBy("shingle").agg(central).select("shingle", "central.*").drop("centrality")
         met = lookup(postings, index.toDF("shingle", "other", "other_size", "other_rest"), "shingle")
         early = met.where(f"set_id != other AND {self._suffices('least(rest, other_rest)', 'other_size')}")
-        pairs = early.groupBy("set_id", "size", "other", "other_size").count().groupBy("set_id", "size")
-        best = pairs.agg(F.max(F.struct("count", "other", "other_size")).alias("best"))
-        best = materialize(best.selectExpr("set_id AS node", "size", "best.other", "best.other_size"))
+        most_met = F.mode(F.struct("other", "other_size"), deterministic=True).alias("best")
+        best = early.groupBy(F.col("set_id").alias("node"), "size").agg(most_met).select("node", "size", "best.*")
         paired = with_both(best, self.ordered.select("set_id", "shared"))
         return paired.where(self._suffices("size(array_intersect(one, two))", "other_size")).select("node", "other")
 
@@ -192,7 +191,7 @@ class _SetJoin:
         """All similar pairs of ``node`` and ``other`` whose ``group`` differs, with their ``similarity``."""
         share = self.share
         tiles = self.visits(prefixes).join(self.ordered.drop("prefix"), "set_id").groupBy("probe_block", "index_block")
-        schema = "node bigint, other bigint, similarity double"
+        schema = "node bigint, other bigint, similarity double, cluster bigint, other_cluster bigint"
         return materialize(tiles.applyInArrow(lambda tile: similar_in_tile(tile, share), schema))
 
     def visits(self, prefixes: DataFrame) -> DataFrame:
@@ -202,7 +201,7 @@ class _SetJoin:
         do not meet each other. Nor does a set take part that is too far even from the ``smallest`` on the other
         side, as those are that share a long passage with thousands but have too much else.
         """
-        postings, in_reach = _postings(materialize(prefixes)), self._suffices("rest", "smallest")
+        postings, in_reach = _postings(_in_blocks(prefixes)), self._suffices("rest", "smallest")
         extremes = F.min("group").alias("least"), F.max("group").alias("greatest"), F.min("size").alias("smallest")
         contested = postings.groupBy("shingle").agg(*extremes).where("least < greatest")
         probes = lookup(postings, contested, "shingle").where(f"group < greatest AND {in_reach}")
@@ -211,7 +210,6 @@ class _SetJoin:
         index = index.where(f"group > least AND {in_reach}").selectExpr(*postings.columns, "false AS probing")
         postings = probes.union(materialize(index))
 
-        postings = materialize(postings.join(_blocks(postings), "set_id"))
         opposite = postings.groupBy("shingle", (~F.col("probing")).alias("met_by"), F.col("block").alias("other_block"))
         return (
             SaltedRows(postings, "shingle", "set_id", _HOT_POSTINGS)
@@ -233,9 +231,8 @@ class _SetJoin:
         return f"{whole + part}L * {overlap} >= {part} * (size + {other_size})"
 
     def label_rows(self, firsts: DataFrame) -> DataFrame:
-        """Every input row with the ``first`` of its set. A row that is similar to nothing is its own first."""
-        by_digest = self.sets.select("set_id", "digest").join(firsts, "set_id")
-        by_key = self.digests.join(by_digest, "digest").select("key", "first")
+        """Every input row with the ``first`` of its ``digest``. A row that is similar to nothing is its own first."""
+        by_key = self.digests.join(firsts, "digest").select("key", "first")
         rows = self.rows.join(by_key, "key", "left")
         return rows.select("key", "key.doc_id", "n_shingles", F.coalesce("first", _first()).alias("first"))
 
@@ -246,20 +243,16 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     return placed.withColumn("rest", F.expr("n_shared - place")).drop("prefix", "plain", "place")
 
 
-def _blocks(postings: DataFrame) -> DataFrame:
-    """The ``block`` of each set. Sets with the same commonest shingle, as those of a template have, stay together.
-
-    Few sets still make enough blocks to give every task a tile.
-    """
-    weight = F.greatest("n_shared", F.lit(_MIN_SET_WEIGHT)).alias("weight")
-    sets = postings.select("commonest", "group", "set_id", weight).distinct()
-    sets, measured = materialize_and_measure(sets, total=F.sum("weight"))
-    n_blocks = math.isqrt(2 * shuffle_partitions(postings.sparkSession))
-    block_weight = min(_BLOCK_WEIGHT, (measured["total"] or 0) // n_blocks + 1)
-    order = "commonest", "group", "set_id"
-    ranged = materialize(sets.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    before = F.sum("weight").over(Window.partitionBy("range").orderBy(*order)) - F.col("weight")
-    return ranged.select("set_id", F.xxhash64("range", F.floor(before / block_weight)).alias("block"))
+def _in_blocks(prefixes: DataFrame) -> DataFrame:
+    """Add each set's ``block``. Sets of like size with the same commonest shingle, as in a template, stay together."""
+    prefixes, measured = materialize_and_measure(prefixes, n=F.count("*"))
+    per_task = max(_MIN_BLOCK_SETS, measured["n"] // shuffle_partitions(prefixes.sparkSession))
+    weight = F.expr(f"shiftleft(1L, length(bin(greatest(n_shared, {_MIN_SET_WEIGHT}) - 1)))")
+    order = "weight", "commonest", "group", "set_id"
+    lined_up = prefixes.withColumn("weight", weight).repartitionByRange(*order).sortWithinPartitions(*order)
+    capacity = f"least({per_task}L, {_BLOCK_WEIGHT} div weight + 1)"
+    block = F.expr(f"xxhash64(weight, monotonically_increasing_id() div {capacity})")
+    return materialize(lined_up.withColumn("block", block).drop("weight", "commonest"))
 
 
 def _first() -> Column:

@@ -23,6 +23,7 @@ def similar_in_tile(tile: pa.Table, share: Fraction) -> pa.Table:
     """``node``, ``other`` and ``similarity`` of the similar pairs of a ``probing`` set and one of a greater ``group``.
 
     A set has a ``size``, its ``shared`` shingles from the rarest on, a ``plain`` prefix length and its ``matches``.
+    A group is a size and a ``cluster``, and the clusters of both ends are passed on.
     """
     ids, sizes, plain, matches = (tile[name].to_numpy() for name in ("set_id", "size", "plain", "matches"))
     shared, probing = tile["shared"].combine_chunks(), tile["probing"].to_numpy()
@@ -54,7 +55,8 @@ def similar_in_tile(tile: pa.Table, share: Fraction) -> pa.Table:
     ones, twos = np.nonzero(hopeful[np.ix_(rows, columns)] & suffices(probes, index, overlap))
     overlap, ones, twos = overlap[ones, twos], probes[ones], index[twos]
     similarity = overlap / (sizes[ones] + sizes[twos] - overlap)
-    return pa.table({"node": ids[ones], "other": ids[twos], "similarity": similarity})
+    ends = {"node": ids[ones], "other": ids[twos], "similarity": similarity}
+    return pa.table(ends | {"cluster": group_fields[ones, 1], "other_cluster": group_fields[twos, 1]})
 
 
 def overlaps(ones: np.ndarray, one_sizes: np.ndarray, twos: np.ndarray, two_sizes: np.ndarray) -> np.ndarray:
