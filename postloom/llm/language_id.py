@@ -3,8 +3,8 @@
 A text is cut greedily into the longest phrases that occur in a sample of each language, which a
 suffix automaton of that sample finds with one step per byte. The number of phrases is
 normalised to the bits that the parse takes, which estimate the cross entropy, and the lowest wins. Those are
-the bits of a complete code: where each phrase stands in the sample, where it ends, and every byte that the
-sample lacks. So a small sample gains nothing by being small.
+the bits of a complete code: which sample it is, where each phrase stands in it, where the phrase ends, and
+every byte that the sample lacks. So a small sample gains nothing by being small.
 
 Texts are lower-cased, and each run of ASCII characters other than letters becomes one space.
 """
@@ -188,6 +188,8 @@ def language_of(model: list[Automaton], text: Column | str = "text") -> Column:
     nothing was learned, is ``und`` with score 0.
     """
     languages = np.array([UNDETERMINED, *(automaton.language for automaton in model)], object)
+    sample_sizes = np.array([automaton.n_bytes for automaton in model])
+    naming_bits = np.log2(sample_sizes.sum() / sample_sizes)[:, None]
 
     def prepare() -> Describe:
         parsers = [_Parser(automaton) for automaton in model]
@@ -195,8 +197,10 @@ def language_of(model: list[Automaton], text: Column | str = "text") -> Column:
         def describe(texts: pa.Array) -> pa.Array:
             data, starts = _normalised(texts)
             lanes = _lanes(data, starts)
-            bits = [parser.bits_per_byte(data, starts, *lanes) for parser in parsers]
-            bits = np.vstack((*bits, np.full((2, len(texts)), np.inf)))
+            bits = naming_bits / np.maximum(np.diff(starts), 1)
+            for own, parser in zip(bits, parsers, strict=True):
+                own += parser.bits_per_byte(data, starts, *lanes)
+            bits = np.vstack((bits, np.full((2, len(texts)), np.inf)))
             best, second = np.sort(bits, axis=0)[:2]
             known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False) & bool(model)
             winners = np.where(known, bits.argmin(axis=0) + 1, 0)

@@ -59,7 +59,7 @@ def spoken(chance: random.Random, language: str, n_words: int) -> str:
     return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=3)) for _ in range(n_words))
 
 
-def plain_bits(text: bytes, sample: bytes) -> float:
+def plain_bits(text: bytes, sample: bytes, all_samples: bytes) -> float:
     """The bits per byte of a greedy parse by substring search."""
     n_phrases = place = 0
     while place < len(text):
@@ -69,7 +69,8 @@ def plain_bits(text: bytes, sample: bytes) -> float:
         n_phrases, place = n_phrases + 1, end
     rate = n_phrases / len(text)
     boundaries = -sum(share * math.log2(share) for share in (rate, 1 - rate) if share)
-    return rate * math.log2(len(sample) + 1) + boundaries + 8 * sum(byte not in sample for byte in text) / len(text)
+    spelt_out = math.log2(len(all_samples) / len(sample)) + 8 * sum(byte not in sample for byte in text)
+    return rate * math.log2(len(sample) + 1) + boundaries + spelt_out / len(text)
 
 
 def test_long_texts_get_the_winner_and_score_of_a_plain_parse_and_ties_go_to_the_first(spark):
@@ -79,9 +80,9 @@ def test_long_texts_get_the_winner_and_score_of_a_plain_parse_and_ties_go_to_the
     texts = [spoken(chance, language, n_words) for language in SYLLABLES for n_words in (1, 37, 900, 2_500)]
     texts += [samples["aa"].strip(), " ".join(["ja"] * 9_000), "t" * 255, "t" * 511]
     model = [language_id.Automaton.of(language, sample.encode()) for language, sample in samples.items()]
-    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    docs, joined = documents(spark, list(enumerate(texts))).coalesce(1), "".join(samples.values()).encode()
     for text, found in rows_of(docs.select("text", language_id.language_of(model))):
-        costs = [(plain_bits(f"{text} ".encode(), own.encode()), name) for name, own in samples.items()]
+        costs = [(plain_bits(f"{text} ".encode(), own.encode(), joined), name) for name, own in samples.items()]
         (best, winner), (second, _), *_ = sorted(costs)
         score = max(1 - best / min(second, 8), 0)
         assert found == pytest.approx({"language": winner, "score": score, "bits_per_byte": best})

@@ -79,7 +79,7 @@ def test_a_text_larger_than_a_piece_is_read_to_its_end(spark, tmp_path):
     # The address is made up for the test.
     text = f"{prose(chance, 20_000)}\n{item}\nMIT License, jo@example.org"
     assert len(text) > PIECE_BYTES
-    folder = write_corpus(tmp_path, [(1, text)], benchmark=[{"item_id": 1, "text": item}], lang=["en"])
+    folder = write_corpus(tmp_path, [(2, text)], benchmark=[{"item_id": 1, "text": item}], lang=["en"])
     with ThreadPoolExecutor(4) as pool:
         found = dict(zip(REPORTS, pool.map(lambda report: report(spark, folder).first(), REPORTS), strict=True))
     n_words = len(text.split())
