@@ -166,12 +166,7 @@ class _Index:
         # Rounding must never exclude a pair that is exactly at the threshold.
         self.share = share = threshold - 1e-9
         signed = docs.where("doc_id IS NOT NULL").select("doc_id", evaluated_once(signatures).alias("set"))
-        signed = materialize(signed.withColumn("digest", F.struct(F.xxhash64("set"), F.xxhash64(F.lit(1), "set"))))
-        self.members = signed.select("doc_id", "digest")
-        ends = F.min("doc_id").alias("class_id"), F.max("doc_id").alias("last_id")
-        classes = signed.groupBy("digest").agg(*ends, F.first("set").alias("set"))
-        self.classes = materialize(classes.withColumn("set_id", F.monotonically_increasing_id()))
-
+        self.members, self.classes = _classes(signed)
         uses = self.classes.withColumn("size", F.size("set")).selectExpr("set_id", "size", "explode(set) AS signature")
         shared = lookup(uses, uses.groupBy("signature").count().where("count > 1"), "signature")
         # Signatures that no other class has would come first, so counting from the end needs only the shared ones.
@@ -190,8 +185,7 @@ class _Index:
         central = F.max(F.struct("centrality", "set_id", "size", "rest")).alias("central")
         centres = self.entries.groupBy("cell").agg(central).select("cell", "central.*")
         met = self._in_reach(lookup(_probes(self.prefixes), _as_other(centres), "cell"))
-        counts = met.groupBy("node", "other").count()
-        return counts.groupBy("node").agg(F.expr("max(struct(count, other)).other").alias("other"))
+        return met.groupBy("node").agg(F.mode("other", deterministic=True).alias("other"))
 
     def candidates(self, prefixes: DataFrame) -> DataFrame:
         """Each ``other`` class that no bound rules out, for each ``node`` with these prefixes."""
@@ -201,7 +195,7 @@ class _Index:
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that match, with their ``likeness``."""
-        paired = with_both(materialize(candidates), self.classes.select("set_id", "set"))
+        paired = with_both(candidates, self.classes.select("set_id", "set"))
         scored = paired.select("node", "other", likeness(F.col("one"), F.col("two"), self.threshold).alias("likeness"))
         return materialize(scored).where("likeness > 0")
 
@@ -219,6 +213,20 @@ class _Index:
         return lookup(rows, smallest, "cell").where(self._suffices(F.col("rest"))).drop("other_size")
 
 
+def _classes(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` with its ``digest``, and each distinct ``set``. The sets of all rows are kept only meanwhile."""
+    spark = signed.sparkSession
+    members_path, classes_path = scratch_path(spark, "members"), scratch_path(spark, "classes")
+    with scratch_scope(spark):
+        signed = materialize(signed.withColumn("digest", F.struct(F.xxhash64("set"), F.xxhash64(F.lit(1), "set"))))
+        ends = F.min("doc_id").alias("class_id"), F.max("doc_id").alias("last_id")
+        classes = signed.groupBy("digest").agg(*ends, F.first("set").alias("set"))
+        return (
+            write_table(signed.select("doc_id", "digest"), members_path),
+            write_table(classes.withColumn("set_id", F.xxhash64("digest")), classes_path),
+        )
+
+
 def _probes(prefixes: DataFrame) -> DataFrame:
     """A partner's length is in the same partition or in one next to it."""
     probes = prefixes.selectExpr("*", "explode(sequence(partition - 1, partition + 1)) AS probed")
