@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,14 @@ from postloom.functions.values import evaluated_once
 from postloom.llm.documents import unused_name, with_both
 from postloom.operators.joins import SaltedRows, lookup
 from postloom.session import default_settings
-from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, scratch_path, scratch_scope, write_table
+from postloom.storage.scratch import (
+    PROMPT_SHUFFLE_CLEANUP,
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    scratch_scope,
+    write_table,
+)
 
 # Articles, auxiliaries and the commonest prepositions and conjunctions of English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -34,8 +42,9 @@ COMMON_WORDS = frozenset(
     el los las una del al es son y o con por para se su no lo
     """.split()
 )
-# An entry meets every probe of its cell, so a cell is worth splitting with fewer rows than a usual key.
-_HOT_ENTRIES = 64
+# A probe meets many entries of its cell, so a cell is worth splitting with fewer rows than a usual key.
+_HOT_PROBES = 64
+_PORTION_GROWTH = 16
 
 
 class Matches(NamedTuple):
@@ -102,7 +111,7 @@ class SpotSigs:
         enough for the threshold to be in reach. Rows with a null id are left out.
         """
         index = _Index(docs, self.signatures(F.col("text")), threshold)
-        links = index.verified(index.candidates(index.prefixes).where("node < other"))
+        links = index.all_links()
         ids = index.classes.select("set_id", "class_id")
         links = links.join(ids.toDF("node", "one"), "node").join(ids.toDF("other", "two"), "other")
         return Matches(
@@ -123,7 +132,7 @@ class SpotSigs:
             early = _both_ways(index.verified(index.central_candidates()))
             settled = early.select("node").union(index.classes.where("class_id < last_id").select("set_id"))
             searching = lookup(index.prefixes, settled.toDF("set_id").distinct(), "set_id", "left_anti")
-            links = early.union(index.verified(index.candidates(searching)))
+            links = early.union(index.some_links(searching))
             nearest = F.expr("min(struct(-likeness AS distance, match_id))").alias("nearest")
             named = links.join(index.classes.selectExpr("set_id AS other", "class_id AS match_id"), "other")
             nearest_classes = named.groupBy(F.col("node").alias("set_id")).agg(nearest)
@@ -187,11 +196,34 @@ class _Index:
         met = self._in_reach(lookup(_probes(self.prefixes), _as_other(centres), "cell"))
         return met.groupBy("node").agg(F.mode("other", deterministic=True).alias("other"))
 
-    def candidates(self, prefixes: DataFrame) -> DataFrame:
-        """Each ``other`` class that no bound rules out, for each ``node`` with these prefixes."""
-        probes = materialize(self._near_smallest(_probes(prefixes), self.entries))
-        entries = materialize(_as_other(self._near_smallest(self.entries, probes)))
-        return self._in_reach(SaltedRows(entries, "cell", "other", _HOT_ENTRIES).join(probes)).distinct()
+    def all_links(self) -> DataFrame:
+        """Every matching pair once."""
+        return self.verified(self._candidates(*self._sides(self.prefixes)).where("node < other"))
+
+    def some_links(self, prefixes: DataFrame) -> DataFrame:
+        """At least one link for each ``node`` with these prefixes that has any.
+
+        Cells are read in growing portions, and a class stops searching with the portion that gives it a match.
+        """
+        (probes, entries), found, done, depth = self._sides(prefixes), [], 0, _PORTION_GROWTH
+        while True:
+            found.append(self.verified(self._candidates(probes, entries.where(F.col("turn").between(done, depth - 1)))))
+            unmatched = probes.join(found[-1].selectExpr("node AS set_id"), "set_id", "left_anti")
+            probes, measured = materialize_and_measure(unmatched.where(F.col("n_entries") > depth), n=F.count("*"))
+            if not measured["n"]:
+                return reduce(DataFrame.union, found)
+            done, depth = depth, depth * _PORTION_GROWTH
+
+    def _sides(self, prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Probes and entries, without those that have too little left even for the smallest set opposite them."""
+        smallest, in_reach = F.min("size").alias("other_size"), self._suffices(F.col("rest"))
+        cells = self.entries.groupBy("cell").agg(smallest, F.count("*").alias("n_entries"))
+        probes = materialize(lookup(_probes(prefixes), cells, "cell").where(in_reach).drop("other_size"))
+        entries = lookup(self.entries, probes.groupBy("cell", "n_entries").agg(smallest), "cell").where(in_reach)
+        return probes, materialize(_as_other(entries, "pmod(xxhash64(set_id, cell), n_entries) AS turn"))
+
+    def _candidates(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
+        return self._in_reach(SaltedRows(probes, "cell", "set_id", _HOT_PROBES).join(entries)).distinct()
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that match, with their ``likeness``."""
@@ -207,11 +239,6 @@ class _Index:
         early = met.where("set_id != other").where(self._suffices(F.least("rest", "other_rest")))
         return early.selectExpr("set_id AS node", "other")
 
-    def _near_smallest(self, rows: DataFrame, opposite: DataFrame) -> DataFrame:
-        """Without the rows that have too little left even for the smallest set on the other side of their cell."""
-        smallest = opposite.groupBy("cell").agg(F.min("size").alias("other_size"))
-        return lookup(rows, smallest, "cell").where(self._suffices(F.col("rest"))).drop("other_size")
-
 
 def _classes(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``doc_id`` with its ``digest``, and each distinct ``set``. The sets of all rows are kept only meanwhile."""
@@ -233,5 +260,5 @@ def _probes(prefixes: DataFrame) -> DataFrame:
     return probes.selectExpr("xxhash64(signature, probed) AS cell", "set_id", "size", "rest")
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("cell", "set_id AS other", "size AS other_size", "rest AS other_rest")
+def _as_other(entries: DataFrame, *more: str) -> DataFrame:
+    return entries.selectExpr("cell", "set_id AS other", "size AS other_size", "rest AS other_rest", *more)
