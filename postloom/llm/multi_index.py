@@ -56,12 +56,14 @@ class Query(NamedTuple):
 class MultiIndex:
     """Holds all ``rows`` of a unique ``id``, a ``label``, both integers, and a ``vector`` of ``width`` doubles.
 
-    The codebooks are fitted to the ``sample_rows`` rows whose ids have the lowest hashes.
+    The codebooks are fitted to at most ``sample_rows`` rows, which are chosen by the hashes of their ids.
     """
 
     def __init__(self, rows: DataFrame, width: int, sample_rows: int = SAMPLE_ROWS, tile_values: int = TILE_VALUES):
         spark, n_rows = rows.sparkSession, rows.count()
-        sample = as_matrix(rows.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"], width)
+        # Drawing about twice the sample first keeps every task from sending a sample of its own.
+        drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(n_rows, 1))) < 2 * sample_rows)
+        sample = as_matrix(drawn.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"], width)
         self.codebooks = codebooks = Codebooks.fitted(sample, min(MAX_CODES, math.isqrt(n_rows // _ROWS_PER_CELL) + 1))
         encode = F.arrow_udf(lambda vectors: codebooks.encode(vectors), "cell bigint, left double, right double")
         coded = materialize(rows.select("*", encode("vector").alias("code")).select(*rows.columns, "code.*"))
