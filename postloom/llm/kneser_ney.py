@@ -31,7 +31,7 @@ from postloom.llm.lookups import Asking, answered, map_with_lookups
 from postloom.llm.words import Words
 from postloom.session import default_settings, shuffle_partitions
 from postloom.storage import files
-from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, scratch_path
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, scratch_path, scratch_scope
 
 # Unknown words have the id 0, which is what a lookup gives for them.
 _BEGIN_ID, _FIRST_WORD_ID = 1, 2
@@ -39,6 +39,7 @@ _END_HASH = 0
 _TOKENS_PER_SHARD = 1 << 20
 _COUNTING_PIECE_BYTES = 8 << 20
 _SCORING_PIECE_BYTES = 2 << 20
+_SCORING_WAVES = 8
 # Below the highest order an entry has its own count, then the sum of its followers' counts, the part of
 # that from counts above 1, and how many followers have a count of 2 and of more.
 _CONTEXT_WIDTH = 5
@@ -82,7 +83,8 @@ def train_ngram_model(
         for length in range(1, order)
     ]
     tables.append(HashTable(f"{folder}/order-{order}", shard_bits, 1))
-    _count_ngrams(texts, vocabulary, tables, max_mapped_shards)
+    with scratch_scope(spark):
+        _count_ngrams(texts, vocabulary, tables, max_mapped_shards)
     summaries = _summaries(spark, tables)
     total, n_seen, once, twice, *_ = summaries[0]
     discounts = tuple(_discounts(summary[2:]) for summary in summaries)
@@ -116,7 +118,7 @@ def with_ngram_score(docs: DataFrame, model: NgramModel, max_mapped_shards: int
 
     schema = StructType([rows.schema["row"]]).add("scored", StructType.fromDDL(_SCORE_SCHEMA))
     steps = [[model.vocabulary], model.tables]
-    scored = map_with_lookups(rows, score, steps, schema, _SCORING_PIECE_BYTES, max_mapped_shards)
+    scored = map_with_lookups(rows, score, steps, schema, _SCORING_PIECE_BYTES, max_mapped_shards, _SCORING_WAVES)
     return scored.select("row.*", "scored").drop("text")
 
 

@@ -24,7 +24,14 @@ from postloom.llm.arrays import list_column, offsets_of, run_starts
 from postloom.llm.documents import pieces
 from postloom.llm.hash_arrays import MAX_MAPPED_SHARDS, HashTable, distinct_with_places
 from postloom.session import default_settings
-from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize
+from postloom.storage.scratch import (
+    PROMPT_SHUFFLE_CLEANUP,
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    scratch_scope,
+    write_table,
+)
 
 Asking = Generator[list[np.ndarray], list[np.ndarray], Any]
 LookUp = Callable[[np.ndarray], np.ndarray]
@@ -49,24 +56,36 @@ def map_with_lookups(
     schema: StructType,
     piece_bytes: int,
     max_mapped_shards: int = MAX_MAPPED_SHARDS,
+    n_waves: int = 1,
 ) -> DataFrame:
     """The batches that ``function`` returns for all pieces of about ``piece_bytes`` of ``text``.
 
     Hashes travel if some table has more than ``max_mapped_shards``. The results are the same either way.
+    The hashes are larger than their texts. If the result is small, ``n_waves`` divides the disk that they need.
     """
-    if max(table.n_shards for tables in steps for table in tables) > max_mapped_shards:
-        return _map_by_letters(_stored_pieces(rows, piece_bytes), function, steps, schema)
 
     def map_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [[table.reader() for table in tables] for tables in steps]
         for piece in pieces(batches, piece_bytes):
             yield answered(function(piece), readers)
 
-    return rows.mapInArrow(map_in_place, schema)
+    if max(table.n_shards for tables in steps for table in tables) <= max_mapped_shards:
+        return rows.mapInArrow(map_in_place, schema)
+    # Stored, so that every step and every retry sees the same pieces.
+    packed = _packed_pieces(rows, piece_bytes).withColumn("wave", F.spark_partition_id() % n_waves)
+    stored, measured = materialize_and_measure(packed, waves=F.collect_set("wave"))
+    if len(measured["waves"]) < 2:
+        return _map_by_letters(stored, function, steps, schema)
+    results = []
+    for wave in measured["waves"]:
+        path, own = scratch_path(rows.sparkSession, "wave"), stored.where(F.col("wave") == wave)
+        with scratch_scope(rows.sparkSession), default_settings(rows.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+            results.append(write_table(_map_by_letters(own, function, steps, schema), path))
+    return functools.reduce(DataFrame.union, results)
 
 
-def _stored_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
-    """One compressed row per piece, stored, so that every step and every retry sees the same pieces."""
+def _packed_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
+    """One compressed row per numbered ``piece``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, piece_bytes):
@@ -75,7 +94,7 @@ def _stored_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
                 writer.write(piece)
             yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
-    return materialize(rows.mapInArrow(pack, "rows binary").withColumn("piece", F.monotonically_increasing_id()))
+    return rows.mapInArrow(pack, "rows binary").withColumn("piece", F.monotonically_increasing_id())
 
 
 def _map_by_letters(
