@@ -3,7 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null
 text is an empty one, every input row gets its own result even if its id is null or repeated, and
 other columns are carried along or ignored, whatever their names. A text of any length is read whole, and
-an empty table gives an empty result.
+an empty table gives an empty result. The operators on embeddings state their own rules.
 """
 
 import sys

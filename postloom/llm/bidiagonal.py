@@ -100,10 +100,12 @@ def right_vectors(diagonal: np.ndarray, above: np.ndarray, values: np.ndarray) -
     for number, square in enumerate((values / scale) ** 2):
         found = vectors[:, :number]
         downward, upward, twists = _twisted(diagonal, above, square)
-        vector = _without(_solve(downward, upward, np.abs(twists).argmin(keepdims=True)), found)[:, 0]
-        if np.linalg.norm(vector) < 0.5:
-            # Equal values give one vector again and again. The solutions at all twists are the columns of the
-            # shifted inverse, and so span the rest of their space.
+        solution = _solve(downward, upward, np.abs(twists).argmin(keepdims=True))[:, 0]
+        length = np.linalg.norm(solution)
+        vector, residual = _without(solution / length, found), np.abs(twists).min() / length
+        if np.linalg.norm(vector) < 0.5 or residual > _NUDGE * square:
+            # Equal values give one vector again and again, or cancel so that no twist is small. The solutions at
+            # all twists are the columns of the shifted inverse, and so span the rest of their space.
             downward, upward, twists = _twisted(diagonal, above, square * (1 + _NUDGE))
             inverse = _without(_solve(downward, upward, np.arange(len(twists))) / twists, found)
             vector = inverse @ inverse[:, np.linalg.norm(inverse, axis=0).argmax()]
@@ -115,14 +117,17 @@ def right_vectors(diagonal: np.ndarray, above: np.ndarray, values: np.ndarray) -
 def _twisted(diagonal: np.ndarray, above: np.ndarray, shift: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The multipliers of B'B - shift, factorised from the top and from the bottom, and the pivot of each twist."""
     q, e, tiny = (diagonal**2).tolist(), (above**2).tolist(), EPSILON**2 * shift
-    stationary, top_pivots = [-shift], []
-    for own, beside in zip(q[:-1], e, strict=True):
-        top_pivots.append(own + stationary[-1] or tiny)
-        stationary.append(beside * stationary[-1] / top_pivots[-1] - shift)
-    progressive, bottom_pivots = [q[-1] - shift], []
-    for own, beside in zip(q[-2::-1], e[::-1], strict=True):
-        bottom_pivots.append(beside + progressive[-1] or tiny)
-        progressive.append(own * progressive[-1] / bottom_pivots[-1] - shift)
+
+    def sweep(first: float, addends: list[float], factors: list[float]) -> tuple[list[float], list[float]]:
+        carried, pivots = [first], []
+        for addend, factor in zip(addends, factors, strict=True):
+            pivot = addend + carried[-1]
+            pivots.append(pivot or tiny)
+            carried.append(factor * (carried[-1] / pivot if pivot else 1 - addend / tiny) - shift)
+        return carried, pivots
+
+    stationary, top_pivots = sweep(-shift, q[:-1], e)
+    progressive, bottom_pivots = sweep(q[-1] - shift, e[::-1], q[-2::-1])
     products, twists = diagonal[:-1] * above, np.add(stationary, progressive[::-1]) + shift
     return products / top_pivots, products / bottom_pivots[::-1], np.where(twists == 0, tiny, twists)
 

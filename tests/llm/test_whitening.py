@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from postloom.llm.bidiagonal import bidiagonalise, right_vectors, singular_values
@@ -47,6 +47,9 @@ def test_equal_close_graded_and_missing_singular_values(values):
 
 
 @settings(deadline=None, max_examples=300)
+@example(np.pad([[0, 0, 2], [0, 2, 0]], ((0, 3), (0, 2))))
+@example(np.pad([[0, -1, 2], [0, 2, 1], [-1, 0, 0]], (0, 2)))
+@example(np.diag([1, 2, 2, 1, 2]) + np.diag([1, 1, 0, 0], 1))
 @given(st.lists(st.sampled_from([0, 0, 0, 1, -1, 2]), min_size=25, max_size=25))
 def test_sparse_integer_matrices_with_their_exact_zero_pivots(entries):
     assert_decomposed(np.reshape(entries, (5, 5)))
