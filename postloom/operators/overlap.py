@@ -14,7 +14,8 @@ Flood, 1995) as a series of joins:
    each. Ties go to the smaller item, so a list also closes once its best case is a lost tie. Once the
    open lists are too few to be worth another pass, they are read to their end.
 
-The result equals that of the plain join, but a celebrity's list is rarely read beyond its start.
+The result equals that of the plain join, but a celebrity's list is rarely read beyond its start. Nor is it
+joined for lookups: the longest lists are ``hubs`` with a bit each, and every item carries the bits of its own.
 """
 
 from __future__ import annotations
@@ -24,39 +25,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import SaltedRows
-from postloom.operators.ranking import top_per_group, with_position
+from postloom.operators.joins import SaltedRows, lookup
+from postloom.operators.ranking import top_counts, top_per_group, with_position
+from postloom.operators.tallies import hopeful_items
 from postloom.session import shuffle_partitions
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 SHORT_LIST = 256
+# The bits of a long.
+MAX_HUBS = 64
 _SLICE_GROWTH = 8
 # A probe that reads and looks up more entries than this is spread over several tasks.
 _ENTRIES_PER_SHARD = 500_000
 _SHARDS_PER_TASK = 4
 # Starting a pass takes about as long as pairing up the items of this many short lists in every task.
 _PASS_COST_IN_LISTS = 8
-# What a pass knows of each probe: the score to reach, its lists that are only looked up, and its tasks.
-_PROBE_COLUMNS = ("probe", "bar", "n_closed", "n_shards")
+# What a pass knows of each probe: the score to reach, its closed hubs and other closed lists, and its tasks.
+_PROBE_COLUMNS = ("probe", "bar", "closed_hubs", "n_closed", "n_shards")
+_CLOSED_LISTS = {"closed_hubs": "bit_or(if(open, 0L, bit))", "n_closed": "count_if(NOT open AND bit = 0)"}
+_ENTRIES = "collect_list(struct(item, hubs)) AS entries"
 
 
 class OverlapIndex:
     """Lists of items, given as distinct rows of (key, item), prepared for any number of searches."""
 
-    def __init__(self, entries: DataFrame, short_list: int = SHORT_LIST):
+    def __init__(self, entries: DataFrame, short_list: int = SHORT_LIST, max_hubs: int = MAX_HUBS):
+        if short_list < 1 or not 0 <= max_hubs <= MAX_HUBS:
+            raise ValueError(f"short_list must be at least 1, and max_hubs from 0 to {MAX_HUBS}")
         self.short_list = short_list
         self.entries = materialize(entries.toDF("key", "item"))
-        self.lengths, measured = materialize_and_measure(
-            self.entries.groupBy("key").agg(F.count("*").alias("length")), longest=F.max("length")
-        )
-        self.longest = measured["longest"] or 0
-        self.long_entries, short_entries = None, self.entries
-        if self.longest > short_list:
-            long_keys = self.lengths.where(f"length > {short_list:d}")
-            short_entries = self.entries.join(long_keys, "key", "left_anti")
-            long_entries = self.entries.join(long_keys, "key", "left_semi")
-            self.long_entries = materialize(with_position(long_entries, "key", "item"))
-        self.short_lists = materialize(short_entries.groupBy("key").agg(F.collect_list("item").alias("items")))
+        lengths = materialize(self.entries.groupBy("key").agg(F.count("*").alias("length")))
+        long_keys = lengths.where(f"length > {short_list:d}")
+        leaders = top_counts(long_keys, "key", "length", max_hubs + 1).collect()
+        self.longest = leaders[0].length if leaders else short_list
+        self.needs_lookups = len(leaders) > max_hubs
+        hubs = [row.key for row in leaders[:max_hubs]]
+        self.lengths = lengths.withColumn("bit", _hub_bit(hubs))
+        self.long_entries, short_entries = None, self.entries.selectExpr("*", "0L AS hubs")
+        if leaders:
+            in_hubs = self.entries.where(F.col("key").isin(hubs)).groupBy("item")
+            marked = lookup(self.entries, in_hubs.agg(F.bit_or(_hub_bit(hubs)).alias("hubs")), "item", "left")
+            marked = marked.fillna({"hubs": 0})
+            short_entries = marked.join(long_keys, "key", "left_anti")
+            self.long_entries = materialize(with_position(marked.join(long_keys, "key", "left_semi"), "key", "item"))
+        self.short_lists = materialize(short_entries.groupBy("key").agg(F.expr(_ENTRIES)))
 
     def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, share: float = 1.0) -> DataFrame:
         """``probe``, ``item``, ``score`` and ``rank`` of each probe's ``k`` best items.
@@ -67,24 +79,24 @@ class OverlapIndex:
         """
         excluded = None if excluded is None else excluded.toDF("probe", "item")
         lists = materialize(probes.toDF("probe", "key").join(self.lengths, "key"))
-        is_short = F.col("length") <= self.short_list
-        to_read, n_closed = F.sum(F.when(is_short, F.col("length"))), F.count_if(~is_short)
+        lists = lists.withColumn("open", F.col("length") <= self.short_list)
+        closed = (F.expr(total).alias(name) for name, total in _CLOSED_LISTS.items())
         per_probe = materialize(
-            lists.groupBy("probe").agg(
-                F.lit(0).alias("bar"), n_closed.alias("n_closed"), self._n_shards(to_read, n_closed).alias("n_shards")
-            )
+            lists.groupBy("probe")
+            .agg(F.lit(0).alias("bar"), F.expr("sum(if(open, length, 0)) AS to_read"), *closed)
+            .withColumn("n_shards", self._n_shards(F.col("to_read")))
         )
         # Each key has one row here, so adaptive execution sees and splits the probes of a hot one.
-        sightings = lists.where(is_short).join(per_probe, "probe").join(self.short_lists, "key")
-        counts = _count_sightings(sightings, per_probe, excluded)
+        sightings = lists.where("open").join(per_probe, "probe").join(self.short_lists, "key")
+        counts = _count_sightings(sightings, per_probe, excluded, k)
+        best = _best_items(self._add_closed_lists(counts, lists.where("NOT open").join(per_probe, "probe")), k)
         if self.long_entries is None:
-            return _best_items(counts.selectExpr("probe", "item", "count AS score"), k)
-        best = _best_items(self._add_closed_lists(counts, lists.where(~is_short).join(per_probe, "probe"), k), k)
-        return self._read_long_lists(lists.where(~is_short), best, excluded, k, share)
+            return best
+        return self._read_long_lists(lists.where("NOT open"), best, excluded, k, share)
 
-    def _n_shards(self, to_read: Column, n_closed: Column) -> Column:
+    def _n_shards(self, to_read: Column) -> Column:
         """Every entry that is read may have to be looked up in every closed list."""
-        needed = F.floor(F.coalesce(to_read, F.lit(0)) / _ENTRIES_PER_SHARD * (n_closed + 1)) + 1
+        needed = F.floor(to_read / _ENTRIES_PER_SHARD * F.expr("n_closed + bit_count(closed_hubs) + 1")) + 1
         return F.least(needed, F.lit(_SHARDS_PER_TASK * shuffle_partitions(self.entries.sparkSession)))
 
     def _read_long_lists(
@@ -104,24 +116,19 @@ class OverlapIndex:
             if not measured["in_full"]:
                 break
             if measured["in_full"] <= pass_cost:
-                n_shards = self._n_shards(F.col("in_full"), F.col("n_closed"))
+                n_shards = self._n_shards(F.col("in_full"))
                 slices, depth = slices.withColumns({"until": nothing_yet, "n_shards": n_shards}), self.longest
             per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS)
             settled.append(best.join(per_probe, "probe", "left_anti"))
-            sightings = (
-                SaltedRows(slices.where("open"), "key", "probe")
-                .expand(self.long_entries.where(f"position <= {depth:d}"))
-                .where("(done IS NULL OR item > done) AND (until IS NULL OR item <= until)")
-                .withColumn("items", F.array("item"))
-            )
-            counts = _count_sightings(sightings, per_probe, excluded)
-            found = self._add_closed_lists(counts, slices.where("NOT open"), k)
+            counts = _count_sightings(self._read_slices(slices.where("open"), depth), per_probe, excluded, k)
+            found = self._add_closed_lists(counts, slices.where("NOT open"))
             # An item that a short list holds too has its full score in ``best``, or has lost already.
             rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found)
             best = _best_items(rivals.groupBy("probe", "item").agg(F.max("score").alias("score")), k)
             if depth >= self.longest:
                 break
-            pending = slices.where("until IS NOT NULL").selectExpr("probe", "key", "length", "ceiling", "until AS done")
+            unfinished = slices.where("until IS NOT NULL")
+            pending = unfinished.selectExpr("probe", "key", "length", "bit", "ceiling", "until AS done")
             depth *= _SLICE_GROWTH
         return reduce(DataFrame.unionByName, settled, best)
 
@@ -144,30 +151,39 @@ class OverlapIndex:
             .withColumns(
                 {
                     "until": F.min(F.expr(f"if(open AND length > {depth:d}, stop, NULL)")).over(of_probe),
-                    "n_closed": F.count_if(~F.col("open")).over(of_probe),
+                    **{name: F.expr(total).over(of_probe) for name, total in _CLOSED_LISTS.items()},
                     "to_read": F.sum(F.expr(f"if(open, least(length, {depth:d}), 0)")).over(of_probe),
                     "in_full": F.sum(F.expr("if(open, length, 0)")).over(of_probe),
                 }
             )
             .where("to_read > 0")
-            .withColumn("n_shards", self._n_shards(F.col("to_read"), F.col("n_closed")))
+            .withColumn("n_shards", self._n_shards(F.col("to_read")))
             .drop("stop", "bar_item", "to_read")
         )
 
-    def _add_closed_lists(self, counts: DataFrame, closed: DataFrame, k: int) -> DataFrame:
-        """Complete the counts to a ``score`` by lookups, for the items that ``k`` others do not beat even at best."""
-        shard = (
-            Window.partitionBy("probe", "shard")
-            .orderBy(F.desc("count"), "item")
-            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def _read_slices(self, slices: DataFrame, depth: int) -> DataFrame:
+        """Add the ``entries`` after ``done`` and up to ``until``, in chunks no larger than a short list."""
+        chunks = (
+            self.long_entries.where(f"position <= {depth:d}")
+            .groupBy("key", F.expr(f"(position - 1) div {self.short_list:d}").alias("chunk"))
+            .agg(F.expr(_ENTRIES), F.min("item").alias("least"), F.max("item").alias("greatest"))
         )
-        kth = {"kth_count": F.nth_value("count", k).over(shard), "kth_item": F.nth_value("item", k).over(shard)}
-        hopeful = counts.withColumns(kth).where(
-            "kth_count IS NULL OR count + n_closed > kth_count OR (count + n_closed = kth_count AND item <= kth_item)"
+        within = "(done IS NULL OR {} > done) AND (until IS NULL OR {} <= until)".format
+        trimmed = f"filter(entries, entry -> {within('entry.item', 'entry.item')})"
+        return (
+            SaltedRows(slices, "key", "probe")
+            .expand(chunks)
+            .where(within("greatest", "least"))
+            .withColumn("entries", F.expr(f"if({within('least', 'greatest')}, entries, {trimmed})"))
         )
-        in_every_shard = closed.selectExpr("probe", "key", "explode(sequence(0L, n_shards - 1)) AS shard")
+
+    def _add_closed_lists(self, counts: DataFrame, closed: DataFrame) -> DataFrame:
+        """Complete the counts to a ``score`` by lookups in the closed lists that are no hubs."""
+        if not self.needs_lookups:
+            return counts.selectExpr("probe", "item", "count AS score")
+        in_every_shard = closed.where("bit = 0").selectExpr("probe", "key", "explode(sequence(0L, n_shards - 1)) shard")
         return (
-            hopeful.join(in_every_shard, ["probe", "shard"], "left")
+            counts.join(in_every_shard, ["probe", "shard"], "left")
             .join(self.long_entries, ["key", "item"], "left")
             .groupBy("probe", "shard", "item", "count")
             .agg(F.count("position").alias("looked_up"))
@@ -175,6 +191,14 @@ class OverlapIndex:
         )
 
 
+def _hub_bit(hubs: list) -> Column:
+    """The bit of a ``key`` by its place among the hubs, or 0."""
+    if not hubs:
+        return F.expr("0L")
+    place = F.array_position(F.lit(hubs), F.col("key")).cast("int")
+    return F.when(place > 0, F.call_function("shiftleft", F.expr("1L"), place - 1)).otherwise(0)
+
+
 def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> DataFrame:
     """The probes that have ``share`` of the sum that they would reach if ``k`` unseen items were in every list."""
     ceilings = pending.groupBy("probe").agg(F.max("ceiling").alias("ceiling"))
@@ -183,25 +207,24 @@ def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> D
     return verdicts.where(F.col("share") >= share).select("probe")
 
 
-def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    """In how many of its open lists a probe saw each of their ``items``, if that ``count`` can still reach the bar.
+def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+    """In how many open lists and closed hubs of a probe each ``item`` is, if that ``count`` can still make its top.
 
-    Lists cross the shuffle whole and are unpacked probe by probe. Only a probe with several shards
-    has them split up before, so that each item reaches one shard.
+    Lists cross the shuffle whole and are counted probe by probe. Only a probe with several shards
+    has them split up before, so that each item reaches one ``shard``.
     """
-    pieces = F.explode(F.expr("if(n_shards = 1, array(items), transform(items, item -> array(item)))"))
-    marks = sightings.select(*_PROBE_COLUMNS, pieces.alias("items"), F.lit(False).alias("vetoed"))
+    pieces = F.explode(F.expr("if(n_shards = 1, array(entries), transform(entries, entry -> array(entry)))"))
+    marks = sightings.select(*_PROBE_COLUMNS, pieces.alias("entries"), F.lit(False).alias("vetoed"))
     if excluded is not None:
         # Exclusions ride in the same shuffle, which an anti join would repeat.
-        marks = marks.union(excluded.join(per_probe, "probe").select(*_PROBE_COLUMNS, F.array("item"), F.lit(True)))
+        vetoes = excluded.join(per_probe, "probe")
+        marks = marks.union(vetoes.selectExpr(*_PROBE_COLUMNS, "array(struct(item, 0L AS hubs))", "true"))
+    marks = marks.withColumn("shard", F.expr("pmod(xxhash64(get(entries, 0).item), n_shards)"))
+    schema = marks.selectExpr("probe", "shard", "get(entries, 0).item AS item", "0L AS count").schema
     return (
-        marks.withColumn("shard", F.expr("pmod(xxhash64(items[0]), n_shards)"))
-        .repartition(shuffle_partitions(sightings.sparkSession), "probe", "shard")
+        marks.repartition(shuffle_partitions(sightings.sparkSession), "probe", "shard")
         .sortWithinPartitions("probe", "shard")
-        .withColumn("item", F.explode("items"))
-        .groupBy("probe", "shard", "item", "bar", "n_closed")
-        .agg(F.count("*").alias("count"), F.max("vetoed").alias("vetoed"))
-        .where("NOT vetoed AND count + n_closed >= bar")
+        .mapInArrow(lambda batches: hopeful_items(batches, k), schema)
     )
 
 

@@ -64,10 +64,10 @@ def test_positions_run_through_a_group_that_spans_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("seed", "short_list", "k", "pass_cost"),
-    [(1, 2, 3, 0), (2, 12, 5, 0), (3, 1, 1, 0), (1, 2, 3, 500), (2, 12, 5, 500)],
+    ("seed", "short_list", "k", "pass_cost", "max_hubs"),
+    [(1, 2, 3, 0, 5), (2, 12, 5, 0, 0), (3, 1, 1, 0, 64), (1, 2, 3, 500, 64), (2, 12, 5, 500, 5)],
 )
-def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_list, k, pass_cost):
+def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_list, k, pass_cost, max_hubs):
     """Where a pass costs nothing, lists are read in slices to the last; otherwise their rest is read at once."""
     monkeypatch.setattr(overlap, "_ENTRIES_PER_SHARD", 25)
     monkeypatch.setattr(overlap, "_PASS_COST_IN_LISTS", pass_cost)
@@ -86,7 +86,8 @@ def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_li
         for probe, counted in scores.items()
         for rank, (item, score) in enumerate(sorted(counted.items(), key=lambda pair: (-pair[1], pair[0]))[:k], 1)
     ]
-    index = OverlapIndex(pairs_frame(spark, [(key, item) for key in lists for item in lists[key]]), short_list)
+    entries = pairs_frame(spark, [(key, item) for key in lists for item in lists[key]])
+    index = OverlapIndex(entries, short_list, max_hubs)
     wanted = pairs_frame(spark, [(probe, key) for probe in probes for key in probes[probe]])
     assert sorted_rows(index.top(wanted, k, pairs_frame(spark, excluded))) == sorted(expected)
 
@@ -99,9 +100,9 @@ def test_overlap_search_equals_the_plain_join(spark, monkeypatch, seed, short_li
 def test_the_lookups_of_a_user_with_thousands_of_long_lists_are_spread_over_tasks(spark, monkeypatch):
     shards = []
 
-    def add_closed_lists(index, counts, closed, k, original=OverlapIndex._add_closed_lists):
+    def add_closed_lists(index, counts, closed, original=OverlapIndex._add_closed_lists):
         shards.append(counts.select("shard").distinct().count())
-        return original(index, counts, closed, k)
+        return original(index, counts, closed)
 
     monkeypatch.setattr(OverlapIndex, "_add_closed_lists", add_closed_lists)
     long_lists = spark.range(5_000 * 9).selectExpr("id div 9 AS key", "id % 9 AS item")
