@@ -7,14 +7,16 @@ no further cell can change any of its windows of scores.
 
 The cells lie end to end in shards of equal size, so a crowded cell is spread over many. A query travels
 only to the shards that its windows can reach, and meets each in a tile with a bounded block of queries.
+There, neighbouring queries share one matrix product for each cell that any of them visits.
 The codebooks decide how much is read, and never what is found.
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -97,10 +99,9 @@ class MultiIndex:
 
         def search_tile(rows: pa.Table, block: pa.Table) -> pa.Table:
             found = [(*np.zeros((3, 0), np.int64), np.zeros(0))]
-            if len(rows):
-                shard = Shard(rows, codebooks)
-                for query in _queries(block, codebooks):
-                    windows, ids, scores = shard.best(query, k, same_label)
+            if len(rows) and len(block):
+                asked = list(_queries(block, codebooks))
+                for query, windows, ids, scores in Shard(rows, codebooks).search(asked, k, same_label):
                     found.append((np.full(len(ids), query.id), windows, ids, scores))
             return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "window", "id", "score"])
 
@@ -183,7 +184,7 @@ class Shard:
 
     def __init__(self, rows: pa.Table, codebooks: Codebooks):
         rows = rows.sort_by("cell")
-        self.centres = codebooks.centres
+        self.codebooks = codebooks
         self.ids, self.labels, cells = (rows[name].to_numpy() for name in ("id", "label", "cell"))
         self.vectors = as_matrix(rows["vector"], codebooks.width)
         self.codes, self.radii, places = [], [], []
@@ -199,11 +200,26 @@ class Shard:
         self.spans = {(left, right): (start, size) for left, right, start, size in entries}
         self.n_scored = 0
 
-    def best(self, query: Query, k: int, same_label: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, queries: Sequence[Query], k: int, same_label: bool) -> Iterator[tuple]:
+        """Each query with its ``best``. Those of one cell visit much the same cells, and so are taken together."""
+        vectors = np.array([query.vector for query in queries])
+        order = np.argsort(self.codebooks.cells_of(vectors))
+        longest = np.linalg.norm(self.vectors, axis=1).max()
+        step = min(_QUERIES_AT_ONCE, TILE_VALUES // len(self.ids) + 1)
+        for group in np.split(order, range(step, len(order), step)):
+            screen = _Screen(self.vectors, vectors[group], longest)
+            for place, number in enumerate(group):
+                within = functools.partial(screen.within, place)
+                yield queries[number], *self.best(queries[number], k, same_label, within)
+
+    def best(
+        self, query: Query, k: int, same_label: bool, within: Callable[..., np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Window, id and score of each window's first ``k`` rows.
 
         A window's bar is its low end until it has ``k`` rows, and then the last of those. It is
         certified once the next cell's bound is below the bar; at an equal bound a smaller id could still come.
+        ``within`` narrows the rows of the visited cells to those that may score between two limits.
         """
         cells, bars = self._cells_by_bound(query), query.lows
         windows, places, ids = np.zeros((3, 0), np.int64)
@@ -214,6 +230,9 @@ class Shard:
                 spans.append(cell[1])
                 n_rows, cell = n_rows + cell[1][1], next(cells, None)
             rows = ranges(*np.array(spans).T)
+            self.n_scored += len(rows)
+            if within:
+                rows = within(rows, lowest_bar, query.highs.max())
             rows = rows[((self.labels[rows] == query.label) == same_label) & (self.ids[rows] != query.id)]
             fresh = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query.vector)
             kept, hopeful = np.unique(places), fresh >= lowest_bar
@@ -225,14 +244,13 @@ class Shard:
             lasts = np.where(chosen, scores, np.inf).min(axis=1, initial=np.inf)
             bars = np.where(chosen.sum(axis=1) == k, lasts, query.lows)
             windows, places = np.nonzero(chosen)
-            self.n_scored += len(rows)
             to_read = min(4 * to_read, _LARGEST_READ)
         return windows, ids[places], scores[places]
 
     def _cells_by_bound(self, query: Query) -> Iterator[tuple[float, tuple[int, int]]]:
         """The upper bound and the rows of each cell that is not above all windows, best first."""
         sides = []
-        for parts in zip(_halves(query.vector), self.centres, self.codes, self.radii, strict=True):
+        for parts in zip(_halves(query.vector), self.codebooks.centres, self.codes, self.radii, strict=True):
             low, high = _half_bounds(*parts)
             order = np.argsort(-high)
             sides.append((order.tolist(), low[order].tolist(), high[order].tolist()))
@@ -244,6 +262,26 @@ class Shard:
                 yield bound, span
 
 
+class _Screen:
+    """The scores of a few queries with a shard. A row is multiplied with all of them when the first one reaches it.
+
+    The last bits of a matrix product depend on its shape, so equal vectors would not always tie. These scores
+    therefore only rule rows out, with a margin for vectors up to the ``longest``.
+    """
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray, longest: float):
+        self.vectors, self.queries = vectors, queries
+        self.margins = _SLACK * longest * np.linalg.norm(queries, axis=1)
+        self.scores, self.known = np.empty((len(queries), len(vectors))), np.zeros(len(vectors), bool)
+
+    def within(self, query: int, rows: np.ndarray, low: float, high: float) -> np.ndarray:
+        if len(fresh := rows[~self.known[rows]]):
+            self.scores[:, fresh] = self.queries @ self.vectors.take(fresh, axis=0).T
+            self.known[fresh] = True
+        scores, margin = self.scores[query].take(rows), self.margins[query]
+        return rows[(scores >= low - margin) & (scores <= high + margin)]
+
+
 def multi_sequence(lefts: list[float], rights: list[float]) -> Iterator[tuple[float, int, int]]:
     """Each sum of two falling sequences with its two places, by falling sum. The heap holds only the frontier."""
     heap = [(-(lefts[0] + rights[0]), 0, 0)]

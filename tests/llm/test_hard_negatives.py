@@ -95,6 +95,19 @@ def test_a_search_stops_once_its_window_is_certified():
     assert ids.tolist() == np.argsort(-scores, kind="stable")[:5].tolist() and shard.n_scored < 4_000
 
 
+def test_shared_products_lose_no_tie_of_fractional_vectors_at_the_end_of_a_window():
+    vectors = np.tile(np.random.default_rng(5).normal(size=(301, 33)), (3, 1))
+    codebooks = Codebooks.fitted(vectors, 6)
+    rows = pa.Table.from_struct_array(codebooks.encode(listed := pa.array(list(vectors))))
+    for name, values in {"id": np.arange(903), "label": np.zeros(903, int), "vector": listed}.items():
+        rows = rows.append_column(name, pa.array(values))
+    # Each window is one score wide: that of a row with two copies.
+    scores = [np.einsum("ij,j->i", vectors[[own + 1]], vectors[own]) for own in range(150)]
+    queries = [Query(own, 0, vectors[own], score, score) for own, score in enumerate(scores)]
+    found = {query.id: ids.tolist() for query, _, ids, _ in Shard(rows, codebooks).search(queries, 5, same_label=True)}
+    assert found == {own: [own + 1, own + 302, own + 603] for own in range(150)}
+
+
 def test_the_heap_gives_every_pair_once_by_falling_sum():
     lefts, rights = [9, 4, 4, -1], [5, 5, 0]
     sums, *places = zip(*multi_sequence(lefts, rights), strict=True)
