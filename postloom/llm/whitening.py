@@ -3,7 +3,8 @@
 The covariance is never formed, since that would square the condition number and lose the weak
 directions. Tasks reduce their centred rows to a triangular factor by blockwise QR, and the factors are
 merged in a tree (Demmel et al., 2012). The last one has the singular values and right singular vectors
-of the whole table, and is all that reaches the driver.
+of the whole table, and is all that reaches the driver. Each block is centred on its own mean, and a merge
+makes up for the difference of the means (Chan, Golub and LeVeque, 1983), so the mean needs no pass of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from postloom.storage.scratch import materialize_and_measure
 # A task merges at most so many factors.
 FAN_IN = 16
 _BLOCK_ROWS = 2_048
-_FACTOR_SCHEMA = "place bigint, factor array<double>"
+_FACTOR_SCHEMA = "place bigint, n bigint, mean array<double>, factor array<double>"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def fit_whitening(
     """
     if fan_in < 2 or n_components is not None and n_components < 1:
         raise ValueError("fan_in must be at least 2, and n_components at least 1")
-    n_rows, mean, factor = _centred_factor(rows.select(F.col(vector).cast("array<double>").alias("vector")), fan_in)
+    vectors, width = usable_rows(rows.select(_doubles(vector).alias("vector")), "vector")
+    n_rows, mean, factor = _centred_factor(vectors, width, fan_in)
     if not n_rows:
         return Whitening(0, mean, factor, np.zeros(0), 0.0)
     diagonal, above, basis = bidiagonalise(factor)
@@ -86,7 +88,8 @@ def identity_error(model: Whitening, rows: DataFrame, vector: str = "embedding")
 
     On the rows of the fit this measures its accuracy, and on others how far they have drifted.
     """
-    n_rows, mean, factor = _centred_factor(rows.select(whitened(model, vector).alias("vector")), FAN_IN)
+    vectors = rows.where(is_usable(vector, len(model.mean))).select(whitened(model, vector).alias("vector"))
+    n_rows, mean, factor = _centred_factor(vectors, len(model.variances), FAN_IN)
     return float(np.abs(factor.T @ factor / max(n_rows, 1) - np.eye(len(mean))).max(initial=0))
 
 
@@ -94,35 +97,48 @@ def _doubles(vector: Column | str) -> Column:
     return (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
 
 
-def _centred_factor(vectors: DataFrame, fan_in: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number and the mean of the usable vectors, and a square R whose R'R is their centred sum of products."""
-    vectors, width = usable_rows(vectors, "vector")
-    if not width:
+def _centred_factor(vectors: DataFrame, width: int, fan_in: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number and the mean of some usable vectors, and a square R whose R'R is their centred sum of products."""
+    first = vectors.first() if width else None
+    if first is None:
         return 0, np.zeros(0), np.zeros((0, 0))
-    # Differences from one of the rows are summed, so that a large common offset costs no digits.
-    origin = np.array(vectors.first().vector)
-    entries = vectors.select(F.posexplode("vector"))
-    difference = F.col("col") - F.lit(origin.tolist())[F.col("pos")]
-    _, counts, means = zip(*sorted(entries.groupBy("pos").agg(F.count("*"), F.avg(difference)).collect()), strict=True)
-    mean = origin + means
+    # All means are of differences from one of the rows, so that a large common offset costs no digits.
+    origin = np.array(first.vector)
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor, place, step = np.zeros((width, width)), None, max(_BLOCK_ROWS, 4 * width)
+        n, mean, factor, step = 0, np.zeros(width), np.zeros((width, width)), max(_BLOCK_ROWS, 4 * width)
         for batch in batches:
             matrix, place = as_matrix(batch["vector"], width), batch["place"][:1]
             for start in range(0, len(matrix), step):
-                factor = np.linalg.qr(np.vstack((factor, matrix[start : start + step] - mean)), mode="r")
-        if place is not None:
-            yield pa.record_batch({"place": place, "factor": [factor.ravel()]})
+                block = matrix[start : start + step] - origin
+                centre = block.mean(axis=0)
+                counts, means = np.array([n, len(block)]), np.array([mean, centre])
+                n, mean, factor = _merged(counts, means, np.vstack((factor, block - centre)))
+        if n:
+            yield pa.record_batch({"place": place, "n": [n], "mean": [mean], "factor": [factor.ravel()]})
 
     def merge(group: pa.Table) -> pa.Table:
-        stacked = as_matrix(group.sort_by("place")["factor"], width * width).reshape(-1, width)
-        return pa.table({"place": group["parent"][:1], "factor": [np.linalg.qr(stacked, mode="r").ravel()]})
+        n, mean, factor = _merged(*_unpacked(group.sort_by("place"), width))
+        return pa.table({"place": group["parent"][:1], "n": [n], "mean": [mean], "factor": [factor.ravel()]})
 
     factors = vectors.withColumn("place", F.spark_partition_id().cast("bigint")).mapInArrow(reduce, _FACTOR_SCHEMA)
     while True:
-        factors, measured = materialize_and_measure(factors, n=F.count("*"))
-        if measured["n"] == 1:
-            return counts[0], mean, as_matrix(factors.toArrow()["factor"], width * width).reshape(width, width)
+        factors, measured = materialize_and_measure(factors, n_parts=F.count("*"))
+        if measured["n_parts"] == 1:
+            (n_rows,), (mean,), factor = _unpacked(factors.toArrow(), width)
+            return int(n_rows), origin + mean, factor
         parents = factors.withColumn("parent", F.expr(f"place div {fan_in:d}"))
         factors = parents.groupBy("parent").applyInArrow(merge, _FACTOR_SCHEMA)
+
+
+def _unpacked(parts: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts' counts and means, and their factors one below the other."""
+    stacked = as_matrix(parts["factor"], width * width).reshape(-1, width)
+    return parts["n"].to_numpy(), as_matrix(parts["mean"], width), stacked
+
+
+def _merged(counts: np.ndarray, means: np.ndarray, stacked: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, mean and factor of parts centred on their own means. One more row moves each to the common mean."""
+    mean = counts @ means / counts.sum()
+    moves = np.sqrt(counts)[:, None] * (means - mean)
+    return int(counts.sum()), mean, np.linalg.qr(np.vstack((stacked, moves)), mode="r")

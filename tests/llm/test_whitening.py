@@ -91,3 +91,20 @@ def test_without_variance_there_are_no_directions(spark, vectors):
     model = fit_whitening(rows)
     assert not len(model.explained) and identity_error(model, rows) == 0
     assert not any(vector for (vector,) in rows_of(rows.select(whitened(model))))
+
+
+def test_partitions_far_apart_are_centred_together_without_a_pass_for_the_mean(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    drifting = "array(1e6 + id div 2500, 1e6 + sin(id), id % 7) AS embedding"
+    rows = spark.range(20_000, numPartitions=8).selectExpr(drifting)
+    vectors = np.array([vector for (vector,) in rows_of(rows)])
+    model = fit_whitening(rows.mapInArrow(counted, rows.schema), fan_in=3)
+    assert model.n_rows == 20_000 and n_read.value < 2.5 * 20_000
+    assert model.mean - vectors[0] == pytest.approx((vectors - vectors[0]).mean(axis=0), abs=1e-9)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1], rel=1e-10)
