@@ -3,30 +3,27 @@
 Unlike a follower count, it rises only with neighbours who are well connected themselves.
 
 Every node starts with its degree, and lowers that to the h-index of its neighbours' values until nothing
-changes (Montresor, De Pellegrini and Miorandi, 2013). A node keeps a tally of how many neighbours have each
-value, never the neighbours themselves, and only nodes that have changed send anything. A tally has at most
-as many entries as there are different degrees, about the square root of the number of links.
+changes (Montresor, De Pellegrini and Miorandi, 2013). That can take hundreds of passes, so they run on packed
+blocks, where a pass shuffles nothing but the values.
 """
 
 from __future__ import annotations
 
 import itertools
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.graph.blocks import BlockGraph, Heard
 from postloom.graph.follows import contacts
 from postloom.graph.groups import connected_components
-from postloom.operators.joins import MAX_BROADCAST_ROWS, SaltedRows, lookup
+from postloom.operators.joins import MAX_BROADCAST_ROWS, lookup
+from postloom.session import measured_broadcasts
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 PATIENCE = 32
-# From the highest value down: so many neighbours have at least this value.
-_H_INDEX = """aggregate(
-    sort_array(map_entries(tally), false),
-    struct(0L AS n, 0L AS best),
-    (seen, entry) -> struct(seen.n + entry.value, greatest(seen.best, least(seen.n + entry.value, entry.key)))
-).best"""
+_MAX_DOUBLINGS = 3
 
 
 def account_core_numbers(accounts: DataFrame, patience: int = PATIENCE) -> DataFrame:
@@ -42,57 +39,49 @@ def account_core_numbers(accounts: DataFrame, patience: int = PATIENCE) -> DataF
 def core_numbers(links: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """``node``, ``degree`` and ``core``, from distinct links of ``node`` and ``other`` in both directions.
 
-    News travels along a chain one link per pass, so after every ``patience`` passes chains are lowered whole.
+    News travels along a chain one link per pass, so after ``patience`` passes chains are lowered whole.
+    That costs as much as dozens of passes, so it is done at growing intervals.
     """
-    links = materialize(links)
-    senders = SaltedRows(links, "node", "other")
-    state = links.groupBy("node").agg(F.count("*").alias("degree"))
-    # ``told`` is the value that the neighbours have in their tallies.
-    state = state.selectExpr("*", "degree AS core", "0L AS told", "cast(map() AS map<bigint, bigint>) AS tally")
-    for number in itertools.count(1):
-        state, measured = materialize_and_measure(state, n_messages=F.expr("sum(if(core != told, degree, 0))"))
-        if not measured["n_messages"]:
-            return state.select("node", "degree", "core")
-        changed = state.where("core != told").select("node", "core", "told")
-        # Late passes carry little news, and then shuffle neither the links nor the tallies.
-        if measured["n_messages"] <= MAX_BROADCAST_ROWS:
-            state = _informed(state, F.broadcast(_tally_changes(links.join(F.broadcast(changed), "node"))))
-        else:
-            state = _informed(state, _tally_changes(senders.join(changed)))
-        if number % patience == 0:
-            state = _with_chains_lowered(materialize(state), links)
-
-
-def _tally_changes(news: DataFrame) -> DataFrame:
-    """The ``changes`` per ``node``, if each ``other`` moves a neighbour in its tally from ``told`` to ``core``."""
-    return (
-        news.selectExpr("other AS node", "stack(2, core, 1L, told, -1L) AS (value, n)")
-        .where("value > 0")
-        .groupBy("node", "value")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("node")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("changes"))
-    )
-
-
-def _informed(state: DataFrame, changes: DataFrame) -> DataFrame:
-    summed = "map_zip_with(tally, changes, (value, n, more) -> nvl(n, 0) + nvl(more, 0))"
-    merged = f"map_filter({summed}, (value, n) -> n > 0)"
-    return (
-        state.join(changes, "node", "left")
-        .withColumn("tally", F.expr(f"if(changes IS NULL, tally, {merged})"))
-        .selectExpr(
-            "node", "degree", f"if(changes IS NULL, core, least(core, {_H_INDEX})) AS core", "core AS told", "tally"
-        )
-    )
-
-
-def _with_chains_lowered(state: DataFrame, links: DataFrame) -> DataFrame:
+
+    def lower(own: np.ndarray, heard: Heard) -> None:
+        """``told`` is the value that the neighbours have heard, and ``support`` how many of them had as much."""
+        told = own["core"].copy()
+        support = np.bincount(heard.node[heard.value >= told[heard.node]], minlength=len(own))
+        falls = support < told
+        inside = falls[heard.node]
+        # Sorted by node and then by falling value, the h-index counts the values that reach their rank.
+        marks = np.sort(heard.node[inside] << 32 | (2**31 - 1 - heard.value[inside]))
+        nodes, values = marks >> 32, 2**31 - 1 - (marks & (2**32 - 1))
+        sizes = np.bincount(nodes, minlength=len(own))
+        ranks = np.arange(len(marks)) - (sizes.cumsum() - sizes)[nodes] + 1
+        own["core"][falls] = np.bincount(nodes[values >= ranks], minlength=len(own))[falls]
+        own["told"], own["support"], own["active"] = told, support, falls
+
+    edges, measured = materialize_and_measure(links.where("node < other").select("node", "other"), n=F.count("*"))
+    ends = edges.select(F.explode(F.array("node", "other")).alias("node"))
+    degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
+    with (
+        measured_broadcasts(links.sparkSession),
+        BlockGraph(degrees.select("node"), edges, measured["n"], both_ways=True) as graph,
+    ):
+        start = "int(degree) AS core", "0 AS told", "0 AS support", "true AS active"
+        state = graph.numbered(degrees).selectExpr("*", *start)
+        for number in itertools.count():
+            n_passes = patience << min(number, _MAX_DOUBLINGS)
+            state, n_active = graph.iterate(state, lambda own: own["core"], lower, n_passes)
+            if not n_active:
+                return graph.named(state).selectExpr("node", "degree", "bigint(core) AS core")
+            state = _with_chains_lowered(state, graph.edges)
+
+
+def _with_chains_lowered(state: DataFrame, edges: DataFrame) -> DataFrame:
     """A node with no neighbour to spare falls as soon as one falls. So linked ones of one value all fall together."""
-    support = "aggregate(map_entries(tally), 0L, (n, entry) -> n + if(entry.key >= told, entry.value, 0))"
-    tight = materialize(state.where(f"{support} <= told").selectExpr("node", "told", "core < told AS falls"))
-    inside = links.join(tight, "node").join(tight.selectExpr("node AS other", "told"), ["other", "told"])
-    chains = materialize(connected_components(tight, inside))
+    tight = state.where("support <= told").selectExpr("node", "told", "core < told AS falls")
+    tight, measured = materialize_and_measure(tight, n=F.count("*"))
+    ends = tight.select("node", "told").hint("broadcast" if measured["n"] <= MAX_BROADCAST_ROWS else "shuffle_hash")
+    inside = edges.join(ends, "node").join(ends.toDF("other", "told"), ["other", "told"])
+    links = inside.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    chains = materialize(connected_components(tight, links))
     falling = lookup(chains, chains.where("falls").select("cluster").distinct(), "cluster")
     lowered = state.join(falling.selectExpr("node", "told - 1 AS ceiling"), "node", "left")
     return lowered.withColumn("core", F.least("core", "ceiling")).drop("ceiling")

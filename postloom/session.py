@@ -5,6 +5,8 @@ Every job also runs on a session made elsewhere, and none depends on its time zo
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -22,6 +24,13 @@ SETTINGS = {
 }
 _LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+_measuring_lock = threading.Lock()
+_n_measuring: Counter[SparkSession] = Counter()
+_after_measuring: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -56,6 +65,34 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark broadcasts a join side only on a hint, or once a shuffle has shown it to be small.
+
+    Its estimates go by compressed file sizes and ignore what a generator adds, so they can be far too low.
+    Blocks may overlap in several threads; the session's settings come back when the last one ends.
+    """
+    with _measuring_lock:
+        if not _n_measuring[spark]:
+            undo = _after_measuring[spark] = ExitStack()
+            threshold, own = spark.conf.get(_ESTIMATED_BROADCAST), spark.conf.get(_ESTIMATED_BROADCAST, None)
+            undo.enter_context(default_settings(spark, {_MEASURED_BROADCAST: threshold}))
+            if own is None:
+                undo.callback(spark.conf.unset, _ESTIMATED_BROADCAST)
+            else:
+                undo.callback(spark.conf.set, _ESTIMATED_BROADCAST, own)
+            spark.conf.set(_ESTIMATED_BROADCAST, "-1")
+        _n_measuring[spark] += 1
+    try:
+        yield
+    finally:
+        with _measuring_lock:
+            _n_measuring[spark] -= 1
+            if not _n_measuring[spark]:
+                del _n_measuring[spark]
+                _after_measuring.pop(spark).close()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
