@@ -5,8 +5,9 @@ friends, and the best items are the users found in most of those lists. A plain
 followers of a celebrity with each other. This is the MaxScore method of search engines (Turtle and
 Flood, 1995) as a series of joins:
 
-1. Short lists are read in full. What they yield is looked up in the probe's long lists, which gives
-   exact scores and a ``bar``: the score and item in place ``k``.
+1. Short lists are read in full, and so are those of middling length, as that costs less than a lookup
+   in each. What they yield is looked up in the probe's long lists, which gives exact scores and a ``bar``:
+   the score and item in place ``k``.
 2. Any other item is in long lists only. Taking those from the shortest, an item that first appears
    in the ``i``-th of ``m`` scores at most ``m - i + 1``, the list's ``ceiling``. A list whose ceiling
    cannot pass the bar is closed: it is never read, only looked up.
@@ -16,10 +17,12 @@ Flood, 1995) as a series of joins:
 
 The result equals that of the plain join, but a celebrity's list is rarely read beyond its start. Nor is it
 joined for lookups: the longest lists are ``hubs`` with a bit each, and every item carries the bits of its own.
+Probes are counted in blocks, and a list travels once to each block that reads it, not once to each probe.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.joins import SaltedRows, lookup
 from postloom.operators.ranking import top_counts, top_per_group, with_position
-from postloom.operators.tallies import hopeful_items
+from postloom.operators.tallies import hopeful_items, hopeful_items_of_block
 from postloom.session import shuffle_partitions
 from postloom.storage.scratch import materialize, materialize_and_measure
 
@@ -35,6 +38,13 @@ SHORT_LIST = 256
 # The bits of a long.
 MAX_HUBS = 64
 _SLICE_GROWTH = 8
+# A list that is no hub is read in full up to this many times the length of a short one.
+_MIDDLING = 32
+# The probes of a block read about so many entries together, and have about so many lists, at most.
+_ENTRIES_PER_BLOCK = 16_000_000
+_LISTS_PER_BLOCK = 250_000
+# A probe that reads more than so many shards' worth has its lists split up, so that no task holds them all.
+_SHARDS_IN_BLOCK = 4
 # A probe that reads and looks up more entries than this is spread over several tasks.
 _ENTRIES_PER_SHARD = 500_000
 _SHARDS_PER_TASK = 4
@@ -55,14 +65,15 @@ class OverlapIndex:
         self.short_list = short_list
         self.entries = materialize(entries.toDF("key", "item"))
         lengths = materialize(self.entries.groupBy("key").agg(F.count("*").alias("length")))
-        long_keys = lengths.where(f"length > {short_list:d}")
-        leaders = top_counts(long_keys, "key", "length", max_hubs + 1).collect()
+        leaders = top_counts(lengths.where(f"length > {short_list:d}"), "key", "length", max_hubs + 1).collect()
         self.longest = leaders[0].length if leaders else short_list
-        self.needs_lookups = len(leaders) > max_hubs
+        self.needs_lookups = len(leaders) > max_hubs and leaders[-1].length > _MIDDLING * short_list
         hubs = [row.key for row in leaders[:max_hubs]]
-        self.lengths = lengths.withColumn("bit", _hub_bit(hubs))
+        is_long = F.expr(f"bit != 0 OR length > {_MIDDLING * short_list:d}")
+        self.lengths = lengths.withColumn("bit", _hub_bit(hubs)).withColumn("open", ~is_long)
         self.long_entries, short_entries = None, self.entries.selectExpr("*", "0L AS hubs")
         if leaders:
+            long_keys = materialize(self.lengths.where("NOT open").select("key"))
             in_hubs = self.entries.where(F.col("key").isin(hubs)).groupBy("item")
             marked = lookup(self.entries, in_hubs.agg(F.bit_or(_hub_bit(hubs)).alias("hubs")), "item", "left")
             marked = marked.fillna({"hubs": 0})
@@ -79,21 +90,22 @@ class OverlapIndex:
         """
         excluded = None if excluded is None else excluded.toDF("probe", "item")
         lists = materialize(probes.toDF("probe", "key").join(self.lengths, "key"))
-        lists = lists.withColumn("open", F.col("length") <= self.short_list)
         closed = (F.expr(total).alias(name) for name, total in _CLOSED_LISTS.items())
         per_probe = materialize(
             lists.groupBy("probe")
             .agg(F.lit(0).alias("bar"), F.expr("sum(if(open, length, 0)) AS to_read"), *closed)
             .withColumn("n_shards", self._n_shards(F.col("to_read")))
         )
-        # Each key has one row here, so adaptive execution sees and splits the probes of a hot one.
-        sightings = lists.where("open").join(per_probe, "probe").join(self.short_lists, "key")
-        counts = _count_sightings(sightings, per_probe, excluded, k)
+        reads = lists.where("open").withColumns({"done": self._no_item(), "until": self._no_item()})
+        counts = _count(reads, self.short_lists, per_probe, excluded, k)
         best = _best_items(self._add_closed_lists(counts, lists.where("NOT open").join(per_probe, "probe")), k)
         if self.long_entries is None:
             return best
         return self._read_long_lists(lists.where("NOT open"), best, excluded, k, share)
 
+    def _no_item(self) -> Column:
+        return F.lit(None).cast(self.entries.schema["item"].dataType)
+
     def _n_shards(self, to_read: Column) -> Column:
         """Every entry that is read may have to be looked up in every closed list."""
         needed = F.floor(to_read / _ENTRIES_PER_SHARD * F.expr("n_closed + bit_count(closed_hubs) + 1")) + 1
@@ -104,7 +116,7 @@ class OverlapIndex:
     ) -> DataFrame:
         """Improve on ``best`` slice by slice. A probe is set aside as soon as all its lists are closed."""
         longest_first = Window.partitionBy("probe").orderBy(F.desc("length"), "key")
-        nothing_yet = F.lit(None).cast(self.entries.schema["item"].dataType)
+        nothing_yet = self._no_item()
         pending = lists.withColumns({"ceiling": F.row_number().over(longest_first), "done": nothing_yet})
         settled, depth = [], self.short_list
         pass_cost = _PASS_COST_IN_LISTS * self.short_list**2 * shuffle_partitions(lists.sparkSession)
@@ -116,11 +128,11 @@ class OverlapIndex:
             if not measured["in_full"]:
                 break
             if measured["in_full"] <= pass_cost:
-                n_shards = self._n_shards(F.col("in_full"))
-                slices, depth = slices.withColumns({"until": nothing_yet, "n_shards": n_shards}), self.longest
-            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS)
+                rest = {"until": nothing_yet, "to_read": F.col("in_full"), "n_shards": self._n_shards(F.col("in_full"))}
+                slices, depth = slices.withColumns(rest), self.longest
+            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS, "to_read")
             settled.append(best.join(per_probe, "probe", "left_anti"))
-            counts = _count_sightings(self._read_slices(slices.where("open"), depth), per_probe, excluded, k)
+            counts = _count(slices.where("open"), self._chunks(depth), per_probe, excluded, k)
             found = self._add_closed_lists(counts, slices.where("NOT open"))
             # An item that a short list holds too has its full score in ``best``, or has lost already.
             rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found)
@@ -158,23 +170,16 @@ class OverlapIndex:
             )
             .where("to_read > 0")
             .withColumn("n_shards", self._n_shards(F.col("to_read")))
-            .drop("stop", "bar_item", "to_read")
+            .drop("stop", "bar_item")
         )
 
-    def _read_slices(self, slices: DataFrame, depth: int) -> DataFrame:
-        """Add the ``entries`` after ``done`` and up to ``until``, in chunks no larger than a short list."""
-        chunks = (
+    def _chunks(self, depth: int) -> DataFrame:
+        """The first ``depth`` entries of the long lists, in chunks no larger than a short list."""
+        return (
             self.long_entries.where(f"position <= {depth:d}")
             .groupBy("key", F.expr(f"(position - 1) div {self.short_list:d}").alias("chunk"))
-            .agg(F.expr(_ENTRIES), F.min("item").alias("least"), F.max("item").alias("greatest"))
-        )
-        within = "(done IS NULL OR {} > done) AND (until IS NULL OR {} <= until)".format
-        trimmed = f"filter(entries, entry -> {within('entry.item', 'entry.item')})"
-        return (
-            SaltedRows(slices, "key", "probe")
-            .expand(chunks)
-            .where(within("greatest", "least"))
-            .withColumn("entries", F.expr(f"if({within('least', 'greatest')}, entries, {trimmed})"))
+            .agg(F.expr(_ENTRIES))
+            .drop("chunk")
         )
 
     def _add_closed_lists(self, counts: DataFrame, closed: DataFrame) -> DataFrame:
@@ -207,11 +212,58 @@ def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> D
     return verdicts.where(F.col("share") >= share).select("probe")
 
 
-def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+def _count(reads: DataFrame, lists: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
     """In how many open lists and closed hubs of a probe each ``item`` is, if that ``count`` can still make its top.
 
-    Lists cross the shuffle whole and are counted probe by probe. Only a probe with several shards
-    has them split up before, so that each item reaches one ``shard``.
+    ``reads`` asks for the entries that ``lists`` has for a ``key``, after ``done`` and up to ``until``.
+    """
+    reads = reads.select("probe", "key", "length", "done", "until")
+    is_heavy = F.col("to_read") > _SHARDS_IN_BLOCK * _ENTRIES_PER_SHARD
+    # Probes that agree in their longest list tend to agree in others too, so they go to the same block.
+    anchor = F.max_by(F.xxhash64("key"), "length").alias("anchor")
+    anchors = reads.groupBy("probe").agg(anchor, F.count("*").alias("n"))
+    per_probe, measured = materialize_and_measure(
+        per_probe.join(anchors, "probe"),
+        n_heavy=F.count_if(is_heavy),
+        n_blocks=F.greatest(F.sum("to_read") / _ENTRIES_PER_BLOCK, F.sum("n") / _LISTS_PER_BLOCK),
+    )
+    n_tasks = reads.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(measured["n_blocks"] or 0), n_tasks)
+    counts = _count_in_blocks(reads, lists, per_probe.where(~is_heavy), excluded, k, n_blocks)
+    if not measured["n_heavy"]:
+        return counts
+    heavy = per_probe.where(is_heavy)
+    within = "(done IS NULL OR entry.item > done) AND (until IS NULL OR entry.item <= until)"
+    sightings = SaltedRows(reads.join(heavy, "probe"), "key", "probe").expand(lists)
+    sightings = sightings.withColumn("entries", F.expr(f"filter(entries, entry -> {within})"))
+    return counts.union(_count_sightings(sightings, heavy, excluded, k))
+
+
+def _count_in_blocks(
+    reads: DataFrame, lists: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int, n_blocks: int
+) -> DataFrame:
+    """The blocks are stored first, so that a retried task sees the same cuts."""
+    shards = per_probe.selectExpr(*_PROBE_COLUMNS, "anchor", "explode(sequence(0L, n_shards - 1)) AS shard")
+    # Probes with several shards read much, and would weigh on one block if they stayed with their anchor.
+    ranged = shards.repartitionByRange(n_blocks, F.expr("if(n_shards = 1, anchor, xxhash64(probe))"), "probe", "shard")
+    shards = materialize(ranged.drop("anchor").withColumn("block", F.spark_partition_id()))
+    asks = reads.drop("length").withColumn("veto", F.lit(None).cast(reads.schema["done"].dataType))
+    if excluded is not None:
+        asks = asks.unionByName(excluded.toDF("probe", "veto").dropna(), allowMissingColumns=True)
+    asks = asks.join(shards.hint("shuffle_hash"), "probe")
+    wanted = reads.join(shards.hint("shuffle_hash"), "probe").selectExpr("key", "block AS reader").distinct()
+    sides = (
+        side.repartitionById(n_blocks, block).groupBy(block)
+        for side, block in ((asks, "block"), (lists.join(wanted.hint("merge"), "key"), "reader"))
+    )
+    schema = reads.selectExpr("probe", "0L AS shard", "done AS item", "0L AS count").schema
+    return next(sides).cogroup(next(sides)).applyInArrow(lambda own, held: hopeful_items_of_block(own, held, k), schema)
+
+
+def _count_sightings(sightings: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+    """The counts of probes that are too heavy for a block, from ``sightings`` that each hold the entries of a list.
+
+    A probe with several shards has them split up before the shuffle, so that each item reaches one ``shard``.
     """
     pieces = F.explode(F.expr("if(n_shards = 1, array(entries), transform(entries, entry -> array(entry)))"))
     marks = sightings.select(*_PROBE_COLUMNS, pieces.alias("entries"), F.lit(False).alias("vetoed"))

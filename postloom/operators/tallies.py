@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -18,6 +19,8 @@ from pyspark import cloudpickle
 # Tasks carry the code that they run, so the executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ENTRIES_AT_ONCE = 1 << 18
+
 
 def hopeful_items(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """``probe``, ``shard``, ``item`` and its ``count`` in the lists that were read and in the closed hubs.
@@ -38,6 +41,61 @@ def hopeful_items(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
         yield from found.append_column("count", pa.array(counts[kept])).to_batches()
 
 
+def hopeful_items_of_block(reads: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """``hopeful_items`` for a block of probes that has each of its ``lists`` only once.
+
+    A row of ``reads`` asks for one shard of the items of a ``key`` after ``done`` and up to ``until``, where null
+    is no limit. Or it names a ``veto``, an item that must not be returned.
+    """
+    reads = reads.sort_by([("probe", "ascending"), ("shard", "ascending")])
+    items, codes, hubs, starts, sizes = _stretches(reads, lists)
+    vetoed = reads["veto"].is_valid().to_numpy()
+    n_shards, shards = reads["n_shards"].to_numpy(), reads["shard"].to_numpy()
+    # The shards of a probe may lie in several blocks, so they go by an item's value and not by its code.
+    hashes = np.zeros(len(items), np.int64)
+    if n_shards.max() > 1:
+        hashes = (pd.util.hash_array(items.to_numpy(zero_copy_only=False), categorize=False) >> 1).astype(np.int64)
+    probes = reads.select(["shard", "bar", "closed_hubs", "n_closed", "probe"]).append_column("vetoed", [vetoed])
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        turns = np.flatnonzero(np.diff(sizes.cumsum() // _ENTRIES_AT_ONCE)) + 1
+        for some in np.split(np.arange(len(reads)), turns):
+            own, ends = sizes[some], sizes[some].cumsum()
+            places = np.arange(ends[-1]) + np.repeat(starts[some] - ends + own, own)
+            if n_shards[some].max() > 1:
+                inside = hashes[codes[places]] % np.repeat(n_shards[some], own) == np.repeat(shards[some], own)
+                places, ends = places[inside], np.append(0, inside.cumsum())[ends]
+            entries = pa.StructArray.from_arrays([codes[places], hubs[places]], ["item", "hubs"])
+            entries = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), entries)
+            yield from probes.slice(some[0], len(some)).append_column("entries", entries).combine_chunks().to_batches()
+
+    schema = probes.select(["probe", "shard"]).schema.append(pa.field("item", pa.int64()))
+    found = pa.Table.from_batches(hopeful_items(batches(), k), schema.append(pa.field("count", pa.int64())))
+    return found.set_column(2, "item", items.take(found["item"]))
+
+
+def _stretches(reads: pa.Table, lists: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted items; all entries and vetoes as places among those, with their hubs; each read's start and size."""
+    listed, hubs = pc.list_flatten(lists["entries"]).flatten()
+    columns = (listed, reads["done"], reads["until"], reads["veto"])
+    named = pa.chunked_array([chunk for column in columns for chunk in column.chunks], listed.type)
+    items = pc.unique(named).drop_null().sort()
+    codes = pc.index_in(named, items).fill_null(-1).to_numpy().astype(np.int64)
+    done, until, vetoes = codes[len(listed) :].reshape(3, -1)
+
+    keys = pc.unique(lists["key"])
+    owners = np.repeat(pc.index_in(lists["key"], keys).to_numpy(), pc.list_value_length(lists["entries"]).to_numpy())
+    cells = owners.astype(np.int64) * len(items) + codes[: len(listed)]
+    order = np.argsort(cells)
+    # A key without a list gets the empty one after the last.
+    firsts = pc.index_in(reads["key"], keys).fill_null(len(keys)).to_numpy().astype(np.int64) * len(items)
+    starts, ends = np.searchsorted(cells[order], [firsts + done, firsts + until % max(len(items), 1)], "right")
+    sizes = np.where(vetoes < 0, np.maximum(ends - starts, 0), 1)
+    starts = np.where(vetoes < 0, starts, len(listed) + np.arange(len(reads)))
+    hubs = np.append(hubs.to_numpy()[order], np.zeros(len(reads), np.int64))
+    return items, np.append(codes[order], vetoes), hubs, starts, sizes
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The same rows, cut only between groups. No more than a batch and a group are held at a time."""
     held = []

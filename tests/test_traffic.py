@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from postloom.graph import blocks, cores
+from postloom.graph import blocks, cores, recommend
 from postloom.session import measured_broadcasts
 from tests import traffic
-from tests.support import accounts_of, rows_of
+from tests.support import accounts_of, rows_of, sorted_rows
 
 
 @pytest.fixture
@@ -25,6 +25,18 @@ def test_passes_for_core_numbers_do_not_shuffle_the_links(large, monkeypatch):
     assert found == [(20,)] * 80 and moved.rows < 10 * 1_390
 
 
+def circle_accounts(spark):
+    """Two hundred users who follow the same forty accounts."""
+    return accounts_of(spark, {f"{user:03d}": [f"star{star}" for star in range(40)] for user in range(200)})
+
+
+def test_a_list_is_not_sent_to_each_user_who_reads_it(large):
+    with traffic.shuffles(large) as moved:
+        best = sorted_rows(recommend.recommend_for_everyone(circle_accounts(large), 1))
+    assert best == [(f"{user:03d}", "000" if user else "001", 40, 1) for user in range(200)]
+    assert moved.bytes < 2_000_000
+
+
 def test_overlapping_blocks_give_the_broadcast_settings_back(spark):
     session, name = spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
     session.conf.set(name, "1m")
