@@ -37,6 +37,13 @@ def test_a_list_is_not_sent_to_each_user_who_reads_it(large):
     assert moved.bytes < 2_000_000
 
 
+def test_the_rough_search_makes_no_row_for_each_lookup_in_a_list_of_middling_length(large):
+    accounts = traffic.random_accounts(large, 300, 30)
+    with traffic.shuffles(large) as moved:
+        best = rows_of(recommend.recommend_for_everyone_roughly(accounts, 1, short_list=24))
+    assert len(best) == 300 and moved.rows < 300_000
+
+
 def test_overlapping_blocks_give_the_broadcast_settings_back(spark):
     session, name = spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
     session.conf.set(name, "1m")
