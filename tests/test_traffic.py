@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from postloom.graph import blocks, cores, recommend
+from postloom.models import follows
 from postloom.session import measured_broadcasts
 from tests import traffic
 from tests.support import accounts_of, rows_of, sorted_rows
@@ -52,3 +53,14 @@ def test_overlapping_blocks_give_the_broadcast_settings_back(spark):
     assert session.conf.get(name) == "-1" and session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "1m"
     second.__exit__(None, None, None)
     assert session.conf.get(name) == "1m"
+
+
+def test_learned_suggestions_broadcast_nothing_on_an_estimate_and_are_the_same_in_waves(spark, monkeypatch):
+    plans, accounts = traffic.stored_plans(monkeypatch), traffic.random_accounts(spark, 40, 3)
+    graph, odds = follows._Neighbourhoods(accounts, 2), follows._odds({"paths": 1.0, "popularity": 1.0})
+    whole = sorted_rows(follows._best_candidates(graph, graph.tastes, odds, 2))
+    monkeypatch.setattr(follows, "_PATHS_PER_WAVE", 250)
+    monkeypatch.setattr(follows, "_learned_odds", lambda pairs: odds)
+    plans.clear()
+    assert sorted_rows(follows.recommend_by_learned_taste(accounts, 2)) == whole and len(graph.waves()) == 2
+    assert not any("BroadcastExchange" in plan for plan in plans)
