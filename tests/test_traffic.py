@@ -64,3 +64,10 @@ def test_learned_suggestions_broadcast_nothing_on_an_estimate_and_are_the_same_i
     plans.clear()
     assert sorted_rows(follows.recommend_by_learned_taste(accounts, 2)) == whole and len(graph.waves()) == 2
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_a_backtest_does_not_send_a_list_to_each_tested_user(large):
+    later = accounts_of(large, {f"{user:03d}": ["000"] for user in range(1, 200)})
+    with traffic.shuffles(large) as moved:
+        found = rows_of(recommend.backtest_shared_friends(circle_accounts(large), later, [1]))
+    assert found == [(1, 199, 199, 199, 199)] and moved.bytes < 2_000_000
