@@ -7,6 +7,7 @@ import pytest
 from postloom.graph import blocks, cores, recommend
 from postloom.models import follows
 from postloom.session import measured_broadcasts
+from postloom.streaming.follows import _stored_answers
 from tests import traffic
 from tests.support import accounts_of, rows_of, sorted_rows
 
@@ -71,3 +72,9 @@ def test_a_backtest_does_not_send_a_list_to_each_tested_user(large):
     with traffic.shuffles(large) as moved:
         found = rows_of(recommend.backtest_shared_friends(circle_accounts(large), later, [1]))
     assert found == [(1, 199, 199, 199, 199)] and moved.bytes < 2_000_000
+
+
+def test_stored_answers_do_not_send_a_list_to_each_name(large, tmp_path):
+    with traffic.shuffles(large) as moved:
+        answers, _ = _stored_answers(circle_accounts(large), str(tmp_path / "answers"), 1, 1_000)
+    assert answers.where("shared_friends = 40").count() == 200 and moved.bytes < 2_000_000
