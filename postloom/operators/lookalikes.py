@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.joins import SaltedRows, lookup
 from postloom.operators.profiles import current_profiles, name_holders
+from postloom.session import measured_broadcasts
 from postloom.storage.scratch import materialize
 
 # More segments make more signatures, and fewer names that share one.
@@ -36,17 +37,11 @@ def lookalike_accounts(
     paired up, but find their best known neighbour through wildcard patterns, with the same result.
     """
     profiles = materialize(current_profiles(accounts))
-    holders = materialize(name_holders(profiles))
-    index, probes = _index_and_probes(holders.select("name"), max_edits, n_segments)
-    crowded = materialize(index.groupBy("signature").count().where(F.col("count") > max_crowd))
-    crowd = holders.join(probes.join(crowded, "signature", "left_semi").select("name").distinct(), "name")
-    pairs = _verified(index.join(crowded, "signature", "left_anti").join(probes, "signature"), max_edits)
-    neighbours = pairs.selectExpr("stack(2, name, other, other, name) AS (name, other)")
-    offers = neighbours.join(holders.toDF("other", "holder"), "other").select("name", "holder")
-    offers = offers.union(holders).union(_best_by_pattern(crowd, max_edits))
-    originals = offers.groupBy("name").agg(F.min("holder").alias("best"))
+    with measured_broadcasts(accounts.sparkSession):
+        originals = materialize(_originals(materialize(name_holders(profiles)), max_edits, n_segments, max_crowd))
     return (
-        lookup(profiles.withColumn("name", F.lower("screen_name")), originals, "name")
+        profiles.withColumn("name", F.lower("screen_name"))
+        .join(originals.hint("merge"), "name")
         .where("user_id != best.user_id")
         .selectExpr(
             "user_id",
@@ -58,6 +53,18 @@ def lookalike_accounts(
     )
 
 
+def _originals(holders: DataFrame, max_edits: int, n_segments: int, max_crowd: int) -> DataFrame:
+    """Each ``name`` with the ``best`` known holder among all names within ``max_edits`` of it."""
+    index, probes = _index_and_probes(holders.select("name"), max_edits, n_segments)
+    crowded = materialize(index.groupBy("signature").count().where(F.col("count") > max_crowd))
+    crowd = holders.join(probes.join(crowded, "signature", "left_semi").select("name").distinct(), "name")
+    pairs = _verified(index.join(crowded, "signature", "left_anti").join(probes, "signature"), max_edits)
+    neighbours = pairs.selectExpr("stack(2, name, other, other, name) AS (name, other)")
+    offers = neighbours.join(holders.toDF("other", "holder"), "other").select("name", "holder")
+    offers = offers.union(holders).union(_best_by_pattern(crowd, max_edits))
+    return offers.groupBy("name").agg(F.min("holder").alias("best"))
+
+
 def similar_names(names: DataFrame, max_edits: int = 2, n_segments: int = N_SEGMENTS) -> DataFrame:
     """Each pair of ``name`` and ``other`` once that is ``n_edits`` apart, from 1 to ``max_edits``.
 

@@ -6,6 +6,7 @@ import pytest
 
 from postloom.graph import blocks, cores, recommend
 from postloom.models import follows
+from postloom.operators import lookalikes
 from postloom.session import measured_broadcasts
 from postloom.streaming.follows import _stored_answers
 from tests import traffic
@@ -78,3 +79,10 @@ def test_stored_answers_do_not_send_a_list_to_each_name(large, tmp_path):
     with traffic.shuffles(large) as moved:
         answers, _ = _stored_answers(circle_accounts(large), str(tmp_path / "answers"), 1, 1_000)
     assert answers.where("shared_friends = 40").count() == 200 and moved.bytes < 2_000_000
+
+
+def test_the_signatures_of_names_are_not_broadcast_on_an_estimate(spark, monkeypatch):
+    plans = traffic.stored_plans(monkeypatch)
+    found = lookalikes.lookalike_accounts(accounts_of(spark, {"marigold": [], "marigolt": [], "fern": []}))
+    assert not any("BroadcastExchange" in plan for plan in [*plans, traffic.plan_of(found)])
+    assert rows_of(found.select("user_id", "original_id", "n_edits")) == [("marigolt", "marigold", 1)]
