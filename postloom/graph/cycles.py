@@ -12,16 +12,21 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.graph.blocks import BlockGraph, Heard
 from postloom.graph.follows import follow_edges
 from postloom.graph.groups import name_clusters
-from postloom.operators.joins import broadcast_if_few, lookup
+from postloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
+from postloom.session import measured_broadcasts
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 # Trimming eats a chain one link at a time, so it is repeated only while it removes this share of the edges.
 _WORTH_TRIMMING = 0.1
+# Colours cross a social graph in so many passes; what takes longer is chains.
+_PACKED_PASSES = 24
 
 
 def follow_circles(accounts: DataFrame) -> DataFrame:
@@ -31,7 +36,8 @@ def follow_circles(accounts: DataFrame) -> DataFrame:
     """
     edges = materialize(follow_edges(accounts, self_follows=False).toDF("node", "other"))
     nodes = accounts.selectExpr("user_id AS node").union(edges.select("other")).distinct()
-    return name_clusters(strong_components(nodes, edges), "circle")
+    with measured_broadcasts(accounts.sparkSession):
+        return materialize(name_clusters(strong_components(nodes, edges), "circle"))
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges, n_edges = _trimmed(numbered.selectExpr("number AS node", "other_number AS other"))
     found = [numbers.selectExpr("number", "number AS first").limit(0)]
     while n_edges:
-        colours = _colours(edges)
+        colours = _colours(edges, n_edges)
         found.append(colours.where("source = target").select("node", "source"))
         unsettled = _unsettled(colours, edges)
         far_ends = unsettled.withColumnRenamed("node", "other")
@@ -81,15 +87,38 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
         edges = edges.join(kept, "node", "left_semi").join(kept.toDF("other"), "other", "left_semi")
 
 
-def _colours(edges: DataFrame) -> DataFrame:
+def _first_colours(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Each node's ``colour`` both ways after the first passes, which change most, and whether it is ``fresh``."""
+
+    def spread(own: np.ndarray, heard: Heard) -> None:
+        for side, (name, along) in enumerate((("source", heard.inward), ("target", ~heard.inward))):
+            lowest = own[name].copy()
+            np.minimum.at(lowest, heard.node[along], heard.value[along, side])
+            own[f"new_{name}"], own[name] = lowest < own[name], lowest
+        own["active"] = own["new_source"] | own["new_target"]
+
+    nodes = materialize(edges.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+    flags = (f"true AS {name}" for name in ("new_source", "new_target", "active"))
+    with BlockGraph(nodes, edges.select("node", "other"), n_edges, both_ways=True) as graph:
+        start = graph.numbered(nodes.selectExpr("node", "node AS source", "node AS target", *flags))
+        state, _ = graph.iterate(start, lambda own: np.stack([own["source"], own["target"]], 1), spread, _PACKED_PASSES)
+    both = "stack(2, true, node, source, new_source, false, node, target, new_target)"
+    return graph.named(state).selectExpr(f"{both} AS (forwards, node, colour, fresh)")
+
+
+def _colours(edges: DataFrame, n_edges: int) -> DataFrame:
     """Each ``node`` with the lowest ``source`` that reaches it and the lowest ``target`` that it reaches.
 
     Both spread at once, one along the edges and one against them, and only fresh colours are passed on. A node
     also takes over its colour's own colour, so the steps grow and a long ring does not take a pass per link.
+    A large graph starts on packed blocks, where a pass neither shuffles the edges nor broadcasts the colours.
     """
     arcs = edges.selectExpr("stack(2, true, node, other, false, other, node) AS (forwards, node, other)")
-    state = arcs.select("forwards", F.explode(F.array("node", "other")).alias("node")).distinct()
-    state = state.selectExpr("*", "node AS colour", "true AS fresh")
+    if n_edges > MAX_BROADCAST_ROWS:
+        state = _first_colours(edges, n_edges)
+    else:
+        state = arcs.select("forwards", F.explode(F.array("node", "other")).alias("node")).distinct()
+        state = state.selectExpr("*", "node AS colour", "true AS fresh")
     while True:
         state, measured = materialize_and_measure(state, n_fresh=F.count_if("fresh"))
         if not measured["n_fresh"]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postloom.graph import blocks, cores, recommend
+from postloom.graph import blocks, cores, cycles, recommend
 from postloom.models import follows
 from postloom.operators import lookalikes
 from postloom.session import measured_broadcasts
@@ -86,3 +86,13 @@ def test_the_signatures_of_names_are_not_broadcast_on_an_estimate(spark, monkeyp
     found = lookalikes.lookalike_accounts(accounts_of(spark, {"marigold": [], "marigolt": [], "fern": []}))
     assert not any("BroadcastExchange" in plan for plan in [*plans, traffic.plan_of(found)])
     assert rows_of(found.select("user_id", "original_id", "n_edits")) == [("marigolt", "marigold", 1)]
+
+
+def test_the_colours_of_a_large_graph_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(cycles, "MAX_BROADCAST_ROWS", 0, raising=False)
+    monkeypatch.setattr(blocks, "EDGES_PER_BLOCK", 5)
+    plans = traffic.stored_plans(monkeypatch)
+    friends = {"a": "b", "b": "c", "c": "ad", "d": "e", "e": "f", "f": "dg"}
+    found = sorted_rows(cycles.follow_circles(accounts_of(spark, friends)))
+    assert found == [(user, circle[0], len(circle)) for circle in ("abc", "def", "g") for user in circle]
+    assert not any("BroadcastExchange" in plan for plan in plans)
