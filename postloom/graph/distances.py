@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.graph.blocks import BlockGraph, Heard
 from postloom.graph.follows import follow_edges
 from postloom.operators.joins import SaltedRows
 from postloom.operators.profiles import users_named
+from postloom.session import measured_broadcasts
 from postloom.storage.scratch import materialize, materialize_and_measure
 
-# A social graph is nearly used up at this depth; what goes deeper is chains.
-_SINGLE_HOP_DEPTH = 6
+# A social graph is used up at this depth; what goes deeper is chains.
+_SINGLE_HOP_DEPTH = 12
 # Jumps may always be doubled at this many joined rows, however few follows there are.
 _MIN_DOUBLING_BUDGET = 1_000_000
 
@@ -19,31 +24,56 @@ _MIN_DOUBLING_BUDGET = 1_000_000
 def follow_distances(accounts: DataFrame, screen_name: str) -> DataFrame:
     """The fewest ``hops`` from a user of this name to every account that can be reached.
 
-    The search is breadth-first, but a chain of n accounts does not take n passes. With the last
+    The search is breadth-first, and its first levels run on packed blocks, so that the follows are not
+    shuffled for each. After those, a chain of n accounts does not take n passes. With the last
     ``stride`` levels known, walks of exactly ``stride`` follows lead to all of the next ``stride``
     levels at once. Once the search is deep, the walks into unreached accounts are joined end to end
     to double the stride, as long as that join is no larger than the graph.
     """
     walks, measured = materialize_and_measure(follow_edges(accounts, self_follows=False), n=F.count("*"))
     budget = max(measured["n"], _MIN_DOUBLING_BUDGET)
-    jumps = SaltedRows(walks, "user_id", "friend_id")
-    reached = materialize(users_named(accounts, screen_name).withColumn("hops", F.lit(0)))
-    depth, stride = 0, 1
-    while True:
-        before = reached
-        arrivals = jumps.join(before.where(f"hops > {depth - stride}")).selectExpr("friend_id", f"hops + {stride}")
-        reached, measured = materialize_and_measure(
-            before.union(arrivals).groupBy("user_id").agg(F.min("hops").alias("hops")), deepest=F.max("hops")
-        )
-        depth += stride
-        if (measured["deepest"] or 0) < depth:
-            return reached
-        if depth >= _SINGLE_HOP_DEPTH:
-            walks = materialize(jumps.rows.join(before.selectExpr("user_id AS friend_id"), "friend_id", "left_anti"))
-            walks = walks.select("user_id", "friend_id")
+    reached, n_deepest = _first_levels(walks, measured["n"], users_named(accounts, screen_name))
+    if not n_deepest:
+        return reached
+    # Each level is stored once. Walks that end on a known account are dropped, so ever fewer are left.
+    levels, depth, stride = [reached], _SINGLE_HOP_DEPTH, 1
+    recent, found = reached.where(f"hops > {depth - stride}"), reached
+    with measured_broadcasts(accounts.sparkSession):
+        while True:
+            walks = materialize(_not_into(walks, found))
+            arrivals = SaltedRows(walks, "user_id", "friend_id").join(recent)
+            arrivals = arrivals.selectExpr("friend_id AS user_id", f"hops + {stride} AS hops")
+            found = arrivals.groupBy("user_id").agg(F.min("hops").alias("hops"))
+            found, measured = materialize_and_measure(found, deepest=F.max("hops"))
+            levels.append(found)
+            depth += stride
+            if (measured["deepest"] or 0) < depth:
+                return reduce(DataFrame.union, levels)
             if _doubled_size(walks) <= budget:
-                walks, stride = materialize(_doubled(walks)), 2 * stride
-            jumps = SaltedRows(walks, "user_id", "friend_id")
+                walks, stride, recent = _doubled(walks), 2 * stride, materialize(recent.union(found))
+            else:
+                recent = found
+
+
+def _first_levels(walks: DataFrame, n_walks: int, targets: DataFrame) -> tuple[DataFrame, int]:
+    """The accounts within ``_SINGLE_HOP_DEPTH`` hops, and how many of them are that far away."""
+
+    def spread(own: np.ndarray, heard: Heard) -> None:
+        own["depth"] += 1
+        own["active"] = (np.bincount(heard.node[heard.value], minlength=len(own)) > 0) & (own["hops"] < 0)
+        own["hops"] = np.where(own["active"], own["depth"], own["hops"])
+
+    ends = walks.selectExpr("explode(array(user_id, friend_id)) AS node", "-1 AS hops")
+    nodes = materialize(ends.union(targets.selectExpr("user_id", "0")).groupBy("node").agg(F.max("hops").alias("hops")))
+    with BlockGraph(nodes.select("node"), walks, n_walks) as graph:
+        start = graph.numbered(nodes).selectExpr("*", "0 AS depth", "hops = 0 AS active")
+        state, n_deepest = graph.iterate(start, lambda own: own["active"], spread, _SINGLE_HOP_DEPTH)
+    return materialize(graph.named(state.where("hops >= 0")).selectExpr("node AS user_id", "hops")), n_deepest
+
+
+def _not_into(walks: DataFrame, known: DataFrame) -> DataFrame:
+    outside = walks.join(known.selectExpr("user_id AS friend_id"), "friend_id", "left_anti")
+    return outside.select("user_id", "friend_id")
 
 
 def _doubled_size(walks: DataFrame) -> float:

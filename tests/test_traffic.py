@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postloom.graph import blocks, cores, cycles, recommend
+from postloom.graph import blocks, cores, cycles, distances, recommend
 from postloom.models import follows
 from postloom.operators import lookalikes
 from postloom.session import measured_broadcasts
@@ -18,6 +18,17 @@ def large(spark):
     return traffic.without_broadcasts(spark)
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(blocks, "EDGES_PER_BLOCK", 12_000)
+
+
+def layered_friends(n_layers: int, width: int) -> dict[str, list[str]]:
+    """Everyone follows all of the next layer."""
+    layers = [[f"{layer}-{place}" for place in range(width)] for layer in range(n_layers)]
+    return {user: ahead for own, ahead in zip(layers, layers[1:], strict=False) for user in own}
+
+
 def test_passes_for_core_numbers_do_not_shuffle_the_links(large, monkeypatch):
     """A band of nodes that are each linked with the next twenty falls from its ends inwards, pass by pass."""
     monkeypatch.setattr(cores, "MAX_BROADCAST_ROWS", 0)
@@ -96,3 +107,11 @@ def test_the_colours_of_a_large_graph_are_not_broadcast(spark, monkeypatch):
     found = sorted_rows(cycles.follow_circles(accounts_of(spark, friends)))
     assert found == [(user, circle[0], len(circle)) for circle in ("abc", "def", "g") for user in circle]
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_the_follows_are_not_shuffled_for_each_level_of_distances(large, small_blocks):
+    accounts = accounts_of(large, {"root": [f"0-{place}" for place in range(50)]} | layered_friends(11, 50))
+    with traffic.shuffles(large) as moved:
+        hops = dict(rows_of(distances.follow_distances(accounts, "root")))
+    assert hops == {"root": 0} | {f"{layer}-{place}": layer + 1 for layer in range(11) for place in range(50)}
+    assert moved.rows < 6 * 25_000
