@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.graph.follows import mutual_links
 from postloom.operators.joins import broadcast_if_few, lookup
+from postloom.session import shuffle_partitions
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
@@ -66,16 +69,18 @@ def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
     links, total = _stored_links(links)
     nodes = _each_alone(links.selectExpr("node", "weight AS degree"))
     members, outside, seeds = nodes.select("node", "cluster"), total, itertools.count()
-    reached = _modularity(links, nodes, total) if total else 0.0
+    reached = None
     while outside:
-        level_start, gain = reached, math.inf
-        while gain >= tolerance:
-            moved = nodes
-            for _ in range(_MOVES_PER_SWEEP):
-                moved = materialize(_best_moves(links, moved, total, next(seeds)))
-            gain = _modularity(links, moved, total) - reached
-            if gain > 0:
-                nodes, reached = moved, reached + gain
+        with _by_far_end(links, nodes) as near:
+            reached = _modularity(near, nodes, total) if reached is None else reached
+            level_start, gain = reached, math.inf
+            while gain >= tolerance:
+                moved = nodes
+                for _ in range(_MOVES_PER_SWEEP):
+                    moved = materialize(_best_moves(near, moved, total, next(seeds)))
+                gain = _modularity(near, moved, total) - reached
+                if gain > 0:
+                    nodes, reached = moved, reached + gain
         level = nodes.select("node", "cluster")
         members = _follow(members, level)
         if reached - level_start < tolerance:
@@ -85,9 +90,24 @@ def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
     return members
 
 
+@contextmanager
+def _by_far_end(links: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
+    """The links with the ``degree`` of their ``node``, cached by ``other``, so joins on that leave them in place."""
+    weighed = links.join(nodes.select("node", "degree").hint("shuffle_hash"), "node")
+    cached = weighed.repartition(shuffle_partitions(links.sparkSession), "other").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _modularity(links: DataFrame, nodes: DataFrame, total: int) -> float:
     """Links that earlier levels have taken inside a node are missing from ``links``, but not from ``total``."""
-    crossing = _crossing_links(links, nodes.select("node", "cluster")).selectExpr(f"weight / {total}D AS loss")
+    level = nodes.select("node", "cluster").hint("shuffle_hash")
+    # Every link is there in both directions, so one of them can count for both.
+    halves = links.where("node < other").join(level.toDF("other", "two"), "other").join(level, "node")
+    crossing = halves.where("cluster != two").selectExpr(f"2 * weight / {total}D AS loss")
     by_chance = nodes.groupBy("cluster").agg(F.expr(f"pow(sum(degree) / {total}D, 2)").alias("loss")).select("loss")
     return 1 - round(crossing.union(by_chance).agg(F.sum("loss")).first()[0], 9)
 
@@ -118,22 +138,23 @@ def _links_between_clusters(links: DataFrame, level: DataFrame) -> tuple[DataFra
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFrame:
-    """``nodes`` after a share of them has moved to the cluster with the best gain in modularity."""
-    moving = links.where(f"pmod(xxhash64(node, {seed}), 100) < {_MOVING_PERCENT}")
-    offers = moving.join(nodes.selectExpr("node AS other", "cluster"), "other")
-    ties = (
-        offers.selectExpr("node", "cluster", "weight", "false AS own")
-        .unionByName(nodes.selectExpr("node", "cluster", "0L AS weight", "true AS own"))
-        .groupBy("node", "cluster")
-        .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
-    )
+    """``nodes`` after a share of them has moved to the cluster with the best gain in modularity.
+
+    An offer carries all that its gain depends on, so the offers are shuffled only once.
+    """
     volumes = nodes.groupBy("cluster").agg(F.sum("degree").alias("volume"))
+    placed = nodes.join(volumes.hint("shuffle_hash"), "cluster")
+    moving = links.where(f"pmod(xxhash64(node, {seed}), 100) < {_MOVING_PERCENT}")
+    offers = moving.join(placed.selectExpr("node AS other", "cluster", "volume").hint("shuffle_hash"), "other")
     gain = f"weight - degree * double(volume - if(own, degree, 0)) / {total}D"
     return (
-        lookup(ties, volumes, "cluster")
-        .join(nodes.select("node", "degree"), "node")
+        offers.selectExpr("node", "degree", "cluster", "volume", "weight", "false AS own")
         # Only the smaller joins the larger, or two large nodes could end up together by way of a small one.
         .where("volume >= degree")
+        .union(placed.selectExpr("node", "degree", "cluster", "volume", "0L", "true"))
+        .repartition("node")
+        .groupBy("node", "degree", "cluster", "volume")
+        .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
         .groupBy("node", "degree")
         .agg(F.expr(f"max(struct({gain} AS gain, cluster)).cluster").alias("cluster"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postloom.graph import blocks, cores, cycles, distances, recommend
+from postloom.graph import blocks, cores, cycles, distances, groups, recommend
 from postloom.models import follows
 from postloom.operators import lookalikes
 from postloom.session import measured_broadcasts
@@ -115,3 +115,12 @@ def test_the_follows_are_not_shuffled_for_each_level_of_distances(large, small_b
         hops = dict(rows_of(distances.follow_distances(accounts, "root")))
     assert hops == {"root": 0} | {f"{layer}-{place}": layer + 1 for layer in range(11) for place in range(50)}
     assert moved.rows < 6 * 25_000
+
+
+def test_a_move_between_communities_shuffles_the_links_once(large, monkeypatch):
+    moves, best_moves = [], groups._best_moves
+    monkeypatch.setattr(groups, "_best_moves", lambda *given: moves.append(given) or best_moves(*given))
+    pairs = large.range(14_400).selectExpr("id div 60 AS node", "id div 3600 * 60 + id % 60 AS other", "1L AS weight")
+    with traffic.shuffles(large) as moved:
+        sizes = rows_of(groups.communities(pairs.where("node != other")).groupBy("cluster").count().select("count"))
+    assert sizes == [(60,)] * 4 and moved.rows < (1.5 * len(moves) + 4) * 14_160
