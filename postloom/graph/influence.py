@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.graph.blocks import BlockGraph, Heard
 from postloom.graph.follows import follow_edges
 from postloom.operators.joins import SaltedRows, lookup
 from postloom.operators.profiles import users_named
@@ -12,8 +14,6 @@ from postloom.operators.sketches import hll_estimate
 from postloom.storage.scratch import materialize, materialize_and_measure
 
 DAMPING = 0.85
-# Steps that run as one query share a single shuffle of the edges.
-_STEPS_PER_QUERY = 6
 
 
 def _walk_edges(accounts: DataFrame, damping: float) -> DataFrame:
@@ -32,29 +32,27 @@ def pagerank(accounts: DataFrame, damping: float = DAMPING, tolerance: float = 0
     that is tiny, so ever fewer follows carry anything. When no account has more than ``tolerance``
     still ``pending``, none lacks more than that share of its final value.
     """
-    follows = _walk_edges(accounts, damping)
-    everyone = accounts.select("user_id").unionByName(follows.selectExpr("friend_id AS user_id"))
-    nodes = materialize(everyone.distinct())
-    # An account's own state reaches the next step over an edge to itself, which has no share.
-    edges = SaltedRows(follows.union(nodes.selectExpr("user_id", "user_id", "NULL")), "user_id", "friend_id")
     # Holding back up to the whole tolerance would let late crumbs cause further steps.
-    passes_on = F.col("pending") > tolerance / 4
-    carried = F.col("pending") * F.col("share")
-    state = nodes.selectExpr("user_id", "1D AS mass", "1D AS pending")
-    while True:
-        for _ in range(_STEPS_PER_QUERY):
-            state = (
-                edges.join(state.hint("shuffle_hash"))
-                .where(F.isnull("share") | passes_on)
-                .groupBy(F.col("friend_id").alias("user_id"))
-                .agg(
-                    F.sum(F.coalesce(carried, "mass")).alias("mass"),
-                    F.sum(F.coalesce(carried, F.when(passes_on, 0).otherwise(F.col("pending")))).alias("pending"),
-                )
-            )
-        state, measured = materialize_and_measure(state, pending=F.max("pending"), total=F.sum("mass"))
-        if (measured["pending"] or 0) <= tolerance:
-            return state.select("user_id", (F.col("mass") / (measured["total"] or 1)).alias("score"))
+    crumb = tolerance / 4
+
+    def carried(own: np.ndarray) -> np.ndarray:
+        return np.where(own["pending"] > crumb, own["pending"] * own["share"], 0.0)
+
+    def gain(own: np.ndarray, heard: Heard) -> None:
+        gained = np.bincount(heard.node, heard.value, len(own))
+        own["mass"] += gained
+        own["pending"] = gained + np.where(own["pending"] > crumb, 0.0, own["pending"])
+        own["active"] = own["pending"] > tolerance
+
+    follows, measured = materialize_and_measure(follow_edges(accounts, self_follows=False), n=F.count("*"))
+    ends = follows.selectExpr("stack(2, user_id, 1L, friend_id, 0L) AS (node, n_friends)")
+    everyone = ends.union(accounts.selectExpr("user_id", "0L")).groupBy("node")
+    nodes = materialize(everyone.agg((damping / F.greatest(F.sum("n_friends"), F.lit(1))).alias("share")))
+    with BlockGraph(nodes.select("node"), follows, measured["n"]) as graph:
+        start = graph.numbered(nodes).selectExpr("*", "1D AS mass", "1D AS pending", "true AS active")
+        state, _ = graph.iterate(start, carried, gain)
+    total = state.agg(F.sum("mass")).first()[0] or 1
+    return graph.named(state).select(F.col("node").alias("user_id"), (F.col("mass") / total).alias("score"))
 
 
 def recommend_by_closeness(

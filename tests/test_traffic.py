@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postloom.graph import blocks, cores, cycles, distances, groups, recommend
+from postloom.graph import blocks, cores, cycles, distances, groups, influence, recommend
 from postloom.models import follows
 from postloom.operators import lookalikes
 from postloom.session import measured_broadcasts
@@ -124,3 +124,9 @@ def test_a_move_between_communities_shuffles_the_links_once(large, monkeypatch):
     with traffic.shuffles(large) as moved:
         sizes = rows_of(groups.communities(pairs.where("node != other")).groupBy("cluster").count().select("count"))
     assert sizes == [(60,)] * 4 and moved.rows < (1.5 * len(moves) + 4) * 14_160
+
+
+def test_the_follows_are_not_shuffled_for_each_step_of_pagerank(large, small_blocks):
+    with traffic.shuffles(large) as moved:
+        scores = rows_of(influence.pagerank(traffic.random_accounts(large, 1_000, 25)).select("score"))
+    assert sum(score for (score,) in scores) == pytest.approx(1) and moved.rows < 6 * 25_000
