@@ -55,13 +55,17 @@ def hashtag_reach(posts: DataFrame, accounts: DataFrame, hub_followers: int = _H
     hub_edges, other_edges = (edges.join(hubs, ["author_id", "block"], how) for how in ("left_semi", "left_anti"))
     by_author = SaltedRows(uses, "author_id", "hashtag")
     covered = materialize(_merged(by_author.expand(_bitmaps(hub_edges, "author_id"))))
-    direct = by_author.expand(other_edges).select("hashtag", "block", "bit").distinct()
-    direct = materialize(direct).join(covered.selectExpr("hashtag", "block", "true AS hub"), _BLOCK_OF_TAG, "left")
-    bitmaps = _merged(covered.unionByName(_bitmaps(direct.where("hub"), "hashtag")))
+    # Other followers travel as one short list per author and block, and reach their hashtag in a single shuffle.
+    lists = other_edges.groupBy("author_id", "block").agg(F.collect_list(F.col("bit").cast("smallint")).alias("bits"))
+    direct = by_author.expand(lists).select(*_BLOCK_OF_TAG, "bits").repartition(*_BLOCK_OF_TAG)
+    direct = direct.select(*_BLOCK_OF_TAG, F.explode("bits").alias("bit"))
+    direct = direct.groupBy(_BLOCK_OF_TAG).agg(F.collect_set("bit").alias("bits"))
+    is_covered = "getbit(int(conv(hex(substring(bitmap, bit div 8 + 1, 1)), 16, 10)), bit % 8) = 1"
+    n_others = f"size(if(bitmap IS NULL, bits, filter(bits, bit -> NOT {is_covered})))"
     return (
         uses.selectExpr("hashtag", "1L AS n_authors", "0L AS n_users")
-        .union(bitmaps.selectExpr("hashtag", "0L", "bitmap_count(bitmap)"))
-        .union(direct.where("hub IS NULL").selectExpr("hashtag", "0L", "1L"))
+        .union(covered.selectExpr("hashtag", "0L", "bitmap_count(bitmap)"))
+        .union(direct.join(covered.hint("merge"), _BLOCK_OF_TAG, "left").selectExpr("hashtag", "0L", n_others))
         .groupBy("hashtag")
         .agg(F.sum("n_authors").alias("n_authors"), F.sum("n_users").alias("reach"))
     )

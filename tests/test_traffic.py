@@ -6,7 +6,7 @@ import pytest
 
 from postloom.graph import blocks, cores, cycles, distances, groups, influence, recommend
 from postloom.models import follows
-from postloom.operators import lookalikes
+from postloom.operators import audience, lookalikes
 from postloom.session import measured_broadcasts
 from postloom.streaming.follows import _stored_answers
 from tests import traffic
@@ -130,3 +130,11 @@ def test_the_follows_are_not_shuffled_for_each_step_of_pagerank(large, small_blo
     with traffic.shuffles(large) as moved:
         scores = rows_of(influence.pagerank(traffic.random_accounts(large, 1_000, 25)).select("score"))
     assert sum(score for (score,) in scores) == pytest.approx(1) and moved.rows < 6 * 25_000
+
+
+def test_reach_shuffles_no_row_for_each_hashtag_and_follower(large):
+    accounts = large.range(5_000).selectExpr("string(id) AS user_id", "array('author' || id div 50) AS friends")
+    posts = large.range(5_000).selectExpr("'author' || id % 100 AS author_id", "'#tag' || id div 100 AS text")
+    with traffic.shuffles(large) as moved:
+        reach = rows_of(audience.hashtag_reach(posts, accounts).drop("hashtag"))
+    assert reach == [(100, 5_000)] * 50 and moved.rows < 100_000
