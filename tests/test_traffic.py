@@ -138,3 +138,11 @@ def test_reach_shuffles_no_row_for_each_hashtag_and_follower(large):
     with traffic.shuffles(large) as moved:
         reach = rows_of(audience.hashtag_reach(posts, accounts).drop("hashtag"))
     assert reach == [(100, 5_000)] * 50 and moved.rows < 100_000
+
+
+def test_friends_of_friends_are_not_sent_to_each_user(large):
+    friends = {f"user{user}": [f"via{via}" for via in range(40)] for user in range(200)}
+    friends |= {f"via{via}": [f"{far:03d}" for far in range(200)] for via in range(40)}
+    with traffic.shuffles(large) as moved:
+        best = rows_of(recommend.accounts_to_follow(accounts_of(large, friends), 1).drop("user_id"))
+    assert best == [("000", 40, 1)] * 200 and moved.bytes < 3_000_000
