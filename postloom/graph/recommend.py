@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postloom.graph.follows import follow_edges
 from postloom.operators.joins import lookup
-from postloom.operators.overlap import SHORT_LIST, OverlapIndex
+from postloom.operators.overlap import MIDDLING_LIST, SHORT_LIST, OverlapIndex
 from postloom.operators.profiles import list_entries, named_users, users_named
 from postloom.operators.ranking import top_counts
 from postloom.sources.user_dump import read_user_dump
@@ -59,18 +59,20 @@ def recommend_by_rare_friends(accounts: DataFrame, screen_name: str, k: int = 20
     )
 
 
-def _named_users_by(rows: DataFrame, key: str, accounts: DataFrame, short_list: int) -> OverlapIndex:
+def _named_users_by(
+    rows: DataFrame, key: str, accounts: DataFrame, short_list: int, middling: int | None = None
+) -> OverlapIndex:
     """For each ``key`` of some distinct rows with a ``user_id``, the list of its users who can be recommended."""
     named = lookup(rows, named_users(accounts), "user_id", "left_semi")
-    return OverlapIndex(named.select(key, "user_id"), short_list)
+    return OverlapIndex(named.select(key, "user_id"), short_list, middling=middling)
 
 
 class SharedFriendSearch:
     """The follower lists of a crawl, prepared once to recommend for many users or names."""
 
-    def __init__(self, accounts: DataFrame, short_list: int = SHORT_LIST):
+    def __init__(self, accounts: DataFrame, short_list: int = SHORT_LIST, middling: int | None = None):
         self.accounts = accounts
-        self.index = _named_users_by(follow_edges(accounts), "friend_id", accounts, short_list)
+        self.index = _named_users_by(follow_edges(accounts), "friend_id", accounts, short_list, middling)
         self.edges = self.index.entries.selectExpr("item AS user_id", "key AS friend_id")
 
     def for_every_user(self, k: int = 20, share: float = 1.0) -> DataFrame:
@@ -98,7 +100,8 @@ def recommend_for_everyone_roughly(
 
     Only a candidate who shares nothing but widely followed friends can be missed.
     """
-    return SharedFriendSearch(accounts, short_list).for_every_user(k, share)
+    # A shorter first slice does not make it cheaper to look every candidate up in a list than to read that list.
+    return SharedFriendSearch(accounts, short_list, MIDDLING_LIST).for_every_user(k, share)
 
 
 def _self_and_friends(edges: DataFrame) -> DataFrame:

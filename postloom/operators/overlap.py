@@ -18,6 +18,7 @@ Flood, 1995) as a series of joins:
 The result equals that of the plain join, but a celebrity's list is rarely read beyond its start. Nor is it
 joined for lookups: the longest lists are ``hubs`` with a bit each, and every item carries the bits of its own.
 Probes are counted in blocks, and a list travels once to each block that reads it, not once to each probe.
+Items are numbered in their order for the search, so that a list travels as an array of small numbers.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import SaltedRows, lookup
+from postloom.operators.joins import MAX_BROADCAST_ROWS, SaltedRows, broadcast_if_few
 from postloom.operators.ranking import top_counts, top_per_group, with_position
 from postloom.operators.tallies import hopeful_items, hopeful_items_of_block
-from postloom.session import shuffle_partitions
-from postloom.storage.scratch import materialize, materialize_and_measure
+from postloom.session import default_settings, shuffle_partitions
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure
 
 SHORT_LIST = 256
 # The bits of a long.
@@ -40,6 +41,7 @@ MAX_HUBS = 64
 _SLICE_GROWTH = 8
 # A list that is no hub is read in full up to this many times the length of a short one.
 _MIDDLING = 32
+MIDDLING_LIST = _MIDDLING * SHORT_LIST
 # The probes of a block read about so many entries together, and have about so many lists, at most.
 _ENTRIES_PER_BLOCK = 16_000_000
 _LISTS_PER_BLOCK = 250_000
@@ -53,33 +55,41 @@ _PASS_COST_IN_LISTS = 8
 # What a pass knows of each probe: the score to reach, its closed hubs and other closed lists, and its tasks.
 _PROBE_COLUMNS = ("probe", "bar", "closed_hubs", "n_closed", "n_shards")
 _CLOSED_LISTS = {"closed_hubs": "bit_or(if(open, 0L, bit))", "n_closed": "count_if(NOT open AND bit = 0)"}
-_ENTRIES = "collect_list(struct(item, hubs)) AS entries"
 
 
 class OverlapIndex:
-    """Lists of items, given as distinct rows of (key, item), prepared for any number of searches."""
+    """Lists of items, given as distinct rows of (key, item), prepared for any number of searches.
 
-    def __init__(self, entries: DataFrame, short_list: int = SHORT_LIST, max_hubs: int = MAX_HUBS):
+    A list that is no hub is read in full up to the length ``middling``, which by default goes with ``short_list``.
+    """
+
+    def __init__(
+        self, entries: DataFrame, short_list: int = SHORT_LIST, max_hubs: int = MAX_HUBS, middling: int | None = None
+    ):
         if short_list < 1 or not 0 <= max_hubs <= MAX_HUBS:
             raise ValueError(f"short_list must be at least 1, and max_hubs from 0 to {MAX_HUBS}")
         self.short_list = short_list
-        self.entries = materialize(entries.toDF("key", "item"))
+        with default_settings(entries.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+            self.entries = materialize(entries.toDF("key", "item"))
+            self._prepare(max_hubs, _MIDDLING * short_list if middling is None else middling)
+
+    def _prepare(self, max_hubs: int, middling: int) -> None:
         lengths = materialize(self.entries.groupBy("key").agg(F.count("*").alias("length")))
-        leaders = top_counts(lengths.where(f"length > {short_list:d}"), "key", "length", max_hubs + 1).collect()
-        self.longest = leaders[0].length if leaders else short_list
-        self.needs_lookups = len(leaders) > max_hubs and leaders[-1].length > _MIDDLING * short_list
+        leaders = top_counts(lengths.where(f"length > {self.short_list:d}"), "key", "length", max_hubs + 1).collect()
+        self.longest = leaders[0].length if leaders else self.short_list
+        self.needs_lookups = len(leaders) > max_hubs and leaders[-1].length > middling
         hubs = [row.key for row in leaders[:max_hubs]]
-        is_long = F.expr(f"bit != 0 OR length > {_MIDDLING * short_list:d}")
+        is_long = F.expr(f"bit != 0 OR length > {middling:d}")
         self.lengths = lengths.withColumn("bit", _hub_bit(hubs)).withColumn("open", ~is_long)
-        self.long_entries, short_entries = None, self.entries.selectExpr("*", "0L AS hubs")
+        self.items = _numbered_items(self.entries, hubs)
+        numbered = self.entries.toDF("key", "name").join(self.items, "name").drop("name")
+        self.long_entries, short_entries = None, numbered
         if leaders:
-            long_keys = materialize(self.lengths.where("NOT open").select("key"))
-            in_hubs = self.entries.where(F.col("key").isin(hubs)).groupBy("item")
-            marked = lookup(self.entries, in_hubs.agg(F.bit_or(_hub_bit(hubs)).alias("hubs")), "item", "left")
-            marked = marked.fillna({"hubs": 0})
-            short_entries = marked.join(long_keys, "key", "left_anti")
-            self.long_entries = materialize(with_position(marked.join(long_keys, "key", "left_semi"), "key", "item"))
-        self.short_lists = materialize(short_entries.groupBy("key").agg(F.expr(_ENTRIES)))
+            long_keys, measured = materialize_and_measure(self.lengths.where("NOT open").select("key"), n=F.count("*"))
+            long_keys = broadcast_if_few(long_keys, measured["n"])
+            short_entries = numbered.join(long_keys, "key", "left_anti")
+            self.long_entries = materialize(with_position(numbered.join(long_keys, "key", "left_semi"), "key", "item"))
+        self.short_lists = materialize(_as_arrays(short_entries))
 
     def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, share: float = 1.0) -> DataFrame:
         """``probe``, ``item``, ``score`` and ``rank`` of each probe's ``k`` best items.
@@ -88,23 +98,30 @@ class OverlapIndex:
         not be returned. With a ``share`` below 1, a probe's search ends once its scores provably add up to
         that share of the best possible sum. The scores are still true, but a better item may be missed.
         """
-        excluded = None if excluded is None else excluded.toDF("probe", "item")
+        with default_settings(probes.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+            if excluded is not None:
+                excluded = materialize(excluded.toDF("probe", "name").join(self.items, "name").select("probe", "item"))
+            best = self._search(probes, k, excluded, share)
+        return best.join(self.items, "item").selectExpr("probe", "name AS item", "score", "rank")
+
+    def _search(self, probes: DataFrame, k: int, excluded: DataFrame | None, share: float) -> DataFrame:
+        """``top`` with numbers for items."""
         lists = materialize(probes.toDF("probe", "key").join(self.lengths, "key"))
         closed = (F.expr(total).alias(name) for name, total in _CLOSED_LISTS.items())
+        totals = map(F.expr, ("0 AS bar", "sum(if(open, length, 0)) AS to_read", "count_if(open) AS n_open"))
         per_probe = materialize(
-            lists.groupBy("probe")
-            .agg(F.lit(0).alias("bar"), F.expr("sum(if(open, length, 0)) AS to_read"), *closed)
-            .withColumn("n_shards", self._n_shards(F.col("to_read")))
+            lists.groupBy("probe").agg(*totals, *closed).withColumn("n_shards", self._n_shards(F.col("to_read")))
         )
         reads = lists.where("open").withColumns({"done": self._no_item(), "until": self._no_item()})
         counts = _count(reads, self.short_lists, per_probe, excluded, k)
-        best = _best_items(self._add_closed_lists(counts, lists.where("NOT open").join(per_probe, "probe")), k)
+        scores = self._add_closed_lists(counts, lists.where("NOT open").join(per_probe, "probe"))
+        best = materialize(_best_items(scores, k))
         if self.long_entries is None:
             return best
         return self._read_long_lists(lists.where("NOT open"), best, excluded, k, share)
 
     def _no_item(self) -> Column:
-        return F.lit(None).cast(self.entries.schema["item"].dataType)
+        return F.lit(None).cast(self.items.schema["item"].dataType)
 
     def _n_shards(self, to_read: Column) -> Column:
         """Every entry that is read may have to be looked up in every closed list."""
@@ -121,7 +138,6 @@ class OverlapIndex:
         settled, depth = [], self.short_list
         pass_cost = _PASS_COST_IN_LISTS * self.short_list**2 * shuffle_partitions(lists.sparkSession)
         while True:
-            best = materialize(best)
             slices, measured = materialize_and_measure(
                 self._next_slices(pending, best, k, depth, share), in_full=F.expr("sum(if(open, length, 0))")
             )
@@ -130,13 +146,13 @@ class OverlapIndex:
             if measured["in_full"] <= pass_cost:
                 rest = {"until": nothing_yet, "to_read": F.col("in_full"), "n_shards": self._n_shards(F.col("in_full"))}
                 slices, depth = slices.withColumns(rest), self.longest
-            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS, "to_read")
+            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS, "to_read", "n_open")
             settled.append(best.join(per_probe, "probe", "left_anti"))
             counts = _count(slices.where("open"), self._chunks(depth), per_probe, excluded, k)
             found = self._add_closed_lists(counts, slices.where("NOT open"))
             # An item that a short list holds too has its full score in ``best``, or has lost already.
-            rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found)
-            best = _best_items(rivals.groupBy("probe", "item").agg(F.max("score").alias("score")), k)
+            rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found).repartition("probe")
+            best = materialize(_best_items(rivals.groupBy("probe", "item").agg(F.max("score").alias("score")), k))
             if depth >= self.longest:
                 break
             unfinished = slices.where("until IS NOT NULL")
@@ -165,6 +181,7 @@ class OverlapIndex:
                     "until": F.min(F.expr(f"if(open AND length > {depth:d}, stop, NULL)")).over(of_probe),
                     **{name: F.expr(total).over(of_probe) for name, total in _CLOSED_LISTS.items()},
                     "to_read": F.sum(F.expr(f"if(open, least(length, {depth:d}), 0)")).over(of_probe),
+                    "n_open": F.count_if("open").over(of_probe),
                     "in_full": F.sum(F.expr("if(open, length, 0)")).over(of_probe),
                 }
             )
@@ -175,12 +192,8 @@ class OverlapIndex:
 
     def _chunks(self, depth: int) -> DataFrame:
         """The first ``depth`` entries of the long lists, in chunks no larger than a short list."""
-        return (
-            self.long_entries.where(f"position <= {depth:d}")
-            .groupBy("key", F.expr(f"(position - 1) div {self.short_list:d}").alias("chunk"))
-            .agg(F.expr(_ENTRIES))
-            .drop("chunk")
-        )
+        chunk = F.expr(f"(position - 1) div {self.short_list:d}")
+        return _as_arrays(self.long_entries.where(f"position <= {depth:d}").withColumn("chunk", chunk), "chunk")
 
     def _add_closed_lists(self, counts: DataFrame, closed: DataFrame) -> DataFrame:
         """Complete the counts to a ``score`` by lookups in the closed lists that are no hubs."""
@@ -196,6 +209,22 @@ class OverlapIndex:
         )
 
 
+def _numbered_items(entries: DataFrame, hubs: list) -> DataFrame:
+    """Each item by its ``name``, with its number in their order as ``item``, and the bits of its ``hubs``."""
+    names = entries.groupBy(F.col("item").alias("name")).agg(F.bit_or(_hub_bit(hubs)).alias("hubs"))
+    names, measured = materialize_and_measure(names, n=F.count("*"))
+    number = F.col("position").cast("int" if measured["n"] < 2**31 else "bigint").alias("item")
+    return materialize(with_position(names.withColumn("all", F.lit(0)), "all", "name").select("name", number, "hubs"))
+
+
+def _as_arrays(entries: DataFrame, *chunk: str) -> DataFrame:
+    """A row for each ``key``, or each chunk of it, with ``item`` and ``hubs`` as arrays in the order of the items."""
+    listed = F.expr("sort_array(collect_list(struct(item, hubs))) AS entries")
+    # Spark would first gather each task's share of a list, which saves nothing here.
+    lists = entries.repartition("key", *chunk).groupBy("key", *chunk).agg(listed)
+    return lists.select("key", "entries.item", "entries.hubs")
+
+
 def _hub_bit(hubs: list) -> Column:
     """The bit of a ``key`` by its place among the hubs, or 0."""
     if not hubs:
@@ -217,44 +246,58 @@ def _count(reads: DataFrame, lists: DataFrame, per_probe: DataFrame, excluded: D
 
     ``reads`` asks for the entries that ``lists`` has for a ``key``, after ``done`` and up to ``until``.
     """
-    reads = reads.select("probe", "key", "length", "done", "until")
-    is_heavy = F.col("to_read") > _SHARDS_IN_BLOCK * _ENTRIES_PER_SHARD
-    # Probes that agree in their longest list tend to agree in others too, so they go to the same block.
-    anchor = F.max_by(F.xxhash64("key"), "length").alias("anchor")
-    anchors = reads.groupBy("probe").agg(anchor, F.count("*").alias("n"))
-    per_probe, measured = materialize_and_measure(
-        per_probe.join(anchors, "probe"),
-        n_heavy=F.count_if(is_heavy),
-        n_blocks=F.greatest(F.sum("to_read") / _ENTRIES_PER_BLOCK, F.sum("n") / _LISTS_PER_BLOCK),
-    )
-    n_tasks = reads.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(measured["n_blocks"] or 0), n_tasks)
-    counts = _count_in_blocks(reads, lists, per_probe.where(~is_heavy), excluded, k, n_blocks)
-    if not measured["n_heavy"]:
+    reads = reads.select("probe", "key", "done", "until")
+    per_probe = per_probe.where("to_read > 0")
+    per_probe = per_probe.withColumn("is_heavy", F.col("to_read") > _SHARDS_IN_BLOCK * _ENTRIES_PER_SHARD)
+    blocks = F.greatest(F.sum("to_read") / _ENTRIES_PER_BLOCK, F.sum("n_open") / _LISTS_PER_BLOCK)
+    n_probes, n_spread, n_heavy, n_blocks = per_probe.agg(
+        F.count("*"), F.count_if(F.col("n_shards") > 1), F.count_if("is_heavy"), blocks
+    ).first()
+    n_blocks = max(math.ceil(n_blocks or 0), reads.sparkSession.sparkContext.defaultParallelism)
+    if excluded is not None and n_probes <= MAX_BROADCAST_ROWS:
+        excluded = excluded.join(F.broadcast(per_probe.select("probe")), "probe", "left_semi")
+    spread = per_probe.where("n_shards > 1").selectExpr("probe", "if(is_heavy, 0, n_shards) AS n_copies")
+    spread = broadcast_if_few(spread, n_spread) if n_spread else None
+    counts = _count_in_blocks(reads, lists, per_probe, excluded, spread, k, n_blocks)
+    if not n_heavy:
         return counts
-    heavy = per_probe.where(is_heavy)
+    heavy = broadcast_if_few(per_probe.where("is_heavy"), n_heavy)
     within = "(done IS NULL OR entry.item > done) AND (until IS NULL OR entry.item <= until)"
     sightings = SaltedRows(reads.join(heavy, "probe"), "key", "probe").expand(lists)
-    sightings = sightings.withColumn("entries", F.expr(f"filter(entries, entry -> {within})"))
+    sightings = sightings.withColumn("entries", F.expr(f"filter(arrays_zip(item, hubs), entry -> {within})"))
     return counts.union(_count_sightings(sightings, heavy, excluded, k))
 
 
 def _count_in_blocks(
-    reads: DataFrame, lists: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int, n_blocks: int
+    reads: DataFrame,
+    lists: DataFrame,
+    per_probe: DataFrame,
+    excluded: DataFrame | None,
+    spread: DataFrame | None,
+    k: int,
+    n_blocks: int,
 ) -> DataFrame:
-    """The blocks are stored first, so that a retried task sees the same cuts."""
-    shards = per_probe.selectExpr(*_PROBE_COLUMNS, "anchor", "explode(sequence(0L, n_shards - 1)) AS shard")
-    # Probes with several shards read much, and would weigh on one block if they stayed with their anchor.
-    ranged = shards.repartitionByRange(n_blocks, F.expr("if(n_shards = 1, anchor, xxhash64(probe))"), "probe", "shard")
-    shards = materialize(ranged.drop("anchor").withColumn("block", F.spark_partition_id()))
-    asks = reads.drop("length").withColumn("veto", F.lit(None).cast(reads.schema["done"].dataType))
-    if excluded is not None:
-        asks = asks.unionByName(excluded.toDF("probe", "veto").dropna(), allowMissingColumns=True)
-    asks = asks.join(shards.hint("shuffle_hash"), "probe")
-    wanted = reads.join(shards.hint("shuffle_hash"), "probe").selectExpr("key", "block AS reader").distinct()
+    """A hash says which block has a shard of a probe, so its reads, vetoes and totals go there without a join.
+
+    ``spread`` names the probes whose rows go to ``n_copies`` shards instead of one.
+    """
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        shard = F.expr("0L")
+        if spread is not None:
+            rows = rows.join(spread, "probe", "left").where("n_copies IS DISTINCT FROM 0")
+            shard = F.expr("explode(sequence(0L, nvl(n_copies, 1) - 1))")
+        block = F.pmod(F.xxhash64("probe", "shard"), F.lit(n_blocks)).cast("int")
+        return rows.withColumn("shard", shard).withColumn("block", block).drop("n_copies")
+
+    vetoes = reads.selectExpr("probe", "done AS item").limit(0) if excluded is None else excluded
+    totals = per_probe.select("probe", F.struct(*_PROBE_COLUMNS[1:]).alias("totals"))
+    asks = reads.unionByName(vetoes.toDF("probe", "veto"), True).unionByName(totals, True)
+    readers = dealt(reads).selectExpr("key", "block AS reader").repartition("key").distinct()
+    wanted = lists.join(readers.hint("merge"), "key")
     sides = (
         side.repartitionById(n_blocks, block).groupBy(block)
-        for side, block in ((asks, "block"), (lists.join(wanted.hint("merge"), "key"), "reader"))
+        for side, block in ((dealt(asks), "block"), (wanted, "reader"))
     )
     schema = reads.selectExpr("probe", "0L AS shard", "done AS item", "0L AS count").schema
     return next(sides).cogroup(next(sides)).applyInArrow(lambda own, held: hopeful_items_of_block(own, held, k), schema)

@@ -11,7 +11,6 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -30,70 +29,90 @@ def hopeful_items(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
     for rows in _whole_groups(batches):
         starts = _group_starts(rows)
         probes = rows.drop_columns("entries").take(starts)
-        bars, closed_hubs, n_closed = (probes[name].to_numpy() for name in ("bar", "closed_hubs", "n_closed"))
         items, hubs, groups, codes, counts = _counts(rows, starts)
-        counts += np.bitwise_count((hubs[codes] & closed_hubs[groups]).view(np.uint64))
-        # One number orders a group's items by falling count, and then by rising item.
-        standings = codes - counts * len(items)
-        at_best = standings - n_closed[groups] * len(items)
-        kept = (at_best <= _kth_least(standings, groups, k)) & (counts + n_closed[groups] >= bars[groups])
-        found = probes.select(["probe", "shard"]).take(groups[kept]).append_column("item", items.take(codes[kept]))
-        yield from found.append_column("count", pa.array(counts[kept])).to_batches()
+        groups, codes, counts = _hopeful(probes, hubs, groups, codes, counts, k)
+        found = probes.select(["probe", "shard"]).take(groups).append_column("item", items.take(codes))
+        yield from found.append_column("count", pa.array(counts)).to_batches()
 
 
-def hopeful_items_of_block(reads: pa.Table, lists: pa.Table, k: int) -> pa.Table:
-    """``hopeful_items`` for a block of probes that has each of its ``lists`` only once.
+def hopeful_items_of_block(asks: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """``hopeful_items`` for a block of probes that has each of its ``lists`` only once, as arrays of numbered items.
 
-    A row of ``reads`` asks for one shard of the items of a ``key`` after ``done`` and up to ``until``, where null
-    is no limit. Or it names a ``veto``, an item that must not be returned.
+    A row of ``asks`` belongs to one ``shard`` of a ``probe``, and holds one of three things: its ``totals``; a
+    ``key`` to read after ``done`` and up to ``until``, where null is no limit; or a ``veto``, an item that must
+    not be returned. Rows without any totals are ignored.
     """
-    reads = reads.sort_by([("probe", "ascending"), ("shard", "ascending")])
-    items, codes, hubs, starts, sizes = _stretches(reads, lists)
-    vetoed = reads["veto"].is_valid().to_numpy()
-    n_shards, shards = reads["n_shards"].to_numpy(), reads["shard"].to_numpy()
-    # The shards of a probe may lie in several blocks, so they go by an item's value and not by its code.
-    hashes = np.zeros(len(items), np.int64)
-    if n_shards.max() > 1:
-        hashes = (pd.util.hash_array(items.to_numpy(zero_copy_only=False), categorize=False) >> 1).astype(np.int64)
-    probes = reads.select(["shard", "bar", "closed_hubs", "n_closed", "probe"]).append_column("vetoed", [vetoed])
-
-    def batches() -> Iterator[pa.RecordBatch]:
-        turns = np.flatnonzero(np.diff(sizes.cumsum() // _ENTRIES_AT_ONCE)) + 1
-        for some in np.split(np.arange(len(reads)), turns):
-            own, ends = sizes[some], sizes[some].cumsum()
-            places = np.arange(ends[-1]) + np.repeat(starts[some] - ends + own, own)
-            if n_shards[some].max() > 1:
-                inside = hashes[codes[places]] % np.repeat(n_shards[some], own) == np.repeat(shards[some], own)
-                places, ends = places[inside], np.append(0, inside.cumsum())[ends]
-            entries = pa.StructArray.from_arrays([codes[places], hubs[places]], ["item", "hubs"])
-            entries = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), entries)
-            yield from probes.slice(some[0], len(some)).append_column("entries", entries).combine_chunks().to_batches()
-
-    schema = probes.select(["probe", "shard"]).schema.append(pa.field("item", pa.int64()))
-    found = pa.Table.from_batches(hopeful_items(batches(), k), schema.append(pa.field("count", pa.int64())))
-    return found.set_column(2, "item", items.take(found["item"]))
-
-
-def _stretches(reads: pa.Table, lists: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted items; all entries and vetoes as places among those, with their hubs; each read's start and size."""
-    listed, hubs = pc.list_flatten(lists["entries"]).flatten()
-    columns = (listed, reads["done"], reads["until"], reads["veto"])
-    named = pa.chunked_array([chunk for column in columns for chunk in column.chunks], listed.type)
+    probe_codes = pc.index_in(asks["probe"], pc.unique(asks["probe"])).to_numpy().astype(np.int64)
+    shards = asks["shard"].to_numpy()
+    owners = probe_codes * (shards.max(initial=0) + 1) + shards
+    has_totals = asks["totals"].is_valid().to_numpy()
+    heads = np.flatnonzero(has_totals)[np.argsort(owners[has_totals])]
+    probes = asks.select(["probe", "shard", "totals"]).take(heads).flatten()
+    probes = probes.rename_columns([name.removeprefix("totals.") for name in probes.column_names])
+    rest = np.flatnonzero(~has_totals & np.isin(owners, owners[heads]))
+    rest = rest[np.argsort(owners[rest])]
+    groups = np.searchsorted(owners[heads], owners[rest])
+    items, hubs, marks, starts, sizes = _stretches(asks.select(["key", "done", "until", "veto"]).take(rest), lists)
+    n_shards, shards, bits = probes["n_shards"].to_numpy(), shards[heads], len(items).bit_length() + 1
+
+    found = []
+    turns = (np.bincount(groups, sizes).cumsum() // _ENTRIES_AT_ONCE)[groups]
+    for some in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(turns)) + 1):
+        own = sizes[some]
+        seen = marks[np.arange(own.sum()) + np.repeat(starts[some] - own.cumsum() + own, own)]
+        seen_by = np.repeat(groups[some], own)
+        if n_shards[groups[some]].max(initial=1) > 1:
+            # The shards of a probe may lie in several blocks, so they go by an item's number and not by its code.
+            inside = items[seen >> 1] % n_shards[seen_by] == shards[seen_by]
+            seen, seen_by = seen[inside], seen_by[inside]
+        found.append(_hopeful(probes, hubs, *_runs(seen_by << bits | seen, bits), k))
+    groups, codes, counts = map(np.concatenate, zip(*found, strict=True))
+    best = probes.select(["probe", "shard"]).take(groups)
+    return best.append_column("item", [pa.array(items[codes], asks["veto"].type)]).append_column("count", [counts])
+
+
+def _hopeful(
+    probes: pa.Table, hubs: np.ndarray, groups: np.ndarray, codes: np.ndarray, counts: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups, codes and counts that can still win, after the closed hubs are counted in."""
+    bars, closed_hubs, n_closed = (probes[name].to_numpy() for name in ("bar", "closed_hubs", "n_closed"))
+    counts = counts + np.bitwise_count((hubs[codes] & closed_hubs[groups]).view(np.uint64))
+    # One number orders a group's items by falling count, and then by rising item.
+    standings, unknown = codes - counts * len(hubs), n_closed[groups]
+    kept = (standings - unknown * len(hubs) <= _kth_least(standings, groups, k)) & (counts + unknown >= bars[groups])
+    return groups[kept], codes[kept], counts[kept]
+
+
+def _stretches(reads: pa.Table, lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted items with their hubs; all entries and vetoes as marks for ``_runs``; each read's start and size."""
+    listed = pc.list_flatten(lists["item"])
+    named = pa.chunked_array([*listed.chunks, *reads["veto"].chunks], listed.type)
     items = pc.unique(named).drop_null().sort()
-    codes = pc.index_in(named, items).fill_null(-1).to_numpy().astype(np.int64)
-    done, until, vetoes = codes[len(listed) :].reshape(3, -1)
+    codes, vetoes = np.split(pc.index_in(named, items).fill_null(-1).to_numpy().astype(np.int64), [len(listed)])
+    items, hubs = items.to_numpy(), np.zeros(len(items), np.int64)
+    hubs[codes] = pc.list_flatten(lists["hubs"]).to_numpy()
 
-    keys = pc.unique(lists["key"])
-    owners = np.repeat(pc.index_in(lists["key"], keys).to_numpy(), pc.list_value_length(lists["entries"]).to_numpy())
-    cells = owners.astype(np.int64) * len(items) + codes[: len(listed)]
-    order = np.argsort(cells)
+    keys, bits = pc.unique(lists["key"]), len(items).bit_length()
+    owners = pc.index_in(lists["key"], keys).to_numpy().astype(np.int64)
+    cells = np.sort(np.repeat(owners << bits, pc.list_value_length(lists["item"]).to_numpy()) | codes)
     # A key without a list gets the empty one after the last.
-    firsts = pc.index_in(reads["key"], keys).fill_null(len(keys)).to_numpy().astype(np.int64) * len(items)
-    starts, ends = np.searchsorted(cells[order], [firsts + done, firsts + until % max(len(items), 1)], "right")
+    firsts = pc.index_in(reads["key"], keys).fill_null(len(keys)).to_numpy().astype(np.int64) << bits
+    limits = reads["done"].fill_null(-1), reads["until"].fill_null(int(items.max(initial=0)))
+    starts, ends = (np.searchsorted(cells, firsts + np.searchsorted(items, at.to_numpy(), "right")) for at in limits)
     sizes = np.where(vetoes < 0, np.maximum(ends - starts, 0), 1)
     starts = np.where(vetoes < 0, starts, len(listed) + np.arange(len(reads)))
-    hubs = np.append(hubs.to_numpy()[order], np.zeros(len(reads), np.int64))
-    return items, np.append(codes[order], vetoes), hubs, starts, sizes
+    return items, hubs, np.append((cells & (1 << bits) - 1) << 1, vetoes << 1 | 1), starts, sizes
+
+
+def _runs(marks: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group, code and count without a veto. A mark is a group above so many ``bits`` of a code and a veto."""
+    # The lowest bit puts a veto at the end of its item's run.
+    marks = np.sort(marks)
+    ends = np.flatnonzero(np.diff(marks >> 1, append=-1))
+    marks, counts = marks[ends], np.diff(ends, prepend=-1)
+    allowed = marks & 1 == 0
+    marks = marks[allowed]
+    return marks >> bits, (marks & (1 << bits) - 1) >> 1, counts[allowed]
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -125,12 +144,8 @@ def _counts(rows: pa.Table, starts: np.ndarray) -> tuple[pa.Array, np.ndarray, n
     hubs[codes[~vetoed]] = seen_hubs.to_numpy()[~vetoed]
 
     groups = np.repeat(np.arange(len(starts)), np.add.reduceat(lengths, starts))
-    # The lowest bit puts a veto at the end of its item's run.
-    marks = np.sort((groups * len(order) + codes) << 1 | vetoed)
-    ends = np.flatnonzero(np.diff(marks >> 1, append=-1))
-    allowed = marks[ends] & 1 == 0
-    groups, codes = np.divmod(marks[ends[allowed]] >> 1, len(order))
-    return encoded.dictionary.take(order), hubs, groups, codes, np.diff(ends, prepend=-1)[allowed]
+    bits = len(order).bit_length() + 1
+    return encoded.dictionary.take(order), hubs, *_runs(groups << bits | codes << 1 | vetoed, bits)
 
 
 def _kth_least(values: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
