@@ -12,8 +12,9 @@ from postloom.operators.joins import lookup
 from postloom.operators.overlap import MIDDLING_LIST, SHORT_LIST, OverlapIndex
 from postloom.operators.profiles import list_entries, named_users, users_named
 from postloom.operators.ranking import top_counts
+from postloom.session import default_settings
 from postloom.sources.user_dump import read_user_dump
-from postloom.storage.scratch import materialize
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize
 
 # The approximate search rarely needs much of a long list, so it starts with a shorter slice.
 _FIRST_ROUGH_SLICE = 64
@@ -138,10 +139,11 @@ def backtest_shared_friends(
     accounts: DataFrame, later: DataFrame, cutoffs: Sequence[int] = (1, 5, 20), short_list: int = SHORT_LIST
 ) -> DataFrame:
     """How many of the follows in a later crawl were among the first ``k`` recommendations, for each cutoff."""
-    edges = materialize(follow_edges(accounts))
-    made = materialize(new_follows(edges, accounts, later))
-    tested = edges.join(made.select("user_id"), "user_id", "left_semi")
-    index = _named_users_by(edges, "friend_id", accounts, short_list)
+    with default_settings(accounts.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+        edges = materialize(follow_edges(accounts))
+        made = materialize(new_follows(edges, accounts, later))
+        tested = materialize(edges.join(made.select("user_id"), "user_id", "left_semi"))
+        index = _named_users_by(edges, "friend_id", accounts, short_list)
     suggested = index.top(tested, max(cutoffs), _self_and_friends(tested)).toDF("user_id", "friend_id", "score", "rank")
     per_user = (
         made.join(suggested, ["user_id", "friend_id"], "left")

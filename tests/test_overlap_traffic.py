@@ -9,7 +9,7 @@ import pytest
 from postloom.graph import recommend
 from postloom.operators import overlap
 from tests import traffic
-from tests.support import accounts_of, sorted_rows
+from tests.support import accounts_of, rows_of, sorted_rows
 
 
 @pytest.fixture
@@ -48,3 +48,11 @@ def test_a_short_first_slice_does_not_turn_the_reading_of_lists_into_lookups(spa
     )
     recommend.recommend_for_everyone_roughly(accounts)
     assert looked_up == [False]
+
+
+def test_a_backtest_sends_numbers_to_its_blocks_and_not_ids(large, friends):
+    later = accounts_of(large, {user: [most_alike(friends, user, friends[user])[0]] for user in friends})
+    with traffic.shuffles(large) as moved:
+        found = rows_of(recommend.backtest_shared_friends(accounts_of(large, friends), later, [1]))
+    assert found == [(1, 200, 200, 200, 200)]
+    assert moved.bytes < 10_000_000
