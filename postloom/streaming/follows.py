@@ -13,8 +13,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postloom.graph.recommend import SharedFriendSearch
 from postloom.operators.joins import SaltedRows
+from postloom.session import default_settings
 from postloom.sources.user_dump import parse_records
-from postloom.storage.scratch import materialize, materialize_and_measure, scratch_scope
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure, scratch_scope
 from postloom.storage.tables import KeyedTable, LoadTable
 from postloom.streaming.jobs import StreamJob, batch_job
 
@@ -109,7 +110,7 @@ def _stored_answers(accounts: DataFrame, path: str, k: int, names_per_bucket: in
     spark = accounts.sparkSession
     table = LoadTable(spark, path, f"screen_name string, {_ANSWER_SCHEMA}, bucket int", partition_by=["bucket"])
     if not table.loads(0):
-        with scratch_scope(spark):
+        with scratch_scope(spark), default_settings(spark, PROMPT_SHUFFLE_CLEANUP):
             names = materialize(accounts.select("screen_name").dropna().distinct())
             n_buckets = names.count() // names_per_bucket + 1
             answers = SharedFriendSearch(accounts).for_names(names, k)

@@ -8,6 +8,7 @@ import pytest
 
 from postloom.graph import recommend
 from postloom.operators import overlap
+from postloom.streaming.follows import _stored_answers
 from tests import traffic
 from tests.support import accounts_of, rows_of, sorted_rows
 
@@ -56,3 +57,10 @@ def test_a_backtest_sends_numbers_to_its_blocks_and_not_ids(large, friends):
         found = rows_of(recommend.backtest_shared_friends(accounts_of(large, friends), later, [1]))
     assert found == [(1, 200, 200, 200, 200)]
     assert moved.bytes < 10_000_000
+
+
+def test_stored_answers_send_numbers_to_their_blocks_and_not_ids(large, friends, tmp_path):
+    with traffic.shuffles(large) as moved:
+        answers, _ = _stored_answers(accounts_of(large, friends), str(tmp_path / "answers"), 1, 1_000)
+    assert sorted_rows(answers.drop("bucket")) == sorted((user, *most_alike(friends, user), 1) for user in friends)
+    assert moved.bytes < 10_000_000
