@@ -3,13 +3,18 @@
 Joining the two sides on their keys would give every probe all the items of each of its keys. Here the items
 lie in shards of bounded size, a block of probes meets a shard in one task, and only each probe's best leave it.
 
-A probe does not go to every shard. A few heavy holders of each key give it a ``bar`` that ``k`` items are sure to
-reach. Its widespread keys are then closed, for as long as they alone could not lift anything over the bar
+Among many items, a probe first meets only the heaviest holders of its keys. If weights fall off quickly, those
+leave a few contenders, whose scores are completed by lookups. That work does not grow with the number of items.
+
+Any other probe goes to the shards, but not to all. A few heavy holders of each key give it a ``bar`` that ``k`` items
+are sure to reach. Its widespread keys are then closed, for as long as they alone could not lift anything over the bar
 (Turtle and Flood, 1995; Bayardo, Ma and Srikant, 2007), and only the shards with enough of an open key remain.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,14 +22,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.operators.joins import SaltedRows, lookup
+from postloom.operators.heads import contenders
+from postloom.operators.joins import SaltedRows, broadcast_if_few, lookup
 from postloom.operators.ranking import top_per_group
-from postloom.session import shuffle_partitions
-from postloom.storage.scratch import materialize, materialize_and_measure
+from postloom.session import default_settings, measured_broadcasts, shuffle_partitions
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure
 
 SHARD_ENTRIES = 1 << 18
 _BLOCK_ENTRIES = 1 << 16
 _PRODUCTS_AT_ONCE = 1 << 19
+# So many holders of each key are tried, in turn, and a block of probes meets at most about so many in all.
+_HEAD_DEPTHS = (32, 128, 512)
+_HEAD_PRODUCTS_PER_BLOCK = 1 << 24
+# With fewer items than fill this part of a shard, taking all products is cheaper than trying the heads.
+_HEADS_FROM_SHARDS = 0.25
 # Scores are rounded, so that the order of summing cannot decide a tie. Bounds leave room for that.
 _DIGITS = 9
 _SLACK = 1e-8
@@ -35,9 +46,55 @@ def top_products(probes: DataFrame, items: DataFrame, k: int, shard_entries: int
 
     Both sides are distinct rows of an id and a key, with a positive weight.
     """
-    probes = materialize(probes.toDF("probe", "key", "weight"))
-    items, measured = materialize_and_measure(items.toDF("item", "key", "held"), n=F.count("*"))
-    n_shards = measured["n"] // shard_entries + 1
+    spark = probes.sparkSession
+    with default_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+        probes, left = materialize_and_measure(probes.toDF("probe", "key", "weight"), n=F.count("*"))
+        items, measured = materialize_and_measure(items.toDF("item", "key", "held"), n=F.count("*"))
+        n_shards, scores = measured["n"] // shard_entries + 1, []
+        for depth in _HEAD_DEPTHS:
+            if measured["n"] > shard_entries * _HEADS_FROM_SHARDS and left["n"] and k <= depth < shard_entries:
+                with measured_broadcasts(spark):
+                    settled, unsettled = _scores_by_heads(probes, left["n"], items, k, depth)
+                    probes, left = materialize_and_measure(probes.join(unsettled, "probe", "left_semi"), n=F.count("*"))
+                scores.append(settled)
+        if left["n"] or not scores:
+            scores.append(_scores_by_shards(probes, items, k, n_shards))
+    return top_per_group(reduce(DataFrame.union, scores), ["probe"], [F.desc("score"), "item"], k)
+
+
+def _scores_by_heads(
+    probes: DataFrame, n_entries: int, items: DataFrame, k: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best items of the probes that ``depth`` holders of each key settle, and the other probes."""
+    heaviest = top_per_group(items, ["key"], [F.desc("held"), "item"], depth + 1)
+    heads = heaviest.groupBy("key").agg(
+        F.expr(f"collect_list(struct(item, held)) FILTER (WHERE rank <= {depth:d}) AS head"),
+        F.expr(f"double(max(if(rank > {depth:d}, held, 0))) AS tail"),
+    )
+    n_tasks = probes.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_entries * depth // _HEAD_PRODUCTS_PER_BLOCK + 1, n_tasks)
+    sent = probes.withColumn("block", F.pmod(F.hash("probe"), F.lit(n_blocks)))
+    wanted = heads.join(sent.selectExpr("key", "block AS reader").distinct().hint("merge"), "key")
+    sides = (
+        side.repartitionById(n_blocks, block).groupBy(block)
+        for side, block in (
+            (sent.withColumn("weight", F.expr("double(weight)")), "block"),
+            (wanted.select("reader", "key", "head.item", "head.held", "tail"), "reader"),
+        )
+    )
+    schema = StructType([probes.schema["probe"], items.schema["item"], probes.schema["key"]]).add("weight", "double")
+    tiles = next(sides).cogroup(next(sides))
+    found = tiles.applyInArrow(lambda own, held: contenders(own, held, k, depth, _SLACK), schema)
+    found, measured = materialize_and_measure(found, n_unsettled=F.count_if(F.isnull("item")))
+    parts = found.join(items, ["item", "key"]).selectExpr("probe", "item", "weight * held AS weight")
+    parts = parts.union(found.where("item IS NOT NULL AND key IS NULL").drop("key")).repartition("probe")
+    scores = parts.groupBy("probe", "item").agg(F.expr(f"rint(sum(weight) * 1e{_DIGITS}) / 1e{_DIGITS} AS score"))
+    best = materialize(top_per_group(scores, ["probe"], [F.desc("score"), "item"], k).drop("rank"))
+    return best, broadcast_if_few(found.where("item IS NULL").select("probe"), measured["n_unsettled"])
+
+
+def _scores_by_shards(probes: DataFrame, items: DataFrame, k: int, n_shards: int) -> DataFrame:
+    """Each probe's best items of every shard that it has to visit."""
     items = items.withColumn("shard", F.pmod(F.hash("item"), F.lit(n_shards)))
     if n_shards == 1:
         sent = probes.withColumn("shard", F.lit(0))
@@ -51,8 +108,7 @@ def top_products(probes: DataFrame, items: DataFrame, k: int, shard_entries: int
         for side in (sent, items.join(asked, ["shard", "key"]))
     )
     schema = StructType([probes.schema["probe"], items.schema["item"]]).add("score", "double")
-    best = next(sides).cogroup(next(sides)).applyInArrow(_tile_search(k), schema)
-    return top_per_group(best, ["probe"], [F.desc("score"), "item"], k)
+    return next(sides).cogroup(next(sides)).applyInArrow(_tile_search(k), schema)
 
 
 def hopeful_shards(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
