@@ -27,7 +27,8 @@ def mentions_after_posts(
     comes for it later is ignored.
 
     Both sides are counted per minute before they meet in a stream-stream interval join. However busy an account
-    is, it thus has one row of state per minute, and the watermark evicts those that can match no more.
+    is, it thus has one row of state per minute, and the watermark evicts those that can match no more. The join
+    compares all rows of a key, so the key holds a stretch of time as well as the account.
     """
     timed = posts.withWatermark("received_at", f"{wait_minutes:d} minutes")
     # Filters cannot sink below these generators, so every post moves the watermark of both sides.
@@ -35,12 +36,17 @@ def mentions_after_posts(
     names = F.array_distinct(F.transform(text.mentions(), lambda name: F.lower(name)))
     named = timed.select("received_at", F.explode_outer(names).alias("name")).where("name IS NOT NULL")
     holders = materialize(name_holders(current_profiles(accounts)).select("name", "holder.user_id"))
+    # The minutes before a mention lie in its own stretch or in the one before.
+    stretch_us = max(within_minutes, 1) * MINUTE_US
     posted = _per_minute(authors, "author_id", "posted_at", "n_posts")
+    posted = posted.withColumn("posted_in", period_number("posted_at", stretch_us))
+    mentioned_in = period_number("mentioned_at", stretch_us)
     soon_after = f"mentioned_at > posted_at AND mentioned_at <= posted_at + INTERVAL {within_minutes:d} MINUTES"
     pairs = (
         _per_minute(named, "name", "mentioned_at", "n_mentions")
         .join(holders, "name")
-        .join(posted, F.expr(f"user_id = author_id AND {soon_after}"))
+        .withColumn("sought_in", F.explode(F.array(mentioned_in - 1, mentioned_in)))
+        .join(posted, F.expr(f"user_id = author_id AND sought_in = posted_in AND {soon_after}"))
     )
     table = LoadTable(posts.sparkSession, folder, _ECHO_SCHEMA)
 

@@ -333,3 +333,14 @@ def test_mentions_meet_the_posts_of_the_hour_before_across_restarts_and_old_stat
         ("Ann", at(61), 1, 1, 31),
     ]
     assert sorted(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) == [0, 0, 1]
+
+
+def test_a_mention_is_compared_only_with_the_recent_minutes_of_an_account_that_never_rests(spark, source, out):
+    posts = source("posts")
+    job = mentions.mentions_after_posts(posts.stream(), accounts_of(spark, {"ann": []}), out)
+    posts.add(*({"author_id": "ann", "text": "@ann", "received_at": at(minute)} for minute in range(1_001)))
+    query = job.start(until_drained=True)
+    query.awaitTermination()
+    assert sorted_rows(job.read()) == [("ann", at(minute), 1, min(minute, 60), 1) for minute in range(1, 1_000)]
+    operators = [operator for progress in query.recentProgress for operator in progress["stateOperators"]]
+    assert sum(operator["customMetrics"]["rocksdbGetCount"] for operator in operators) < 250_000
