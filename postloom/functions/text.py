@@ -70,17 +70,17 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(text))
 
 
-def is_hashtag(token: str) -> Column:
+def is_hashtag(token: Column | str) -> Column:
     return F.startswith(token, F.lit("#"))
 
 
-def is_url(token: str) -> Column:
+def is_url(token: Column | str) -> Column:
     return F.contains(token, F.lit("http"))
 
 
 def is_plain(token: Column | str) -> Column:
     """True for a token that is no hashtag, mention or URL."""
-    return ~F.regexp_like(token, F.lit("^[#@]|http"))
+    return ~(is_hashtag(token) | F.startswith(token, F.lit("@")) | is_url(token))
 
 
 def is_blank(text: str) -> Column:
@@ -89,7 +89,10 @@ def is_blank(text: str) -> Column:
 
 def folded(token: Column | str) -> Column:
     """A token in lower case, without the punctuation and symbols at its end."""
-    return F.lower(F.regexp_replace(token, _TRAILING_SIGNS, ""))
+    token = F.col(token) if isinstance(token, str) else token
+    # Most tokens end in an ASCII letter, and skip the regular expression.
+    is_bare = F.substring(token, -1, 1).between("a", "z")
+    return F.lower(F.when(is_bare, token).otherwise(F.regexp_replace(token, _TRAILING_SIGNS, "")))
 
 
 def link_host(link: str) -> Column:

@@ -9,7 +9,7 @@ from postloom.functions import text
 from postloom.functions.values import evaluated_once, surprise
 from postloom.operators.joins import lookup
 from postloom.operators.terms import count_by
-from postloom.storage.scratch import materialize_and_measure
+from postloom.storage.scratch import materialize, materialize_and_measure
 
 
 def is_held_out() -> Column:
@@ -49,8 +49,24 @@ def associations(pairs: DataFrame) -> DataFrame:
     repeated = counts.where("n >= 2")
     for column in (one, two):
         repeated = lookup(repeated, counts.groupBy(column).agg(F.sum("n").alias(f"n_{column}")), column)
+    return _above_chance(repeated, one, two, measured["total"] or 1)
+
+
+def mutual_associations(pairs: DataFrame) -> DataFrame:
+    """The ``associations`` of pairs of different values that count both ways round, with the smaller first."""
+    one, two = pairs.columns
+    ordered = pairs.select(F.least(one, two).alias(one), F.greatest(one, two).alias(two))
+    counts, measured = materialize_and_measure(count_by(ordered, one, two), total=F.sum("n"))
+    totals = materialize(counts.selectExpr(f"stack(2, {one}, n, {two}, n) AS (value, n)").groupBy("value").sum("n"))
+    repeated = counts.where("n >= 2")
+    for column in (one, two):
+        repeated = repeated.join(totals.toDF(column, f"n_{column}"), column)
+    return _above_chance(repeated, one, two, 2 * (measured["total"] or 1))
+
+
+def _above_chance(counts: DataFrame, one: str, two: str, total: int) -> DataFrame:
     return (
-        repeated.withColumn("expected", F.expr(f"double(n_{one}) * n_{two} / {measured['total'] or 1}D"))
+        counts.withColumn("expected", F.expr(f"double(n_{one}) * n_{two} / {total}D"))
         .withColumn("surprise", surprise("n", "expected"))
         .where("surprise > 0")
     )

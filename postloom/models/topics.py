@@ -13,7 +13,7 @@ from postloom.functions import text
 from postloom.functions.times import utc_day
 from postloom.functions.values import evaluated_once
 from postloom.graph.groups import communities
-from postloom.models.features import associations, hashtag_contexts
+from postloom.models.features import hashtag_contexts, mutual_associations
 from postloom.operators.joins import lookup
 from postloom.operators.ranking import top_per_group, with_position
 from postloom.operators.stores import merge_deliveries
@@ -27,15 +27,14 @@ _NEAR_WORDS = 4
 
 
 def _term_pairs(texts: DataFrame) -> DataFrame:
-    """Both ways round: each hashtag with every word of its text, and all along the text the words that are near."""
+    """Each hashtag with every word of its text, and all along the text the words that are near."""
     folded = F.transform(F.filter(text.tokens(), lambda token: text.is_plain(token)), lambda token: text.folded(token))
     near_words = (
         texts.select(evaluated_once(F.array_remove(folded, "")).alias("words"))
         .select("words", F.posexplode("words").alias("place", "word"))
         .selectExpr("word", f"explode(slice(words, place + 2, {_NEAR_WORDS}))")
     )
-    pairs = hashtag_contexts(texts).union(near_words).toDF("one", "two").where("one != two")
-    return pairs.selectExpr("stack(2, one, two, two, one) AS (node, other)")
+    return hashtag_contexts(texts).union(near_words).toDF("one", "two").where("one != two")
 
 
 def topic_terms(posts: DataFrame) -> DataFrame:
@@ -44,8 +43,9 @@ def topic_terms(posts: DataFrame) -> DataFrame:
     Topics are learned from all texts, and numbered from the strongest.
     """
     texts = posts.select(F.lower("text").alias("text")).distinct()
-    strong = associations(_term_pairs(materialize(texts))).where(f"surprise >= {_MIN_SURPRISE}")
-    links = materialize(strong.selectExpr("node", "other", "bigint(ceil(surprise)) AS weight"))
+    strong = mutual_associations(_term_pairs(materialize(texts))).where(f"surprise >= {_MIN_SURPRISE}")
+    both_ways = "stack(2, one, two, two, one) AS (node, other)"
+    links = materialize(strong.selectExpr(both_ways, "bigint(ceil(surprise)) AS weight"))
     members = materialize(communities(links))
     weights = materialize(
         links.join(members, "node")
