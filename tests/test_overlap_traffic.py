@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -64,3 +65,15 @@ def test_stored_answers_send_numbers_to_their_blocks_and_not_ids(large, friends,
         answers, _ = _stored_answers(accounts_of(large, friends), str(tmp_path / "answers"), 1, 1_000)
     assert sorted_rows(answers.drop("bucket")) == sorted((user, *most_alike(friends, user), 1) for user in friends)
     assert moved.bytes < 10_000_000
+
+
+def test_friends_of_friends_go_to_their_blocks_as_numbers_and_not_as_ids(large, friends):
+    with traffic.shuffles(large) as moved:
+        best = sorted_rows(recommend.accounts_to_follow(accounts_of(large, friends), 1))
+    expected = []
+    for user, own in friends.items():
+        paths = Counter(other for friend in own - {user} for other in friends[friend] - own - {user})
+        negated, other = min((-n, other) for other, n in paths.items())
+        expected.append((user, other, -negated, 1))
+    assert best == sorted(expected)
+    assert moved.bytes < 10_000_000
