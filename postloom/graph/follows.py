@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.joins import lookup
 from postloom.operators.profiles import current_profiles, list_entries
-from postloom.operators.ranking import top_counts
+from postloom.operators.ranking import numbered_in_order, top_counts
 
 
 def _friend_entries(accounts: DataFrame, self_follows: bool = True) -> DataFrame:
@@ -23,6 +23,35 @@ def follow_edges(accounts: DataFrame, self_follows: bool = True) -> DataFrame:
     return _friend_entries(accounts, self_follows).distinct()
 
 
+class AccountNumbers:
+    """A number for every user and friend of a crawl, in the order of their ids, so that ties fall as they would by id.
+
+    A job that moves the follows several times moves far less if it looks their ids up once, and its result's once.
+    """
+
+    def __init__(self, accounts: DataFrame):
+        self.accounts = accounts
+        ids = accounts.select("user_id").union(_friend_entries(accounts).select("friend_id")).toDF("id")
+        self.numbers = numbered_in_order(ids.dropna().distinct(), "id", "number")
+
+    def follows_of_others(self) -> DataFrame:
+        """``follow_edges`` without self-follows, as numbers. They are sorted, so a user's rows compress and sum up."""
+        lists = self._swapped(self.accounts.select("user_id", "friends"), "user_id", "id", "number")
+        edges = self._swapped(_friend_entries(lists), "friend_id", "id", "number").where("friend_id != user_id")
+        return edges.repartitionByRange(*edges.columns).distinct().sortWithinPartitions(*edges.columns)
+
+    def named(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows with ids for the numbers in these columns."""
+        for column in columns:
+            rows = self._swapped(rows, column, "number", "id")
+        return rows
+
+    def _swapped(self, rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
+        # A hash join spares the rows, which are many more than the accounts, a sort that would spill.
+        joined = rows.withColumnRenamed(column, old).join(self.numbers.hint("shuffle_hash"), old)
+        return joined.withColumnRenamed(new, column).select(rows.columns)
+
+
 def contacts(accounts: DataFrame) -> DataFrame:
     """Each account with each ``other`` that it ``follows`` or is ``followed`` by. One shuffle finds both."""
     both_ends = """inline(array(struct(user_id, friend_id AS other, true AS follows, false AS followed),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.graph.follows import follow_edges
+from postloom.graph.follows import AccountNumbers, follow_edges
 from postloom.operators.joins import lookup
 from postloom.operators.overlap import MIDDLING_LIST, SHORT_LIST, OverlapIndex
 from postloom.operators.profiles import list_entries, named_users, users_named
@@ -111,9 +111,12 @@ def _self_and_friends(edges: DataFrame) -> DataFrame:
 
 def accounts_to_follow(accounts: DataFrame, k: int = 20, short_list: int = SHORT_LIST) -> DataFrame:
     """For every user, the ``k`` accounts that most of their friends follow and they do not."""
-    index = OverlapIndex(follow_edges(accounts, self_follows=False), short_list)
+    with default_settings(accounts.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+        numbers = AccountNumbers(accounts)
+    index = OverlapIndex(numbers.follows_of_others(), short_list, numbered=True)
     edges = index.entries.toDF("user_id", "friend_id")
-    return index.top(edges, k, _self_and_friends(edges)).toDF("user_id", "candidate_id", "n_paths", "rank")
+    best = index.top(edges, k, _self_and_friends(edges)).toDF("user_id", "candidate_id", "n_paths", "rank")
+    return numbers.named(best, "user_id", "candidate_id")
 
 
 def recommend_by_shared_tags(

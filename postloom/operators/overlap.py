@@ -18,7 +18,7 @@ Flood, 1995) as a series of joins:
 The result equals that of the plain join, but a celebrity's list is rarely read beyond its start. Nor is it
 joined for lookups: the longest lists are ``hubs`` with a bit each, and every item carries the bits of its own.
 Probes are counted in blocks, and a list travels once to each block that reads it, not once to each probe.
-Items are numbered in their order for the search, so that a list travels as an array of small numbers.
+Items are numbered in their order for the search, so that a list travels as the gaps between them, in a few bytes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.operators.joins import MAX_BROADCAST_ROWS, SaltedRows, broadcast_if_few
-from postloom.operators.ranking import top_counts, top_per_group, with_position
+from postloom.operators.packing import packed_lists
+from postloom.operators.ranking import numbered_in_order, top_counts, top_per_group, with_position
 from postloom.operators.tallies import hopeful_items, hopeful_items_of_block
 from postloom.session import default_settings, shuffle_partitions
 from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure
@@ -61,14 +62,20 @@ class OverlapIndex:
     """Lists of items, given as distinct rows of (key, item), prepared for any number of searches.
 
     A list that is no hub is read in full up to the length ``middling``, which by default goes with ``short_list``.
+    Items that are ``numbered`` already, from 0 or more, are used as they are, which saves all joins on them.
     """
 
     def __init__(
-        self, entries: DataFrame, short_list: int = SHORT_LIST, max_hubs: int = MAX_HUBS, middling: int | None = None
+        self,
+        entries: DataFrame,
+        short_list: int = SHORT_LIST,
+        max_hubs: int = MAX_HUBS,
+        middling: int | None = None,
+        numbered: bool = False,
     ):
         if short_list < 1 or not 0 <= max_hubs <= MAX_HUBS:
             raise ValueError(f"short_list must be at least 1, and max_hubs from 0 to {MAX_HUBS}")
-        self.short_list = short_list
+        self.short_list, self.numbered = short_list, numbered
         with default_settings(entries.sparkSession, PROMPT_SHUFFLE_CLEANUP):
             self.entries = materialize(entries.toDF("key", "item"))
             self._prepare(max_hubs, _MIDDLING * short_list if middling is None else middling)
@@ -81,8 +88,11 @@ class OverlapIndex:
         hubs = [row.key for row in leaders[:max_hubs]]
         is_long = F.expr(f"bit != 0 OR length > {middling:d}")
         self.lengths = lengths.withColumn("bit", _hub_bit(hubs)).withColumn("open", ~is_long)
-        self.items = _numbered_items(self.entries, hubs)
-        numbered = self.entries.toDF("key", "name").join(self.items, "name").drop("name")
+        if self.numbered:
+            numbered = _with_hubs(self.entries, hubs)
+        else:
+            self.items = _numbered_items(self.entries, hubs)
+            numbered = self.entries.toDF("key", "name").join(self.items, "name").drop("name")
         self.long_entries, short_entries = None, numbered
         if leaders:
             long_keys, measured = materialize_and_measure(self.lengths.where("NOT open").select("key"), n=F.count("*"))
@@ -99,6 +109,8 @@ class OverlapIndex:
         that share of the best possible sum. The scores are still true, but a better item may be missed.
         """
         with default_settings(probes.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+            if self.numbered:
+                return self._search(probes, k, None if excluded is None else excluded.toDF("probe", "item"), share)
             if excluded is not None:
                 excluded = materialize(excluded.toDF("probe", "name").join(self.items, "name").select("probe", "item"))
             best = self._search(probes, k, excluded, share)
@@ -121,7 +133,7 @@ class OverlapIndex:
         return self._read_long_lists(lists.where("NOT open"), best, excluded, k, share)
 
     def _no_item(self) -> Column:
-        return F.lit(None).cast(self.items.schema["item"].dataType)
+        return F.lit(None).cast(self.short_lists.schema["item"].dataType.elementType)
 
     def _n_shards(self, to_read: Column) -> Column:
         """Every entry that is read may have to be looked up in every closed list."""
@@ -212,9 +224,16 @@ class OverlapIndex:
 def _numbered_items(entries: DataFrame, hubs: list) -> DataFrame:
     """Each item by its ``name``, with its number in their order as ``item``, and the bits of its ``hubs``."""
     names = entries.groupBy(F.col("item").alias("name")).agg(F.bit_or(_hub_bit(hubs)).alias("hubs"))
-    names, measured = materialize_and_measure(names, n=F.count("*"))
-    number = F.col("position").cast("int" if measured["n"] < 2**31 else "bigint").alias("item")
-    return materialize(with_position(names.withColumn("all", F.lit(0)), "all", "name").select("name", number, "hubs"))
+    return numbered_in_order(names, "name", "item")
+
+
+def _with_hubs(entries: DataFrame, hubs: list) -> DataFrame:
+    """The entries with the bits of each item's ``hubs``. Only the items that some hub holds are joined."""
+    if not hubs:
+        return entries.withColumn("hubs", F.expr("0L"))
+    held = entries.where(F.col("key").isin(hubs)).groupBy("item").agg(F.bit_or(_hub_bit(hubs)).alias("hubs"))
+    held, measured = materialize_and_measure(held, n=F.count("*"))
+    return entries.join(broadcast_if_few(held, measured["n"]), "item", "left").fillna({"hubs": 0})
 
 
 def _as_arrays(entries: DataFrame, *chunk: str) -> DataFrame:
@@ -294,7 +313,8 @@ def _count_in_blocks(
     totals = per_probe.select("probe", F.struct(*_PROBE_COLUMNS[1:]).alias("totals"))
     asks = reads.unionByName(vetoes.toDF("probe", "veto"), True).unionByName(totals, True)
     readers = dealt(reads).selectExpr("key", "block AS reader").repartition("key").distinct()
-    wanted = lists.join(readers.hint("merge"), "key")
+    packed = lists.mapInArrow(packed_lists, lists.selectExpr("key", "binary(NULL) gaps", "binary(NULL) hubs").schema)
+    wanted = packed.join(readers.hint("merge"), "key")
     sides = (
         side.repartitionById(n_blocks, block).groupBy(block)
         for side, block in ((dealt(asks), "block"), (wanted, "reader"))

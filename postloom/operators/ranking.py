@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.storage.scratch import materialize
+from postloom.storage.scratch import materialize, materialize_and_measure
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -46,3 +46,10 @@ def with_position(rows: DataFrame, group: str, order: str) -> DataFrame:
     offsets = ranged.groupBy(group, "range").count().select(group, "range", earlier.alias("offset"))
     inside = F.row_number().over(Window.partitionBy(group, "range").orderBy(order))
     return ranged.join(offsets, [group, "range"]).select(*rows.columns, (F.col("offset") + inside).alias("position"))
+
+
+def numbered_in_order(rows: DataFrame, order: str, number: str) -> DataFrame:
+    """The rows as a scratch table, with a ``number`` from 1 by their unique ``order``: an int, if that holds all."""
+    rows, measured = materialize_and_measure(rows, n=F.count("*"))
+    position = F.col("position").cast("int" if measured["n"] < 2**31 else "bigint").alias(number)
+    return materialize(with_position(rows.withColumn("all", F.lit(0)), "all", order).select(*rows.columns, position))

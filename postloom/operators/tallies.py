@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from postloom.operators.packing import unpacked_lists
+
 # Tasks carry the code that they run, so the executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,7 +38,7 @@ def hopeful_items(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
 
 
 def hopeful_items_of_block(asks: pa.Table, lists: pa.Table, k: int) -> pa.Table:
-    """``hopeful_items`` for a block of probes that has each of its ``lists`` only once, as arrays of numbered items.
+    """``hopeful_items`` for a block of probes that has each of its ``lists`` only once, packed.
 
     A row of ``asks`` belongs to one ``shard`` of a ``probe``, and holds one of three things: its ``totals``; a
     ``key`` to read after ``done`` and up to ``until``, where null is no limit; or a ``veto``, an item that must
@@ -85,16 +87,16 @@ def _hopeful(
 
 def _stretches(reads: pa.Table, lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted items with their hubs; all entries and vetoes as marks for ``_runs``; each read's start and size."""
-    listed = pc.list_flatten(lists["item"])
-    named = pa.chunked_array([*listed.chunks, *reads["veto"].chunks], listed.type)
+    listed, listed_hubs, lengths = unpacked_lists(lists)
+    named = pa.chunked_array([pa.array(listed, reads["veto"].type), *reads["veto"].chunks])
     items = pc.unique(named).drop_null().sort()
     codes, vetoes = np.split(pc.index_in(named, items).fill_null(-1).to_numpy().astype(np.int64), [len(listed)])
     items, hubs = items.to_numpy(), np.zeros(len(items), np.int64)
-    hubs[codes] = pc.list_flatten(lists["hubs"]).to_numpy()
+    hubs[codes] = listed_hubs
 
     keys, bits = pc.unique(lists["key"]), len(items).bit_length()
     owners = pc.index_in(lists["key"], keys).to_numpy().astype(np.int64)
-    cells = np.sort(np.repeat(owners << bits, pc.list_value_length(lists["item"]).to_numpy()) | codes)
+    cells = np.sort(np.repeat(owners << bits, lengths) | codes)
     # A key without a list gets the empty one after the last.
     firsts = pc.index_in(reads["key"], keys).fill_null(len(keys)).to_numpy().astype(np.int64) << bits
     limits = reads["done"].fill_null(-1), reads["until"].fill_null(int(items.max(initial=0)))

@@ -11,7 +11,7 @@ from postloom.graph import recommend
 from postloom.operators import overlap
 from postloom.streaming.follows import _stored_answers
 from tests import traffic
-from tests.support import accounts_of, rows_of, sorted_rows
+from tests.support import accounts_of, frame, rows_of, sorted_rows
 
 
 @pytest.fixture
@@ -34,6 +34,15 @@ def most_alike(friends: dict[str, set[str]], user: str, vetoed: set[str] = froze
     return other, -negated
 
 
+def most_paths(friends: dict[str, set[str]], k: int) -> list[tuple]:
+    best = []
+    for user, own in friends.items():
+        paths = Counter(other for via in own - {user} for other in friends.get(via, set()) - own - {user})
+        ranked = sorted((-n, other) for other, n in paths.items())[:k]
+        best += [(user, other, -negated, rank) for rank, (negated, other) in enumerate(ranked, 1)]
+    return sorted(best)
+
+
 def test_the_rough_search_sends_numbers_to_its_blocks_and_not_ids(large, friends):
     with traffic.shuffles(large) as moved:
         best = sorted_rows(recommend.recommend_for_everyone_roughly(accounts_of(large, friends), 1, short_list=128))
@@ -77,3 +86,37 @@ def test_friends_of_friends_go_to_their_blocks_as_numbers_and_not_as_ids(large,
         expected.append((user, other, -negated, 1))
     assert best == sorted(expected)
     assert moved.bytes < 10_000_000
+
+
+def test_friends_of_friends_are_looked_up_by_id_only_at_the_start_and_the_end(spark, friends):
+    session = traffic.without_broadcasts(spark)
+    with traffic.shuffles(session) as moved:
+        best = sorted_rows(recommend.accounts_to_follow(accounts_of(session, friends), 1))
+    assert best == most_paths(friends, 1)
+    assert moved.bytes < 2_000_000
+
+
+def test_one_more_block_costs_under_two_bytes_for_each_entry_of_its_lists(large):
+    """Forty probes read the same 20,000 entries, which makes sixteen blocks, or one for each core if that is more."""
+    chance = random.Random(2)
+    lists = {key: chance.sample(range(2_000), 200) for key in range(100)}
+    entries = large.createDataFrame([(key, item) for key in lists for item in lists[key]], "key long, item long")
+    index = overlap.OverlapIndex(entries)
+    with traffic.shuffles(large) as moved:
+        best = sorted_rows(index.top(large.range(40 * 100).selectExpr("id div 100", "id % 100"), 1))
+    negated, item = min((-n, item) for item, n in Counter(sum(lists.values(), [])).items())
+    assert best == [(probe, item, -negated, 1) for probe in range(40)]
+    assert moved.bytes < max(16, large.sparkContext.defaultParallelism) * 20_000 * 2
+
+
+@pytest.mark.parametrize("short_list", [1, 256])
+def test_numbered_accounts_keep_the_order_of_their_ids_on_every_path(spark, monkeypatch, short_list):
+    """With a short list of 1 there are hubs, lookups, slices and users too heavy for a block."""
+    monkeypatch.setattr(overlap, "_ENTRIES_PER_SHARD", 100)
+    chance = random.Random(3)
+    users = [*map(str, range(150)), "007", "é", "\uffff", "\U0001f600"]
+    friends = {user: set(chance.sample(users, chance.choice([0, 2, 20, 40, 50, 60]))) for user in users[10:]}
+    visits = [{"user_id": user, "friends": [*own, None, ""]} for user, own in friends.items()]
+    visits += [{"user_id": user, "friends": sorted(own)[:3] or None} for user, own in friends.items()]
+    best = recommend.accounts_to_follow(frame(spark, "accounts", visits), 3, short_list)
+    assert sorted_rows(best) == most_paths(friends, 3)
