Cut the pandas work per user in follower_counts_stream

Symptom: follower_counts_stream took 15,536 CPU seconds a GB on 66,000 dump lines, 14,333 of them in Python.
Evidence: The two keyed-state stages took 151 of 161 task seconds. Spark converts each of five columns to pandas anew for every user, which costs far more than comparing two lists.
Fix: A record reaches the state as one JSON column, changes go back as one array, and an unchanged list is not written again. The state and its schema stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2162 -> 1299 s, shuffle 0.54 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12582 -> 5787 s, shuffle 3.37 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2072 -> 1312 s, shuffle 0.54 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,7 @@ from postloom.streaming.jobs import StreamJob, batch_job
 
 NAMES_PER_BUCKET = 5_000
 _COUNT_SCHEMA = "friend_id string, n_followers bigint"
+_COUNT_COLUMNS = pd.Index(["friend_id", "n_followers"])
 # The order of these fields is that of freshness.
 _LIST_SCHEMA = "dated boolean, last_seen bigint, line_id bigint, friends array<string>"
 _ANSWER_SCHEMA = "candidate_id string, shared_friends bigint, rank bigint"
@@ -37,21 +40,26 @@ def follower_counts(user_lines: DataFrame, folder: str) -> StreamJob:
     def replace_list(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         old = freshest = tuple(state.get) if state.exists else ()
         for batch in batches:
-            columns = (batch[name].tolist() for name in ("dated", "last_seen", "line_id"))
-            freshest = max(freshest, *zip(*columns, map(list, batch["friends"]), strict=True))
+            freshest = max(freshest, *(tuple(json.loads(record).values()) for _, record in batch.to_numpy()))
+        if freshest == old:
+            return
         state.update(freshest)
         before, after = set(old[-1] if old else ()), set(freshest[-1])
-        if changed := sorted(before ^ after):
-            yield pd.DataFrame({"friend_id": changed, "n_followers": [1 if one in after else -1 for one in changed]})
+        if changed := [(friend, 1 if friend in after else -1) for friend in sorted(before ^ after)]:
+            # With one array and ready labels, pandas has no types to infer and no columns to align.
+            yield pd.DataFrame(np.array(changed, object), columns=_COUNT_COLUMNS, dtype=object)
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy("friend_id").agg(F.sum("n_followers").alias("n_followers")).where("n_followers != 0")
 
+    record = F.struct("dated", "last_seen", "line_id", "friends")
     changes = (
         parse_records(user_lines)
         .where("friends IS NOT NULL")
         .selectExpr("user_id", "last_seen IS NOT NULL AS dated", "nvl(last_seen, 0) AS last_seen", "line_id", "friends")
         .transform(_freshest_in_each_task)
+        # Spark converts every column to pandas anew for each user, at far more cost than comparing their lists.
+        .select("user_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
         .groupBy("user_id")
         .applyInPandasWithState(replace_list, _COUNT_SCHEMA, _LIST_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )

@@ -262,6 +262,30 @@ def test_a_small_batch_of_follows_reads_nothing_that_is_stored(source, out):
     assert sorted_rows(job.spark.read.parquet(*map(str, Path(out).glob("load=1/*")))) == [("a7", -1), ("b", 1)]
 
 
+def test_a_list_reaches_its_keyed_state_as_one_column(source, out, monkeypatch):
+    stream = source("user_lines").stream()
+    columns, group_by = [], type(stream).groupBy
+    monkeypatch.setattr(type(stream), "groupBy", lambda rows, key: columns.append(rows.dtypes) or group_by(rows, key))
+    follows.follower_counts(stream, out)
+    assert columns == [[("user_id", "string"), ("record", "string")]]
+
+
+def test_odd_ids_and_times_keep_their_values_on_the_way_through_the_state(source, out):
+    def record(line_id: int, user: str, seen: int | str, friends: str) -> dict:
+        return {"line_id": line_id, "line": f"{user},name,[],1,1,en,{seen},9,{friends}"}
+
+    # These ids and the broken lines are made up for the test.
+    odd = ["back\\slash", "{a:1}", "null", "007", "\x00", "\U0001f600", "x" * 60_000]
+    lines = source("user_lines")
+    job = follows.follower_counts(lines.stream(), out)
+    lines.add(record(1, "1", 2**63 - 1, f"[{','.join(odd * 2)}]"), record(2, "2", -5, "[dated]"), {"line_id": 3})
+    lines.add(record(4, "1", 2**63 - 2, "[stale]"), record(9, "3", "", "[first]"), record(5, "4", 1, "[dropped]"))
+    assert dict(rows_of(job.run())) == dict.fromkeys([*odd, "dated", "first", "dropped"], 1)
+    lines.add(record(10, "3", "bad", "[second]"), record(11, "2", "", "[undated]"), record(12, "", 1, "[nobody]"))
+    lines.add(record(2, "2", -5, "[dated]"), record(13, "4", 1, "[]"), record(14, "5", 1, "[]"))
+    assert dict(rows_of(job.run())) == dict.fromkeys([*odd, "dated", "second"], 1)
+
+
 def test_a_request_reads_one_bucket_and_a_restart_computes_nothing(spark, source, out):
     accounts = accounts_of(spark, {f"u{user}": [f"f{user // 2}"] for user in range(40)})
     requests = source("name_requests")
