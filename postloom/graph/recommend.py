@@ -64,27 +64,28 @@ def _named_users_by(
     rows: DataFrame, key: str, accounts: DataFrame, short_list: int, middling: int | None = None
 ) -> OverlapIndex:
     """For each ``key`` of some distinct rows with a ``user_id``, the list of its users who can be recommended."""
-    named = lookup(rows, named_users(accounts), "user_id", "left_semi")
-    return OverlapIndex(named.select(key, "user_id"), short_list, middling=middling)
+    users = named_users(accounts)
+    named = lookup(rows, users, "user_id", "left_semi")
+    return OverlapIndex(named.select(key, "user_id"), short_list, middling=middling, names=users)
 
 
 class SharedFriendSearch:
     """The follower lists of a crawl, prepared once to recommend for many users or names."""
 
     def __init__(self, accounts: DataFrame, short_list: int = SHORT_LIST, middling: int | None = None):
-        self.accounts = accounts
-        self.index = _named_users_by(follow_edges(accounts), "friend_id", accounts, short_list, middling)
+        holders = accounts.where("screen_name IS NOT NULL").select("screen_name", "user_id")
+        self.holders = materialize(holders.distinct())
+        self.index = _named_users_by(follow_edges(accounts), "friend_id", self.holders, short_list, middling)
         self.edges = self.index.entries.selectExpr("item AS user_id", "key AS friend_id")
 
     def for_every_user(self, k: int = 20, share: float = 1.0) -> DataFrame:
         """``user_id``, ``candidate_id``, ``shared_friends`` and ``rank`` for all named users."""
-        oneself = named_users(self.accounts).selectExpr("user_id", "user_id AS item")
+        oneself = named_users(self.holders).selectExpr("user_id", "user_id AS item")
         return self.index.top(self.edges, k, oneself, share).toDF("user_id", "candidate_id", "shared_friends", "rank")
 
-    def for_names(self, names: DataFrame, k: int = 20) -> DataFrame:
-        """The same per ``screen_name`` in ``names``; users who share a name are pooled."""
-        holders = self.accounts.join(names, "screen_name", "left_semi").select("screen_name", "user_id")
-        holders = materialize(holders.distinct())
+    def for_names(self, names: DataFrame | None = None, k: int = 20) -> DataFrame:
+        """The same per ``screen_name``, for all or for those in ``names``; users who share a name are pooled."""
+        holders = self.holders if names is None else materialize(self.holders.join(names, "screen_name", "left_semi"))
         pools = self.edges.join(holders, "user_id").select("screen_name", "friend_id").distinct()
         return self.index.top(pools, k, holders).toDF("screen_name", "candidate_id", "shared_friends", "rank")
 

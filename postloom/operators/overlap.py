@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postloom.operators.joins import MAX_BROADCAST_ROWS, SaltedRows, broadcast_if_few
@@ -34,7 +34,7 @@ from postloom.operators.packing import packed_lists
 from postloom.operators.ranking import numbered_in_order, top_counts, top_per_group, with_position
 from postloom.operators.tallies import hopeful_items, hopeful_items_of_block
 from postloom.session import default_settings, shuffle_partitions
-from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure
+from postloom.storage.scratch import PROMPT_SHUFFLE_CLEANUP, materialize, materialize_and_measure, materialize_by
 
 SHORT_LIST = 256
 # The bits of a long.
@@ -63,6 +63,7 @@ class OverlapIndex:
 
     A list that is no hub is read in full up to the length ``middling``, which by default goes with ``short_list``.
     Items that are ``numbered`` already, from 0 or more, are used as they are, which saves all joins on them.
+    For other items, a column of ``names`` that holds at least all of them saves a pass over the entries.
     """
 
     def __init__(
@@ -72,15 +73,16 @@ class OverlapIndex:
         max_hubs: int = MAX_HUBS,
         middling: int | None = None,
         numbered: bool = False,
+        names: DataFrame | None = None,
     ):
         if short_list < 1 or not 0 <= max_hubs <= MAX_HUBS:
             raise ValueError(f"short_list must be at least 1, and max_hubs from 0 to {MAX_HUBS}")
         self.short_list, self.numbered = short_list, numbered
         with default_settings(entries.sparkSession, PROMPT_SHUFFLE_CLEANUP):
             self.entries = materialize(entries.toDF("key", "item"))
-            self._prepare(max_hubs, _MIDDLING * short_list if middling is None else middling)
+            self._prepare(max_hubs, _MIDDLING * short_list if middling is None else middling, names)
 
-    def _prepare(self, max_hubs: int, middling: int) -> None:
+    def _prepare(self, max_hubs: int, middling: int, names: DataFrame | None) -> None:
         lengths = materialize(self.entries.groupBy("key").agg(F.count("*").alias("length")))
         leaders = top_counts(lengths.where(f"length > {self.short_list:d}"), "key", "length", max_hubs + 1).collect()
         self.longest = leaders[0].length if leaders else self.short_list
@@ -88,19 +90,25 @@ class OverlapIndex:
         hubs = [row.key for row in leaders[:max_hubs]]
         is_long = F.expr(f"bit != 0 OR length > {middling:d}")
         self.lengths = lengths.withColumn("bit", _hub_bit(hubs)).withColumn("open", ~is_long)
-        if self.numbered:
-            numbered = _with_hubs(self.entries, hubs)
-        else:
-            self.items = _numbered_items(self.entries, hubs)
-            numbered = self.entries.toDF("key", "name").join(self.items, "name").drop("name")
-        self.long_entries, short_entries = None, numbered
+        entries = _with_hubs(self.entries, hubs) if self.numbered else self.entries
+        long_entries, short_entries = entries.limit(0), entries
         if leaders:
             long_keys, measured = materialize_and_measure(self.lengths.where("NOT open").select("key"), n=F.count("*"))
             long_keys = broadcast_if_few(long_keys, measured["n"])
-            short_entries = numbered.join(long_keys, "key", "left_anti")
-            self.long_entries = materialize(with_position(numbered.join(long_keys, "key", "left_semi"), "key", "item"))
+            long_entries, short_entries = (entries.join(long_keys, "key", how) for how in ("left_semi", "left_anti"))
+        if not self.numbered:
+            if names is not None:
+                # All hubs are long lists, so the short ones have nothing to add about an item.
+                long_entries = materialize(long_entries)
+                entries = long_entries.unionByName(names.toDF("item"), allowMissingColumns=True)
+            self.items = _numbered_items(entries, hubs)
+            long_entries, short_entries = self._with_numbers(long_entries), self._with_numbers(short_entries)
+        self.long_entries = materialize(with_position(long_entries, "key", "item")) if leaders else None
         self.short_lists = materialize(_as_arrays(short_entries))
 
+    def _with_numbers(self, entries: DataFrame) -> DataFrame:
+        return entries.toDF("key", "name").join(self.items, "name").drop("name")
+
     def top(self, probes: DataFrame, k: int, excluded: DataFrame | None = None, share: float = 1.0) -> DataFrame:
         """``probe``, ``item``, ``score`` and ``rank`` of each probe's ``k`` best items.
 
@@ -118,19 +126,25 @@ class OverlapIndex:
 
     def _search(self, probes: DataFrame, k: int, excluded: DataFrame | None, share: float) -> DataFrame:
         """``top`` with numbers for items."""
-        lists = materialize(probes.toDF("probe", "key").join(self.lengths, "key"))
+        lists = materialize_by(probes.toDF("probe", "key").join(self.lengths, "key"), "open")
         closed = (F.expr(total).alias(name) for name, total in _CLOSED_LISTS.items())
         totals = map(F.expr, ("0 AS bar", "sum(if(open, length, 0)) AS to_read", "count_if(open) AS n_open"))
-        per_probe = materialize(
-            lists.groupBy("probe").agg(*totals, *closed).withColumn("n_shards", self._n_shards(F.col("to_read")))
+        per_probe, measured = materialize_and_measure(
+            lists.groupBy("probe").agg(*totals, *closed).withColumn("n_shards", self._n_shards(F.col("to_read"))),
+            work=self._workload(F.col("to_read")),
         )
         reads = lists.where("open").withColumns({"done": self._no_item(), "until": self._no_item()})
-        counts = _count(reads, self.short_lists, per_probe, excluded, k)
+        counts = _count(reads, self.short_lists, per_probe, measured["work"], excluded, k)
         scores = self._add_closed_lists(counts, lists.where("NOT open").join(per_probe, "probe"))
-        best = materialize(_best_items(scores, k))
         if self.long_entries is None:
-            return best
-        return self._read_long_lists(lists.where("NOT open"), best, excluded, k, share)
+            return materialize(_best_items(scores, k))
+        # What is settled by now lies apart, so the passes over the long lists neither read nor shuffle it.
+        standings = materialize_by(_with_settled(_best_items(scores, k), per_probe, k), "settled")
+        unsettled = standings.where("NOT settled").selectExpr("probe AS unsettled")
+        pending = lists.where("NOT open").join(unsettled, F.expr("probe <=> unsettled"), "left_semi")
+        found = standings.where("item IS NOT NULL")
+        best = self._read_long_lists(pending, found.where("NOT settled").drop("settled"), excluded, k, share)
+        return best.unionByName(found.where("settled").drop("settled"))
 
     def _no_item(self) -> Column:
         return F.lit(None).cast(self.short_lists.schema["item"].dataType.elementType)
@@ -140,6 +154,16 @@ class OverlapIndex:
         needed = F.floor(to_read / _ENTRIES_PER_SHARD * F.expr("n_closed + bit_count(closed_hubs) + 1")) + 1
         return F.least(needed, F.lit(_SHARDS_PER_TASK * shuffle_partitions(self.entries.sparkSession)))
 
+    def _workload(self, to_read: Column) -> Column:
+        """An aggregate over probes: how many read anything, are spread and are heavy, and the blocks they fill."""
+        n_lists = F.sum(F.when(to_read > 0, F.col("n_open")))
+        return F.struct(
+            F.count_if(to_read > 0).alias("n_probes"),
+            F.count_if(self._n_shards(to_read) > 1).alias("n_spread"),
+            F.count_if(_is_heavy(to_read)).alias("n_heavy"),
+            F.greatest(F.sum(to_read) / _ENTRIES_PER_BLOCK, n_lists / _LISTS_PER_BLOCK).alias("n_blocks"),
+        )
+
     def _read_long_lists(
         self, lists: DataFrame, best: DataFrame, excluded: DataFrame | None, k: int, share: float
     ) -> DataFrame:
@@ -151,16 +175,20 @@ class OverlapIndex:
         pass_cost = _PASS_COST_IN_LISTS * self.short_list**2 * shuffle_partitions(lists.sparkSession)
         while True:
             slices, measured = materialize_and_measure(
-                self._next_slices(pending, best, k, depth, share), in_full=F.expr("sum(if(open, length, 0))")
+                self._next_slices(pending, best, k, depth, share),
+                in_full=F.expr("sum(if(open, length, 0))"),
+                work=self._workload(F.expr("if(ceiling = 1, to_read, 0)")),
+                work_in_full=self._workload(F.expr("if(ceiling = 1, in_full, 0)")),
             )
             if not measured["in_full"]:
                 break
+            work = measured["work"]
             if measured["in_full"] <= pass_cost:
                 rest = {"until": nothing_yet, "to_read": F.col("in_full"), "n_shards": self._n_shards(F.col("in_full"))}
-                slices, depth = slices.withColumns(rest), self.longest
-            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS, "to_read", "n_open")
+                slices, depth, work = slices.withColumns(rest), self.longest, measured["work_in_full"]
+            per_probe = slices.where("ceiling = 1").select(*_PROBE_COLUMNS, "to_read")
             settled.append(best.join(per_probe, "probe", "left_anti"))
-            counts = _count(slices.where("open"), self._chunks(depth), per_probe, excluded, k)
+            counts = _count(slices.where("open"), self._chunks(depth), per_probe, work, excluded, k)
             found = self._add_closed_lists(counts, slices.where("NOT open"))
             # An item that a short list holds too has its full score in ``best``, or has lost already.
             rivals = best.join(per_probe, "probe", "left_semi").drop("rank").unionByName(found).repartition("probe")
@@ -252,6 +280,14 @@ def _hub_bit(hubs: list) -> Column:
     return F.when(place > 0, F.call_function("shiftleft", F.expr("1L"), place - 1)).otherwise(0)
 
 
+def _with_settled(best: DataFrame, per_probe: DataFrame, k: int) -> DataFrame:
+    """A probe is ``settled`` if no unseen item can reach its bar. One without any ``best`` gets a row with no item."""
+    bar = F.max(F.expr(f"if(rank = {k:d}, score, 0)")).over(Window.partitionBy("probe"))
+    ceilings = per_probe.selectExpr("probe", "n_closed + bit_count(closed_hubs) AS ceiling")
+    both = best.withColumn("bar", bar).join(ceilings, "probe", "full")
+    return both.selectExpr(*best.columns, "(ceiling < greatest(bar, 1)) IS TRUE AS settled")
+
+
 def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> DataFrame:
     """The probes that have ``share`` of the sum that they would reach if ``k`` unseen items were in every list."""
     ceilings = pending.groupBy("probe").agg(F.max("ceiling").alias("ceiling"))
@@ -260,18 +296,22 @@ def _good_enough(pending: DataFrame, best: DataFrame, k: int, share: float) -> D
     return verdicts.where(F.col("share") >= share).select("probe")
 
 
-def _count(reads: DataFrame, lists: DataFrame, per_probe: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+def _is_heavy(to_read: Column) -> Column:
+    return to_read > _SHARDS_IN_BLOCK * _ENTRIES_PER_SHARD
+
+
+def _count(
+    reads: DataFrame, lists: DataFrame, per_probe: DataFrame, work: Row, excluded: DataFrame | None, k: int
+) -> DataFrame:
     """In how many open lists and closed hubs of a probe each ``item`` is, if that ``count`` can still make its top.
 
     ``reads`` asks for the entries that ``lists`` has for a ``key``, after ``done`` and up to ``until``.
+    ``work`` is the workload of ``per_probe``, measured while that was written.
     """
     reads = reads.select("probe", "key", "done", "until")
     per_probe = per_probe.where("to_read > 0")
-    per_probe = per_probe.withColumn("is_heavy", F.col("to_read") > _SHARDS_IN_BLOCK * _ENTRIES_PER_SHARD)
-    blocks = F.greatest(F.sum("to_read") / _ENTRIES_PER_BLOCK, F.sum("n_open") / _LISTS_PER_BLOCK)
-    n_probes, n_spread, n_heavy, n_blocks = per_probe.agg(
-        F.count("*"), F.count_if(F.col("n_shards") > 1), F.count_if("is_heavy"), blocks
-    ).first()
+    per_probe = per_probe.withColumn("is_heavy", _is_heavy(F.col("to_read")))
+    n_probes, n_spread, n_heavy, n_blocks = work
     n_blocks = max(math.ceil(n_blocks or 0), reads.sparkSession.sparkContext.defaultParallelism)
     if excluded is not None and n_probes <= MAX_BROADCAST_ROWS:
         excluded = excluded.join(F.broadcast(per_probe.select("probe")), "probe", "left_semi")

@@ -15,10 +15,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postloom.session import default_settings
 from postloom.storage.files import OwnedFolder
 
 # Under this setting a job's shuffle files go when it ends, and not at some later garbage collection.
 PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by their folder once it has this many files open, which two folders never reach.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 _application_folders: dict[str, OwnedFolder] = {}
 _application_lock = threading.Lock()
@@ -73,6 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_by(rows: DataFrame, flag: str) -> DataFrame:
+    """``materialize`` with a folder for each value of a boolean column, so that a filter on it reads only its side."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
+    with default_settings(spark, _UNSORTED_WRITES):
+        rows.write.partitionBy(flag).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and take some aggregates of the rows as they are written, such as a loop's stopping test.
 

@@ -119,8 +119,8 @@ def _stored_answers(accounts: DataFrame, path: str, k: int, names_per_bucket: in
     table = LoadTable(spark, path, f"screen_name string, {_ANSWER_SCHEMA}, bucket int", partition_by=["bucket"])
     if not table.loads(0):
         with scratch_scope(spark), default_settings(spark, PROMPT_SHUFFLE_CLEANUP):
-            names = materialize(accounts.select("screen_name").dropna().distinct())
-            n_buckets = names.count() // names_per_bucket + 1
-            answers = SharedFriendSearch(accounts).for_names(names, k)
+            search = SharedFriendSearch(accounts)
+            n_buckets = search.holders.select("screen_name").distinct().count() // names_per_bucket + 1
+            answers = search.for_names(k=k)
             table.commit(0, answers.withColumn("bucket", _bucket(n_buckets)), str(n_buckets))
     return table.read_load(0), int(table.loads(0)[0].label)

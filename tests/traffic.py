@@ -16,8 +16,8 @@ from tests.support import accounts_of
 
 @contextmanager
 def shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """The ``rows`` and ``bytes`` that the jobs of the block shuffle, known when it ends."""
-    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(rows=0, bytes=0)
+    """The ``rows`` and ``bytes`` that the jobs of the block shuffle, and their ``rows_read``, known when it ends."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(rows=0, bytes=0, rows_read=0)
     context.addJobTag(tag)
     try:
         yield moved
@@ -31,6 +31,7 @@ def shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
             attempt = core.statusStore().lastStageAttempt(stage)
             moved.rows += attempt.shuffleWriteRecords()
             moved.bytes += attempt.shuffleWriteBytes()
+            moved.rows_read += attempt.inputRecords()
 
 
 def without_broadcasts(spark: SparkSession) -> SparkSession:
