@@ -106,8 +106,8 @@ def recommend_for_everyone_roughly(
     return SharedFriendSearch(accounts, short_list, MIDDLING_LIST).for_every_user(k, share)
 
 
-def _self_and_friends(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.selectExpr("user_id", "user_id AS friend_id").distinct())
+def _self_and_friends(users: DataFrame, edges: DataFrame) -> DataFrame:
+    return edges.unionByName(users.selectExpr("user_id", "user_id AS friend_id").distinct())
 
 
 def accounts_to_follow(accounts: DataFrame, k: int = 20, short_list: int = SHORT_LIST) -> DataFrame:
@@ -116,7 +116,7 @@ def accounts_to_follow(accounts: DataFrame, k: int = 20, short_list: int = SHORT
         numbers = AccountNumbers(accounts)
     index = OverlapIndex(numbers.follows_of_others(), short_list, numbered=True)
     edges = index.entries.toDF("user_id", "friend_id")
-    best = index.top(edges, k, _self_and_friends(edges)).toDF("user_id", "candidate_id", "n_paths", "rank")
+    best = index.top(edges, k, _self_and_friends(edges, edges)).toDF("user_id", "candidate_id", "n_paths", "rank")
     return numbers.named(best, "user_id", "candidate_id")
 
 
@@ -144,11 +144,14 @@ def backtest_shared_friends(
 ) -> DataFrame:
     """How many of the follows in a later crawl were among the first ``k`` recommendations, for each cutoff."""
     with default_settings(accounts.sparkSession, PROMPT_SHUFFLE_CLEANUP):
-        edges = materialize(follow_edges(accounts))
+        search = SharedFriendSearch(accounts, short_list)
+        # The search has stored the follows of all named users, which leaves only those of the others.
+        others = follow_edges(accounts.where("screen_name IS NULL")).join(search.holders, "user_id", "left_anti")
+        edges = search.edges.unionByName(materialize(others))
         made = materialize(new_follows(edges, accounts, later))
         tested = materialize(edges.join(made.select("user_id"), "user_id", "left_semi"))
-        index = _named_users_by(edges, "friend_id", accounts, short_list)
-    suggested = index.top(tested, max(cutoffs), _self_and_friends(tested)).toDF("user_id", "friend_id", "score", "rank")
+    excluded = _self_and_friends(made, tested)
+    suggested = search.index.top(tested, max(cutoffs), excluded).toDF("user_id", "friend_id", "score", "rank")
     per_user = (
         made.join(suggested, ["user_id", "friend_id"], "left")
         .groupBy("user_id")

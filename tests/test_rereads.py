@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from postloom.graph import recommend
 from postloom.operators.overlap import OverlapIndex
+from postloom.storage import scratch
 from postloom.storage.scratch import materialize_by
 from postloom.streaming.follows import _stored_answers
 from tests import traffic
@@ -66,3 +67,25 @@ def test_a_probe_is_not_settled_while_a_long_list_can_win_the_tie(spark):
     entries = spark.createDataFrame([("long", "a"), ("long", "b"), ("short", "z")], "key string, item string")
     probes = spark.createDataFrame([("tied", "long"), ("tied", "short"), (None, "short")], "probe string, key string")
     assert sorted_rows(OverlapIndex(entries, short_list=1).top(probes, 1)) == [(None, "z", 1, 1), ("tied", "a", 1, 1)]
+
+
+def test_a_backtest_stores_the_follows_once(spark, monkeypatch):
+    friends, sizes, write = fans_of_a_star(), [], scratch.write_table
+
+    def write_and_count(rows, path):
+        table = write(rows, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "write_table", write_and_count)
+    later = accounts_of(spark, {"00007": [ranked(friends, "00007", friends["00007"])[4][0]]})
+    found = recommend.backtest_shared_friends(accounts_of(spark, friends), later)
+    assert sorted_rows(found) == [(1, 1, 1, 0, 0), (5, 1, 1, 1, 1), (20, 1, 1, 1, 1)]
+    assert sizes.count(12_000) == 1
+
+
+def test_a_backtest_counts_users_without_a_name_or_a_list_and_ignores_nulls_and_repeats(spark):
+    lists = [("a", ["b", "b", "c", "x", "a", None, ""]), ("n", ["c", "y"]), ("e", ["a"]), ("z", ["a"]), (None, ["a"])]
+    later = frame(spark, "accounts", [{"user_id": user, "friends": own} for user, own in lists * 2])
+    found = recommend.backtest_shared_friends(frame(spark, "accounts", ODD_VISITS), later, [1, 2])
+    assert sorted_rows(found) == [(1, 3, 4, 1, 1), (2, 3, 4, 3, 2)]
